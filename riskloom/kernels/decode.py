@@ -1,0 +1,26 @@
+"""Tell what a file holds from its bytes, whatever its name, and read its pixels."""
+
+from __future__ import annotations
+
+import struct
+import zlib
+
+import numpy as np
+
+from riskloom.kernels import jpeg, png
+
+UNREADABLE = "unreadable"
+
+_FORMATS = (("png", png.SIGNATURE, png.decode_png), ("jpeg", jpeg.SIGNATURE, jpeg.decode_jpeg))
+_DAMAGE = (ValueError, LookupError, ArithmeticError, struct.error, zlib.error)
+
+
+def decode_picture(data: bytes | None) -> tuple[str, np.ndarray | None]:
+    """The format and RGB pixels of a complete PNG or JPEG; ``("unreadable", None)`` for anything else."""
+    for name, signature, decode in _FORMATS:
+        if data and data.startswith(signature):
+            try:
+                return name, decode(data)
+            except _DAMAGE:
+                break
+    return UNREADABLE, None

@@ -1,0 +1,74 @@
+"""The bridge between DataFrames and the NumPy kernels: Arrow batches in, new columns out."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from riskloom.runtime import ship_package
+
+Columns = Mapping[str, Sequence | np.ndarray]
+
+
+def arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
+    """A few rows as a DataFrame, handed over in Arrow form so that no Python worker has to start."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), arrow_schema(schema)))
+
+
+def append_columns(
+    df: DataFrame,
+    compute: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    drop: Sequence[str] = (),
+    batch_rows: int = 1024,
+) -> DataFrame:
+    """Add the columns of ``schema``, which ``compute`` gives for at most ``batch_rows`` rows at a time.
+
+    The columns in ``drop`` are not sent back. A matrix fills an array column row by row. Catalyst cannot
+    prune through this step, so ``df`` should hold only the columns that are needed.
+    """
+    ship_package(df.sparkSession)
+    kept, added = [name for name in df.columns if name not in drop], StructType.fromDDL(schema)
+    fields = to_arrow_schema(added)
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, batch_rows):
+                part = batch.slice(start, batch_rows)
+                values = compute(part)
+                arrays = [part[name] for name in kept] + [_to_arrow(values[f.name], f.type) for f in fields]
+                yield pa.record_batch(arrays, names=kept + fields.names)
+
+    return df.mapInArrow(extend, StructType([*(df.schema[name] for name in kept), *added]))
+
+
+def matrix(lists: pa.Array) -> np.ndarray:
+    """An array column whose rows are equally long, as a matrix."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
+def pack(vector: np.ndarray) -> bytes:
+    """A vector as float32 bytes, which Spark moves far faster than an array of as many numbers."""
+    return vector.astype("<f4", copy=False).tobytes()
+
+
+def unpack(packed: pa.Array, default: np.ndarray | None = None) -> np.ndarray:
+    """A column of packed vectors as a matrix, with ``default`` in place of nulls."""
+    filler = None if default is None else pack(default)
+    return np.frombuffer(b"".join(value or filler for value in packed.to_pylist()), "<f4").reshape(len(packed), -1)
+
+
+def _to_arrow(values: Sequence | np.ndarray, kind: pa.DataType) -> pa.Array:
+    if isinstance(values, np.ndarray) and values.ndim == 2:
+        offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+        return pa.ListArray.from_arrays(offsets, values.astype(kind.value_type.to_pandas_dtype()).ravel(), kind)
+    return pa.array(values, kind)
