@@ -180,6 +180,6 @@ def _pixels(planes: list[_Plane], quantisers: dict, coefficients: np.ndarray) ->
         levels = np.floor(levels[: plane.shape[0], : plane.shape[1]] + 0.5).clip(-128, 127)
         if plane.shape != (height, width):
             down, across = (resize_weights(n, n * -(-full // n)) for n, full in zip(plane.shape, (height, width)))
-            levels = down[:height] @ levels @ across[:width].T
+            levels = np.rint(down[:height] @ levels @ across[:width].T)
         centred[..., index] = levels
     return (centred @ _TO_RGB.T + 128.5).clip(0, 255).astype(np.uint8)

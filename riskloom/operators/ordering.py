@@ -85,7 +85,7 @@ def running_sum(value: Column | str) -> Running:
 
 def group_sum(value: Column | str) -> Running:
     """The sum over each row's whole group."""
-    return _aggregated(F.sum, _add, value, _ALL, _ALL)
+    return _aggregated(F.sum, lambda inside, inherited: F.coalesce(inherited, inside), value, _ALL, _ALL)
 
 
 def running_max(value: Column | str) -> Running:

@@ -8,6 +8,8 @@ import tempfile
 import uuid
 import weakref
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark import SparkFiles
@@ -47,6 +49,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for the length of a ``with`` block. Lost parts are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a compute-bound stage should be spread."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

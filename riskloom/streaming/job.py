@@ -22,7 +22,7 @@ class StreamJob:
     """
 
     rows: DataFrame
-    write: Callable[[DataFrame, int], None]
+    write: Callable[[DataFrame, int], object]
     tables: Mapping[str, BatchedTable]
     out_dir: str
     mode: str = "update"
@@ -31,22 +31,13 @@ class StreamJob:
         """Run a batch every ``interval``, such as "1 minute"; without one, stop when there is no more input."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.mode).option("checkpointLocation", f"{self.out_dir}/progress")
-        return writer.foreachBatch(self._write_once).trigger(**trigger).start()
+        return writer.foreachBatch(self.write).trigger(**trigger).start()
 
     def catch_up(self) -> Tables:
         """Take in everything that has arrived and return the tables as they then stand."""
         self.start().awaitTermination()
         return {name: table.read(self.rows.sparkSession) for name, table in self.tables.items()}
 
-    def _write_once(self, batch: DataFrame, batch_id: int) -> None:
-        """Compute a batch a single time, however many tables it feeds."""
-        if len(self.tables) == 1:
-            return self.write(batch, batch_id)
-        try:
-            return self.write(batch.persist(), batch_id)
-        finally:
-            batch.unpersist()
-
 
 def upsert_job(rows: DataFrame, out_dir: str, name: str, key: Sequence[str]) -> StreamJob:
     """The job that keeps the latest row per ``key`` of a stream in the table ``name``."""

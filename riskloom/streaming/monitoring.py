@@ -67,8 +67,8 @@ def watch_trials(scalars: DataFrame, out_dir: str, patience: int = PATIENCE) ->
     status = BatchedTable(f"{out_dir}/status", StructType.fromDDL(_STATUS), key=["trial_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        scores.write(batch, batch_id)
-        touched = scores.read(batch.sparkSession, batch_id).join(batch, "trial_id", "left_semi")
+        written = scores.write(batch, batch_id)
+        touched = scores.read(batch.sparkSession, batch_id).join(written, "trial_id", "left_semi")
         status.write(stall_status(touched, patience), batch_id)
 
     return StreamJob(changed, write, {"scores": scores, "status": status}, out_dir)
