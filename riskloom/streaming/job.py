@@ -36,6 +36,9 @@ class StreamJob:
     def catch_up(self) -> Tables:
         """Take in everything that has arrived and return the tables as they then stand."""
         self.start().awaitTermination()
+        return self.current()
+
+    def current(self) -> Tables:
         return {name: table.read(self.rows.sparkSession) for name, table in self.tables.items()}
 
 
