@@ -80,5 +80,5 @@ def log_loss(logit: Column, target: Column) -> Column:
 def focal_loss(logit: Column, target: Column, alpha: float = FOCAL_ALPHA, gamma: float = FOCAL_GAMMA) -> Column:
     """The focal loss (Lin et al., 2017) of one logit; null if the logit is null or NaN."""
     logit = logit.cast("double")
-    weight = F.when(target == 1, alpha).otherwise(1 - alpha) * F.pow(sigmoid(logit * (1 - 2 * target)), gamma)
+    weight = (alpha * target + (1 - alpha) * (1 - target)) * F.pow(sigmoid(logit * (1 - 2 * target)), gamma)
     return F.when(~F.isnan(logit), weight * log_loss(logit, target))

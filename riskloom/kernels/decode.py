@@ -1,7 +1,13 @@
-"""Tell what a file holds from its bytes, whatever its name, and read its pixels."""
+"""Tell what a file holds from its bytes, whatever its name, and read its pixels.
+
+Spark's image source reads files but not a column of bytes, so a task has to decode those itself. Pillow
+does that where it is installed. Otherwise two small NumPy readers stand in, which are far slower on
+full-size photographs.
+"""
 
 from __future__ import annotations
 
+import io
 import struct
 import zlib
 
@@ -9,6 +15,11 @@ import numpy as np
 
 from riskloom.kernels import jpeg, png
 
+try:
+    from PIL import Image
+except ImportError:
+    Image = None
+
 UNREADABLE = "unreadable"
 
 _FORMATS = (("png", png.SIGNATURE, png.decode_png), ("jpeg", jpeg.SIGNATURE, jpeg.decode_jpeg))
@@ -17,10 +28,18 @@ _DAMAGE = (ValueError, LookupError, ArithmeticError, struct.error, zlib.error)
 
 def decode_picture(data: bytes | None) -> tuple[str, np.ndarray | None]:
     """The format and RGB pixels of a complete PNG or JPEG; ``("unreadable", None)`` for anything else."""
-    for name, signature, decode in _FORMATS:
+    for name, signature, stand_in in _FORMATS:
         if data and data.startswith(signature):
             try:
-                return name, decode(data)
+                return name, _decode_with_pillow(data) if Image else stand_in(data)
             except _DAMAGE:
                 break
     return UNREADABLE, None
+
+
+def _decode_with_pillow(data: bytes) -> np.ndarray:
+    try:
+        Image.open(io.BytesIO(data)).verify()
+        return np.asarray(Image.open(io.BytesIO(data)).convert("RGB"))
+    except (OSError, SyntaxError, Image.DecompressionBombError) as error:
+        raise ValueError("The picture is damaged.") from error

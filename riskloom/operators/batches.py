@@ -14,6 +14,8 @@ from riskloom.runtime import ship_package
 
 Columns = Mapping[str, Sequence | np.ndarray]
 
+_BATCH_BYTES = 4 << 20
+
 
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -33,8 +35,8 @@ def append_columns(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` gives for at most ``batch_rows`` rows at a time.
 
-    The columns in ``drop`` are not sent back. A matrix fills an array column row by row. Catalyst cannot
-    prune through this step, so ``df`` should hold only the columns that are needed.
+    Large rows come in smaller batches. The columns in ``drop`` are not sent back. A matrix fills an array
+    column row by row. Catalyst cannot prune through this step, so ``df`` should hold only what is needed.
     """
     ship_package(df.sparkSession)
     kept, added = [name for name in df.columns if name not in drop], StructType.fromDDL(schema)
@@ -42,8 +44,9 @@ def append_columns(
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, batch_rows):
-                part = batch.slice(start, batch_rows)
+            step = max(1, min(batch_rows, _BATCH_BYTES * batch.num_rows // max(batch.nbytes, 1)))
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
                 values = compute(part)
                 arrays = [part[name] for name in kept] + [_to_arrow(values[f.name], f.type) for f in fields]
                 yield pa.record_batch(arrays, names=kept + fields.names)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.clinical import answer_flag, count_missing, present
-from riskloom.functions.metrics import named
 from riskloom.operators.batches import small_frame
-from riskloom.operators.medians import group_medians
+from riskloom.operators.medians import count_values, group_medians
 from riskloom.spec import CLINICAL, FORM_CHOICES, FeatureSpec
 
 _STATISTICS = (
@@ -46,20 +47,13 @@ class Scaler:
 
 def measure_values(records: DataFrame, keys: Sequence[str] = (), spec: FeatureSpec = CLINICAL) -> DataFrame:
     """One row per record and measure: its name as ``feature`` and its ``value``, null if missing."""
-    measures = records.select(*keys, *(present(name).cast("double").alias(name) for name in spec.measures))
-    return measures.unpivot(list(keys), list(spec.measures), "feature", "value")
+    values = records.unpivot(list(keys), list(spec.measures), "feature", "value")
+    return values.withColumn("value", present("value").cast("double"))
 
 
 def fit_medians(records: DataFrame, spec: FeatureSpec = CLINICAL, rank_error: float = 0.0) -> dict[str, float]:
     """The median of each measure: exact, or from a one-pass sketch if a ``rank_error`` is allowed."""
-    if rank_error:
-        found = records.approxQuantile(list(spec.measures), [0.5], rank_error)
-        medians = {name: values[0] for name, values in zip(spec.measures, found) if values}
-    else:
-        medians = dict(group_medians(measure_values(records, spec=spec), ["feature"], "value").collect())
-    if empty := [name for name in spec.measures if name not in medians]:
-        raise ValueError(f"There is no value to take a median from in: {', '.join(empty)}.")
-    return {name: medians[name] for name in spec.measures}
+    return _counts_and_medians(records, spec, rank_error)[1]
 
 
 def impute(records: DataFrame, medians: Mapping[str, float], spec: FeatureSpec = CLINICAL) -> DataFrame:
@@ -74,47 +68,57 @@ def fit_statistics(records: DataFrame, spec: FeatureSpec = CLINICAL, rank_error:
 
     A constant measure has scale 1. A measure without any value is an error.
     """
-    medians = fit_medians(records, spec, rank_error)
-
-    def describe(name: str) -> Column:
-        offset = F.coalesce(present(name) - medians[name], F.lit(0.0))
-        moments = {"n_present": F.count(present(name)), "shift": F.avg(offset), "spread": F.stddev_pop(offset)}
-        return F.struct(*named(moments))
-
-    ((size, *described),) = records.agg(F.count("*"), *map(describe, spec.measures)).collect()
-    rows = (
-        {
+    counts, medians = _counts_and_medians(records, spec, rank_error)
+    # A filled value has no offset from the median, and so adds to neither sum.
+    count, offset = F.col("count"), F.col("value") - _by_feature(medians)
+    sums = counts.groupBy("feature").agg(
+        F.sum(count), F.sum(F.when(offset.isNotNull(), count)), F.sum(count * offset), F.sum(count * offset * offset)
+    )
+    rows = {
+        name: {
             "feature": name,
             "n_present": n_present,
             "n_missing": size - n_present,
-            "median_value": median,
-            "mean_value": median + shift,
-            "scale_value": spread or 1.0,
+            "median_value": medians[name],
+            "mean_value": medians[name] + offsets / size,
+            "scale_value": math.sqrt(max(squares / size - (offsets / size) ** 2, 0)) or 1.0,
         }
-        for (name, median), (n_present, shift, spread) in zip(medians.items(), described)
-    )
-    return small_frame(records.sparkSession, rows, _STATISTICS)
-
-
-def local_medians(records: DataFrame, by: str, spec: FeatureSpec = CLINICAL) -> DataFrame:
-    """One row per value of the column ``by``, with ``medians``: a map from each measure that has any."""
-    medians = group_medians(measure_values(records, [by], spec), [by, "feature"], "value")
-    return medians.groupBy(by).agg(F.map_from_entries(F.collect_list(F.struct("feature", "median"))).alias("medians"))
+        for name, size, n_present, offsets, squares in sums.collect()
+    }
+    return small_frame(records.sparkSession, (rows[name] for name in spec.measures), _STATISTICS)
 
 
 def split_local_fills(records: DataFrame, keys: Sequence[str], spec: FeatureSpec = CLINICAL) -> DataFrame:
     """Each missing measure with the median of its own split, ``filled_value``, and the ``train_median``."""
-    medians = dict(local_medians(records, "split_name", spec).collect())
-
-    def median_in(split: str) -> Column:
-        values = F.lit([medians.get(split, {}).get(name) for name in spec.measures]).cast("array<double>")
-        return F.map_from_arrays(F.lit(list(spec.measures)), values)[F.col("feature")]
-
-    own = F.coalesce(*(F.when(F.col("split_name") == split, median_in(split)) for split in {"train", *medians}))
-    gaps = measure_values(records, [*keys, "split_name"], spec).where(F.col("value").isNull()).drop("value")
-    return gaps.withColumns({"filled_value": own, "train_median": median_in("train")})
+    values, by = measure_values(records, [*keys, "split_name"], spec), ["split_name", "feature"]
+    medians = defaultdict(lambda: dict.fromkeys(spec.measures))
+    for split, name, median in group_medians(count_values(values, by, "value"), by, "value").collect():
+        medians[split][name] = median
+    train = _by_feature(medians["train"])
+    own = F.coalesce(*(F.when(F.col("split_name") == split, _by_feature(medians[split])) for split in medians))
+    return values.where(F.col("value").isNull()).drop("value").withColumns({"filled_value": own, "train_median": train})
 
 
 def encode_answers(requests: DataFrame) -> DataFrame:
     """Turn the form's answers into flags."""
     return requests.withColumns({name: answer_flag(name, yes) for name, (_, yes) in FORM_CHOICES.items()})
+
+
+def _counts_and_medians(records: DataFrame, spec: FeatureSpec, rank_error: float) -> tuple[DataFrame, dict[str, float]]:
+    """The rows of ``measure_values`` with how often each counts, and each measure's median."""
+    values = measure_values(records, spec=spec)
+    if rank_error:
+        counts, sketched = values.withColumn("count", F.lit(1)), records.approxQuantile(spec.measures, [0.5], rank_error)
+        medians = {name: found[0] for name, found in zip(spec.measures, sketched) if found}
+    else:
+        counts = count_values(values, ["feature"], "value")
+        medians = dict(group_medians(counts, ["feature"], "value").collect())
+    if empty := [name for name in spec.measures if name not in medians]:
+        raise ValueError(f"There is no value to take a median from in: {', '.join(empty)}.")
+    return counts, medians
+
+
+def _by_feature(numbers: Mapping[str, float | None]) -> Column:
+    """The one of ``numbers`` that belongs to a row's ``feature``."""
+    values = F.lit(list(numbers.values())).cast("array<double>")
+    return F.map_from_arrays(F.lit(list(numbers)), values)[F.col("feature")]

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
+from pandas.api.indexers import BaseIndexer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -15,10 +16,15 @@ from riskloom.operators.ordering import accumulate, group_sum, running_sum
 from riskloom.runtime import materialize, parallelism, rows_per_task
 
 
-def group_medians(values: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Each group's ``median`` of the values that are not null: the midpoint of the middle two for an even count."""
-    counts = materialize(values.where(F.col(value).isNotNull()).groupBy(*by, value).count())
-    ranked = accumulate(counts, by, value, {"_reached": running_sum("count"), "_size": group_sum("count")})
+def count_values(values: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """The ``count`` of each distinct value in each group, computed once for the passes that follow."""
+    return materialize(values.groupBy(*by, value).count())
+
+
+def group_medians(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """From ``count_values``, each group's ``median`` without nulls: the midpoint of the middle two if even."""
+    known = counts.where(F.col(value).isNotNull())
+    ranked = accumulate(known, by, value, {"_reached": running_sum("count"), "_size": group_sum("count")})
     middle = ranked.where("2 * (_reached - count) <= _size AND _size <= 2 * _reached")
     return middle.groupBy(*by).agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
 
@@ -48,8 +54,11 @@ def earlier_medians(rows: DataFrame, by: Sequence[str], key: str, value: str, na
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([(column, "ascending") for column in (*keys, key)], null_placement="at_start")
-        block = table.select(keys).to_pandas(types_mapper=pd.ArrowDtype).groupby(keys, sort=False, dropna=False).ngroup()
-        medians = table[value].to_pandas().groupby(block).shift().groupby(block).expanding().median()
+        places = pa.array(np.arange(len(table)))
+        runs = table.select(keys).append_column("_place", places).group_by(keys).aggregate([("_place", "min")])
+        firsts = np.sort(runs["_place_min"])
+        window = _SinceStart(np.repeat(firsts, np.diff(firsts, append=len(table))))
+        medians = table[value].to_pandas().rolling(window, min_periods=1).median()
         return table.select(columns).append_column(name, pa.array(medians)).filter(table[key].is_valid())
 
     n_buckets = max(spark.sparkContext.defaultParallelism, (size or 0) // block_rows)
@@ -57,6 +66,13 @@ def earlier_medians(rows: DataFrame, by: Sequence[str], key: str, value: str, na
     return blocks.groupBy(F.pmod(F.xxhash64(*keys), F.lit(n_buckets))).applyInArrow(run, schema)
 
 
+class _SinceStart(BaseIndexer):
+    """The window of each row: from its entry in ``index_array`` up to the row before it."""
+
+    def get_window_bounds(self, num_values=0, min_periods=None, center=None, closed=None, step=None):
+        return self.index_array, np.arange(num_values)
+
+
 def _central_values(values: DataFrame, block_rows: int) -> DataFrame:
     """For each block, the middle ``block_rows + 2`` or so values of all the blocks before it.
 

@@ -15,12 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskloom.runtime import parallelism, rows_per_task
+from riskloom.operators.skew import group_hash, large_groups, most_pieces
+from riskloom.runtime import rows_per_task
 
-_SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 50
 
 
@@ -39,15 +39,12 @@ def plan_slices(rows: DataFrame, by: Sequence[str], key: str) -> Slices:
     The plan also serves any table derived from ``rows`` with fewer rows per group, so it is best made
     from the cheapest table to scan. It changes how work is divided, never a result.
     """
-    limit, most = rows_per_task(rows.sparkSession), _most_slices(rows.sparkSession)
-    sizes = rows.groupBy(_group_hash(by).alias("group")).count().orderBy(F.desc("count")).limit(most).collect()
-    fair_share = 2 * sum(size for _, size in sizes) / most
-    large = {group: size for group, size in sizes if size > max(limit, fair_share)}
+    limit = rows_per_task(rows.sparkSession)
+    large = large_groups(rows, by, limit)
     if not large:
         return Slices()
-    size = sum(large.values())
-    keys = rows.where(_group_hash(by).isin(*large)).select(key)
-    return Slices(tuple(by), tuple(large), _sample_cuts(keys, size, min(most, math.ceil(2 * size / limit))))
+    keys, size = rows.where(group_hash(by).isin(*large)).select(key), sum(large.values())
+    return Slices(tuple(by), tuple(large), _sample_cuts(keys, size, math.ceil(2 * size / limit)))
 
 
 @dataclass(frozen=True)
@@ -123,19 +120,24 @@ def accumulate(
         window = Window.partitionBy(*by).orderBy(ordered(key))
         return rows.withColumns({name: column.inside(window) for name, column in columns.items()})
 
-    # A struct compares null fields as equal, so one shuffle on it serves both the join and the window.
-    slice_no = F.when(_group_hash(slices.by).isin(*slices.large_groups), F.col("_slice"))
-    parts = _with_slice(rows, key, slices.cuts).withColumn("_part", F.struct(slice_no.alias("_slice"), *by))
-    across = Window.partitionBy(*(F.col("_part")[name] for name in by)).orderBy(ordered("_part._slice"))
+    is_large, identity = group_hash(slices.by).isin(*slices.large_groups), F.struct(*by, "_slice")
+    parts = _with_slice(rows, key, slices.cuts).withColumn("_slice", F.when(is_large, F.col("_slice")))
+    across = Window.partitionBy(*by).orderBy(ordered("_slice"))
     inherited = (
-        parts.where(slice_no.isNotNull())
-        .groupBy("_part")
+        parts.where(is_large)
+        .groupBy(*by, "_slice")
         .agg(*(column.summary(place).alias(name) for name, column in columns.items()))
-        .select("_part", *(c.inherited(F.col(name), across).alias(f"_{name}") for name, c in columns.items()))
+        .select(
+            identity.alias("_heir"),
+            *(column.inherited(F.col(name), across).alias(f"_{name}") for name, column in columns.items()),
+        )
     )
-    inside = Window.partitionBy("_part").orderBy(ordered(key))
+    # The hash is the join's only key, so one shuffle serves the join and the window. The range test then
+    # makes sure of the match, and takes null fields as equal.
+    matches = (F.col("_part") == F.xxhash64("_heir")) & identity.between(F.col("_heir"), F.col("_heir"))
+    inside = Window.partitionBy("_part", *by, "_slice").orderBy(ordered(key))
     merged = (column.merge(column.inside(inside), F.col(f"_{name}")).alias(name) for name, column in columns.items())
-    return parts.join(inherited, "_part", "left").select(*rows.columns, *merged)
+    return parts.withColumn("_part", F.xxhash64(identity)).join(inherited, matches, "left").select(*rows.columns, *merged)
 
 
 @dataclass(frozen=True)
@@ -158,7 +160,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, stratum: Co
     """
     spark, size = rows.sparkSession, rows.count()
     wanted = max(spark.sparkContext.defaultParallelism, math.ceil(size / rows_per_task(spark)))
-    cuts = _sample_cuts(rows.select(order_by[0]), size, min(wanted, _most_slices(spark))) or (0.0,)
+    cuts = _sample_cuts(rows.select(order_by[0]), size, wanted) or (0.0,)
     width = len(cuts) + 1
     part = F.col("_slice") + (0 if stratum is None else stratum.cast("bigint") * width)
     parts = _with_slice(rows, order_by[0], cuts).withColumn("_part", part)
@@ -173,16 +175,9 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, stratum: Co
     return Numbering(parts.select(*rows.columns, number.alias(name)), {s: span for s, span in strata.items() if span})
 
 
-def _most_slices(spark: SparkSession) -> int:
-    return _SLICES_PER_TASK * parallelism(spark)
-
-
-def _group_hash(by: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *by)
-
-
 def _sample_cuts(keys: DataFrame, size: int, n_slices: int) -> tuple[float, ...]:
     """Values that cut the ``size`` rows of the one column ``keys`` into about equal slices."""
+    n_slices = min(n_slices, most_pieces(keys.sparkSession))
     share = min(1.0, _SAMPLES_PER_SLICE * n_slices / max(size, 1))
     sample = np.array([value for (value,) in keys.sample(share, seed=0).collect()], np.float64)
     sample = np.sort(sample[np.isfinite(sample)]) + 0.0

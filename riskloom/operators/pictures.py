@@ -25,6 +25,7 @@ from riskloom.kernels import pixels as px
 from riskloom.kernels.decode import UNREADABLE, decode_picture
 from riskloom.kernels.encoders import Encoder
 from riskloom.operators.batches import Columns, append_columns, pack, unpack
+from riskloom.operators.skew import lookup, narrow_to
 from riskloom.spec import SEED
 
 Describe = Callable[[np.ndarray, dict], Mapping[str, object]]
@@ -33,7 +34,6 @@ Transform = Callable[[np.ndarray], np.ndarray]
 CHANNEL_MEANS = "red_mean double, green_mean double, blue_mean double"
 
 _PICTURES_PER_BATCH = 32
-_BROADCAST_KEYS = 500_000
 
 
 def is_readable() -> Column:
@@ -187,17 +187,6 @@ def model_views(files: DataFrame, with_picture: bool = True) -> DataFrame:
     return map_pictures(files, describe, _restored_schema(with_picture))
 
 
-def narrow_to(files: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """Skip the files whose ``key`` is not in the one column ``wanted``, if that takes no shuffle of bytes.
-
-    Few enough keys are broadcast. With more, every file is kept, and the caller's later join on the
-    key drops the results that nobody asked for.
-    """
-    if wanted.count() > _BROADCAST_KEYS:
-        return files
-    return files.join(F.broadcast(wanted.toDF("_wanted")), key == F.col("_wanted"), "left_semi")
-
-
 def patient_files(files: DataFrame, records: DataFrame) -> DataFrame:
     """The files that may be the picture of a patient in ``records``."""
     return narrow_to(files.where(owner().isNotNull()), owner(), records.select("patient_id"))
@@ -211,13 +200,11 @@ def attach_pictures(records: DataFrame, pictures: DataFrame) -> DataFrame:
     carried = F.struct(F.col("file_name").alias("image_file"), *(n for n in pictures.columns if n != "file_name"))
     chosen = (
         pictures.where(owner().isNotNull())
-        .groupBy(F.substring_index("file_name", ".", 1).alias("_digits"))
+        .groupBy(owner().alias("patient_id"))
         .agg(F.count("*").cast("int").alias("n_candidates"), F.min_by(carried, preference()).alias("_chosen"))
-        .select(F.col("_digits").try_cast("bigint").alias("patient_id"), "n_candidates", "_chosen.*")
+        .select("patient_id", "n_candidates", "_chosen.*")
     )
-    # Spark cannot estimate the size of a Python stage's output, so it must not choose to broadcast it. Both
-    # sides are shuffled for this join alone, which lets adaptive execution split a patient with many records.
-    return records.join(chosen.hint("merge"), "patient_id", "left").fillna(0, ["n_candidates"])
+    return lookup(records, chosen, ["patient_id"], "left", may_broadcast=False).fillna(0, ["n_candidates"])
 
 
 def image_status() -> Column:

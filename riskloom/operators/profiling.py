@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.clinical import count_missing, present
-from riskloom.functions.metrics import named
 from riskloom.spec import CLINICAL, FORM_LIMITS, LABEL, FeatureSpec
 
 INPUT_DOMAIN = FORM_LIMITS | dict.fromkeys(CLINICAL.flags, (0, 1))
@@ -56,20 +55,19 @@ def grade_distribution(grades: Mapping[str, DataFrame]) -> DataFrame:
 
 def range_audit(records: DataFrame, limits: Mapping[str, tuple[float, float]] = INPUT_DOMAIN) -> DataFrame:
     """Per feature, how many values are missing, below, above and within its limits, in a single scan."""
-
-    def audit(name: str) -> Column:
-        value, (lowest, highest) = present(name).cast("double"), limits[name]
-        counts = {
-            "n_missing": F.count_if(value.isNull()),
-            "n_below": F.count_if(value < lowest),
-            "n_above": F.count_if(value > highest),
-            "n_ok": F.count_if(value.between(lowest, highest)),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-        }
-        return F.struct(F.lit(name).alias("feature"), *named(counts))
-
-    return records.agg(F.array(*map(audit, limits)).alias("audits")).select(F.inline("audits"))
+    spec, value = FeatureSpec(tuple(limits)), F.col("feature_value")
+    lowest, highest = (F.get(F.lit([float(end) for end in ends]), "feature_no") for ends in zip(*limits.values()))
+    # One uncounted row without values makes every feature appear, also when there are no records.
+    rows = records.select(*limits, F.lit(1).alias("_counted")).unionByName(records.sparkSession.range(1).select(), True)
+    audit = feature_values(rows, ["_counted"], spec).groupBy("feature_no").agg(
+        (F.count("_counted") - F.count(value)).alias("n_missing"),
+        F.count_if(value < lowest).alias("n_below"),
+        F.count_if(value > highest).alias("n_above"),
+        F.count_if(value.between(lowest, highest)).alias("n_ok"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    )
+    return audit.select(F.get(F.lit(list(limits)), "feature_no").alias("feature"), *audit.columns[1:])
 
 
 def raw_features(spec: FeatureSpec = CLINICAL) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.metrics import named
 from riskloom.operators.ordering import Slices, accumulate, following, group_sum, plan_slices, running_sum
+from riskloom.operators.skew import few_enough_to_broadcast
 from riskloom.runtime import materialize
 
 _F1_EPSILON = 1e-8
@@ -202,8 +203,9 @@ def approx_ranking_areas(
     unsettled = estimates.where(doubtful).select(F.struct(*keys).alias("_group"))
     if unsettled.isEmpty():
         return certain
+    unsettled = F.broadcast(unsettled) if few_enough_to_broadcast(unsettled) else unsettled
     rows = scored.withColumn(period, overall).join(unsettled, F.struct(*keys) == F.col("_group"), "left_semi")
-    return certain.unionByName(ranking_areas(rank_scores(rows, keys, slices=plan_slices(scored, by, "y_prob"))))
+    return certain.unionByName(ranking_areas(rank_scores(materialize(rows.select(*keys, "y_true", "y_prob")), keys)))
 
 
 def _precision() -> Column:

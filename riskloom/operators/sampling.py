@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+import operator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import Draws
-from riskloom.operators.ordering import Numbering, number_rows
-from riskloom.runtime import materialize, partitions_for
+from riskloom.operators.ordering import number_rows
+from riskloom.operators.skew import lookup
+from riskloom.runtime import materialize, partitions_for, rows_per_task
 from riskloom.spec import BATCH_SIZE, LABEL, MAX_EPOCHS, SEED
 
+_BITS_PER_PASS = 10
+
 
 def first_labels(records: DataFrame, key: str = "patient_id", order_by: str = "record_no") -> DataFrame:
     """One row per ``key``: its first ``order_by`` value, that row's label, and whether its labels conflict."""
@@ -46,16 +52,11 @@ def group_split(
         raise ValueError("The test and validation shares must leave something to train on.")
     groups = materialize(first_labels(records, key, order_by).select(key, "first_label"))
     draws, label = Draws(seed, key), F.col("first_label")
-
-    def shuffled(rows: DataFrame, tag: str, stratum: Column) -> Numbering:
-        return number_rows(rows.withColumn("_draw", draws.bits(tag)), ["_draw", key], f"_{tag}", stratum)
-
-    everyone = shuffled(groups, "test", label)
-    in_test = _leading_share(F.col("_test"), everyone.strata, test_share)
-    rest = shuffled(everyone.rows, "val", F.when(in_test, -1).otherwise(label if stratify_val else 0))
-    candidates = {stratum: places for stratum, places in rest.strata.items() if stratum >= 0}
-    in_val = _leading_share(F.col("_val"), candidates, val_share / (1 - test_share))
-    return rest.rows.select(key, label, F.when(in_test, "test").when(in_val, "val").otherwise("train").alias("split_name"))
+    in_test = _lowest_share(groups, draws.bits("test"), label, test_share)
+    rest, val_strata = groups.where(~in_test), label * int(stratify_val)
+    in_val = _lowest_share(rest, draws.bits("val"), val_strata, val_share / (1 - test_share))
+    split = F.when(in_test, "test").when(in_val, "val").otherwise("train")
+    return groups.select(key, label, split.alias("split_name"))
 
 
 def apportion(places: int, sizes: Mapping[int, int]) -> dict[int, int]:
@@ -66,23 +67,56 @@ def apportion(places: int, sizes: Mapping[int, int]) -> dict[int, int]:
     return {name: whole + (name in lucky) for name, (whole, _) in shares.items()}
 
 
-def _leading_share(place: Column, strata: Mapping[int, range], share: Fraction) -> Column:
-    """Whether a row is among the first of its stratum, so many that together they make up ``share``."""
-    sizes = {stratum: len(places) for stratum, places in strata.items()}
-    chosen = F.lit(False)
-    for stratum, quota in apportion(math.ceil(share * sum(sizes.values())), sizes).items():
-        chosen |= place.between(strata[stratum].start, strata[stratum].start + quota - 1)
-    return chosen
+def _lowest_share(rows: DataFrame, draw: Column, stratum: Column, share: Fraction) -> Column:
+    """Whether a row's random bits are among the lowest of its stratum, ``share`` of all rows being so.
+
+    Nothing is sorted. Counting the draws by their leading bits tells in which bucket each stratum's last
+    chosen draw lies; buckets are narrowed until they are small, and only then are their draws collected.
+    """
+    rows, shift = rows.select(stratum.alias("stratum"), draw.alias("draw")), 64 - _BITS_PER_PASS
+    counts = _bucket_counts(rows, shift)
+    sizes = {name: buckets.total() for name, buckets in counts.items()}
+    places = {name: quota for name, quota in apportion(math.ceil(share * sum(sizes.values())), sizes).items() if quota}
+    while True:
+        found = {}
+        for name, place in places.items():
+            found[name], places[name] = _locate(counts[name], place)
+        if shift == 0 or not found:
+            return _any((stratum == name) & (draw <= last) for name, last in found.items())
+        rows = rows.where(_any(F.expr(f"stratum = {name} AND draw >> {shift} = {at}") for name, at in found.items()))
+        is_small = all(counts[name][at] <= rows_per_task(rows.sparkSession) for name, at in found.items())
+        shift = 0 if is_small else max(shift - _BITS_PER_PASS, 0)
+        counts = _bucket_counts(rows, shift)
+
+
+def _bucket_counts(rows: DataFrame, shift: int) -> dict[int, Counter]:
+    counts = defaultdict(Counter)
+    for stratum, bucket, count in rows.groupBy("stratum", F.shiftright("draw", shift)).count().collect():
+        counts[stratum][bucket] = count
+    return counts
+
+
+def _locate(buckets: Counter, place: int) -> tuple[int, int]:
+    """The bucket that holds the row at ``place``, counted from 1, and the row's place within it."""
+    for bucket in sorted(buckets):
+        if place <= buckets[bucket]:
+            break
+        place -= buckets[bucket]
+    return bucket, place
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))
 
 
 def with_split(records: DataFrame, assignment: DataFrame, key: str = "patient_id") -> DataFrame:
     """Let every record follow its key into a ``split_name``."""
-    return records.join(assignment.select(key, "split_name"), key)
+    return lookup(records, assignment.select(key, "split_name"), [key])
 
 
 def select_split(records: DataFrame, assignment: DataFrame, name: str, key: str = "patient_id") -> DataFrame:
     """All records of the keys in one split."""
-    return records.join(assignment.where(F.col("split_name") == name), key, "left_semi")
+    return lookup(records, assignment.where(F.col("split_name") == name).select(key), [key]).select(*records.columns)
 
 
 def class_weight(train: DataFrame, label: str = LABEL) -> Column:
@@ -109,7 +143,8 @@ def balanced_resample(
     first, last = (rows.start + draws.index("row", len(rows)) for rows in (classes[0], classes[-1]))
     drawn = slots.withColumn("_row", F.when(draws.happens("class", 0.5), first).otherwise(last))
     batch_no = F.when(F.col("draw_no") < size - size % batch_size, F.expr(f"draw_no div {batch_size}"))
-    return drawn.join(numbering.rows, "_row").select("epoch_no", "draw_no", batch_no.alias("batch_no"), key, LABEL)
+    matched = lookup(drawn, numbering.rows, ["_row"])
+    return matched.select("epoch_no", "draw_no", batch_no.alias("batch_no"), key, LABEL)
 
 
 def assign_batches(

@@ -13,7 +13,6 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.kernels.network import WIDTHS, sigmoid
 from riskloom.model import SCALER_TENSORS, RiskModel

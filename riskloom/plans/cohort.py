@@ -9,7 +9,7 @@ from riskloom.functions.clinical import present
 from riskloom.operators.matching import assign_ids, donor_join, label_graded, rename_manifest
 from riskloom.operators.profiling import cohort_report
 from riskloom.operators.synthetic import generate_cohort
-from riskloom.runtime import materialize, spread
+from riskloom.runtime import concurrently, materialize, spread
 from riskloom.sources.deliveries import accepted_rows, delivery_summary, parse_lines, rejected_lines
 from riskloom.sources.output import Output, Tables
 from riskloom.spec import COHORT_COLUMNS, SEED
@@ -25,9 +25,12 @@ def generate(spark: SparkSession, out_dir: str, size: int = 2000, seed: int = SE
 def ingest_deliveries(lines: DataFrame, out_dir: str) -> Tables:
     """Write the typed ``cohort``, the ``quarantine`` of refused lines and a ``report`` per file."""
     out, parsed = Output(out_dir), materialize(parse_lines(spread(lines)))
-    out.table("cohort", accepted_rows(parsed))
-    out.table("quarantine", rejected_lines(parsed))
-    out.table("report", delivery_summary(parsed))
+    concurrently(
+        lines.sparkSession,
+        lambda: out.table("cohort", accepted_rows(parsed)),
+        lambda: out.table("quarantine", rejected_lines(parsed)),
+        lambda: out.table("report", delivery_summary(parsed)),
+    )
     return out.tables
 
 
@@ -53,8 +56,12 @@ def merge_graded(graded: DataFrame, donors: DataFrame, files: DataFrame, out_dir
     of all, the ``report``.
     """
     out, numbered = Output(out_dir), materialize(assign_ids(graded))
-    cohort = out.csv("cohort", donor_join(label_graded(numbered), donors, seed))
-    out.tables |= plan_renames(numbered, files, out_dir)
-    out.table("quarantine", numbered.where(F.col("diagnosis").isNull()).withColumn("reason", F.lit("no_diagnosis")))
+    ungraded = numbered.where(F.col("diagnosis").isNull()).withColumn("reason", F.lit("no_diagnosis"))
+    cohort, renames, _ = concurrently(
+        graded.sparkSession,
+        lambda: out.csv("cohort", donor_join(label_graded(numbered), donors, seed)),
+        lambda: plan_renames(numbered, files, out_dir),
+        lambda: out.table("quarantine", ungraded),
+    )
     out.table("report", cohort_report(cohort))
-    return out.tables
+    return out.tables | renames

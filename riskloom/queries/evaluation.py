@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.metrics import RATES, has_probability, is_valid
 from riskloom.operators import classification, ranking, subgroups
 from riskloom.operators.bootstrap import with_intervals
+from riskloom.operators.skew import lookup
 from riskloom.operators.subgroups import SUBGROUP
 from riskloom.plans.evaluation import audit_predictions
 from riskloom.runtime import fresh_folder
@@ -21,12 +22,16 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "predictions").where(is_valid())
 
 
+def _valid_and_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _valid(spark, data_dir).drop("scored_at"), read_table(spark, data_dir, "ehr_records")
+
+
 def _ranked(spark: SparkSession, data_dir: str) -> ranking.RankedScores:
     return ranking.rank_scores(_valid(spark, data_dir), MODEL)
 
 
 def _ranked_subgroups(spark: SparkSession, data_dir: str) -> ranking.RankedScores:
-    return subgroups.rank_subgroups(_valid(spark, data_dir), read_table(spark, data_dir, "ehr_records"), MODEL)
+    return subgroups.rank_subgroups(*_valid_and_records(spark, data_dir), MODEL)
 
 
 def _areas_with_intervals(ranked: ranking.RankedScores, method: str = "exact") -> DataFrame:
@@ -130,7 +135,7 @@ def subgroup_fairness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subgroup_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a model overstates or understates the risk of any subgroup."""
-    matched = subgroups.match_subgroups(_valid(spark, data_dir), read_table(spark, data_dir, "ehr_records"))
+    matched = subgroups.match_subgroups(*_valid_and_records(spark, data_dir))
     errors = classification.calibration_error(matched, [*MODEL, *SUBGROUP])
     return errors.where(F.col("n_samples") >= subgroups.MIN_ROWS).drop("n_bins")
 
@@ -149,6 +154,7 @@ def prediction_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referral_rates_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cases of each disease grade every model would send to a specialist."""
-    scores = read_table(spark, data_dir, "predictions").where(has_probability())
-    matched = scores.join(read_table(spark, data_dir, "ehr_records"), "record_no")
+    predictions, records = read_tables(spark, data_dir, "predictions", "ehr_records")
+    scores = predictions.where(has_probability()).select("prediction_id", *MODEL, "record_no", "y_prob")
+    matched = lookup(scores, records, ["record_no"])
     return classification.referral_rates(matched, [*MODEL, "dr_grade"])

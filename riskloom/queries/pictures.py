@@ -43,7 +43,8 @@ def image_contrast_enhance(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the tensor that the model takes for each picture."""
     tensors = pictures.preprocess_pictures(_files(spark, data_dir), with_tensor=False)
-    return tensors.where(is_readable()).select("file_name", "tensor_mean", "tensor_std", "cell_rms")
+    tables = store_pictures(tensors, fresh_folder(spark, "preprocessed"))
+    return tables["pictures"].select("file_name", "tensor_mean", "tensor_std", "cell_rms")
 
 
 def image_augment_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,9 @@ def latest_risk_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's most recent risk and verdict."""
     predictions, records = stream_table(spark, data_dir, "predictions"), read_table(spark, data_dir, "ehr_records")
     job = monitoring.track_latest_risk(predictions, records, fresh_folder(spark, "register"))
-    return job.catch_up()["register"].drop("scored_at")
+    return job.catch_up()["register"].select(
+        "patient_id", "prediction_id", "model_id", "record_no", "y_prob", "verdict"
+    )
 
 
 def epoch_loss_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.clinical import count_missing
-from riskloom.functions.metrics import named
 from riskloom.spec import CLINICAL, COHORT_COLUMNS, LABEL
 
 NULL_WORDS = ("", "NA", "NaN", "nan")
@@ -22,7 +21,9 @@ REQUIRED = ("patient_id", "dr_grade", LABEL)
 # Every repetition is possessive, so that matching takes linear time on a line of any length.
 _FIELD = r'\G( *+"(?:[^"]++|"")*+" *+|[^,]*+),'
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_WELL_FORMED = rf'\A *+("?+) *+(?:{_NUMBER}|{"|".join(NULL_WORDS)}) *+\1 *+\z'
+_VALUE = f"(?:{'|'.join([_NUMBER, *NULL_WORDS])})"
+_WELL_FORMED = rf'\A *+("?+) *+{_VALUE} *+\1 *+\z'
+_PLAIN_LINE = rf"\A(?:{_VALUE},)*+\z"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -31,28 +32,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Empty lines and headers are skipped. A rejected line has a ``reason``, the first of field_count,
     bad_value, missing_required and bad_label that applies, and the leftmost ``column_name`` at fault.
     """
-    text = F.regexp_replace("line_text", r"\r\z", "")
     skipped = F.col("line_text").isin("", "\r") | F.col("line_text").startswith("patient_id,")
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
-    cells = F.transform(F.transform(F.transform(fields, _token), _with_number), _cell)
-    # Catalyst would copy a projection into every later filter; behind a generator a line is split once.
-    split = lines.withColumn("_cells", F.explode(F.array(cells)))
-
-    cell = {name: F.get("_cells", place) for place, name in enumerate(COHORT_COLUMNS)}
-    value = {name: cell[name][kind] for name, kind in COHORT_COLUMNS.items()}
+    split = lines.withColumn("_text", F.concat(F.regexp_replace("line_text", r"\r\z", ""), F.lit(",")))
+    split = split.withColumn("_tokens", _tokens(F.col("_text")))
+    split = split.withColumn("_numbers", F.transform("_tokens", _number))
+
+    number = {name: F.get("_numbers", place) for place, name in enumerate(COHORT_COLUMNS)}
+    value = {
+        name: _typed(number[name], F.get("_tokens", place), kind)
+        for place, (name, kind) in enumerate(COHORT_COLUMNS.items())
+    }
     faults = [
-        (F.size("_cells") != len(COHORT_COLUMNS), "field_count", None),
-        *((cell[name]["given"] & value[name].isNull(), "bad_value", name) for name in COHORT_COLUMNS),
-        *((value[name].isNull(), "missing_required", name) for name in REQUIRED),
-        (~value[LABEL].isin(0, 1), "bad_label", LABEL),
+        (F.size("_numbers") != len(COHORT_COLUMNS), "field_count", None),
+        *((number[name].isNotNull() & F.isnull(name), "bad_value", name) for name in COHORT_COLUMNS),
+        *((F.isnull(name), "missing_required", name) for name in REQUIRED),
+        (~F.col(LABEL).isin(0, 1), "bad_label", LABEL),
     ]
     conditions, reasons, columns = zip(*faults)
     first = F.when(skipped, None)
     for place, condition in enumerate(conditions):
         first = first.when(condition, place)
 
-    fault = F.col("_fault")
-    return split.select(*lines.columns, *named(value), F.explode(F.array(first)).alias("_fault")).select(
+    # Catalyst would copy a projection into every later filter; behind a generator a line is parsed once.
+    judged, fault = split.withColumns(value).withColumn("_fault", F.explode(F.array(first))), F.col("_fault")
+    return judged.select(
         *lines.columns,
         *COHORT_COLUMNS,
         F.when(skipped, "skipped").when(fault.isNull(), "accepted").otherwise("rejected").alias("outcome"),
@@ -80,22 +83,32 @@ def delivery_summary(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _token(field: Column) -> Column:
-    """A field without its quotes and spaces. A malformed one reads as infinite, which no column takes."""
-    return F.when(field.rlike(_WELL_FORMED), F.btrim(field, F.lit(' "'))).otherwise("Infinity")
+def _tokens(text: Column) -> Column:
+    """The fields of a line that ends in a comma, without their quotes and spaces.
+
+    A malformed field reads as infinite, which no column takes. Most lines need no more than splitting.
+    """
+    plain = F.split(F.left(text, F.octet_length(text) - 1), ",")
+    tidied = F.transform(
+        F.regexp_extract_all(text, F.lit(_FIELD), 1),
+        lambda field: F.when(field.rlike(_WELL_FORMED), F.btrim(field, F.lit(' "'))).otherwise("Infinity"),
+    )
+    return F.when(text.rlike(_PLAIN_LINE), plain).otherwise(tidied)
 
 
-def _with_number(token: Column) -> Column:
-    return F.struct(token.alias("text"), F.when(~token.isin(*NULL_WORDS), token.cast("double")).alias("number"))
+def _number(token: Column) -> Column:
+    return F.when(~token.isin(*NULL_WORDS), token.cast("double"))
 
 
-def _cell(token: Column) -> Column:
-    """Whether a field holds anything, and its value under each column type that it fits."""
-    number, digits = token["number"], token["text"].try_cast("decimal(38, 18)")
-    whole = (
-        F.when(number != F.rint(number), None)
-        .when(F.abs(number) < 2.0**53, number.try_cast("bigint"))
-        .when((F.abs(number) <= 2.0**63) & (digits % 1 == 0), digits.try_cast("bigint"))
+def _typed(number: Column, token: Column, kind: str) -> Column:
+    """A field as a value of the column type ``kind``; null if it is absent or does not fit."""
+    if kind == "double":
+        return F.when(F.abs(number) < math.inf, number)
+    whole = F.when(number != F.rint(number), None)
+    if kind == "int":
+        return whole.when(number.between(-(2.0**31), 2.0**31 - 1), number.cast(kind))
+    # A double does not hold all the digits of a large bigint.
+    digits = token.try_cast("decimal(38, 18)")
+    return whole.when(F.abs(number) < 2.0**53, number.cast(kind)).when(
+        (F.abs(number) <= 2.0**63) & (digits % 1 == 0), digits.try_cast(kind)
     )
-    finite = F.when(F.abs(number) < math.inf, number)
-    return F.struct(*named({"given": number.isNotNull(), "double": finite, "bigint": whole, "int": whole.try_cast("int")}))

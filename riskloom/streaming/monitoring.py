@@ -15,7 +15,7 @@ from riskloom.functions.metrics import focal_loss, has_probability
 from riskloom.operators.classification import confusion_metrics, score_distribution
 from riskloom.operators.run_logs import BATCH, PASS
 from riskloom.operators.selection import epoch_scores, stall_status
-from riskloom.sources.changes import BatchedTable
+from riskloom.sources.changes import BatchedTable, latest_rows
 from riskloom.spec import PATIENCE
 from riskloom.streaming.job import StreamJob, drop_copies, upsert_job
 
@@ -35,11 +35,23 @@ def track_daily_scores(predictions: DataFrame, out_dir: str) -> StreamJob:
 
 
 def track_latest_risk(predictions: DataFrame, records: DataFrame, out_dir: str) -> StreamJob:
-    """Keep each patient's most recently scored risk and its verdict in the ``register``."""
-    scores = predictions.where(has_probability()).join(records.select("record_no", "patient_id"), "record_no")
-    newest = F.max(F.struct("scored_at", "prediction_id", "model_id", "record_no", "y_prob"))
-    latest = scores.groupBy("patient_id").agg(newest.alias("newest")).select("patient_id", "newest.*")
-    return upsert_job(latest.withColumn("verdict", verdict(F.col("y_prob"))), out_dir, "register", ["patient_id"])
+    """Keep each patient's most recently scored risk and its verdict in the ``register``.
+
+    The register itself decides which score is newer, so the stream needs no state. A batch is reduced to
+    one row per record before it meets the records.
+    """
+    recency = ["scored_at", "prediction_id"]
+
+    def latest(batch: DataFrame) -> DataFrame:
+        per_record = latest_rows(batch.where(has_probability()).drop("y_true"), ["record_no"], recency)
+        known = per_record.join(records.select("record_no", "patient_id"), "record_no")
+        return latest_rows(known, ["patient_id"], recency).withColumn("verdict", verdict(F.col("y_prob")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        register.write(latest(batch), batch_id)
+
+    register = BatchedTable(f"{out_dir}/register", latest(predictions).schema, ["patient_id"], recency)
+    return StreamJob(predictions, write, {"register": register}, out_dir, "append")
 
 
 def track_epoch_loss(steps: DataFrame, out_dir: str) -> StreamJob:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import ordering
-from riskloom.operators.medians import earlier_medians, group_medians
+from riskloom.operators.medians import count_values, earlier_medians, group_medians
 from tests.support import dicts, frame, keyed
 
 SCHEMA = "name string, key bigint, value double"
@@ -75,7 +75,8 @@ def test_group_medians_are_exact(spark, either_plan):
     rows = skewed_rows(lambda draw, _: draw.choice([None, 3.0, draw.uniform(0, 9), draw.uniform(0, 9)]))
     known = [(name, value) for name, _, value in rows if value is not None]
     expected = {name: statistics.median(value for own, value in known if own == name) for name, _ in known}
-    assert dict(group_medians(frame(spark, SCHEMA, *rows), ["name"], "value").collect()) == expected
+    counts = count_values(frame(spark, SCHEMA, *rows), ["name"], "value")
+    assert dict(group_medians(counts, ["name"], "value").collect()) == expected
 
 
 @pytest.mark.parametrize(
