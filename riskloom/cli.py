@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.design import NO_PICTURES, Design
 from riskloom.model import RiskModel
 from riskloom.operators import pictures
 from riskloom.plans import cohort, evaluation, preparation, scoring, search, training
+from riskloom.plans.pictures import store_pictures
 from riskloom.runtime import spread
 from riskloom.settings import TrainSettings
 from riskloom.sources.files import read_csv, read_lines, read_picture_folder
@@ -74,11 +76,11 @@ class Run:
     def settings(self) -> TrainSettings:
         return TrainSettings(**{field.name: getattr(self.args, field.name) for field in fields(TrainSettings)})
 
-    def design(self) -> training.Design:
-        return training.Design(
-            self.model().encoder if self.args.pictures else training.NO_PICTURES,
+    def design(self) -> Design:
+        encoder = self.model().encoder if self.args.pictures else NO_PICTURES
+        return Design(
+            replace(encoder, enhance_contrast=True) if self.args.enhance_contrast else encoder,
             labels=tuple(self.args.labels),
-            enhance_contrast=self.args.enhance_contrast,
             augmented_views=self.args.augmented_views,
             tune_encoder=self.args.tune_encoder,
         )
@@ -159,7 +161,7 @@ def prepare(run: Run, out: str) -> Tables:
 
 def process_pictures(run: Run, out: str) -> Tables:
     """Write the pixels or tensors of all readable pictures as a table."""
-    return scoring.store_pictures(PICTURE_STEPS[run.args.step](spread(run.pictures())), out)
+    return store_pictures(PICTURE_STEPS[run.args.step](spread(run.pictures())), out)
 
 
 def train(run: Run, out: str) -> Tables:

@@ -23,6 +23,11 @@ def present(name: str) -> Column:
     return F.when(~F.isnan(name), F.col(name))
 
 
+def filled(name: str, filler: Column | float) -> Column:
+    """A numeric column with ``filler`` in place of null and NaN."""
+    return F.coalesce(present(name), F.lit(filler))
+
+
 def count_missing(names: Sequence[str]) -> Column:
     """How many of a row's named values are null or NaN."""
     return reduce(operator.add, (present(name).isNull().cast("int") for name in names), F.lit(0))

@@ -7,10 +7,13 @@ different tags are independent.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import pick
+
 
 class Draws:
     """The source of randomness of the rows identified by ``keys``."""
@@ -33,6 +36,9 @@ class Draws:
         """A bigint from 0 to ``size - 1``."""
         return F.pmod(self.bits(tag), F.lit(size))
 
+    def choice(self, tag: str, values: Sequence) -> Column:
+        return pick(values, self.index(tag, len(values)).cast("int"))
+
     def happens(self, tag: str, chance: Column | float) -> Column:
         return self.uniform(tag) < chance
 

@@ -6,7 +6,6 @@ Scored rows hold the outcome in ``y_true`` and the predicted probability in ``y_
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -24,10 +23,6 @@ RATES = {
 }
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
-
-
 def has_probability() -> Column:
     """Whether ``y_prob`` lies from 0 to 1. Spark orders NaN above every number, so NaN does not."""
     return F.col("y_prob").isNotNull() & F.col("y_prob").between(0.0, 1.0)

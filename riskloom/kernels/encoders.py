@@ -6,21 +6,28 @@ so that joins carry codes and never pixels. A feature map is cells by channels.
 
 from __future__ import annotations
 
+import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 
-from riskloom.kernels.pixels import SIDE, centre_crop, crop_weights, normalise, resample
+from riskloom.kernels import pixels as px
 
 # The built-in encoder sees a 7 by 7 grid of cells, each 4 by 4 averages of 8 by 8 pixels in 3 channels.
 GRID, CELL, BLOCK = 7, 4, 8
 CELL_VALUES = 3 * CELL * CELL
+CODE_VALUES = GRID * GRID * CELL_VALUES
 
 
+@dataclass(frozen=True, eq=False, kw_only=True)
 class Encoder(ABC):
+    """The steps that all encoders share. Each kind also tells its number of ``channels``."""
+
+    enhance_contrast: bool = False
+
     @abstractmethod
     def tensor_code(self, tensor: np.ndarray) -> np.ndarray:
         """The code of a picture tensor."""
@@ -29,16 +36,34 @@ class Encoder(ABC):
     def feature_map(self, code: np.ndarray) -> np.ndarray:
         """The feature map behind a code."""
 
+    def tensors(self) -> dict[str, np.ndarray]:
+        """What a checkpoint stores of this encoder."""
+        return {}
+
+    def fingerprint(self) -> int:
+        """A checksum by which cached features are told from those of another encoder."""
+        stored = b"".join(values.tobytes() for values in self.tensors().values())
+        return zlib.crc32(stored, int(self.enhance_contrast))
+
     def code(self, pixels: np.ndarray) -> np.ndarray:
-        return self.tensor_code(normalise(centre_crop(pixels)))
+        return self.codes(pixels, ())[0]
+
+    def codes(self, pixels: np.ndarray, plans: Iterable[Mapping[str, float]]) -> list[np.ndarray]:
+        """The code of the plain picture, and then that under each augmentation plan."""
+        if self.enhance_contrast:
+            pixels = px.enhance(pixels)
+        return [self._plain_code(pixels), *(self.tensor_code(px.augment(pixels, plan)) for plan in plans)]
 
     def blank_code(self) -> np.ndarray:
         """The code of the all-zero tensor, which stands in for an absent or unreadable picture."""
-        return self.tensor_code(np.zeros((3, SIDE, SIDE)))
+        return self.tensor_code(np.zeros((3, px.SIDE, px.SIDE)))
 
     def pooled(self, code: np.ndarray) -> np.ndarray:
         return self.feature_map(code).mean(axis=0)
 
+    def _plain_code(self, pixels: np.ndarray) -> np.ndarray:
+        return self.tensor_code(px.normalise(px.centre_crop(pixels)))
+
 
 @dataclass(frozen=True, eq=False)
 class CellEncoder(Encoder):
@@ -47,26 +72,45 @@ class CellEncoder(Encoder):
     weight: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def from_tensors(cls, tensors: Mapping[str, np.ndarray], enhance_contrast: bool = False) -> CellEncoder:
+        return cls(tensors["backbone.weight"], tensors["backbone.bias"], enhance_contrast=enhance_contrast)
+
+    @property
+    def channels(self) -> int:
+        return len(self.bias)
+
+    def tensors(self) -> dict[str, np.ndarray]:
+        return {"backbone.weight": self.weight, "backbone.bias": self.bias}
+
     def tensor_code(self, tensor: np.ndarray) -> np.ndarray:
-        average = np.repeat(np.eye(SIDE // BLOCK, dtype=tensor.dtype) / BLOCK, BLOCK, axis=1)
+        average = np.repeat(np.eye(px.SIDE // BLOCK, dtype=tensor.dtype) / BLOCK, BLOCK, axis=1)
         return _cells(average @ tensor @ average.T)
 
-    def code(self, pixels: np.ndarray) -> np.ndarray:
-        """Resizing, cropping and averaging are all linear, so the full tensor is never built."""
-        return _cells(normalise(resample(pixels, *map(_block_weights, pixels.shape[:2]))))
-
     def feature_map(self, code: np.ndarray) -> np.ndarray:
         values = code.reshape(-1, CELL_VALUES) @ self.weight.T
         values += self.bias
         return np.maximum(values, 0, out=values)
 
+    def _plain_code(self, pixels: np.ndarray) -> np.ndarray:
+        """Resizing, cropping and averaging are all linear, so the full tensor is never built."""
+        height, width, _ = pixels.shape
+        return _cells(px.normalise(px.resample(pixels, _block_weights(height), _block_weights(width))))
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class ExternalEncoder(Encoder):
-    """A caller's backbone: a function from float32 tensors (n, 3, 224, 224) to maps (n, channels, h, h)."""
+    """A caller's backbone: a function from float32 tensors (n, 3, 224, 224) to maps (n, channels, h, h).
+
+    Its ``version`` must change whenever the function does.
+    """
 
     backbone: Callable[[np.ndarray], np.ndarray]
     channels: int
+    version: str = ""
+
+    def fingerprint(self) -> int:
+        return zlib.crc32(f"{self.channels} {self.version}".encode(), super().fingerprint())
 
     def tensor_code(self, tensor: np.ndarray) -> np.ndarray:
         return np.asarray(self.backbone(tensor[None].astype(np.float32)), np.float32).ravel()
@@ -97,7 +141,7 @@ def _onnx_session(graph: bytes):
 
 @lru_cache(maxsize=512)
 def _block_weights(length: int) -> np.ndarray:
-    return crop_weights(length).reshape(-1, BLOCK, length).mean(axis=1)
+    return px.crop_weights(length).reshape(-1, BLOCK, length).mean(axis=1)
 
 
 def _cells(blocks: np.ndarray) -> np.ndarray:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 import numpy as np
 
 from riskloom.kernels.encoders import CELL_VALUES, CellEncoder, Encoder, ExternalEncoder
 from riskloom.kernels.network import Network, tensor_shapes
-from riskloom.kernels.pixels import enhance
 from riskloom.spec import CLINICAL, LABEL, FeatureSpec
 
 SCALER_TENSORS = ("scaler.median", "scaler.mean", "scaler.scale")
@@ -56,7 +55,9 @@ class RiskModel:
 
     @cached_property
     def encoder(self) -> Encoder:
-        return self.external or CellEncoder(self.tensors["backbone.weight"], self.tensors["backbone.bias"])
+        if self.external:
+            return replace(self.external, enhance_contrast=self.enhance_contrast)
+        return CellEncoder.from_tensors(self.tensors, self.enhance_contrast)
 
     @cached_property
     def network(self) -> Network:
@@ -65,10 +66,8 @@ class RiskModel:
     @cached_property
     def blank_embedding(self) -> np.ndarray:
         """The image embedding of a record without a picture. It is not a zero vector."""
-        return self.embedding(self.encoder.blank_code())
+        return self.network.image_embedding(self.encoder.pooled(self.encoder.blank_code())).astype(np.float32)
 
-    def code(self, pixels: np.ndarray) -> np.ndarray:
-        return self.encoder.code(enhance(pixels) if self.enhance_contrast else pixels)
-
-    def embedding(self, code: np.ndarray) -> np.ndarray:
-        return self.network.image_embedding(self.encoder.pooled(code))
+    def embedding(self, pixels: np.ndarray) -> np.ndarray:
+        """The image embedding of one picture."""
+        return self.network.image_embedding(self.encoder.pooled(self.encoder.code(pixels)))

@@ -7,8 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.arrow import small_frame
 from riskloom.functions.metrics import log_loss
-from riskloom.operators.batches import small_frame
 from riskloom.operators.features import Scaler
 from riskloom.operators.sampling import class_weight
 from riskloom.spec import LABEL

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.clinical import answer_flag, count_missing, present
-from riskloom.operators.batches import small_frame
+from riskloom.arrow import small_frame
+from riskloom.functions.clinical import answer_flag, count_missing, filled, present
 from riskloom.operators.medians import count_values, group_medians
-from riskloom.spec import CLINICAL, FORM_CHOICES, FeatureSpec
+from riskloom.spec import CLINICAL, FORM_CHOICES, SPLITS, FeatureSpec
 
 _STATISTICS = (
     "feature string, n_present bigint, n_missing bigint, median_value double, mean_value double, scale_value double"
@@ -38,11 +37,10 @@ class Scaler:
 
     def feature_vector(self) -> Column:
         """The filled and standardised measures, then the flags with 0 where missing, as floats."""
-        measures = (
-            (F.coalesce(present(name), F.lit(median)) - mean) / scale
-            for name, median, mean, scale in zip(self.spec.measures, self.medians, self.means, self.scales, strict=True)
-        )
-        return F.array(*measures, *(F.coalesce(present(name), F.lit(0)) for name in self.spec.flags)).cast("array<float>")
+        statistics = zip(self.spec.measures, self.medians, self.means, self.scales, strict=True)
+        measures = [(filled(name, median) - mean) / scale for name, median, mean, scale in statistics]
+        flags = [filled(name, 0) for name in self.spec.flags]
+        return F.array(*measures, *flags).cast("array<float>")
 
 
 def measure_values(records: DataFrame, keys: Sequence[str] = (), spec: FeatureSpec = CLINICAL) -> DataFrame:
@@ -56,11 +54,11 @@ def fit_medians(records: DataFrame, spec: FeatureSpec = CLINICAL, rank_error: fl
     return _counts_and_medians(records, spec, rank_error)[1]
 
 
-def impute(records: DataFrame, medians: Mapping[str, float], spec: FeatureSpec = CLINICAL) -> DataFrame:
+def impute(records: DataFrame, medians: Mapping[str, Column | float], spec: FeatureSpec = CLINICAL) -> DataFrame:
     """Fill missing measures with their medians and missing flags with 0, counting them in ``n_filled``."""
-    fillers = {name: float(medians[name]) for name in spec.measures} | dict.fromkeys(spec.flags, 0)
-    filled = {name: F.coalesce(present(name), F.lit(filler)) for name, filler in fillers.items()}
-    return records.withColumns({**filled, "n_filled": count_missing(spec.features)})
+    measures = {name: filled(name, medians[name]).cast("double") for name in spec.measures}
+    flags = {name: filled(name, 0) for name in spec.flags}
+    return records.withColumns({**measures, **flags, "n_filled": count_missing(spec.features)})
 
 
 def fit_statistics(records: DataFrame, spec: FeatureSpec = CLINICAL, rank_error: float = 0.0) -> DataFrame:
@@ -70,7 +68,7 @@ def fit_statistics(records: DataFrame, spec: FeatureSpec = CLINICAL, rank_error:
     """
     counts, medians = _counts_and_medians(records, spec, rank_error)
     # A filled value has no offset from the median, and so adds to neither sum.
-    count, offset = F.col("count"), F.col("value") - _by_feature(medians)
+    count, offset = F.col("count"), F.col("value") - _mapped("feature", medians)
     sums = counts.groupBy("feature").agg(
         F.sum(count), F.sum(F.when(offset.isNotNull(), count)), F.sum(count * offset), F.sum(count * offset * offset)
     )
@@ -88,15 +86,29 @@ def fit_statistics(records: DataFrame, spec: FeatureSpec = CLINICAL, rank_error:
     return small_frame(records.sparkSession, (rows[name] for name in spec.measures), _STATISTICS)
 
 
+def fit_split_medians(records: DataFrame, spec: FeatureSpec = CLINICAL) -> dict[str, dict[str, float | None]]:
+    """The exact median of each measure within each ``split_name``; ``None`` where a split has no value."""
+    by = ["split_name", "feature"]
+    counts = count_values(measure_values(records, ["split_name"], spec), by, "value")
+    medians = {split: dict.fromkeys(spec.measures) for split in SPLITS}
+    for split, name, median in group_medians(counts, by, "value").collect():
+        medians[split][name] = median
+    return medians
+
+
+def impute_within_splits(records: DataFrame, spec: FeatureSpec = CLINICAL) -> DataFrame:
+    """Like ``impute``, each split with its own medians, so that no value crosses between splits."""
+    medians = fit_split_medians(records, spec)
+    own = {name: _mapped("split_name", {split: medians[split][name] for split in SPLITS}) for name in spec.measures}
+    return impute(records, own, spec)
+
+
 def split_local_fills(records: DataFrame, keys: Sequence[str], spec: FeatureSpec = CLINICAL) -> DataFrame:
     """Each missing measure with the median of its own split, ``filled_value``, and the ``train_median``."""
-    values, by = measure_values(records, [*keys, "split_name"], spec), ["split_name", "feature"]
-    medians = defaultdict(lambda: dict.fromkeys(spec.measures))
-    for split, name, median in group_medians(count_values(values, by, "value"), by, "value").collect():
-        medians[split][name] = median
-    train = _by_feature(medians["train"])
-    own = F.coalesce(*(F.when(F.col("split_name") == split, _by_feature(medians[split])) for split in medians))
-    return values.where(F.col("value").isNull()).drop("value").withColumns({"filled_value": own, "train_median": train})
+    medians = {split: _mapped("feature", found) for split, found in fit_split_medians(records, spec).items()}
+    own = F.coalesce(*(F.when(F.col("split_name") == split, median) for split, median in medians.items()))
+    gaps = measure_values(records, [*keys, "split_name"], spec).where(F.col("value").isNull())
+    return gaps.drop("value").withColumns({"filled_value": own, "train_median": medians["train"]})
 
 
 def encode_answers(requests: DataFrame) -> DataFrame:
@@ -108,7 +120,8 @@ def _counts_and_medians(records: DataFrame, spec: FeatureSpec, rank_error: float
     """The rows of ``measure_values`` with how often each counts, and each measure's median."""
     values = measure_values(records, spec=spec)
     if rank_error:
-        counts, sketched = values.withColumn("count", F.lit(1)), records.approxQuantile(spec.measures, [0.5], rank_error)
+        counts = values.withColumn("count", F.lit(1))
+        sketched = records.approxQuantile(spec.measures, [0.5], rank_error)
         medians = {name: found[0] for name, found in zip(spec.measures, sketched) if found}
     else:
         counts = count_values(values, ["feature"], "value")
@@ -118,7 +131,7 @@ def _counts_and_medians(records: DataFrame, spec: FeatureSpec, rank_error: float
     return counts, medians
 
 
-def _by_feature(numbers: Mapping[str, float | None]) -> Column:
-    """The one of ``numbers`` that belongs to a row's ``feature``."""
+def _mapped(key: str, numbers: Mapping[str, float | None]) -> Column:
+    """The one of ``numbers`` that belongs to the text in a row's column ``key``."""
     values = F.lit(list(numbers.values())).cast("array<double>")
-    return F.map_from_arrays(F.lit(list(numbers)), values)[F.col("feature")]
+    return F.map_from_arrays(F.lit(list(numbers)), values)[F.col(key)]

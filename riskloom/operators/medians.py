@@ -96,7 +96,8 @@ def _central_values(values: DataFrame, block_rows: int) -> DataFrame:
     )
     target = Window.partitionBy("group", "target")
     wanted = (
-        earlier.withColumns({"reached": F.sum("count").over(target.orderBy("band")), "size": F.sum("count").over(target)})
+        earlier.withColumn("reached", F.sum("count").over(target.orderBy("band")))
+        .withColumn("size", F.sum("count").over(target))
         .withColumn("cancelled", F.expr(f"greatest(size - {block_rows} - 2, 0) div 2"))
         .where("reached > cancelled AND reached - count < size - cancelled")
         .selectExpr("group", "band", "target", "size", "cancelled", "reached - count AS below")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import math
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -137,7 +136,8 @@ def accumulate(
     matches = (F.col("_part") == F.xxhash64("_heir")) & identity.between(F.col("_heir"), F.col("_heir"))
     inside = Window.partitionBy("_part", *by, "_slice").orderBy(ordered(key))
     merged = (column.merge(column.inside(inside), F.col(f"_{name}")).alias(name) for name, column in columns.items())
-    return parts.withColumn("_part", F.xxhash64(identity)).join(inherited, matches, "left").select(*rows.columns, *merged)
+    heirs = parts.withColumn("_part", F.xxhash64(identity)).join(inherited, matches, "left")
+    return heirs.select(*rows.columns, *merged)
 
 
 @dataclass(frozen=True)
@@ -161,18 +161,23 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, stratum: Co
     spark, size = rows.sparkSession, rows.count()
     wanted = max(spark.sparkContext.defaultParallelism, math.ceil(size / rows_per_task(spark)))
     cuts = _sample_cuts(rows.select(order_by[0]), size, wanted) or (0.0,)
-    width = len(cuts) + 1
-    part = F.col("_slice") + (0 if stratum is None else stratum.cast("bigint") * width)
+    per_stratum = len(cuts) + 1
+    part = F.col("_slice") + (0 if stratum is None else stratum.cast("int") * per_stratum)
     parts = _with_slice(rows, order_by[0], cuts).withColumn("_part", part)
 
-    sizes = Counter(dict(parts.groupBy("_part").count().collect()))
-    lowest, highest = min(sizes, default=0) // width, max(sizes, default=0) // width
-    starts = np.cumsum([0, *(sizes[part] for part in range(lowest * width, (highest + 1) * width))]).tolist()
-    strata = {lowest + at: range(*starts[at * width :: width][:2]) for at in range(highest - lowest + 1)}
-
-    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), (F.col("_part") - lowest * width).cast("int"))
-    number = start + F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)) - 1
-    return Numbering(parts.select(*rows.columns, number.alias(name)), {s: span for s, span in strata.items() if span})
+    starts, strata, reached = {}, {}, 0
+    for part_no, count in sorted(parts.groupBy("_part").count().collect()):
+        starts[part_no] = reached
+        first = strata.get(part_no // per_stratum, range(reached, reached)).start
+        reached += count
+        strata[part_no // per_stratum] = range(first, reached)
+
+    # One JSON literal reaches the JVM in a single call, however many slices there are.
+    span = range(min(starts, default=0), max(starts, default=0) + 1)
+    table = F.from_json(F.lit(json.dumps([starts.get(part_no) for part_no in span])), "array<bigint>")
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)) - 1
+    number = F.get(table, F.col("_part") - span.start) + within
+    return Numbering(parts.select(*rows.columns, number.alias(name)), strata)
 
 
 def _sample_cuts(keys: DataFrame, size: int, n_slices: int) -> tuple[float, ...]:

@@ -18,13 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.arrow import Columns, append_columns, pack, unpack
+from riskloom.functions.columns import named
 from riskloom.functions.draws import Draws
-from riskloom.functions.metrics import named
 from riskloom.functions.pictures import owner, preference
 from riskloom.kernels import pixels as px
 from riskloom.kernels.decode import UNREADABLE, decode_picture
-from riskloom.kernels.encoders import Encoder
-from riskloom.operators.batches import Columns, append_columns, pack, unpack
 from riskloom.operators.skew import lookup, narrow_to
 from riskloom.spec import SEED
 
@@ -149,23 +148,6 @@ def augment_pictures(
     return map_pictures(planned, describe, _tensor_schema(with_tensor))
 
 
-def encode_views(
-    files: DataFrame, encoder: Encoder, augmented: int = 0, pool: bool = True, enhance: bool = False, seed: int = SEED
-) -> DataFrame:
-    """Add ``picture``: the plain picture and ``augmented`` random views of it, each as a pooled vector or code."""
-    shared = files.sparkSession.sparkContext.broadcast(encoder)
-
-    def describe(pixels: np.ndarray, row: dict) -> dict:
-        pixels = _prepared(pixels, enhance, None)
-        views = (shared.value.tensor_code(px.augment(pixels, row[plan])) for plan in plans)
-        codes = [shared.value.code(pixels), *views]
-        return {"picture": b"".join(map(pack, map(shared.value.pooled, codes) if pool else codes))}
-
-    plans = [f"_plan{view}" for view in range(augmented)]
-    planned = files.withColumns({plan: augmentation_plan(view, seed) for view, plan in enumerate(plans)})
-    return map_pictures(planned, describe, "picture binary").drop(*plans)
-
-
 def denormalize_tensors(tensors: DataFrame, with_picture: bool = True) -> DataFrame:
     """Replace ``tensor`` by the viewable ``picture`` behind it, packed alike, and statistics of that."""
     schema = _restored_schema(with_picture)

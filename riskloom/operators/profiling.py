@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.clinical import count_missing, present
+from riskloom.functions.columns import pick
 from riskloom.spec import CLINICAL, FORM_LIMITS, LABEL, FeatureSpec
 
 INPUT_DOMAIN = FORM_LIMITS | dict.fromkeys(CLINICAL.flags, (0, 1))
@@ -56,7 +57,7 @@ def grade_distribution(grades: Mapping[str, DataFrame]) -> DataFrame:
 def range_audit(records: DataFrame, limits: Mapping[str, tuple[float, float]] = INPUT_DOMAIN) -> DataFrame:
     """Per feature, how many values are missing, below, above and within its limits, in a single scan."""
     spec, value = FeatureSpec(tuple(limits)), F.col("feature_value")
-    lowest, highest = (F.get(F.lit([float(end) for end in ends]), "feature_no") for ends in zip(*limits.values()))
+    lowest, highest = (pick(map(float, ends), "feature_no") for ends in zip(*limits.values()))
     # One uncounted row without values makes every feature appear, also when there are no records.
     rows = records.select(*limits, F.lit(1).alias("_counted")).unionByName(records.sparkSession.range(1).select(), True)
     audit = feature_values(rows, ["_counted"], spec).groupBy("feature_no").agg(
@@ -67,7 +68,7 @@ def range_audit(records: DataFrame, limits: Mapping[str, tuple[float, float]] =
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
     )
-    return audit.select(F.get(F.lit(list(limits)), "feature_no").alias("feature"), *audit.columns[1:])
+    return audit.select(pick(limits, "feature_no").alias("feature"), *audit.columns[1:])
 
 
 def raw_features(spec: FeatureSpec = CLINICAL) -> Column:
@@ -78,4 +79,4 @@ def raw_features(spec: FeatureSpec = CLINICAL) -> Column:
 def feature_values(records: DataFrame, keys: Sequence[str], spec: FeatureSpec = CLINICAL) -> DataFrame:
     """One row per record and feature: ``feature``, ``feature_no`` and the stored ``feature_value``."""
     values = records.select(*keys, F.posexplode(raw_features(spec)).alias("feature_no", "feature_value"))
-    return values.withColumn("feature", F.get(F.lit(list(spec.features)), "feature_no"))
+    return values.withColumn("feature", pick(spec.features, "feature_no"))

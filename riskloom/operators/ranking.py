@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.metrics import named
+from riskloom.functions.columns import named
 from riskloom.operators.ordering import Slices, accumulate, following, group_sum, plan_slices, running_sum
 from riskloom.operators.skew import few_enough_to_broadcast
 from riskloom.runtime import materialize
@@ -151,6 +151,14 @@ def f1_threshold(ranked: RankedScores) -> DataFrame:
     return best.select(*ranked.by, "best.threshold", "best.f1", "best.ppv", "best.recall")
 
 
+def optimal_threshold(ranked: RankedScores, method: str = "youden") -> DataFrame:
+    """Each group's best threshold by the named method."""
+    methods = {"youden": youden_threshold, "f1": f1_threshold}
+    if method not in methods:
+        raise ValueError(f"The threshold method must be one of {tuple(methods)}, not {method!r}.")
+    return methods[method](ranked)
+
+
 def rank_groups(measured: DataFrame, measure: str, name: str, places: int = 9) -> DataFrame:
     """Add ``name``: 1 plus the number of rows with a higher ``measure`` at that many decimal places."""
     rows = materialize(measured.withColumn("_level", F.round(measure, places)))

@@ -1,29 +1,26 @@
 """Embedding, fusing and scoring with a broadcast model.
 
-A *sample* is a row with ``features``, the model's feature vector, and ``picture``, a packed vector that
-is null where there is no readable picture. Pictures are encoded where their files are scanned, once per
-file however many records share it.
+A *sample* is a row with ``features``, the model's feature vector, and ``picture``, a packed vector from
+``operators.encoding`` that is null where there is no readable picture.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import Literal
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from riskloom.kernels.network import WIDTHS, sigmoid
+from riskloom.arrow import Columns, append_columns, matrix, unpack
+from riskloom.kernels.network import Network, sigmoid
 from riskloom.model import SCALER_TENSORS, RiskModel
-from riskloom.operators.batches import Columns, append_columns, matrix, pack, unpack
+from riskloom.operators.encoding import encode_embeddings, encode_with, picture_source
 from riskloom.operators.features import Scaler
-from riskloom.operators.pictures import attach_pictures, image_status, map_pictures, patient_files
+from riskloom.operators.pictures import attach_pictures, image_status, patient_files
 from riskloom.runtime import spread
 
-Stage = Literal["code", "pooled", "embedding"]
-
-# What ``score_samples`` can add. The first two are those of the model's first label.
+# What a forward pass can add. The first two are those of the model's first label.
 OUTPUTS = {
     "logit": "double",
     "y_prob": "double",
@@ -41,40 +38,22 @@ def feature_vector(model: RiskModel) -> Column:
     return Scaler(model.spec, *(model.tensors[name].tolist() for name in SCALER_TENSORS)).feature_vector()
 
 
-def encode_pictures(
-    files: DataFrame, model: RiskModel, stage: Stage = "embedding", content: str = "file_bytes"
-) -> DataFrame:
-    """Replace each file's bytes by ``picture``: its code, pooled vector or image embedding."""
-    shared = files.sparkSession.sparkContext.broadcast(model)
-
-    def describe(pixels: np.ndarray, _: dict) -> dict:
-        steps = {"code": np.asarray, "pooled": shared.value.encoder.pooled, "embedding": shared.value.embedding}
-        return {"picture": pack(steps[stage](shared.value.code(pixels)))}
-
-    return map_pictures(files, describe, "picture binary", content)
-
-
-def pool_pictures(files: DataFrame, model: RiskModel) -> DataFrame:
-    """Replace each file's bytes by the backbone's ``pooled`` vector and its mean, maximum and length."""
-    shared = files.sparkSession.sparkContext.broadcast(model)
-
-    def describe(pixels: np.ndarray, _: dict) -> dict:
-        pooled = shared.value.encoder.pooled(shared.value.code(pixels))
-        exact = pooled.astype(np.float64)
-        return {"pooled": pooled, "pooled_mean": exact.mean(), "pooled_max": exact.max(), "pooled_norm": np.linalg.norm(exact)}
-
-    return map_pictures(files, describe, "pooled array<float>, pooled_mean double, pooled_max double, pooled_norm double")
-
-
-def embed_pictures(files: DataFrame, model: RiskModel) -> DataFrame:
-    """Replace each file's bytes by its image ``embedding`` and that vector's length."""
-    shared = files.sparkSession.sparkContext.broadcast(model)
+def clinical_samples(records: DataFrame, model: RiskModel, keep: Sequence[Column | str] = ("record_no",)) -> DataFrame:
+    """The columns to ``keep`` and the ``features`` of each record."""
+    return spread(records).select(*keep, feature_vector(model).alias("features"))
 
-    def describe(pixels: np.ndarray, _: dict) -> dict:
-        embedding = shared.value.embedding(shared.value.code(pixels))
-        return {"embedding": embedding.astype(np.float32), "embedding_norm": np.linalg.norm(embedding)}
 
-    return map_pictures(files, describe, "embedding array<float>, embedding_norm double")
+def cohort_samples(
+    records: DataFrame,
+    files: DataFrame,
+    model: RiskModel,
+    keep: Sequence[str] = (),
+    encode: Callable[[DataFrame, RiskModel], DataFrame] = encode_embeddings,
+) -> DataFrame:
+    """One sample per record, with its ids, ``image_file``, ``image_status`` and the columns to ``keep``."""
+    pictures = encode(patient_files(picture_source(files), records), model)
+    rows = records.select("record_no", "patient_id", *keep, feature_vector(model).alias("features"))
+    return _with_pictures(rows, pictures)
 
 
 def embed_tabular(samples: DataFrame, model: RiskModel) -> DataFrame:
@@ -88,21 +67,15 @@ def embed_tabular(samples: DataFrame, model: RiskModel) -> DataFrame:
     return append_columns(samples, compute, "embedding array<float>, embedding_norm double", ["features"])
 
 
-def clinical_samples(records: DataFrame, model: RiskModel, keep: Sequence[Column | str] = ("record_no",)) -> DataFrame:
-    """The columns to ``keep`` and the ``features`` of each record."""
-    return spread(records).select(*keep, feature_vector(model).alias("features"))
+def fuse_embeddings(pairs: DataFrame, model: RiskModel, outputs: Sequence[str] = ("gates", "fused")) -> DataFrame:
+    """Replace a stored ``image_embedding`` and ``tabular_embedding`` by the named ``OUTPUTS``."""
+    shared = pairs.sparkSession.sparkContext.broadcast(model)
+    inputs = ["image_embedding", "tabular_embedding"]
 
+    def compute(batch: pa.RecordBatch) -> Columns:
+        return _fuse(shared.value.network, *(matrix(batch[name]) for name in inputs))
 
-def cohort_samples(
-    records: DataFrame,
-    files: DataFrame,
-    model: RiskModel,
-    keep: Sequence[str] = ("record_no",),
-    stage: Stage = "embedding",
-) -> DataFrame:
-    """One sample per record, with its ``patient_id``, ``image_file``, ``image_status`` and the columns to ``keep``."""
-    pictures = encode_pictures(_cohort_files(files, records), model, stage)
-    return _with_pictures(records.select("patient_id", *keep, feature_vector(model).alias("features")), pictures)
+    return append_columns(pairs, compute, _schema(outputs), inputs)
 
 
 def score_samples(samples: DataFrame, model: RiskModel, outputs: Sequence[str] = ("logit", "y_prob")) -> DataFrame:
@@ -110,10 +83,10 @@ def score_samples(samples: DataFrame, model: RiskModel, outputs: Sequence[str] =
     shared = samples.sparkSession.sparkContext.broadcast(model)
 
     def compute(batch: pa.RecordBatch) -> Columns:
-        return forward(shared.value, unpack(batch["picture"], shared.value.blank_embedding), matrix(batch["features"]))
+        image = unpack(batch["picture"], shared.value.blank_embedding)
+        return _forward(shared.value.network, image, matrix(batch["features"]))
 
-    schema = ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs)
-    return append_columns(samples, compute, schema, ["features", "picture"])
+    return append_columns(samples, compute, _schema(outputs), ["features", "picture"])
 
 
 def score_without_pictures(samples: DataFrame, model: RiskModel) -> DataFrame:
@@ -121,40 +94,52 @@ def score_without_pictures(samples: DataFrame, model: RiskModel) -> DataFrame:
     shared = samples.sparkSession.sparkContext.broadcast(model)
 
     def compute(batch: pa.RecordBatch) -> Columns:
-        features, blank = matrix(batch["features"]), shared.value.blank_embedding
-        images = {"y_prob": unpack(batch["picture"], blank), "y_prob_blank": blank.astype(np.float32)}
-        return {name: forward(shared.value, image, features)["y_prob"] for name, image in images.items()}
+        network, blank = shared.value.network, shared.value.blank_embedding
+        tabular = network.tabular_embedding(matrix(batch["features"]))
+        images = {"y_prob": unpack(batch["picture"], blank), "y_prob_blank": blank}
+        return {name: _fuse(network, image, tabular)["y_prob"] for name, image in images.items()}
 
     return append_columns(samples, compute, "y_prob double, y_prob_blank double", ["features", "picture"])
 
 
 def score_with_each(
-    records: DataFrame, files: DataFrame, models: Sequence[RiskModel], keep: Sequence[str] = ("record_no",)
+    records: DataFrame, files: DataFrame, models: Sequence[RiskModel], keep: Sequence[str]
 ) -> DataFrame:
     """The columns to ``keep`` and ``y_probs``, one per model, from a single pass over the files and one join."""
     shared = records.sparkSession.sparkContext.broadcast(list(models))
+    vectors = [f"_features{place}" for place in range(len(models))]
 
-    def describe(pixels: np.ndarray, _: dict) -> dict:
-        return {"picture": b"".join(pack(model.embedding(model.code(pixels))) for model in shared.value)}
+    def embeddings(pixels: np.ndarray, _: dict) -> np.ndarray:
+        return np.array([model.embedding(pixels) for model in shared.value])
 
     def compute(batch: pa.RecordBatch) -> Columns:
-        blank = np.concatenate([model.blank_embedding for model in shared.value])
-        images = unpack(batch["picture"], blank).reshape(len(batch), -1, WIDTHS["image"])
-        each = (forward(model, images[:, at], matrix(batch[f"_features{at}"])) for at, model in enumerate(shared.value))
-        return {"y_probs": np.column_stack([outputs["y_prob"] for outputs in each])}
-
-    vectors = {f"_features{at}": feature_vector(model) for at, model in enumerate(models)}
-    pictures = map_pictures(_cohort_files(files, records), describe, "picture binary")
-    samples = _with_pictures(records, pictures).withColumns(vectors).select(*keep, *vectors, "picture")
+        blank = np.array([model.blank_embedding for model in shared.value])
+        images = np.hsplit(unpack(batch["picture"], blank), len(blank))
+        probabilities = [
+            _forward(model.network, image, matrix(batch[vector]))["y_prob"]
+            for model, image, vector in zip(shared.value, images, vectors)
+        ]
+        return {"y_probs": np.column_stack(probabilities)}
+
+    pictures = encode_with(patient_files(picture_source(files), records), embeddings)
+    features = (feature_vector(model).alias(name) for name, model in zip(vectors, models))
+    samples = _with_pictures(records, pictures).select(*keep, *features, "picture")
     return append_columns(samples, compute, "y_probs array<double>", [*vectors, "picture"])
 
 
-def forward(model: RiskModel, image: np.ndarray, features: np.ndarray) -> dict[str, np.ndarray]:
-    """All ``OUTPUTS`` for a batch of image embeddings and feature vectors."""
-    tabular = model.network.tabular_embedding(features)
-    gates, signal = model.network.fuse(image, tabular)
+def _schema(outputs: Sequence[str]) -> str:
+    return ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs)
+
+
+def _forward(network: Network, image: np.ndarray, features: np.ndarray) -> dict[str, np.ndarray]:
+    return _fuse(network, image, network.tabular_embedding(features))
+
+
+def _fuse(network: Network, image: np.ndarray, tabular: np.ndarray) -> dict[str, np.ndarray]:
+    """All ``OUTPUTS`` for a batch of embeddings."""
+    gates, signal = network.fuse(image, tabular)
     fused = gates * signal
-    logits = model.network.logits(fused)
+    logits = network.logits(fused)
     return {
         "logit": logits[:, 0],
         "y_prob": sigmoid(logits[:, 0]),
@@ -167,10 +152,6 @@ def forward(model: RiskModel, image: np.ndarray, features: np.ndarray) -> dict[s
     }
 
 
-def _cohort_files(files: DataFrame, records: DataFrame) -> DataFrame:
-    return patient_files(spread(files.select("file_name", "file_bytes")), records)
-
-
 def _with_pictures(records: DataFrame, pictures: DataFrame) -> DataFrame:
     joined = attach_pictures(records, pictures.select("file_name", "file_format", "picture"))
     return joined.select(*records.columns, "image_file", image_status().alias("image_status"), "picture")

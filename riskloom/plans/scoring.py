@@ -1,4 +1,4 @@
-"""Jobs that apply a model to cohorts, pictures and form submissions, and explain what it says."""
+"""Jobs that apply a model to cohorts and form submissions, and explain what it says."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from riskloom.kernels.pixels import SIDE
 from riskloom.model import RiskModel
 from riskloom.operators import explain
+from riskloom.operators.encoding import encode_codes
 from riskloom.operators.pictures import is_readable
 from riskloom.operators.requests import ACCEPTED, refusals, request_inputs, with_status
-from riskloom.operators.scoring import cohort_samples, encode_pictures, score_samples
-from riskloom.runtime import materialize, spread
+from riskloom.operators.scoring import cohort_samples, score_samples
+from riskloom.runtime import concurrently, materialize, spread
 from riskloom.sources.output import Output, Tables
 from riskloom.spec import SEED
 
@@ -19,46 +20,43 @@ from riskloom.spec import SEED
 def score_cohort(records: DataFrame, files: DataFrame, model: RiskModel, out_dir: str) -> Tables:
     """Write every record's ``scores``, and a ``report`` of how many had a picture, none or an unreadable one."""
     out = Output(out_dir)
-    scored = score_samples(cohort_samples(records, files, model), model)
-    scores = out.table("scores", scored.select("record_no", "patient_id", "image_file", "image_status", "logit", "y_prob"))
+    scores = out.table("scores", score_samples(cohort_samples(records, files, model), model))
     counts = F.count("*").alias("n_records"), F.count_distinct("patient_id").alias("n_patients")
     out.table("report", scores.groupBy("image_status").agg(*counts))
     return out.tables
 
 
-def store_pictures(results: DataFrame, out_dir: str) -> Tables:
-    """Write the results of a picture operator as ``pictures``, and list the unreadable files in ``quarantine``.
-
-    The table is divided by ``file_format``, so that one pass sets the unreadable files aside.
-    """
-    out = Output(out_dir)
-    written = out.table("pictures", results, partition_by=["file_format"])
-    out.table("quarantine", written.where(~is_readable()).select("file_name", F.col("file_format").alias("reason")))
-    return out.tables | {"pictures": written.where(is_readable()), "all_files": written}
-
-
 def explain_requests(requests: DataFrame, model: RiskModel, out_dir: str, seed: int = SEED) -> Tables:
     """Write the ``explanations`` and ``top_features`` of the accepted requests, and ``quarantine`` the others."""
-    out = Output(out_dir)
-    encoded = with_status(encode_pictures(request_inputs(requests, model), model, "code", "upload_bytes"))
-    samples = materialize(encoded.dropDuplicates(["request_id"]))
-    out.table("quarantine", refusals(samples))
+    encoded = with_status(encode_codes(request_inputs(requests, model), model, "upload_bytes"))
+    distinct = materialize(encoded.dropDuplicates(["request_id"]))
+    accepted = spread(distinct.where(F.col("status") == ACCEPTED).drop("status"))
+    mapped = explain.with_saliency(accepted, model)
+    attributed = materialize(explain.attribute_features(mapped, model, "request_id", seed=seed))
 
-    accepted = spread(samples.where(F.col("status") == ACCEPTED).drop("status"))
-    attributed = explain.attribute_features(explain.with_saliency(accepted, model), model, "request_id", seed=seed)
-    attributed = materialize(attributed)
-    out.table("top_features", explain.top_attributions(attributed, ["request_id"], model.spec))
     scored = explain.with_gate_balance(score_samples(attributed.drop("raw"), model, ["y_prob", "gates"]))
-    strongest = explain.by_strength(model.spec)[0]["feature"].alias("top_feature")
-    out.table("explanations", scored.select("request_id", "y_prob", "image_pct", "clinical_pct", "saliency", "attributions", strongest))
+    explanations = scored.select("request_id", "y_prob", "image_pct", "clinical_pct", "saliency", "attributions")
+    top_feature = explain.by_strength(model.spec)[0]["feature"]
+    out = Output(out_dir)
+    concurrently(
+        requests.sparkSession,
+        lambda: out.table("explanations", explanations.withColumn("top_feature", top_feature)),
+        lambda: out.table("top_features", explain.top_attributions(attributed, ["request_id"], model.spec)),
+        lambda: out.table("quarantine", refusals(distinct)),
+    )
     return out.tables
 
 
 def render_overlays(requests: DataFrame, model: RiskModel, out_dir: str) -> Tables:
     """Write each accepted request's heat map over its picture to ``overlays``, as a PNG under its id."""
+    faultless = request_inputs(requests, model).where(F.size("faults") == 0)
+    overlays = (
+        explain.saliency_overlays(faultless.select("request_id", "features", "upload_bytes"), model, "upload_bytes")
+        .where(is_readable())
+        .drop("features", "file_format")
+        .dropDuplicates(["request_id"])
+        .withColumns({"height": F.lit(SIDE), "width": F.lit(SIDE)})
+    )
     out = Output(out_dir)
-    candidates = request_inputs(requests, model).where(F.size("faults") == 0).select("request_id", "features", "upload_bytes")
-    rendered = explain.saliency_overlays(candidates, model, "upload_bytes").where(is_readable())
-    rendered = rendered.drop("features", "file_format").withColumns({"height": F.lit(SIDE), "width": F.lit(SIDE)})
-    out.table("overlays", rendered.dropDuplicates(["request_id"]))
+    out.table("overlays", overlays)
     return out.tables

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clinical import age_group
 from riskloom.operators import profiling
-from riskloom.operators.matching import assign_ids
+from riskloom.operators.matching import assign_ids, label_graded
 from riskloom.plans import cohort
 from riskloom.runtime import fresh_folder, spread
 from riskloom.sources.deliveries import parse_lines, rejected_lines
@@ -39,6 +39,11 @@ def cohort_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.export(read_table(spark, data_dir, "ehr_records"), fresh_folder(spark, "export"))["cohort"]
 
 
+def graded_patient_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each graded picture's dense patient id and the label that follows from its grade."""
+    return label_graded(assign_ids(read_table(spark, data_dir, "graded_images")))
+
+
 def graded_cohort_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graded pictures as a labelled cohort, each with the features of a random donor of its grade."""
     inputs = read_tables(spark, data_dir, "graded_images", "ehr_records", "image_files")
@@ -62,13 +67,15 @@ def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         "record": read_table(spark, data_dir, "ehr_records").select("dr_grade"),
         "graded": read_table(spark, data_dir, "graded_images").select("diagnosis"),
     }
-    return profiling.grade_distribution(grades).withColumnsRenamed({"record_count": "n_records", "graded_count": "n_graded"})
+    counts = profiling.grade_distribution(grades)
+    return counts.withColumnsRenamed({"record_count": "n_records", "graded_count": "n_graded"})
 
 
 def age_band_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort by the age bands of the fairness audit."""
     band = F.coalesce(age_group(), F.lit("none")).alias("age_group")
-    return profiling.cohort_summary(read_table(spark, data_dir, "ehr_records"), [band]).drop("missing_cells", "n_complete")
+    summary = profiling.cohort_summary(read_table(spark, data_dir, "ehr_records"), [band])
+    return summary.drop("missing_cells", "n_complete")
 
 
 def cohort_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:

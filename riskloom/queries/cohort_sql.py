@@ -70,6 +70,12 @@ SELECT file_name, count(*) FILTER (skipped) AS n_skipped, count(reason) AS n_rej
 FROM judged LEFT JOIN accepted USING (line_no) GROUP BY file_name
 """
 
+GRADED_LABELS = """
+SELECT row_number() OVER (ORDER BY row_no) - 1 AS patient_id, id_code, diagnosis AS dr_grade,
+    (diagnosis >= 2)::INT AS complication_label
+FROM graded_images QUALIFY diagnosis IS NOT NULL
+"""
+
 RENAME_MANIFEST = """
 WITH numbered AS (
     SELECT row_number() OVER (ORDER BY row_no) - 1 AS patient_id, id_code FROM graded_images

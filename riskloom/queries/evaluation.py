@@ -42,7 +42,8 @@ def _areas_with_intervals(ranked: ranking.RankedScores, method: str = "exact") -
 
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's right and wrong calls at the default threshold, and the clinical rates."""
-    return classification.confusion_metrics(_valid(spark, data_dir), MODEL).select(*MODEL, "tp", "fp", "fn", "tn", *RATES)
+    metrics = classification.confusion_metrics(_valid(spark, data_dir), MODEL)
+    return metrics.select(*MODEL, "tp", "fp", "fn", "tn", *RATES)
 
 
 def brier_score_by_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,45 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.pictures import extension, stem
 from riskloom.operators import pictures
+from riskloom.operators.encoding import picture_source
 from riskloom.operators.pictures import is_readable
-from riskloom.plans.scoring import store_pictures
-from riskloom.runtime import fresh_folder, spread
+from riskloom.plans.pictures import store_pictures
+from riskloom.runtime import fresh_folder
 from riskloom.sources.tables import read_table
 from riskloom.spec import LABEL
 
 _MEANS = ("red_mean", "green_mean", "blue_mean")
+_TENSOR_STATISTICS = ("tensor_mean", "tensor_std", "cell_rms")
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "image_files").select("file_name", "file_bytes"))
+    return picture_source(read_table(spark, data_dir, "image_files"))
+
+
+def _stored(results: DataFrame) -> DataFrame:
+    return store_pictures(results, fresh_folder(results.sparkSession, "pictures"))["pictures"]
 
 
 def image_folder_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's format, size and mean levels, from the job that stores its RGB pixels."""
-    tables = store_pictures(pictures.decode_pictures(_files(spark, data_dir)), fresh_folder(spark, "decoded"))
+    decoded = _stored(pictures.decode_pictures(_files(spark, data_dir)))
     names = "file_name", stem().alias("stem"), extension().alias("extension")
-    return tables["all_files"].select(*names, "file_format", "height", "width", *_MEANS, "top_left_mean")
+    return decoded.select(*names, "file_format", "height", "width", *_MEANS, "top_left_mean")
 
 
 def sample_image_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with its patient's picture, showing which must do without one."""
-    records = read_table(spark, data_dir, "ehr_records")
+    records = read_table(spark, data_dir, "ehr_records").select("record_no", "patient_id", LABEL)
     sizes = pictures.map_pictures(pictures.patient_files(_files(spark, data_dir), records))
     attached = pictures.attach_pictures(records, sizes).withColumn("image_status", pictures.image_status())
-    return attached.select("record_no", "patient_id", LABEL, "n_candidates", "image_file", "image_status", "height", "width")
+    return attached.select(*records.columns, "n_candidates", "image_file", "image_status", "height", "width")
 
 
 def image_contrast_enhance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels of every picture with its lighting evened out, from the job that stores those pictures."""
-    tables = store_pictures(pictures.enhance_pictures(_files(spark, data_dir)), fresh_folder(spark, "enhanced"))
-    return tables["pictures"].select("file_name", "height", "width", "n_inside", *_MEANS, "level_std")
+    enhanced = _stored(pictures.enhance_pictures(_files(spark, data_dir)))
+    return enhanced.where(is_readable()).select("file_name", "height", "width", "n_inside", *_MEANS, "level_std")
 
 
 def image_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the tensor that the model takes for each picture."""
-    tensors = pictures.preprocess_pictures(_files(spark, data_dir), with_tensor=False)
-    tables = store_pictures(tensors, fresh_folder(spark, "preprocessed"))
-    return tables["pictures"].select("file_name", "tensor_mean", "tensor_std", "cell_rms")
+    tensors = _stored(pictures.preprocess_pictures(_files(spark, data_dir), with_tensor=False))
+    return tensors.where(is_readable()).select("file_name", *_TENSOR_STATISTICS)
 
 
 def image_augment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def image_augment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_augment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every picture augmented for the first epoch: its settings and statistics of the resulting tensor."""
     tensors = pictures.augment_pictures(_files(spark, data_dir), with_tensor=False)
-    return tensors.where(is_readable()).select("file_name", "epoch_no", "plan.*", "tensor_mean", "tensor_std", "cell_rms")
+    return tensors.where(is_readable()).select("file_name", "epoch_no", "plan.*", *_TENSOR_STATISTICS)
 
 
 def image_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:

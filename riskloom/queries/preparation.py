@@ -42,6 +42,12 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select("split_name", "n_patients", "n_records", "n_positive", "prevalence", "missing_cells")
 
 
+def held_out_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records of the test patients, ready to be handed to an evaluation."""
+    records = _records(spark, data_dir)
+    return sampling.select_split(records, sampling.group_split(records), "test")
+
+
 def donor_grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged cohort split by donor, so that a reused clinical row never lands in two splits."""
     recipients = label_graded(assign_ids(read_table(spark, data_dir, "graded_images")))

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.clinical import count_missing
+from riskloom.functions.columns import array_sum
 from riskloom.operators import scoring
+from riskloom.operators.encoding import embed_pictures, picture_source
 from riskloom.operators.features import encode_answers
+from riskloom.operators.pictures import is_readable
 from riskloom.operators.requests import list_violations
 from riskloom.plans.evaluation import compare_checkpoints, evaluate_model
-from riskloom.plans.scoring import score_cohort, store_pictures
-from riskloom.runtime import fresh_folder, spread
+from riskloom.plans.pictures import store_pictures
+from riskloom.plans.scoring import score_cohort
+from riskloom.runtime import fresh_folder
 from riskloom.sources.models import load_model, save_bundle, served_model, tensor_table
 from riskloom.sources.output import write_table
 from riskloom.sources.tables import read_table, read_tables
@@ -30,7 +34,7 @@ def model_bundle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(model.hparams["lr"]).cast("double").alias("lr"),
         "dims",
         F.size("tensor_values").cast("bigint").alias("n_values"),
-        F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("checksum"),
+        array_sum(terms).alias("checksum"),
     )
 
 
@@ -50,14 +54,15 @@ def checkpoint_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkpoint_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every checkpoint's quality on the cohort, and its distance from the served one."""
-    return compare_checkpoints(*read_tables(spark, data_dir, "ehr_records", "image_files", "checkpoints", "model_tensors"))
+    inputs = read_tables(spark, data_dir, "ehr_records", "image_files", "checkpoints", "model_tensors")
+    return compare_checkpoints(*inputs)
 
 
 def image_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable picture's image embedding, saved as a table."""
-    files = spread(read_table(spark, data_dir, "image_files").select("file_name", "file_bytes"))
-    tables = store_pictures(scoring.embed_pictures(files, served_model(spark, data_dir)), fresh_folder(spark, "embeddings"))
-    return tables["pictures"].select("file_name", "embedding", "embedding_norm")
+    files = picture_source(read_table(spark, data_dir, "image_files"))
+    tables = store_pictures(embed_pictures(files, served_model(spark, data_dir)), fresh_folder(spark, "embeddings"))
+    return tables["pictures"].where(is_readable()).select("file_name", "embedding", "embedding_norm")
 
 
 def tabular_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,5 +90,7 @@ def request_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     model = served_model(spark, data_dir)
     answers = encode_answers(read_table(spark, data_dir, "risk_requests")).select("request_id", *model.spec.features)
     return answers.dropDuplicates(["request_id"]).select(
-        "request_id", scoring.feature_vector(model).alias("features"), count_missing(model.spec.measures).alias("n_imputed")
+        "request_id",
+        scoring.feature_vector(model).alias("features"),
+        count_missing(model.spec.measures).alias("n_imputed"),
     )

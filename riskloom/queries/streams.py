@@ -17,7 +17,8 @@ def _spread_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def request_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each form submission's status and, if accepted, its risk and triage."""
     requests, model = _spread_stream(spark, data_dir, "risk_requests"), served_model(spark, data_dir)
-    return intake.score_requests(requests, model, fresh_folder(spark, "requests")).catch_up()["verdicts"].drop("risk_pct")
+    job = intake.score_requests(requests, model, fresh_folder(spark, "requests"))
+    return job.catch_up()["verdicts"].drop("risk_pct")
 
 
 def cohort_delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:

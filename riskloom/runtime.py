@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark import SparkFiles, inheritable_thread_target
+from pyspark import Broadcast, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.riskloom.rowsPerTask"
@@ -59,6 +59,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def short_lived_broadcast(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Broadcast ``value`` for the length of a ``with`` block, so that a loop does not pile up copies."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions as simultaneous Spark jobs and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.clinical import count_missing
+from riskloom.functions.columns import pick
 from riskloom.spec import CLINICAL, COHORT_COLUMNS, LABEL
 
 NULL_WORDS = ("", "NA", "NaN", "nan")
@@ -59,8 +60,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         *lines.columns,
         *COHORT_COLUMNS,
         F.when(skipped, "skipped").when(fault.isNull(), "accepted").otherwise("rejected").alias("outcome"),
-        F.get(F.lit(list(reasons)), fault).alias("reason"),
-        F.get(F.lit(list(columns)), fault).alias("column_name"),
+        pick(reasons, fault).alias("reason"),
+        pick(columns, fault).alias("column_name"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField, StructType
 
-from riskloom.operators.batches import small_frame
+from riskloom.arrow import small_frame
 
 
 def read_csv(

@@ -14,9 +14,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.arrow import pack, small_frame
 from riskloom.kernels.encoders import ExternalEncoder
 from riskloom.model import RiskModel
-from riskloom.operators.batches import pack, small_frame
 from riskloom.sources.output import replacing
 from riskloom.sources.tables import SCHEMAS, read_table
 from riskloom.spec import FeatureSpec
@@ -91,8 +91,9 @@ def load_model(
 
 def tensor_table(spark: SparkSession, model: RiskModel) -> DataFrame:
     """A model's numbers in the form of the ``model_tensors`` table."""
+    owner = {"checkpoint_id": model.checkpoint_id}
     rows = (
-        {"checkpoint_id": model.checkpoint_id, "tensor_name": name, "dims": values.shape, "tensor_values": values.ravel()}
+        {**owner, "tensor_name": name, "dims": values.shape, "tensor_values": values.ravel()}
         for name, values in model.tensors.items()
     )
     return small_frame(spark, rows, SCHEMAS["model_tensors"])

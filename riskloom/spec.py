@@ -15,6 +15,7 @@ FOCAL_GAMMA = 2.0
 
 LABEL = "complication_label"
 GRADES = (0, 1, 2, 3, 4)
+SPLITS = ("train", "val", "test")
 
 # The continuous measures in model input order, with the lowest and highest value that the risk form takes.
 FORM_LIMITS = {

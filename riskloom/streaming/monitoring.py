@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.functions.clinical import verdict
+from riskloom.functions.columns import array_sum
 from riskloom.functions.metrics import focal_loss, has_probability
 from riskloom.operators.classification import confusion_metrics, score_distribution
 from riskloom.operators.run_logs import BATCH, PASS
@@ -61,7 +62,7 @@ def track_epoch_loss(steps: DataFrame, out_dir: str) -> StreamJob:
         *BATCH,
         F.size("losses").alias("n_values"),
         (F.size("logits") - F.size("losses")).alias("n_nan"),
-        F.aggregate("losses", F.lit(0.0), lambda total, loss: total + loss).alias("total"),
+        array_sum("losses").alias("total"),
     )
     passes = drop_copies(batches, BATCH).groupBy(*PASS).agg(
         F.count("*").alias("n_batches"),

@@ -103,7 +103,7 @@ class Model:
 
     def backbone_map(self, pixels):
         blocks = tensor(pixels).reshape(3, 28, 8, 28, 8).mean(axis=(2, 4))
-        cells = [blocks[:, 4 * row : 4 * row + 4, 4 * column : 4 * column + 4].ravel() for row, column in np.ndindex(7, 7)]
+        cells = [blocks[:, 4 * y : 4 * y + 4, 4 * x : 4 * x + 4].ravel() for y, x in np.ndindex(7, 7)]
         return np.maximum(cells @ self.tensors["backbone.weight"].T + self.tensors["backbone.bias"], 0)
 
     def layer(self, name, inputs):

@@ -7,7 +7,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from riskloom.operators.batches import small_frame
+from riskloom.arrow import small_frame
 from riskloom.sources.tables import SCHEMAS
 from riskloom.spec import CLINICAL, FORM_CHOICES, FORM_LIMITS, LABEL
 
@@ -88,7 +88,8 @@ def assert_same_rows(found, expected, tolerance=1e-9):
     for left, right in zip(sorted(found, key=order), sorted(expected, key=order)):
         assert list(left) == list(right)
         for name, value in left.items():
-            assert value == right[name] or value == pytest.approx(right[name], tolerance, tolerance), (name, left, right)
+            if value != right[name]:
+                assert value == pytest.approx(right[name], rel=tolerance, abs=tolerance), (name, left, right)
 
 
 def executed_plan(df):

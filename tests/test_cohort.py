@@ -27,6 +27,8 @@ def line(**fields):
     return ",".join(str((record(7) | fields)[name]) for name in COHORT_COLUMNS)
 
 
+NOT_NUMBERS = ("inf", "Infinity", "1.2d", "５２", "1e999", "0x1p3", "NAN", "null", "1 2", "\t3", ".", "1e", "1_0", '2"')
+
 # Lines made up for the test, many of them broken on purpose, with the verdict that each should get.
 VERDICTS = {
     "": ("skipped", None, None),
@@ -48,10 +50,7 @@ VERDICTS = {
     line(complication_label='""'): ("rejected", "missing_required", LABEL),
     line(complication_label=2): ("rejected", "bad_label", LABEL),
     line() + "\r\r": ("rejected", "bad_value", "rural_urban"),
-    **{
-        line(bmi=text): ("rejected", "bad_value", "bmi")
-        for text in ("inf", "Infinity", "1.2d", "５２", "1e999", "0x1p3", "NAN", "null", "1 2", "\t3", ".", "1e", "1_0", '2"')
-    },
+    **{line(bmi=text): ("rejected", "bad_value", "bmi") for text in NOT_NUMBERS},
 }
 
 
@@ -83,7 +82,8 @@ def test_deliveries_are_loaded_from_files_and_a_rerun_changes_nothing(spark, tmp
 
 def test_csv_keeps_awkward_text_and_all_digits(spark, tmp_path):
     texts = [None, "", " padded ", 'a "quote", a comma', "two\nlines", "back\\slash", "carriage\r\nreturn", "#", "œil"]
-    rows = frame(spark, "id bigint, text string, value double", *((at, text, 0.1 * at) for at, text in enumerate(texts)))
+    values = [(at, text, 0.1 * at) for at, text in enumerate(texts)]
+    rows = frame(spark, "id bigint, text string, value double", *values)
     write_csv(rows, str(tmp_path / "csv"))
     assert sorted(write_csv(rows, str(tmp_path / "csv")).collect()) == rows.collect()
 
@@ -95,7 +95,8 @@ def test_generated_patients_follow_their_laws(spark):
     draw = np.random.default_rng(0)
     for grade, rows in patients.groupby("dr_grade"):
         assert len(rows) / len(patients) == approx(synthetic.GRADE_CHANCES[grade], abs=0.01)
-        expected = {name: draw.random(10**6) < low + rise * grade / 4 for name, (low, rise) in synthetic.FLAG_LAWS.items()}
+        chances = {name: low + rise * grade / 4 for name, (low, rise) in synthetic.FLAG_LAWS.items()}
+        expected = {name: draw.random(10**6) < chance for name, chance in chances.items()}
         for name, (mean, rise, deviation, *limits) in synthetic.MEASURE_LAWS.items():
             centre = 0.62 * expected["systolic_bp"] if name == "diastolic_bp" else mean + rise * grade / 4
             expected[name] = draw.normal(centre, deviation, 10**6).clip(*limits).astype(rows[name].dtype)
@@ -177,5 +178,8 @@ def test_age_bands_close_on_the_right(spark):
 
 def test_profiles_of_an_empty_and_an_all_missing_cohort(spark):
     assert profiling.cohort_summary(table(spark, "ehr_records", [])).collect() == [(0, 0, 0, None, 0, 0)]
-    audit = keyed(profiling.range_audit(table(spark, "ehr_records", [record(1, bmi=NAN), record(2, bmi=None)])), "feature")
+    unseen = profiling.range_audit(table(spark, "ehr_records", [])).drop("feature")
+    assert unseen.collect() == 17 * [(0, 0, 0, 0, None, None)]
+    without_bmi = table(spark, "ehr_records", [record(1, bmi=NAN), record(2, bmi=None)])
+    audit = keyed(profiling.range_audit(without_bmi), "feature")
     assert list(audit["bmi"].values()) == ["bmi", 2, 0, 0, 0, None, None]

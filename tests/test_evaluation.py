@@ -43,10 +43,12 @@ def test_twelve_predictions_worked_by_hand(spark):
     expected = {"tp": 5, "fp": 2, "fn": 1, "tn": 4, "sensitivity": 5 / 6, "specificity": 4 / 6, "ppv": 5 / 7}
     expected |= {"npv": 4 / 5, "f1": 10 / 13, "auc_roc": 0.805556, "pr_auc": 0.810714, "brier_score": 0.187917}
     assert {name: metrics[name] for name in expected} == approx(expected, abs=1e-6)
-    assert ranking.youden_threshold(everyone).first()[:2] == (0.65, 0.5)
-    assert ranking.f1_threshold(everyone).first()[:2] == approx((0.5, 0.769231), abs=1e-6)
-    bins = keyed(classification.calibration_curve(twelve), "bin_no")
-    assert {number: row["n_samples"] for number, row in bins.items()} == {0: 2, 1: 1, 2: 1, 4: 3, 6: 1, 7: 2, 8: 1, 9: 1}
+    assert ranking.optimal_threshold(everyone, "youden").first()[:2] == (0.65, 0.5)
+    assert ranking.optimal_threshold(everyone, "f1").first()[:2] == approx((0.5, 0.769231), abs=1e-6)
+    with pytest.raises(ValueError, match="accuracy"):
+        ranking.optimal_threshold(everyone, "accuracy")
+    bins = classification.calibration_curve(twelve).select("bin_no", "n_samples")
+    assert dict(bins.collect()) == {0: 2, 1: 1, 2: 1, 4: 3, 6: 1, 7: 2, 8: 1, 9: 1}
     assert classification.calibration_error(twelve).first()["calibration_error"] == approx(0.175)
     assert ranking.roc_curve(everyone, drop_intermediate=False).count() == 11
 
@@ -63,7 +65,8 @@ def test_models_that_cannot_rank(spark):
 
 
 def test_invalid_rows_count_only_as_invalid(spark):
-    rows = [(1, 1, NAN), (1, 1, None), (1, None, 0.9), (1, -1, 0.9), (1, 0, 55.0), (1, 0, -0.1), (1, 1, 1.0), (2, 1, NAN)]
+    invalid = [(1, NAN), (1, None), (None, 0.9), (-1, 0.9), (0, 55.0), (0, -0.1)]
+    rows = [(1, 1, 1.0), *((1, *row) for row in invalid), (2, 1, NAN)]
     found = keyed(classification.confusion_metrics(frame(spark, SCORED, *rows), ["model_id"]), "model_id")
     assert [found[1][name] for name in ("n_invalid", "tp", "fp", "fn", "tn", "brier_score")] == [6, 1, 0, 0, 0, 0]
     assert (found[2]["brier_score"], found[2]["f1"]) == (None, 0)
@@ -91,7 +94,8 @@ def test_which_subgroups_are_audited(spark):
     cases = [(gender, label) for gender, labels in groups.items() for label in labels]
     records = table(spark, "ehr_records", (record(at, gender=gender) for at, (gender, _) in enumerate(cases)))
     logged = ({"model_id": 1, "record_no": at, "y_true": label, "y_prob": 0.6} for at, (_, label) in enumerate(cases))
-    audit = subgroups.subgroup_audit(subgroups.rank_subgroups(table(spark, "predictions", logged), records, [], ["gender"]))
+    by_gender = subgroups.rank_subgroups(table(spark, "predictions", logged), records, [], ["gender"])
+    audit = subgroups.subgroup_audit(by_gender)
     assert sorted(map(tuple, audit.collect())) == [
         ("gender", "1", 10, 5, 0.5, 0.5, 0.6667),
         ("gender", "3", 10, 10, None, None, 1.0),
@@ -105,7 +109,10 @@ def test_replicates_are_distributed_like_those_drawn_row_by_row(spark, method, b
     found = dicts(bootstrap_replicates(ranked(spark, *models), count, method, block_rows=block_rows))
     for model, (labels, scores) in enumerate(models):
         rows = np.arange(len(labels))
-        picks = [draw.choice(rows, len(rows)) if method == "exact" else rows.repeat(draw.poisson(1, len(rows))) for _ in range(count)]
+        if method == "exact":
+            picks = draw.choice(rows, (count, len(rows)))
+        else:
+            picks = [rows.repeat(times) for times in draw.poisson(1, (count, len(rows)))]
         for name, measure in {"auc_roc": brute_force.auc, "pr_auc": brute_force.average_precision}.items():
             expected = np.array([measure(labels[pick], scores[pick]) for pick in picks])
             values = np.array([row[name] for row in found if row["model_id"] == model])

@@ -65,7 +65,8 @@ def test_global_importance(spark, tiny, attributions):
     columns = dict(zip(CLINICAL.features, np.array(list(attributions.values())).T))
     found = keyed(explanation.global_importance(spark, tiny), "rank_no")
     for rank, name in enumerate(sorted(columns, key=lambda name: -abs(columns[name]).mean()), 1):
-        assert list(found[rank].values()) == approx([name, len(attributions), abs(columns[name]).mean(), columns[name].mean(), rank])
+        expected = [name, len(attributions), abs(columns[name]).mean(), columns[name].mean(), rank]
+        assert list(found[rank].values()) == approx(expected)
 
 
 def test_saliency_maps(spark, tiny, plain):
@@ -84,7 +85,8 @@ def test_explained_requests(spark, tiny, model, plain, accepted, tmp_path):
     for request_id, (pixels, record) in accepted.items():
         row, expected = found[request_id], plain.score(pixels, record)
         share = 100 / (1 + expected["gates"][128:].mean() / expected["gates"][:128].mean())
-        assert (row["y_prob"], row["image_pct"], row["clinical_pct"]) == approx((expected["y_prob"], share, 100 - share), 1e-5)
+        assert row["y_prob"] == approx(expected["y_prob"], rel=1e-5)
+        assert (row["image_pct"], row["clinical_pct"]) == approx((share, 100 - share), rel=1e-5)
         assert row["saliency"] == approx(plain.saliency(pixels, record), abs=1e-3)
         assert row["top_feature"] == CLINICAL.features[np.argmax(np.abs(row["attributions"]))]
         errors.append(row["attributions"] - plain.attributions(record))
@@ -95,11 +97,13 @@ def test_explained_requests(spark, tiny, model, plain, accepted, tmp_path):
 
 
 def test_overlays(spark, tiny, model, plain, accepted, tmp_path):
-    written = keyed(render_overlays(read_table(spark, tiny, "risk_requests"), model, str(tmp_path))["overlays"], "request_id")
+    tables = render_overlays(read_table(spark, tiny, "risk_requests"), model, str(tmp_path))
+    written = keyed(tables["overlays"], "request_id")
     found = keyed(explanation.saliency_overlays(spark, tiny), "request_id")
     assert set(found) == set(written) == set(accepted)
     for request_id, (pixels, record) in accepted.items():
         row, expected = found[request_id], brute_force.overlay(pixels, plain.saliency(pixels, record))
         assert abs(decode_picture(written[request_id]["overlay"])[1].transpose(2, 0, 1) - expected).max() <= 1
         quarters = [expected[0, y : y + 112, x : x + 112].mean() for y in (0, 112) for x in (0, 112)]
-        assert [*list(row.values())[1:6], *row["quadrant_red"]] == approx([224, 224, *expected.mean(axis=(1, 2)), *quarters], abs=0.1)
+        assert list(row.values())[1:6] == approx([224, 224, *expected.mean(axis=(1, 2))], abs=0.1)
+        assert row["quadrant_red"] == approx(quarters, abs=0.1)

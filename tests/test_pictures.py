@@ -12,7 +12,7 @@ from riskloom.functions.pictures import extension, owner, stem
 from riskloom.kernels import pixels as px
 from riskloom.kernels.png import encode_png
 from riskloom.operators import pictures
-from riskloom.plans.scoring import store_pictures
+from riskloom.plans.pictures import store_pictures
 from riskloom.queries import pictures as queries
 from riskloom.sources.files import read_picture_folder
 from tests import brute_force
@@ -21,7 +21,8 @@ from tests.support import dicts, frame, keyed, record, stored, table
 FILES = "file_name string, file_bytes binary"
 NOISE = np.random.default_rng(0).integers(0, 256, (300, 41, 3), np.uint8)
 NO_CHANGE = {"crop_top": 16, "crop_left": 16, "flip_horizontal": False, "flip_vertical": False}
-NO_CHANGE |= dict.fromkeys(("rotation_deg", "hue_shift", "shift_x", "shift_y", "erase_share", "erase_x", "erase_y"), 0.0)
+NO_CHANGE |= dict.fromkeys(("rotation_deg", "hue_shift", "shift_x", "shift_y"), 0.0)
+NO_CHANGE |= dict.fromkeys(("erase_share", "erase_x", "erase_y"), 0.0)
 NO_CHANGE |= dict.fromkeys(("brightness", "contrast", "saturation", "zoom", "erase_aspect"), 1.0)
 
 
@@ -59,10 +60,12 @@ def test_file_names(spark):
 
 def test_the_first_candidate_counts_even_if_it_is_unreadable(spark):
     good, broken = encode_png(NOISE), b"made up: not a picture"
-    files = frame(spark, FILES, ("1.png", good), ("1.jpeg", broken), ("2.png", broken), ("2.jpg", good), ("3.JPG", good))
+    contents = {"1.png": good, "1.jpeg": broken, "2.png": broken, "2.jpg": good, "3.JPG": good}
+    files = frame(spark, FILES, *contents.items())
     records = table(spark, "ehr_records", [record(1), record(2), record(3), record(4, patient_id=2)])
     attached = pictures.attach_pictures(records, pictures.map_pictures(files))
-    assert sorted(attached.select("record_no", "n_candidates", "image_file", pictures.image_status(), "height").collect()) == [
+    found = attached.select("record_no", "n_candidates", "image_file", pictures.image_status(), "height")
+    assert sorted(found.collect()) == [
         (1, 2, "1.jpeg", "unreadable", None),
         (2, 2, "2.jpg", "ok", 300),
         (3, 0, None, "missing", None),
@@ -84,8 +87,9 @@ def test_a_folder_of_files_becomes_a_table_of_pixels(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "œil 1+2 %.jpg").write_bytes(encode_png(NOISE))
     (tmp_path / "in" / "cut.png").write_bytes(encode_png(NOISE)[:-1])
-    tables = store_pictures(pictures.decode_pictures(read_picture_folder(spark, str(tmp_path / "in"))), str(tmp_path / "out"))
-    (row,) = dicts(tables["pictures"])
+    files = read_picture_folder(spark, str(tmp_path / "in"))
+    tables = store_pictures(pictures.decode_pictures(files), str(tmp_path / "out"))
+    (row,) = dicts(tables["pictures"].where(pictures.is_readable()))
     assert (row["file_name"], row["file_format"], row["pixels"]) == ("œil 1+2 %.jpg", "png", NOISE.tobytes())
     assert tables["quarantine"].collect() == [("cut.png", "unreadable")]
 
@@ -101,7 +105,8 @@ def test_decoded_levels(spark, odd):
 def test_enhanced_levels(spark, tiny):
     for row, pixels in readable(tiny, queries.image_contrast_enhance(spark, tiny)):
         levels, inside = brute_force.enhanced(pixels)
-        assert [row["n_inside"], *means(row), row["level_std"]] == approx([inside, *levels.mean(axis=(0, 1)), levels.std()])
+        assert row["n_inside"] == inside
+        assert [*means(row), row["level_std"]] == approx([*levels.mean(axis=(0, 1)), levels.std()])
 
 
 @pytest.mark.parametrize(("height", "width"), [(1, 1), (2, 7), (20, 20), (300, 41)])
@@ -142,7 +147,8 @@ def test_augmentation_settings_follow_their_laws(spark):
     ranges |= dict.fromkeys(("hue_shift", "shift_x", "shift_y"), (-0.05, 0.05))
     for name, (low, high) in ranges.items():
         assert low <= plans[name].min() and plans[name].max() <= high
-        assert list(plans[name].quantile([0, 0.25, 0.5, 1])) == approx([low, (3 * low + high) / 4, (low + high) / 2, high], abs=(high - low) / 50)
+        quartiles = plans[name].quantile([0, 0.25, 0.5, 0.75, 1]).to_numpy()
+        assert quartiles == approx(np.linspace(low, high, 5), abs=(high - low) / 50)
     erased = plans["erase_share"][plans["erase_share"] > 0]
     shares = [plans["flip_horizontal"].mean(), plans["flip_vertical"].mean(), len(erased) / len(plans)]
     assert shares == approx([0.5, 0.2, 0.1], abs=0.015) and erased.between(0.02, 0.08).all()
@@ -172,7 +178,8 @@ def test_each_augmentation_step_does_what_it_says():
     for place in range(224):
         hue, *rest = colorsys.rgb_to_hsv(*crop[:, place, place])
         assert turned[:, place, place] == approx(colorsys.hsv_to_rgb((hue - 0.05) % 1, *rest), abs=1e-4)
-    erased = px.augment(pixels, NO_CHANGE | {"erase_share": 0.08, "erase_aspect": 3.3, "erase_x": 0.999, "erase_y": 0.999})
+    corner = {"erase_share": 0.08, "erase_aspect": 3.3, "erase_x": 0.999, "erase_y": 0.999}
+    erased = px.augment(pixels, NO_CHANGE | corner)
     assert (erased == 0).mean() == approx(0.08, abs=0.002) and erased[0, -1, -1] == 0
 
 
@@ -183,5 +190,6 @@ def test_augmented_tensors_follow_the_plan_of_their_file_and_epoch(spark, tiny):
         assert row["tensor_mean"] == approx(px.augment(pixels, row).mean(), abs=1e-5)
 
     name = min(plans)
-    copies = dicts(pictures.augment_pictures(frame(spark, FILES, (name, encode_png(NOISE))), copies=3).orderBy("epoch_no"))
+    files = frame(spark, FILES, (name, encode_png(NOISE)))
+    copies = dicts(pictures.augment_pictures(files, copies=3).orderBy("epoch_no"))
     assert copies[0]["plan"]["zoom"] == plans[name]["zoom"] and len({row["tensor"] for row in copies}) == 3

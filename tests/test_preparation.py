@@ -12,6 +12,7 @@ from pytest import approx
 from riskloom.operators import features, sampling
 from riskloom.plans.preparation import prepare_samples
 from riskloom.queries import cohort, preparation
+from riskloom.runtime import ROWS_PER_TASK_SETTING
 from riskloom.sources.tables import read_table
 from riskloom.spec import CLINICAL, LABEL, FeatureSpec
 from tests.brute_force import picture_name
@@ -31,7 +32,9 @@ def records(spark, odd):
     return pd.read_parquet(f"{odd}/ehr_records.parquet").merge(assignment).set_index("record_no").sort_index()
 
 
-@pytest.mark.parametrize(("count", "sizes"), [(2000, (1400, 300, 300)), (3662, (2562, 550, 550)), (1, (0, 0, 1)), (0, (0, 0, 0))])
+@pytest.mark.parametrize(
+    ("count", "sizes"), [(2000, (1400, 300, 300)), (3662, (2562, 550, 550)), (1, (0, 0, 1)), (0, (0, 0, 0))]
+)
 def test_split_sizes_are_exact_and_the_test_set_is_stratified(spark, count, sizes):
     rows = dicts(sampling.group_split(patients(spark, count)))
     found = Counter(row["split_name"] for row in rows)
@@ -49,6 +52,12 @@ def test_the_split_is_random_yet_repeatable(spark):
         assert np.mean([row["patient_id"] for row in rows if row["split_name"] == split]) == approx(2000, abs=200)
 
 
+def test_narrowing_buckets_over_several_passes_finds_the_same_split(spark):
+    at_once = sampling.group_split(patients(spark, 30_000))
+    with settings(spark, {ROWS_PER_TASK_SETTING: 2}):
+        assert sampling.group_split(patients(spark, 30_000)).exceptAll(at_once).isEmpty()
+
+
 def test_other_shares_and_a_stratified_validation_set(spark):
     everyone = patients(spark, 1000)
     assignment = sampling.group_split(everyone, test=0.1, val=0.2, stratify_val=True)
@@ -65,13 +74,21 @@ def test_split_summary_follows_the_assignment(spark, odd, records):
         assert list(found[split].values()) == approx(expected)
 
 
+def test_held_out_records_are_those_of_the_test_patients(spark, odd, records):
+    found = keyed(preparation.held_out_records(spark, odd), "record_no")
+    assert set(found) == set(records.index[records["split_name"] == "test"])
+
+
 def test_split_local_fills_use_each_splits_own_median(spark, odd, records):
     medians = records.groupby("split_name")[MEASURES].median()
     found = keyed(preparation.split_local_impute(spark, odd), "record_no", "feature")
+    split = sampling.with_split(read_table(spark, odd, "ehr_records"), preparation.patient_split(spark, odd))
+    imputed = keyed(features.impute_within_splits(split), "record_no")
     assert len(found) == records[MEASURES].isna().sum().sum()
     for (record_no, name), row in found.items():
         assert math.isnan(records.at[record_no, name]) and row["split_name"] == records.at[record_no, "split_name"]
-        assert (row["filled_value"], row["train_median"]) == approx(tuple(medians.loc[[row["split_name"], "train"], name]))
+        assert row["filled_value"] == approx(medians.at[row["split_name"], name]) == imputed[record_no][name]
+        assert row["train_median"] == approx(medians.at["train", name])
 
 
 def test_prepared_samples_use_training_statistics_only(spark, odd, records):
@@ -102,7 +119,8 @@ def test_changing_held_out_records_leaves_the_scaler_alone(spark, tiny, tmp_path
 def test_no_donor_lands_in_two_splits(spark, odd):
     found = keyed(preparation.donor_grouped_split(spark, odd), "patient_id")
     merged = keyed(cohort.graded_cohort_merge(spark, odd), "patient_id")
-    assert {key: row["donor_record_no"] for key, row in found.items()} == {k: r["donor_record_no"] for k, r in merged.items()}
+    assert set(found) == set(merged)
+    assert all(row["donor_record_no"] == merged[key]["donor_record_no"] for key, row in found.items())
     groups = {(row["donor_record_no"], row["split_name"]) for row in found.values()}
     assert len(groups) == len(dict(groups))
     assert sum(split == "test" for _, split in groups) == math.ceil(15 * len(groups) / 100)
@@ -132,7 +150,8 @@ def test_sketched_medians_lie_in_the_middle(spark, odd, records):
         values, median = records[name], row["median_value"]
         assert max((values < median).sum(), (values > median).sum()) <= 0.501 * values.count() + 1
         filled = values.fillna(median)
-        assert list(row.values()) == approx([name, values.count(), values.isna().sum(), median, filled.mean(), filled.std(ddof=0)])
+        expected = [name, values.count(), values.isna().sum(), median, filled.mean(), filled.std(ddof=0)]
+        assert list(row.values()) == approx(expected)
 
 
 def test_resampling_balances_the_classes_and_is_even_within_them(spark):

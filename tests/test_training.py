@@ -9,18 +9,22 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from riskloom.kernels.descent import Descent, feature_maps, fresh_weights
+from riskloom.design import Design
+from riskloom.kernels.descent import Descent, fresh_weights, pool_views
 from riskloom.kernels.encoders import ExternalEncoder, OnnxBackbone
+from riskloom.operators.encoding import pool_pictures
 from riskloom.operators.scoring import cohort_samples, score_samples
 from riskloom.operators.synthetic import generate_cohort
-from riskloom.operators.training import Trainer, epochs_certain
+from riskloom.operators.training import Trainer
 from riskloom.plans.search import propose_trials, search_settings
-from riskloom.plans.training import Design, merge_and_train, train_linear_baseline, train_model
+from riskloom.plans.training import build_training_set, merge_and_train, train_linear_baseline, train_model
+from riskloom.progress import epochs_certain
 from riskloom.queries import cohort, preparation, training
 from riskloom.settings import TrainSettings
 from riskloom.sources.models import load_bundle, load_model
+from riskloom.sources.output import Output
 from riskloom.sources.tables import read_table, read_tables
-from riskloom.spec import CLINICAL, LABEL
+from riskloom.spec import CLINICAL, LABEL, FeatureSpec
 from tests import brute_force
 from tests.support import dicts, keyed
 
@@ -60,26 +64,27 @@ def stop_after(monkeypatch, owner, method, calls):
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
     weights = {name: values + draw.normal(0, 0.02, values.shape) for name, values in fresh_weights(5, 10, 2, 0).items()}
-    weights |= {"backbone.weight": draw.normal(size=(10, 48)), "backbone.bias": draw.normal(size=10)}
-    codes, features, targets = draw.normal(size=(6, 49 * 48)), draw.normal(size=(6, 5)), draw.integers(0, 2, (6, 2))
+    weights |= {"backbone.weight": draw.normal(size=(3, 48)), "backbone.bias": draw.normal(size=3)}
+    views, features = draw.normal(size=(6, 10 + 49 * 48)), draw.normal(size=(6, 5))
+    targets = draw.integers(0, 2, (6, 2))
 
     def loss(name, change):
         changed = weights | {name: weights[name] + change}
-        logits = Descent(changed, BRIEF, 1, np.random.default_rng(1)).forward(feature_maps(changed, codes).mean(1), features)
+        logits = Descent(changed, BRIEF, 1, np.random.default_rng(1)).forward(pool_views(changed, views)[0], features)
         right = 1 / (1 + np.exp(np.where(targets, -logits, logits)))
         return np.mean(-np.where(targets, 0.25, 0.75) * (1 - right) ** 2 * np.log(right))
 
-    gradients = Descent(weights, BRIEF, 1, np.random.default_rng(1)).gradients(codes, features, targets)
-    assert len(gradients["backbone.weight"]) == 3
+    gradients = Descent(weights, BRIEF, 1, np.random.default_rng(1)).gradients(views, features, targets)
     for name, values in weights.items():
-        gradient, change = gradients.get(name, np.zeros_like(values)), np.zeros_like(values)
-        change[-len(gradient) :] = step = draw.normal(0, 1e-7, gradient.shape)
-        assert (loss(name, change) - loss(name, -change)) / 2 == approx((gradient * step).sum(), 1e-4, 1e-14), name
+        change = draw.normal(0, 1e-7, values.shape)
+        expected = (gradients.get(name, 0) * change).sum()
+        assert (loss(name, change) - loss(name, -change)) / 2 == approx(expected, rel=1e-4, abs=1e-14), name
 
 
 def test_steps_are_those_of_adamw():
     draw, settings = np.random.default_rng(0), TrainSettings(lr=0.01, weight_decay=0.1, dropout=0, image_dropout=0)
-    descent = Descent({name: values.astype(float) for name, values in fresh_weights(3, 2, 1, 0).items()}, settings, 0, draw)
+    weights = {name: values.astype(float) for name, values in fresh_weights(3, 2, 1, 0).items()}
+    descent = Descent(weights, settings, 0, draw)
     expected, mean, square = descent.weights["tab1.weight"].copy(), 0, 0
     for step in (1, 2, 3):
         batch = draw.normal(size=(8, 2)), draw.normal(size=(8, 3)), draw.integers(0, 2, (8, 1))
@@ -110,7 +115,8 @@ def test_how_many_epochs_are_certain():
 def test_default_training_learns(spark, small, query):
     predictions = query(spark, small)
     assert predictions.count() == read_table(spark, small, "ehr_records").count()
-    assert predictions.join(preparation.patient_split(spark, small), ["patient_id", "split_name"], "left_anti").isEmpty()
+    assignment = preparation.patient_split(spark, small)
+    assert predictions.join(assignment, ["patient_id", "split_name"], "left_anti").isEmpty()
     assert held_out_auc(predictions) > 0.68
 
 
@@ -128,7 +134,8 @@ def test_a_stopped_run_ends_like_an_unbroken_one(spark, tmp_path, monkeypatch):
     scores = [row["pr_auc"] for row in dicts(resumed["history"].where("split_name = 'val'").orderBy("epoch_no"))]
     assert resumed["history"].count() == 2 * len(scores)
     best = sorted(range(len(scores)), key=lambda epoch: -scores[epoch])[:2]
-    kept = ({model.epoch_no for model in load_bundle(spark, str(path))} for path in (tmp_path / "broken/checkpoints").iterdir())
+    bundles = [load_bundle(spark, str(path)) for path in (tmp_path / "broken/checkpoints").iterdir()]
+    kept = [{model.epoch_no for model in bundle} for bundle in bundles]
     assert max(kept, key=max) == {*best, len(scores) - 1}
     assert load_model(spark, str(tmp_path / "broken/best")).epoch_no == best[0]
     assert resumed["test_report"].first()["auc_roc"] == approx(held_out_auc(resumed["predictions"]))
@@ -145,7 +152,7 @@ def test_test_records_shape_nothing(spark, tmp_path):
     assert {record_no for record_no in before if before[record_no] != after[record_no]} == set(test)
 
 
-def test_many_shards_are_averaged_in_a_tree(spark, sliced):
+def test_many_shards_are_averaged_in_a_tree_and_survive_the_loss_of_their_cache(spark, sliced):
     samples = spark.range(4000).selectExpr(
         "id AS record_no",
         "if(id < 3800, 'train', 'val') AS split_name",
@@ -154,14 +161,18 @@ def test_many_shards_are_averaged_in_a_tree(spark, sliced):
         "array(float(id % 2)) AS targets",
         "binary(null) AS picture",
     )
-    with Trainer(samples, np.zeros((1, 1), np.float32), shards=40) as trainer:
-        *_, progress = trainer.fit(TrainSettings(lr=3e-3, max_epochs=3), fresh_weights(2, 1, 1, 0))
-    assert progress.scores[-1] == 1
+    settings = TrainSettings(lr=3e-3, max_epochs=3)
+    with Trainer(samples, Design(spec=FeatureSpec(("signal", "noise"))), shards=40) as trainer:
+        *_, cached = trainer.fit(settings)
+        spark.catalog.clearCache()
+        *_, rebuilt = trainer.fit(settings)
+    assert cached.scores[-1] == 1
+    assert all(np.array_equal(values, rebuilt.kept[2][name]) for name, values in cached.kept[2].items())
 
 
 def test_fine_tuning_moves_only_the_open_channels(spark, tiny, model, tmp_path):
     records, files = read_tables(spark, tiny, "ehr_records", "image_files")
-    design = Design(model.encoder, augmented_views=2, tune_encoder=True, enhance_contrast=True)
+    design = Design(replace(model.encoder, enhance_contrast=True), augmented_views=2, tune_encoder=True)
     tables = train_model(records, files, str(tmp_path), design, replace(BRIEF, max_epochs=2))
     for checkpoint in load_bundle(spark, str(tmp_path / "checkpoints/a")):
         moved = (checkpoint.tensors["backbone.weight"] != model.tensors["backbone.weight"]).any(axis=1)
@@ -169,10 +180,21 @@ def test_fine_tuning_moves_only_the_open_channels(spark, tiny, model, tmp_path):
     assert_scores_as_trained(tables, records, files, load_model(spark, str(tmp_path / "best")))
 
 
+def test_training_from_a_backbone_cache_is_training_from_the_files(spark, tiny, model, tmp_path):
+    records, files = read_tables(spark, tiny, "ehr_records", "image_files")
+    sources = {"files": files, "cache": pool_pictures(files, model.encoder)}
+    from_files, from_cache = (
+        keyed(build_training_set(records, source, Output(str(tmp_path / name)), Design(model.encoder), 1), "record_no")
+        for name, source in sources.items()
+    )
+    assert from_files == from_cache
+
+
 def test_several_labels_at_once(spark, tmp_path):
     # The second outcome is made up for the test.
     records = synthetic_records(spark, 1200).withColumn("heavy", (F.col("bmi") > 29).cast("int"))
-    tables = train_model(records, None, str(tmp_path), Design(labels=(LABEL, "heavy")), TrainSettings(lr=2e-3, max_epochs=6))
+    design = Design(labels=(LABEL, "heavy"))
+    tables = train_model(records, None, str(tmp_path), design, TrainSettings(lr=2e-3, max_epochs=6))
     assert tables["predictions"].count() == 2400
     report = keyed(tables["test_report"], "label")
     assert set(report) == {LABEL, "heavy"} and all(row["auc_roc"] > 0.85 for row in report.values())
@@ -205,7 +227,8 @@ def test_training_and_scoring_over_an_onnx_backbone(spark, tiny, tmp_path):
 
 
 def test_a_restarted_merge_and_train_skips_finished_stages(spark, small, model, tmp_path, monkeypatch):
-    inputs = *read_tables(spark, small, "graded_images", "ehr_records", "image_files"), str(tmp_path), Design(model.encoder)
+    sources = read_tables(spark, small, "graded_images", "ehr_records", "image_files")
+    inputs = *sources, str(tmp_path), Design(model.encoder)
     settings = TrainSettings(lr=1e-3, max_epochs=8)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_after(patch, Trainer, "_train_epoch", 0)
@@ -246,7 +269,8 @@ def test_a_search_prunes_by_the_median_and_resumes(spark, tiny, tmp_path, monkey
         assert row["val_pr_auc"] == max(curve) and (behind[-1] or len(curve) == 3)
     complete = [number for number, row in trials.items() if row["trial_state"] == "COMPLETE"]
     best = max(complete, key=lambda number: (trials[number]["val_pr_auc"], -number))
-    assert [number for number, row in trials.items() if row["is_best"]] == [best] == [tables["report"].first()["trial_no"]]
+    assert [number for number, row in trials.items() if row["is_best"]] == [best]
+    assert tables["report"].first()["trial_no"] == best
     assert len(complete) < 10
 
 
