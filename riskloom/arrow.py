@@ -15,6 +15,7 @@ from riskloom.runtime import ship_package
 Columns = Mapping[str, Sequence | np.ndarray]
 
 _BATCH_BYTES = 4 << 20
+_LARGEST = 1e15
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -55,8 +56,11 @@ def append_columns(
 
 
 def matrix(lists: pa.Array) -> np.ndarray:
-    """An array column whose rows are equally long, as a matrix."""
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+    """A float array column whose rows are equally long, as a matrix.
+
+    Absurdly large values are held back, so that they saturate a network instead of overflowing it to NaN.
+    """
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1).clip(-_LARGEST, _LARGEST)
 
 
 def pack(vector: np.ndarray) -> bytes:

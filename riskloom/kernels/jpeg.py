@@ -7,6 +7,7 @@ import struct
 from array import array
 from dataclasses import dataclass
 from functools import lru_cache
+from math import ceil
 
 import numpy as np
 
@@ -14,29 +15,39 @@ from riskloom.kernels.pixels import resize_weights
 
 SIGNATURE = b"\xff\xd8"
 
-_FRAMES, _HUFFMAN, _END, _SCAN, _QUANTISER, _RESTART = (0xC0, 0xC1, 0xC2), 0xC4, 0xD9, 0xDA, 0xDB, 0xDD
+_FRAMES = (0xC0, 0xC1, 0xC2)
+_HUFFMAN, _END, _SCAN, _QUANTISER, _RESTART = 0xC4, 0xD9, 0xDA, 0xDB, 0xDD
 _MARKER = re.compile(rb"\xff[^\x00\xd0-\xd7\xff]")
 _RESTART_MARKER = re.compile(rb"\xff[\xd0-\xd7]")
+
 # Luma and the two chroma planes to red, green and blue.
 _TO_RGB = np.array([[1, 0, 1.402], [1, -0.34414, -0.71414], [1, 1.772, 0]])
 
+# The 8 by 8 pattern of each cosine coefficient, in the zigzag order in which they are stored.
 _WAVES = np.cos(np.outer(range(8), np.arange(8) + 0.5) * np.pi / 8) / np.sqrt([[8]] + 7 * [[4]])
 _ZIGZAG = sorted(np.ndindex(8, 8), key=lambda at: (sum(at), at[1 - sum(at) % 2]))
-_BASIS = np.array([np.outer(_WAVES[row], _WAVES[column]).ravel() for row, column in _ZIGZAG])
+_PATTERNS = np.array([np.outer(_WAVES[row], _WAVES[column]).ravel() for row, column in _ZIGZAG])
 
 
 @dataclass
 class _Plane:
-    """One colour component: its size, its blocks per coding unit and where their coefficients start."""
+    """One colour component: its size, its blocks per coding unit, and where each block's coefficients start."""
 
     shape: tuple[int, int]
     unit: tuple[int, int]
     quantiser: int
     blocks: np.ndarray
 
+    def units(self, interleaved: bool) -> np.ndarray:
+        """The blocks in the order of a scan, one row per coding unit."""
+        if not interleaved:
+            return self.blocks[: ceil(self.shape[0] / 8), : ceil(self.shape[1] / 8)].reshape(-1, 1)
+        down, across = self.unit
+        return self.blocks.reshape(len(self.blocks) // down, down, -1, across).swapaxes(1, 2).reshape(-1, down * across)
+
 
 class _Bits:
-    """Reads codes and numbers from one entropy-coded segment."""
+    """Reads codes and numbers from one entropy-coded segment. Reading past its end is an ``IndexError``."""
 
     def __init__(self, segment: bytes):
         padded = segment.replace(b"\xff\x00", b"\xff") + bytes(3)
@@ -44,39 +55,44 @@ class _Bits:
         self._at = 0
 
     def symbol(self, codes: list[tuple[int, int]]) -> int:
-        size, symbol = codes[self._words[self._at >> 3] >> 16 - (self._at & 7) & 0xFFFF]
+        size, symbol = codes[(self._words[self._at >> 3] >> (16 - self._at % 8)) & 0xFFFF]
         self._at += size
         return symbol
 
     def unsigned(self, size: int) -> int:
-        at, self._at = self._at, self._at + size
-        return size and self._words[at >> 3] >> 32 - size - (at & 7) & (1 << size) - 1
+        if not size:
+            return 0
+        word = self._words[self._at >> 3] >> (32 - size - self._at % 8)
+        self._at += size
+        return word % (1 << size)
 
     def signed(self, size: int) -> int:
         value = self.unsigned(size)
-        return value if 2 * value >> size else value - (1 << size) + 1
+        return value if 2 * value >= 1 << size else value - (1 << size) + 1
 
 
 def decode_jpeg(data: bytes) -> np.ndarray:
     """The RGB levels of a complete JPEG, as rows by columns by 3."""
     quantisers, codes, planes, scanned = {}, {}, {}, set()
-    coefficients, restart, at = array("h"), 0, len(SIGNATURE)
-    while (marker := data[(at := _next_marker(data, at)) + 1]) != _END:
+    coefficients, restart = array("h"), 0
+    at = _next_marker(data, len(SIGNATURE))
+    while (marker := data[at + 1]) != _END:
         end = at + 2 + struct.unpack_from(">H", data, at + 2)[0]
-        body, at = data[at + 4 : end], end
+        body, at = data[at + 4 : end], _next_marker(data, end)
         if marker in _FRAMES:
             planes = _planes(body, len(data))
-            coefficients = array("h", bytes(128 * sum(plane.blocks.size for plane in planes.values())))
+            coefficients = array("h", [0]) * (64 * sum(plane.blocks.size for plane in planes.values()))
         elif marker == _RESTART:
             (restart,) = struct.unpack(">H", body)
         elif marker == _SCAN:
-            scanned |= _read_scan(body, data[at : _next_marker(data, at)], planes, codes, restart, coefficients)
+            scanned |= _read_scan(body, data[end:at], planes, codes, restart, coefficients)
         while marker == _QUANTISER and body:
             steps = quantisers[body[0] & 15] = np.frombuffer(body, ">u2" if body[0] >> 4 else "u1", 64, 1)
             body = body[1 + steps.nbytes :]
         while marker == _HUFFMAN and body:
             size = 17 + sum(body[1:17])
-            codes[body[0]], body = _code_table(body[1:size]), body[size:]
+            codes[body[0]] = _code_table(body[1:size])
+            body = body[size:]
     if not planes or scanned != set(planes):
         raise ValueError("The JPEG lacks picture data.")
     return _pixels(list(planes.values()), quantisers, np.frombuffer(coefficients, np.int16).reshape(-1, 64))
@@ -91,16 +107,18 @@ def _next_marker(data: bytes, start: int) -> int:
 
 def _planes(frame: bytes, file_size: int) -> dict[int, _Plane]:
     depth, height, width, count = struct.unpack_from(">BHHB", frame)
-    if depth != 8 or count not in (1, 3) or not 0 < height * width <= 512 * file_size:
+    # A block of 64 pixels takes at least one bit, so a damaged size cannot exhaust the memory.
+    if depth != 8 or count not in (1, 3) or not 0 < height * width <= 64 * 8 * file_size:
         raise ValueError("This kind of JPEG is not supported.")
     units = [(sampling & 15, sampling >> 4) for sampling in frame[7::3]]
     tallest, widest = map(max, zip(*units))
     planes, first = {}, 0
     for name, (down, across), quantiser in zip(frame[6::3], units, frame[8::3]):
-        rows, columns = -(-height // (8 * tallest)) * down, -(-width // (8 * widest)) * across
+        rows, columns = ceil(height / 8 / tallest) * down, ceil(width / 8 / widest) * across
         blocks = 64 * np.arange(first, first + rows * columns).reshape(rows, columns)
-        shape = -(-height * down // tallest), -(-width * across // widest)
-        planes[name], first = _Plane(shape, (down, across), quantiser, blocks), first + blocks.size
+        shape = ceil(height * down / tallest), ceil(width * across / widest)
+        planes[name] = _Plane(shape, (down, across), quantiser, blocks)
+        first += blocks.size
     return planes
 
 
@@ -110,24 +128,21 @@ def _code_table(definition: bytes) -> list[tuple[int, int]]:
     sizes = [size for size, count in enumerate(definition[:16], 1) for _ in range(count)]
     table = []
     for size, symbol in zip(sizes, definition[16:]):
-        table += [(size, symbol)] * min(1 << 16 - size, 65536 - len(table))
+        table += [(size, symbol)] * min(2 ** (16 - size), 2**16 - len(table))
     return table
 
 
 def _read_scan(header: bytes, data: bytes, planes: dict, codes: dict, restart: int, out: array) -> set[int]:
     """Add one scan to the coefficients in ``out``, and name the planes that it covered."""
     tables = dict(zip(header[1:-3:2], header[2:-3:2]))
-    first, last, refining, shift = header[-3], header[-2], header[-1] >> 4, header[-1] & 15
-    names, grids = [], []
-    for name in tables:
-        blocks, (down, across), (height, width) = planes[name].blocks, planes[name].unit, planes[name].shape
-        if len(tables) == 1:
-            blocks, down, across = blocks[: -(-height // 8), : -(-width // 8)], 1, 1
-        names += [name] * down * across
-        grids.append(blocks.reshape(len(blocks) // down, down, -1, across).swapaxes(1, 2).reshape(-1, down * across))
-
-    units, segments = np.hstack(grids).tolist(), _RESTART_MARKER.split(data)
-    read_band, interval = _refine_band if refining else _read_band, restart or len(units)
+    first, last = header[-3:-1]
+    refining, shift = divmod(header[-1], 16)
+    grids = {name: planes[name].units(interleaved=len(tables) > 1) for name in tables}
+    names = [name for name, grid in grids.items() for _ in range(grid.shape[1])]
+    units = np.hstack(list(grids.values())).tolist()
+
+    read_band = _refine_band if refining else _read_band
+    segments, interval = _RESTART_MARKER.split(data), restart or len(units)
     for start in range(0, len(units), interval):
         bits, levels, empty = _Bits(segments[start // interval]), dict.fromkeys(tables, 0), 0
         for unit in units[start : start + interval]:
@@ -138,8 +153,8 @@ def _read_scan(header: bytes, data: bytes, planes: dict, codes: dict, restart: i
                     levels[name] += bits.signed(bits.symbol(codes[tables[name] >> 4]))
                     out[block] = levels[name] << shift
                 if last:
-                    band = codes[16 | tables[name] & 15]
-                    empty = read_band(bits, band, out, block + max(first, 1), block + last, shift, empty)
+                    band_codes = codes[16 + tables[name] % 16]
+                    empty = read_band(bits, band_codes, out, block + (first or 1), block + last, shift, empty)
     return set(tables)
 
 
@@ -164,9 +179,10 @@ def _refine_band(bits: _Bits, codes: list, out: array, at: int, last: int, shift
         fresh = bits.signed(size) << shift
         while at <= last and zeros >= 0:
             if out[at]:
-                out[at] += bits.unsigned(1) * (1 if out[at] > 0 else -1) << shift
-            elif (zeros := zeros - 1) < 0:
-                out[at] = fresh
+                out[at] += (bits.unsigned(1) << shift) * (1 if out[at] > 0 else -1)
+            else:
+                out[at] = 0 if zeros else fresh
+                zeros -= 1
             at += 1
     return max(empty - 1, 0)
 
@@ -175,11 +191,13 @@ def _pixels(planes: list[_Plane], quantisers: dict, coefficients: np.ndarray) ->
     height, width = map(max, zip(*(plane.shape for plane in planes)))
     centred = np.zeros((height, width, 3))
     for index, plane in enumerate(planes):
-        tiles = (coefficients[plane.blocks // 64] * quantisers[plane.quantiser].astype(float)) @ _BASIS
+        rows, columns = plane.shape
+        tiles = (coefficients[plane.blocks // 64] * quantisers[plane.quantiser].astype(float)) @ _PATTERNS
         levels = tiles.reshape(len(tiles), -1, 8, 8).swapaxes(1, 2).reshape(8 * len(tiles), -1)
-        levels = np.floor(levels[: plane.shape[0], : plane.shape[1]] + 0.5).clip(-128, 127)
+        levels = np.floor(levels[:rows, :columns] + 0.5).clip(-128, 127)
         if plane.shape != (height, width):
-            down, across = (resize_weights(n, n * -(-full // n)) for n, full in zip(plane.shape, (height, width)))
-            levels = np.rint(down[:height] @ levels @ across[:width].T)
+            down = resize_weights(rows, rows * ceil(height / rows))[:height]
+            across = resize_weights(columns, columns * ceil(width / columns))[:width]
+            levels = np.rint(down @ levels @ across.T)
         centred[..., index] = levels
     return (centred @ _TO_RGB.T + 128.5).clip(0, 255).astype(np.uint8)

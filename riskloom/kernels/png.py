@@ -104,4 +104,4 @@ def _unpack(packed: np.ndarray, depth: int) -> np.ndarray:
     if depth >= 8:
         return packed[:, :: depth // 8]
     shifts = np.arange(8 - depth, -1, -depth).astype(np.uint8)
-    return (packed[..., None] >> shifts & 2**depth - 1).reshape(len(packed), -1)
+    return ((packed[..., None] >> shifts) % 2**depth).reshape(len(packed), -1)

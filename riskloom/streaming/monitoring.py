@@ -81,7 +81,7 @@ def watch_trials(scalars: DataFrame, out_dir: str, patience: int = PATIENCE) ->
 
     def write(batch: DataFrame, batch_id: int) -> None:
         written = scores.write(batch, batch_id)
-        touched = scores.read(batch.sparkSession, batch_id).join(written, "trial_id", "left_semi")
+        touched = scores.read(batch.sparkSession, batch_id, matching=written.select("trial_id"))
         status.write(stall_status(touched, patience), batch_id)
 
     return StreamJob(changed, write, {"scores": scores, "status": status}, out_dir)
