@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +18,7 @@ RISK_BANDS = ("low", "medium", "high")
 
 def present(name: str) -> Column:
     """A numeric column with NaN turned into null, so that there is one kind of missing value."""
-    return F.when(~F.isnan(name), F.col(name))
+    return F.expr(f"if(isnan(`{name}`), NULL, `{name}`)")
 
 
 def filled(name: str, filler: Column | float) -> Column:
@@ -30,7 +28,7 @@ def filled(name: str, filler: Column | float) -> Column:
 
 def count_missing(names: Sequence[str]) -> Column:
     """How many of a row's named values are null or NaN."""
-    return reduce(operator.add, (present(name).isNull().cast("int") for name in names), F.lit(0))
+    return F.expr(" + ".join(["0", *(f"int(isnull(`{name}`) OR isnan(`{name}`))" for name in names)]))
 
 
 def label_from_grade(grade: Column, cutoff: int = 2) -> Column:

@@ -5,9 +5,6 @@ Scored rows hold the outcome in ``y_true`` and the predicted probability in ``y_
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,12 +22,12 @@ RATES = {
 
 def has_probability() -> Column:
     """Whether ``y_prob`` lies from 0 to 1. Spark orders NaN above every number, so NaN does not."""
-    return F.col("y_prob").isNotNull() & F.col("y_prob").between(0.0, 1.0)
+    return F.expr("y_prob IS NOT NULL AND y_prob >= 0 AND y_prob <= 1")
 
 
 def is_valid() -> Column:
     """Whether a row has both a probability and an outcome of 0 or 1. Never null."""
-    return has_probability() & F.col("y_true").isNotNull() & F.col("y_true").isin(0, 1)
+    return has_probability() & F.expr("y_true IS NOT NULL AND y_true IN (0, 1)")
 
 
 def confusion_counts(called: Column) -> list[Column]:
@@ -46,34 +43,33 @@ def rates(*names: str) -> list[Column]:
 
 
 def squared_error() -> Column:
-    error = F.col("y_prob") - F.col("y_true")
-    return error * error
+    return F.expr("(y_prob - y_true) * (y_prob - y_true)")
 
 
-def calibration_bin(probability: Column, n_bins: int = 10, closed: str = "right") -> Column:
+def calibration_bin(probability: str = "y_prob", n_bins: int = 10, closed: str = "right") -> Column:
     """The number of a probability's equal-width bin, found by comparing with the edges themselves."""
-    beyond = {"right": operator.gt, "left": operator.ge}[closed]
-    passed = (beyond(probability, edge * (1 / n_bins)).cast("int") for edge in range(1, n_bins))
-    return reduce(operator.add, passed, F.lit(0))
+    beyond = {"right": ">", "left": ">="}[closed]
+    passed = (f"int(`{probability}` {beyond} {edge * (1 / n_bins)!r}D)" for edge in range(1, n_bins))
+    return F.expr(" + ".join(["0", *passed]))
 
 
-def calibration_gap(bin_no: Column, surplus: Column, n_bins: int = 10) -> Column:
-    """The aggregate that sums, over bins, the size of the bin's total of outcomes less probabilities."""
-    gaps = (F.abs(F.sum(F.when(bin_no == number, surplus).otherwise(0.0))) for number in range(n_bins))
-    return reduce(operator.add, gaps)
+def calibration_gap(bin_no: str, surplus: str, n_bins: int = 10) -> Column:
+    """The aggregate that sums, over bins, the size of the bin's total ``surplus`` of outcomes over probabilities."""
+    return F.expr(" + ".join(f"abs(sum(if(`{bin_no}` = {number}, `{surplus}`, 0)))" for number in range(n_bins)))
 
 
 def sigmoid(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
-def log_loss(logit: Column, target: Column) -> Column:
+def log_loss(logit: Column, target: Column | int) -> Column:
     """The negative log of the probability given to the true class. It stays finite at extreme logits."""
     return F.greatest(logit, F.lit(0.0)) - logit * target + F.log1p(F.exp(-F.abs(logit)))
 
 
-def focal_loss(logit: Column, target: Column, alpha: float = FOCAL_ALPHA, gamma: float = FOCAL_GAMMA) -> Column:
+def focal_loss(logit: Column, target: Column | int, alpha: float = FOCAL_ALPHA, gamma: float = FOCAL_GAMMA) -> Column:
     """The focal loss (Lin et al., 2017) of one logit; null if the logit is null or NaN."""
     logit = logit.cast("double")
-    weight = (alpha * target + (1 - alpha) * (1 - target)) * F.pow(sigmoid(logit * (1 - 2 * target)), gamma)
-    return F.when(~F.isnan(logit), weight * log_loss(logit, target))
+    class_weight = 1 - alpha + target * (2 * alpha - 1)
+    miss = sigmoid(logit * (1 - 2 * target))
+    return F.when(~F.isnan(logit), class_weight * F.pow(miss, gamma) * log_loss(logit, target))

@@ -11,7 +11,7 @@ from math import ceil
 
 import numpy as np
 
-from riskloom.kernels.pixels import resize_weights
+from riskloom.kernels.pixels import mix_rows, resize_weights
 
 SIGNATURE = b"\xff\xd8"
 
@@ -198,6 +198,6 @@ def _pixels(planes: list[_Plane], quantisers: dict, coefficients: np.ndarray) ->
         if plane.shape != (height, width):
             down = resize_weights(rows, rows * ceil(height / rows))[:height]
             across = resize_weights(columns, columns * ceil(width / columns))[:width]
-            levels = np.rint(down @ levels @ across.T)
+            levels = np.rint(mix_rows(down, mix_rows(across, levels.T).T))
         centred[..., index] = levels
     return (centred @ _TO_RGB.T + 128.5).clip(0, 255).astype(np.uint8)

@@ -13,6 +13,7 @@ import numpy as np
 
 SIDE = 224
 MARGIN = 32
+_STRIP_ROWS = 64
 
 # The ImageNet channel means and deviations, and the ITU-R BT.601 luma weights.
 CHANNEL_MEAN = np.array([0.485, 0.456, 0.406]).reshape(3, 1, 1)
@@ -20,7 +21,7 @@ CHANNEL_STD = np.array([0.229, 0.224, 0.225]).reshape(3, 1, 1)
 _LUMA = np.array([0.299, 0.587, 0.114], np.float32)
 
 
-@lru_cache(maxsize=128)
+@lru_cache(maxsize=16)
 def resize_weights(length: int, new_length: int) -> np.ndarray:
     """The matrix that resizes an axis bilinearly, smoothing when it shrinks."""
     scale = length / new_length
@@ -34,9 +35,22 @@ def crop_weights(length: int, start: int = MARGIN // 2) -> np.ndarray:
     return resize_weights(length, SIDE + MARGIN)[start : start + SIDE]
 
 
+def mix_rows(weights: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """``weights @ values`` for a resize matrix. It is mostly zeros, which a strip at a time can skip."""
+    if len(values) <= _STRIP_ROWS:
+        return weights @ values
+    mixed = np.zeros((len(weights), values.shape[1]), weights.dtype)
+    for start in range(0, len(values), _STRIP_ROWS):
+        strip = slice(start, start + _STRIP_ROWS)
+        reached = np.flatnonzero(weights[:, strip].any(axis=1))
+        mixed[reached] += weights[reached, strip] @ values[strip]
+    return mixed
+
+
 def resample(pixels: np.ndarray, down: np.ndarray, across: np.ndarray) -> np.ndarray:
-    """Channel-first values from 0 to 1 after applying one weight matrix per axis."""
-    return down @ (np.ascontiguousarray(pixels.transpose(2, 0, 1), down.dtype) / 255) @ across.T
+    """Channel-first values from 0 to 1 after applying one resize matrix per axis."""
+    rows = mix_rows(down / 255, pixels.reshape(len(pixels), -1)).reshape(len(down), -1, 3)
+    return np.ascontiguousarray(rows.transpose(2, 0, 1)) @ across.T
 
 
 def centre_crop(pixels: np.ndarray) -> np.ndarray:

@@ -38,14 +38,14 @@ def confusion_metrics(scored: DataFrame, by: Sequence[str] = (), threshold: floa
 
 def calibration_curve(scored: DataFrame, by: Sequence[str] = (), n_bins: int = 10) -> DataFrame:
     """The mean probability and the observed rate in each non-empty bin. Bins are closed on the right."""
-    return scored.groupBy(*by, calibration_bin(F.col("y_prob"), n_bins).alias("bin_no")).agg(
+    return scored.groupBy(*by, calibration_bin("y_prob", n_bins).alias("bin_no")).agg(
         F.count("*").alias("n_samples"), F.avg("y_prob").alias("mean_prob"), F.avg("y_true").alias("positive_rate")
     )
 
 
 def calibration_error(scored: DataFrame, by: Sequence[str] = (), n_bins: int = 10) -> DataFrame:
     """Each group's expected calibration error over bins closed on the left, and its overall means."""
-    bins = scored.groupBy(*by, calibration_bin(F.col("y_prob"), n_bins, closed="left").alias("bin_no")).agg(
+    bins = scored.groupBy(*by, calibration_bin("y_prob", n_bins, closed="left").alias("bin_no")).agg(
         F.count("*").alias("size"),
         F.sum("y_prob").alias("expected"),
         F.sum("y_true").alias("observed"),
@@ -67,13 +67,12 @@ def point_metrics(ranked: RankedScores, threshold: float = THRESHOLD, tune: bool
 
     With ``tune``, a group that has both classes is judged at its own Youden threshold.
     """
-    score = F.col("threshold")
-    errors = F.sum(F.col("pos") * (1 - score) * (1 - score) + F.col("neg") * score * score)
+    errors = "pos * (1 - threshold) * (1 - threshold) + neg * threshold * threshold"
     summary = ranked.summarise(
         *area_aggregates(),
         *counts_from(threshold),
         youden_point().alias("best"),
-        (errors / F.sum(F.col("pos") + F.col("neg"))).alias("brier_score"),
+        F.expr(f"sum({errors}) / sum(pos + neg)").alias("brier_score"),
     )
     point = {"threshold": F.lit(float(threshold)), "tp": F.col("tp"), "fp": F.col("fp")}
     if tune:

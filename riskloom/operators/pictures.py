@@ -174,19 +174,25 @@ def patient_files(files: DataFrame, records: DataFrame) -> DataFrame:
     return narrow_to(files.where(owner().isNotNull()), owner(), records.select("patient_id"))
 
 
-def attach_pictures(records: DataFrame, pictures: DataFrame) -> DataFrame:
-    """Join each record to its patient's row of ``pictures``, the first of <id>.jpg, .jpeg and .png.
+def patient_pictures(pictures: DataFrame) -> DataFrame:
+    """Per ``patient_id``, the row of ``pictures`` for the first of <id>.jpg, <id>.jpeg and <id>.png.
 
     That row's ``file_name`` becomes ``image_file``, and ``n_candidates`` counts the patient's files.
     """
-    carried = F.struct(F.col("file_name").alias("image_file"), *(n for n in pictures.columns if n != "file_name"))
-    chosen = (
+    others = [name for name in pictures.columns if name != "file_name"]
+    chosen = F.min_by(F.struct(F.col("file_name").alias("image_file"), *others), preference())
+    return (
         pictures.where(owner().isNotNull())
         .groupBy(owner().alias("patient_id"))
-        .agg(F.count("*").cast("int").alias("n_candidates"), F.min_by(carried, preference()).alias("_chosen"))
+        .agg(F.count("*").cast("int").alias("n_candidates"), chosen.alias("_chosen"))
         .select("patient_id", "n_candidates", "_chosen.*")
     )
-    return lookup(records, chosen, ["patient_id"], "left", may_broadcast=False).fillna(0, ["n_candidates"])
+
+
+def attach_pictures(records: DataFrame, pictures: DataFrame) -> DataFrame:
+    """Give each record its patient's row of ``patient_pictures``, or nulls."""
+    attached = lookup(records, patient_pictures(pictures), ["patient_id"], "left", may_broadcast=False)
+    return attached.fillna(0, ["n_candidates"])
 
 
 def image_status() -> Column:

@@ -54,7 +54,7 @@ def rank_scores(
 
 
 def _class_counts() -> list[Column]:
-    return [F.count_if(F.col("y_true") == 1).alias("pos"), F.count_if(F.col("y_true") == 0).alias("neg")]
+    return [F.expr("count_if(y_true = 1) AS pos"), F.expr("count_if(y_true = 0) AS neg")]
 
 
 def _rank_counts(counts: DataFrame, by: Sequence[str], slices: Slices) -> RankedScores:
@@ -70,19 +70,16 @@ def _rank_counts(counts: DataFrame, by: Sequence[str], slices: Slices) -> Ranked
 
 
 def has_both_classes() -> Column:
-    return (F.col("n_positive") > 0) & (F.col("n_negative") > 0)
+    return F.expr("n_positive > 0 AND n_negative > 0")
 
 
 def area_aggregates() -> list[Column]:
     """``auc_roc``, with ties counting half, and ``pr_auc``, the average precision. Both need both classes."""
-    positives, negatives = F.sum("pos"), F.sum("neg")
-    wins = F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2))
-    precisions = F.sum(F.col("pos") * _precision())
-    both = (positives > 0) & (negatives > 0)
-    return [
-        F.when(both, wins / (positives.cast("double") * negatives)).alias("auc_roc"),
-        F.when(both, precisions / positives).alias("pr_auc"),
-    ]
+    areas = {
+        "auc_roc": "sum(neg * (tp - pos / 2)) / (double(sum(pos)) * sum(neg))",
+        "pr_auc": "sum(pos * (tp / (tp + fp))) / sum(pos)",
+    }
+    return [F.expr(f"if(sum(pos) > 0 AND sum(neg) > 0, {area}, NULL)").alias(name) for name, area in areas.items()]
 
 
 def counts_from(threshold: float) -> list[Column]:
@@ -98,10 +95,9 @@ def youden_point() -> Column:
     ``gain`` is Youden's J times the number of pairs, a whole number, so ties are exact; they go to the
     highest threshold. Calling nobody positive, at an infinite threshold, is a candidate too.
     """
-    tp, fp, positives, negatives = (F.col(n).cast("decimal(18, 0)") for n in ("tp", "fp", "n_positive", "n_negative"))
-    nobody = {"gain": F.lit(0), "threshold": F.lit(math.inf), "tp": F.lit(0), "fp": F.lit(0)}
-    best = F.max(F.struct((tp * negatives - fp * positives).alias("gain"), "threshold", "tp", "fp"))
-    return F.greatest(best, F.struct(*named(nobody)))
+    gain = "CAST(tp AS decimal(17)) * n_negative - CAST(fp AS decimal(17)) * n_positive"
+    nobody = "struct(0 AS gain, double('inf') AS threshold, 0 AS tp, 0 AS fp)"
+    return F.expr(f"greatest(max(struct({gain} AS gain, threshold, tp, fp)), {nobody})")
 
 
 def ranking_areas(ranked: RankedScores) -> DataFrame:

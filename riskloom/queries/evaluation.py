@@ -1,4 +1,4 @@
-"""Queries that judge every model in the prediction log."""
+"""Queries that evaluate every model in the prediction log."""
 
 from __future__ import annotations
 
