@@ -184,7 +184,7 @@ def _sample_cuts(keys: DataFrame, size: int, n_slices: int) -> tuple[float, ...]
     """Values that cut the ``size`` rows of the one column ``keys`` into about equal slices."""
     n_slices = min(n_slices, most_pieces(keys.sparkSession))
     share = min(1.0, _SAMPLES_PER_SLICE * n_slices / max(size, 1))
-    sample = np.array([value for (value,) in keys.sample(share, seed=0).collect()], np.float64)
+    sample = keys.sample(share, seed=0).toArrow().column(0).to_numpy().astype(np.float64)
     sample = np.sort(sample[np.isfinite(sample)]) + 0.0
     step = max(1, len(sample) // n_slices)
     return tuple(np.unique(sample[step::step]).tolist())

@@ -25,16 +25,18 @@ def group_hash(by: Sequence[str]) -> Column:
 
 
 def large_groups(rows: DataFrame, by: Sequence[str], limit: int) -> dict[int, int]:
-    """The ``group_hash`` and estimated size of each group that exceeds both ``limit`` and a task's fair share.
+    """The ``group_hash`` and estimated size of each group beyond ``limit`` and half a task's share of the rows.
 
     It takes one scan of the key columns, of which only a sample is shuffled. At most two groups per task
     can be that large, which bounds the result.
     """
-    share, candidates = min(1.0, _SAMPLES_AT_LIMIT / limit), most_pieces(rows.sparkSession)
-    sampled = rows.select(group_hash(by).alias("group")).sample(share, seed=0).groupBy("group").count()
-    sizes = {group: round(count / share) for group, count in sampled.orderBy(F.desc("count")).take(candidates)}
-    fair_share = 2 * sum(sizes.values()) / candidates
-    return {group: size for group, size in sizes.items() if size > max(limit, fair_share)}
+    share = min(1.0, _SAMPLES_AT_LIMIT / limit)
+    most = 2 * parallelism(rows.sparkSession)
+    sample = rows.select(group_hash(by).alias("group")).sample(share, seed=0)
+    largest = sample.rollup("group").count().orderBy(F.desc("count")).take(most + 1)
+    sizes = {group: round(count / share) for group, count in largest}
+    total = sizes.pop(None, 0)
+    return {group: size for group, size in sizes.items() if size > max(limit, total / most)}
 
 
 def lookup(

@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
 
 from riskloom.arrow import small_frame
 
@@ -35,21 +35,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_picture_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of files as ``file_name``, ``modified_at`` and ``file_bytes``. Spark lists no empty files."""
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            _file_name().alias("file_name"),
-            F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-            F.col("content").alias("file_bytes"),
-        )
+    """A folder of files as ``file_name``, ``modified_at`` and ``file_bytes``.
+
+    Spark's scan skips empty files, so those are added from its own listing, without a time. That listing
+    is held in memory: beyond some millions of files, keep pictures in a table instead.
+    """
+    scan = spark.read.format("binaryFile").load(path)
+    files = scan.select(
+        _file_name().alias("file_name"),
+        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
+        F.col("content").alias("file_bytes"),
     )
+    listed = small_frame(spark, ({"uri": uri} for uri in scan.inputFiles()), "uri string")
+    empty = listed.select(_file_name("uri").alias("file_name")).join(files, "file_name", "left_anti")
+    return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
 
 
-def _file_name() -> Column:
-    """The name of the scanned file. Spark gives it as part of a URI, in which a plus stands for itself."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _file_name(uri: str = "_metadata.file_path") -> Column:
+    """The file name at the end of a URI, in which a plus stands for itself."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
 def _typed(field: StructField) -> Column:
@@ -58,7 +62,8 @@ def _typed(field: StructField) -> Column:
         text = F.when(~F.lower(text).isin("na", "nan"), text)
     if isinstance(field.dataType, IntegralType):
         text = F.regexp_replace(text, r"\.0*\z", "")
-    return text if field.dataType == StringType() else text.cast(field.dataType)
+    refusal = F.raise_error(F.concat(F.lit(f"{field.name} cannot be: "), text))
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), refusal))
 
 
 def _with_places(scan: DataFrame, name: str, per_file: bool) -> DataFrame:

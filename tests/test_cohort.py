@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -171,6 +172,12 @@ def test_merging_from_csv_files(spark, tiny, tmp_path):
     assert sorted(tables["report"].collect()) == [("0", 1, 0, 0), ("2", 1, 1, 1), ("all", 2, 0.5, 1)]
 
 
+def test_a_malformed_value_fails_a_trusted_read(spark, tmp_path):
+    (tmp_path / "graded.csv").write_text("id_code,diagnosis\nfirst,2.5\n")
+    with pytest.raises(PySparkException, match="diagnosis cannot be: 2.5"):
+        read_csv(spark, str(tmp_path / "graded.csv"), GRADED_SCHEMA).collect()
+
+
 def test_age_bands_close_on_the_right(spark):
     bands = {0: None, 1: "<45", 45: "<45", 46: "45-60", 60: "45-60", 61: ">60", 100: ">60", 101: None, None: None}
     assert dict(frame(spark, "age int", *((age,) for age in bands)).select("age", age_group()).collect()) == bands

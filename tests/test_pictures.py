@@ -87,11 +87,12 @@ def test_a_folder_of_files_becomes_a_table_of_pixels(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "œil 1+2 %.jpg").write_bytes(encode_png(NOISE))
     (tmp_path / "in" / "cut.png").write_bytes(encode_png(NOISE)[:-1])
+    (tmp_path / "in" / "empty é.png").write_bytes(b"")
     files = read_picture_folder(spark, str(tmp_path / "in"))
     tables = store_pictures(pictures.decode_pictures(files), str(tmp_path / "out"))
     (row,) = dicts(tables["pictures"].where(pictures.is_readable()))
     assert (row["file_name"], row["file_format"], row["pixels"]) == ("œil 1+2 %.jpg", "png", NOISE.tobytes())
-    assert tables["quarantine"].collect() == [("cut.png", "unreadable")]
+    assert sorted(tables["quarantine"].collect()) == [("cut.png", "unreadable"), ("empty é.png", "unreadable")]
 
 
 def test_decoded_levels(spark, odd):
