@@ -1,4 +1,7 @@
-"""The bridge between DataFrames and the NumPy kernels: Arrow batches in, new columns out."""
+"""The bridge between DataFrames and the NumPy kernels.
+
+Every Python stage starts here, which is also where this package is sent to the workers.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +30,22 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), arrow_schema(schema)))
 
 
+def map_batches(
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """Stream each partition through ``function``."""
+    ship_package(df.sparkSession)
+    return df.mapInArrow(function, schema)
+
+
+def map_groups(
+    df: DataFrame, by: Sequence[Column | str], function: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """Hand each group to ``function`` as one table. The caller must know that every group is small."""
+    ship_package(df.sparkSession)
+    return df.groupBy(*by).applyInArrow(function, schema)
+
+
 def append_columns(
     df: DataFrame,
     compute: Callable[[pa.RecordBatch], Columns],
@@ -39,8 +58,8 @@ def append_columns(
     Large rows come in smaller batches. The columns in ``drop`` are not sent back. A matrix fills an array
     column row by row. Catalyst cannot prune through this step, so ``df`` should hold only what is needed.
     """
-    ship_package(df.sparkSession)
-    kept, added = [name for name in df.columns if name not in drop], StructType.fromDDL(schema)
+    kept = [name for name in df.columns if name not in drop]
+    added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +71,7 @@ def append_columns(
                 arrays = [part[name] for name in kept] + [_to_arrow(values[f.name], f.type) for f in fields]
                 yield pa.record_batch(arrays, names=kept + fields.names)
 
-    return df.mapInArrow(extend, StructType([*(df.schema[name] for name in kept), *added]))
+    return map_batches(df, extend, StructType([*(df.schema[name] for name in kept), *added]))
 
 
 def matrix(lists: pa.Array) -> np.ndarray:

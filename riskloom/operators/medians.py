@@ -10,9 +10,11 @@ import pyarrow as pa
 from pandas.api.indexers import BaseIndexer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from riskloom.arrow import map_groups
 from riskloom.operators.ordering import accumulate, group_sum, running_sum
+from riskloom.operators.skew import most_pieces
 from riskloom.runtime import materialize, parallelism, rows_per_task
 
 
@@ -37,19 +39,12 @@ def earlier_medians(rows: DataFrame, by: Sequence[str], key: str, value: str, na
     become the median (see ``_central_values``).
     """
     spark = rows.sparkSession
-    size, largest = rows.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
-    block_rows = max(rows_per_task(spark), 4 * math.isqrt(largest or 0))
-    if (largest or 0) <= block_rows:
+    size, largest = rows.groupBy(*by).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    block_rows = max(rows_per_task(spark), 4 * math.isqrt(largest))
+    if largest <= block_rows:
         blocks = rows.withColumn("_block", F.lit(0))
     else:
-        placed = accumulate(rows, by, key, {"_place": running_sum(F.lit(1)), "_size": group_sum(F.lit(1))})
-        numbers = {"_block": F.expr(f"(_place - 1) div {block_rows}"), "_last": F.expr(f"(_size - 1) div {block_rows}")}
-        placed = materialize(placed.withColumns(numbers))
-        values = placed.select(F.struct(*by).alias("group"), "_block", "_last", F.col(value).alias("value"))
-        central = _central_values(values.where("_block < _last AND value IS NOT NULL"), block_rows)
-        starts = central.select("group.*", "_block", F.col("value").alias(value))
-        blocks = placed.select(*rows.columns, "_block").unionByName(starts, allowMissingColumns=True)
-
+        blocks = _blocks_with_their_starts(rows, by, key, value, block_rows)
     keys, columns = [*by, "_block"], rows.columns
 
     def run(table: pa.Table) -> pa.Table:
@@ -61,9 +56,20 @@ def earlier_medians(rows: DataFrame, by: Sequence[str], key: str, value: str, na
         medians = table[value].to_pandas().rolling(window, min_periods=1).median()
         return table.select(columns).append_column(name, pa.array(medians)).filter(table[key].is_valid())
 
-    n_buckets = max(spark.sparkContext.defaultParallelism, (size or 0) // block_rows)
-    schema = StructType([*(StructField(f.name, f.dataType) for f in rows.schema), StructField(name, DoubleType())])
-    return blocks.groupBy(F.pmod(F.xxhash64(*keys), F.lit(n_buckets))).applyInArrow(run, schema)
+    # Most blocks are tiny, so many of them share one call.
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(max(most_pieces(spark), size // block_rows)))
+    return map_groups(blocks, [bucket], run, StructType([*rows.schema]).add(name, "double"))
+
+
+def _blocks_with_their_starts(rows: DataFrame, by: Sequence[str], key: str, value: str, block_rows: int) -> DataFrame:
+    """The rows with their ``_block``, and for each block the values that it starts from, under a null ``key``."""
+    placed = accumulate(rows, by, key, {"_place": running_sum(F.lit(1)), "_size": group_sum(F.lit(1))})
+    numbers = {"_block": F.expr(f"(_place - 1) div {block_rows}"), "_last": F.expr(f"(_size - 1) div {block_rows}")}
+    placed = materialize(placed.withColumns(numbers))
+    values = placed.select(F.struct(*by).alias("group"), "_block", "_last", F.col(value).alias("value"))
+    central = _central_values(values.where("_block < _last AND value IS NOT NULL"), block_rows)
+    starts = central.select("group.*", "_block", F.col("value").alias(value))
+    return placed.select(*rows.columns, "_block").unionByName(starts, allowMissingColumns=True)
 
 
 class _SinceStart(BaseIndexer):

@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import named
 from riskloom.operators.ordering import Slices, accumulate, following, group_sum, plan_slices, running_sum
-from riskloom.operators.skew import few_enough_to_broadcast
+from riskloom.operators.skew import lookup
 from riskloom.runtime import materialize
 
 _F1_EPSILON = 1e-8
-_BINS_PER_LOGIT = 64
-_LOGIT_RANGE = 16
 
 
 @dataclass(frozen=True)
@@ -49,15 +47,17 @@ def rank_scores(
     scored: DataFrame, by: Sequence[str] = (), score: str = "y_prob", slices: Slices | None = None
 ) -> RankedScores:
     """Rank rows that have ``y_true`` 0 or 1 and a ``score`` that is neither null nor NaN."""
-    counts = scored.groupBy(*by, F.col(score).cast("double").alias("threshold")).agg(*_class_counts())
-    return _rank_counts(counts, by, slices or plan_slices(scored, by, score))
+    counts = scored.groupBy(*by, F.col(score).cast("double").alias("threshold")).agg(*class_counts())
+    return rank_counts(counts, by, slices or plan_slices(scored, by, score))
 
 
-def _class_counts() -> list[Column]:
+def class_counts() -> list[Column]:
+    """The aggregates ``pos`` and ``neg``."""
     return [F.expr("count_if(y_true = 1) AS pos"), F.expr("count_if(y_true = 0) AS neg")]
 
 
-def _rank_counts(counts: DataFrame, by: Sequence[str], slices: Slices) -> RankedScores:
+def rank_counts(counts: DataFrame, by: Sequence[str], slices: Slices) -> RankedScores:
+    """Rank a table that already holds the ``class_counts`` of each group and ``threshold``."""
     columns = {
         "tp": running_sum("pos"),
         "fp": running_sum("neg"),
@@ -161,55 +161,7 @@ def rank_groups(measured: DataFrame, measure: str, name: str, places: int = 9) -
     levels = rows.groupBy(F.col("_level").isNotNull().alias("_measured"), "_level").count()
     reached = accumulate(levels, ["_measured"], "_level", {"_reached": running_sum("count")}, descending=True)
     ranks = reached.select("_level", (F.col("_reached") - F.col("count") + 1).alias(name))
-    return rows.join(ranks, "_level", "left").drop("_level")
-
-
-def approx_ranking_areas(
-    scored: DataFrame, by: Sequence[str], period: str, auc_error: float = 0.005, ap_error: float = 0.01
-) -> DataFrame:
-    """``ranking_areas`` per group and ``period``, and under the period "all", within the given errors.
-
-    Probabilities are counted in some two thousand bins of equal width in log odds, which takes one scan
-    and next to no shuffle. The bins also bound their own error; the rare group whose scores crowd into
-    too few of them is ranked exactly instead.
-    """
-    keys, probability = [*by, period], F.col("y_prob")
-    overall = F.explode(F.array(period, F.lit("all")))
-    floor = math.exp(-_LOGIT_RANGE)
-    bin_no = F.floor(_BINS_PER_LOGIT * F.log((probability + floor) / (1 - probability + floor)))
-    bins = (
-        scored.groupBy(*keys, bin_no.alias("threshold"))
-        .agg(*_class_counts(), F.min(probability).alias("low"), F.max(probability).alias("high"))
-        .withColumn(period, overall)
-        .groupBy(*keys, "threshold")
-        .agg(*named({"pos": F.sum("pos"), "neg": F.sum("neg"), "mixed": F.min("low") < F.max("high")}))
-    )
-
-    # Whatever the order inside a bin, its positives' mean precision lies between these two.
-    pos, neg, tp, fp, mixed = map(F.col, ("pos", "neg", "tp", "fp", "mixed"))
-    worst = F.when(mixed, ((tp - pos + 1) / (tp - pos + 1 + fp) + _precision()) / 2).otherwise(_precision())
-    best = F.when(mixed, F.try_divide(tp, tp + fp - neg)).otherwise(_precision())
-    auc_roc, _ = area_aggregates()
-    estimates = _rank_counts(bins, keys, Slices()).summarise(
-        auc_roc,
-        F.sum(pos * (best + worst) / 2).alias("precisions"),
-        F.sum(pos * (best - worst) / 2).alias("precision_doubt"),
-        F.sum(F.when(mixed, pos * (neg / 2)).otherwise(0)).alias("pair_doubt"),
-    )
-    positives = F.col("n_positive")
-    doubtful = has_both_classes() & (
-        (F.col("pair_doubt") > auc_error * positives * F.col("n_negative"))
-        | (F.col("precision_doubt") > ap_error * positives)
-    )
-    pr_auc = F.when(has_both_classes(), F.col("precisions") / positives).alias("pr_auc")
-    estimates = materialize(estimates)
-    certain = estimates.where(~doubtful).select(*keys, "n_positive", "n_negative", "auc_roc", pr_auc)
-    unsettled = estimates.where(doubtful).select(F.struct(*keys).alias("_group"))
-    if unsettled.isEmpty():
-        return certain
-    unsettled = F.broadcast(unsettled) if few_enough_to_broadcast(unsettled) else unsettled
-    rows = scored.withColumn(period, overall).join(unsettled, F.struct(*keys) == F.col("_group"), "left_semi")
-    return certain.unionByName(ranking_areas(rank_scores(materialize(rows.select(*keys, "y_true", "y_prob")), keys)))
+    return lookup(rows, ranks, ["_level"], "left").drop("_level")
 
 
 def _precision() -> Column:

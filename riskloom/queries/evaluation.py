@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.metrics import RATES, has_probability, is_valid
-from riskloom.operators import classification, ranking, subgroups
+from riskloom.operators import binned, classification, ranking, subgroups
 from riskloom.operators.bootstrap import with_intervals
 from riskloom.operators.skew import lookup
 from riskloom.operators.subgroups import SUBGROUP
@@ -79,7 +79,7 @@ def average_precision_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_ranking_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's monthly and overall areas from binned scores, within a proven error."""
     month = F.substring(F.col("scored_at").cast("date").cast("string"), 1, len("YYYY-MM"))
-    return ranking.approx_ranking_areas(_valid(spark, data_dir).withColumn("month_name", month), MODEL, "month_name")
+    return binned.approx_ranking_areas(_valid(spark, data_dir).withColumn("month_name", month), MODEL, "month_name")
 
 
 def youden_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

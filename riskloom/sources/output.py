@@ -42,6 +42,7 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     replacing(df).csv(path, **options)
     has_text = any(kind == "string" for _, kind in df.dtypes)
+    # With a null word that never occurs, only an unquoted empty field reads as null.
     return df.sparkSession.read.csv(path, df.schema, nullValue="\0", multiLine=has_text, mode="FAILFAST", **options)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from riskloom.functions.metrics import focal_loss, is_valid
-from riskloom.operators import classification, ranking, subgroups
+from riskloom.operators import binned, classification, ranking, subgroups
 from riskloom.operators.bootstrap import bootstrap_replicates, with_intervals
 from riskloom.plans.evaluation import audit_predictions
 from riskloom.queries import evaluation, evaluation_sql
@@ -173,7 +173,7 @@ def test_binned_areas_stay_within_their_error_even_when_scores_crowd(spark):
     labels, scores = noisy_model(2000, 9)
     models = [(labels, scores), (labels, 0.3 + scores * 1e-7), (labels, scores * 1e-12), (labels, scores.round(1))]
     rows = scored(spark, *models).withColumn("month", F.lit("2025-01"))
-    found = keyed(ranking.approx_ranking_areas(rows, ["model_id"], "month"), "model_id", "month")
+    found = keyed(binned.approx_ranking_areas(rows, ["model_id"], "month"), "model_id", "month")
     assert len(found) == 2 * len(models)
     for (model, _), row in found.items():
         assert row["auc_roc"] == approx(brute_force.auc(*models[model]), abs=0.005)

@@ -1,6 +1,7 @@
 """The plans have the shape that large and skewed data needs."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -91,6 +92,12 @@ def test_keys_are_broadcast_only_while_they_are_few(spark):
     assert skew.narrow_to(rows, F.col("id"), spark.range(5, 10**6)) is rows
 
 
+def test_every_python_stage_goes_through_the_module_that_ships_the_package():
+    modules = Path(runtime.__file__).parent.rglob("*.py")
+    starting = [path.name for path in modules if re.search(r"InArrow\(|InPandas\(|udf\(", path.read_text("utf-8"))]
+    assert starting == ["arrow.py"]
+
+
 def test_scratch_space_is_the_folder_that_the_session_names(spark, tmp_path):
     assert runtime.fresh_folder(spark, "job") != runtime.fresh_folder(spark, "job")
 
