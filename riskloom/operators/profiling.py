@@ -59,7 +59,8 @@ def range_audit(records: DataFrame, limits: Mapping[str, tuple[float, float]] =
     spec, value = FeatureSpec(tuple(limits)), F.col("feature_value")
     lowest, highest = (pick(map(float, ends), "feature_no") for ends in zip(*limits.values()))
     # One uncounted row without values makes every feature appear, also when there are no records.
-    rows = records.select(*limits, F.lit(1).alias("_counted")).unionByName(records.sparkSession.range(1).select(), True)
+    filler = records.sparkSession.range(1, numPartitions=1).select()
+    rows = records.select(*limits, F.lit(1).alias("_counted")).unionByName(filler, allowMissingColumns=True)
     audit = feature_values(rows, ["_counted"], spec).groupBy("feature_no").agg(
         (F.count("_counted") - F.count(value)).alias("n_missing"),
         F.count_if(value < lowest).alias("n_below"),

@@ -8,12 +8,13 @@ built-in expressions alone, so the same code serves tables and streams.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.clinical import count_missing
-from riskloom.functions.columns import pick
+from riskloom.functions.columns import named, pick
 from riskloom.spec import CLINICAL, COHORT_COLUMNS, LABEL
 
 NULL_WORDS = ("", "NA", "NaN", "nan")
@@ -33,35 +34,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Empty lines and headers are skipped. A rejected line has a ``reason``, the first of field_count,
     bad_value, missing_required and bad_label that applies, and the leftmost ``column_name`` at fault.
     """
-    skipped = F.col("line_text").isin("", "\r") | F.col("line_text").startswith("patient_id,")
-    split = lines.withColumn("_text", F.concat(F.regexp_replace("line_text", r"\r\z", ""), F.lit(",")))
-    split = split.withColumn("_tokens", _tokens(F.col("_text")))
-    split = split.withColumn("_numbers", F.transform("_tokens", _number))
-
-    number = {name: F.get("_numbers", place) for place, name in enumerate(COHORT_COLUMNS)}
-    value = {
-        name: _typed(number[name], F.get("_tokens", place), kind)
+    values = {
+        name: _typed(F.get("_numbers", place), F.get("_tokens", place), kind)
         for place, (name, kind) in enumerate(COHORT_COLUMNS.items())
     }
-    faults = [
-        (F.size("_numbers") != len(COHORT_COLUMNS), "field_count", None),
-        *((number[name].isNotNull() & F.isnull(name), "bad_value", name) for name in COHORT_COLUMNS),
-        *((F.isnull(name), "missing_required", name) for name in REQUIRED),
-        (~F.col(LABEL).isin(0, 1), "bad_label", LABEL),
-    ]
-    conditions, reasons, columns = zip(*faults)
-    first = F.when(skipped, None)
+    conditions, reasons, columns = zip(*_faults())
+    skipped = F.col("line_text").isin("", "\r") | F.col("line_text").startswith("patient_id,")
+    first_fault = F.when(skipped, None)
     for place, condition in enumerate(conditions):
-        first = first.when(condition, place)
-
-    # Catalyst would copy a projection into every later filter; behind a generator a line is parsed once.
-    judged, fault = split.withColumns(value).withColumn("_fault", F.explode(F.array(first))), F.col("_fault")
-    return judged.select(
-        *lines.columns,
-        *COHORT_COLUMNS,
-        F.when(skipped, "skipped").when(fault.isNull(), "accepted").otherwise("rejected").alias("outcome"),
-        pick(reasons, fault).alias("reason"),
-        pick(columns, fault).alias("column_name"),
+        first_fault = first_fault.when(condition, place)
+
+    outcome = F.when(skipped, "skipped").when(F.isnull("_fault"), "accepted").otherwise("rejected")
+    verdict = {"outcome": outcome, "reason": pick(reasons, "_fault"), "column_name": pick(columns, "_fault")}
+    return (
+        lines.withColumn("_text", F.concat(F.regexp_replace("line_text", r"\r\z", ""), F.lit(",")))
+        .withColumn("_tokens", _tokens(F.col("_text")))
+        .withColumn("_numbers", F.transform("_tokens", _number))
+        .withColumns(values)
+        # Catalyst would copy a projection into every later filter; behind a generator a line is parsed once.
+        .withColumn("_fault", F.explode(F.array(first_fault)))
+        .select(*lines.columns, *COHORT_COLUMNS, *named(verdict))
     )
 
 
@@ -84,6 +76,16 @@ def delivery_summary(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _faults() -> Iterator[tuple[Column, str, str | None]]:
+    """What can be wrong with a line, gravest first: the condition, the reason and the column at fault."""
+    yield F.size("_numbers") != len(COHORT_COLUMNS), "field_count", None
+    for place, name in enumerate(COHORT_COLUMNS):
+        yield F.get("_numbers", place).isNotNull() & F.isnull(name), "bad_value", name
+    for name in REQUIRED:
+        yield F.isnull(name), "missing_required", name
+    yield ~F.col(LABEL).isin(0, 1), "bad_label", LABEL
+
+
 def _tokens(text: Column) -> Column:
     """The fields of a line that ends in a comma, without their quotes and spaces.
 
