@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields, replace
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from riskloom.runtime import spread
 from riskloom.settings import TrainSettings
 from riskloom.sources.files import read_csv, read_lines, read_picture_folder
 from riskloom.sources.models import load_model, served_model
-from riskloom.sources.output import Tables
+from riskloom.sources.output import Output, Tables
 from riskloom.sources.tables import COHORT_SCHEMA, GRADED_SCHEMA, read_table, stream_table
 from riskloom.spec import LABEL, SEED
 from riskloom.streaming import intake, monitoring
@@ -116,6 +117,7 @@ OPTIONS = {
     "trials": {"type": int, "default": 20, "help": "number of trials in the whole study"},
     "replicates": {"type": int, "default": 1000, "help": "number of bootstrap replicates"},
     "threshold": {"type": float, "help": "decision threshold, by default tuned on the records"},
+    "name": {"help": "module and function in riskloom.queries, such as evaluation.subgroup_audit"},
     "step": {"choices": PICTURE_STEPS},
     "job": {"choices": STREAMS},
     "interval": {"help": "run for good with a batch this often, such as '1 minute'; by default catch up and stop"},
@@ -201,7 +203,12 @@ def audit(run: Run, out: str) -> Tables:
     return evaluation.audit_predictions(*inputs, out, n_replicates=run.args.replicates, seed=run.args.seed)
 
 
-def explain(run: Run, out: str) -> Tables:
+def explain_cohort(run: Run, out: str) -> Tables:
+    """Attribute every record's risk to its features and to regions of its picture."""
+    return scoring.explain_cohort(run.cohort(), run.pictures(), run.model(), out, run.args.seed)
+
+
+def explain_requests(run: Run, out: str) -> Tables:
     """Explain the risk of each accepted form submission and render its heat map."""
     inputs = run.table("requests"), run.model()
     return scoring.explain_requests(*inputs, out, run.args.seed) | scoring.render_overlays(*inputs, out)
@@ -214,6 +221,12 @@ def stream(run: Run, out: str) -> Tables:
     return job.current()
 
 
+def query(run: Run, out: str) -> Tables:
+    """Write the result of a ready-made query."""
+    result = resolve_name(f"riskloom.queries.{run.args.name}")(run.spark, run.args.data)
+    return {"result": Output(out).table("result", result)}
+
+
 # Each command with its required and its optional options.
 COMMANDS = {
     generate: ((), ("size", "seed")),
@@ -229,8 +242,10 @@ COMMANDS = {
     score: (("cohort", "pictures"), MODEL),
     evaluate: (("cohort", "pictures"), (*MODEL, "threshold", "replicates", "seed")),
     audit: (("predictions", "cohort"), ("replicates", "seed")),
-    explain: (("requests",), (*MODEL, "seed")),
+    explain_cohort: (("cohort", "pictures"), (*MODEL, "seed")),
+    explain_requests: (("requests",), (*MODEL, "seed")),
     stream: (("job", "data"), (*MODEL, "interval", "files_per_batch")),
+    query: (("name", "data"), ()),
 }
 
 

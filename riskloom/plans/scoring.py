@@ -10,8 +10,9 @@ from riskloom.model import RiskModel
 from riskloom.operators import explain
 from riskloom.operators.encoding import encode_codes
 from riskloom.operators.pictures import is_readable
+from riskloom.operators.profiling import raw_features
 from riskloom.operators.requests import ACCEPTED, refusals, request_inputs, with_status
-from riskloom.operators.scoring import cohort_samples, score_samples
+from riskloom.operators.scoring import clinical_samples, cohort_samples, score_samples
 from riskloom.runtime import concurrently, materialize, spread
 from riskloom.sources.output import Output, Tables
 from riskloom.spec import SEED
@@ -26,6 +27,22 @@ def score_cohort(records: DataFrame, files: DataFrame, model: RiskModel, out_dir
     return out.tables
 
 
+def explain_cohort(records: DataFrame, files: DataFrame, model: RiskModel, out_dir: str, seed: int = SEED) -> Tables:
+    """Write each record's ``attributions``, ``top_features`` and ``saliency``, and a ``report`` that ranks features."""
+    key, out = ["record_no"], Output(out_dir)
+    samples = clinical_samples(records, model, [*key, raw_features(model.spec).alias("raw")])
+    attributed = materialize(explain.attribute_features(samples, model, *key, seed=seed))
+    rows = explain.attribution_rows(attributed, key, model.spec)
+    concurrently(
+        records.sparkSession,
+        lambda: out.table("attributions", rows),
+        lambda: out.table("top_features", explain.top_attributions(attributed, key, model.spec)),
+        lambda: out.table("report", explain.global_importance(rows)),
+        lambda: out.table("saliency", explain.cohort_saliency(records, files, model)),
+    )
+    return out.tables
+
+
 def explain_requests(requests: DataFrame, model: RiskModel, out_dir: str, seed: int = SEED) -> Tables:
     """Write the ``explanations`` and ``top_features`` of the accepted requests, and ``quarantine`` the others."""
     encoded = with_status(encode_codes(request_inputs(requests, model), model, "upload_bytes"))

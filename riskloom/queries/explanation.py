@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import explain, scoring
-from riskloom.operators.encoding import encode_codes
 from riskloom.operators.profiling import raw_features
 from riskloom.plans.scoring import explain_requests, render_overlays
 from riskloom.runtime import fresh_folder
@@ -59,11 +58,8 @@ def picture_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saliency_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which regions of its picture drove each record's risk, saved as a table."""
-    model = served_model(spark, data_dir)
     records, files = read_tables(spark, data_dir, "ehr_records", "image_files")
-    samples = scoring.cohort_samples(records, files, model, encode=encode_codes)
-    pictured = samples.where(F.col("picture").isNotNull()).select(*_RECORD, "image_file", "features", "picture")
-    maps = explain.with_saliency(pictured, model).select(*_RECORD, "image_file", "saliency")
+    maps = explain.cohort_saliency(records, files, served_model(spark, data_dir))
     return write_table(maps, fresh_folder(spark, "saliency"))
 
 
