@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
 
 from riskloom.arrow import small_frame
+from riskloom.runtime import materialize
 
 
 def read_csv(
@@ -70,10 +71,11 @@ def _with_places(scan: DataFrame, name: str, per_file: bool) -> DataFrame:
     """Number the rows of a file scan from 1, in stored order.
 
     A task reads each split of a file in order, so it is enough to know how many rows every split holds.
-    That list is no longer than the one of splits which Spark itself keeps to plan the scan.
+    That list is no longer than the one of splits which Spark itself keeps to plan the scan. The scan is
+    done only once, since Spark would split the files differently after executors had come or gone.
     """
     split = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
-    rows = scan.withColumns({**split, "_id": F.monotonically_increasing_id()})
+    rows = materialize(scan.withColumns({**split, "_id": F.monotonically_increasing_id()}))
     seen, shifts = Counter(), []
     for file, start, first, size in sorted(rows.groupBy(*split).agg(F.min("_id"), F.count("*")).collect()):
         scope = file if per_file else None
