@@ -45,6 +45,7 @@ def bucketize(value: Column, edges: Sequence[float], labels: Sequence[str]) -> C
 
 
 def age_group(age: str = "age") -> Column:
+    """The audit band of an age. 45 counts as "<45"; an impossible age has none."""
     return bucketize(F.col(age), AGE_EDGES, AGE_GROUPS)
 
 
@@ -54,6 +55,7 @@ def answer_flag(name: str, affirmative: str) -> Column:
 
 
 def verdict(probability: Column, threshold: float = THRESHOLD) -> Column:
+    """"HIGH" from the threshold on, which calls for a referral, else "LOW"."""
     return F.when(probability >= threshold, "HIGH").when(probability < threshold, "LOW")
 
 

@@ -30,6 +30,7 @@ class Draws:
         return (F.shiftrightunsigned(self.bits(tag), 12) + 0.5) * ((high - low) / 2**52) + low
 
     def log_uniform(self, tag: str, low: float, high: float) -> Column:
+        """A double between ``low`` and ``high`` whose logarithm is uniform."""
         return F.exp(self.uniform(tag, math.log(low), math.log(high)))
 
     def index(self, tag: str, size: Column | int) -> Column:
@@ -37,9 +38,11 @@ class Draws:
         return F.pmod(self.bits(tag), F.lit(size))
 
     def choice(self, tag: str, values: Sequence) -> Column:
+        """One of ``values``, each as likely."""
         return pick(values, self.index(tag, len(values)).cast("int"))
 
     def happens(self, tag: str, chance: Column | float) -> Column:
+        """True with the given chance."""
         return self.uniform(tag) < chance
 
     def normal(self, tag: str, mean: Column | float = 0.0, deviation: float = 1.0) -> Column:

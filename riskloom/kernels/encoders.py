@@ -46,6 +46,7 @@ class Encoder(ABC):
         return zlib.crc32(stored, int(self.enhance_contrast))
 
     def code(self, pixels: np.ndarray) -> np.ndarray:
+        """The code of a picture as it is scored: resized, cropped at its centre and normalised."""
         return self.codes(pixels, ())[0]
 
     def codes(self, pixels: np.ndarray, plans: Iterable[Mapping[str, float]]) -> list[np.ndarray]:
@@ -59,6 +60,7 @@ class Encoder(ABC):
         return self.tensor_code(np.zeros((3, px.SIDE, px.SIDE)))
 
     def pooled(self, code: np.ndarray) -> np.ndarray:
+        """The mean of each channel of the feature map."""
         return self.feature_map(code).mean(axis=0)
 
     def _plain_code(self, pixels: np.ndarray) -> np.ndarray:

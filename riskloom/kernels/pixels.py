@@ -54,6 +54,7 @@ def resample(pixels: np.ndarray, down: np.ndarray, across: np.ndarray) -> np.nda
 
 
 def centre_crop(pixels: np.ndarray) -> np.ndarray:
+    """The middle 224 by 224 of the picture resized to 256 by 256, whatever its shape."""
     return resample(pixels, crop_weights(pixels.shape[0]), crop_weights(pixels.shape[1]))
 
 

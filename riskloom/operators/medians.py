@@ -17,6 +17,9 @@ from riskloom.operators.ordering import accumulate, group_sum, running_sum
 from riskloom.operators.skew import most_pieces
 from riskloom.runtime import materialize, parallelism, rows_per_task
 
+_MOST_SALTS = 64
+_NOT_CANCELLED = "reached > cancelled AND reached - count < size - cancelled"
+
 
 def count_values(values: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """The ``count`` of each distinct value in each group, computed once for the passes that follow."""
@@ -86,32 +89,12 @@ def _central_values(values: DataFrame, block_rows: int) -> DataFrame:
     without changing it. To find the middle, values are cut into bands of about ``block_rows``, counts
     per block and band tell which bands hold it, and only those bands are fetched.
     """
-    counts = materialize(values.groupBy("group", "_block", "_last", "value").count())
-    totals = counts.groupBy("group", "value").agg(F.sum("count").alias("total"))
-    bands = accumulate(totals, ["group"], "value", {"reached": running_sum("total")})
-    bands = bands.selectExpr("group", "value", f"(reached - total) div {block_rows} AS band")
-    counts = materialize(counts.join(bands, ["group", "value"]))
-
-    over_time = Window.partitionBy("group", "band").orderBy("_block")
-    until = F.coalesce(F.lead("_block").over(over_time), "_last")
-    earlier = (
-        counts.groupBy("group", "band", "_block", "_last")
-        .agg(F.sum("count").alias("count"))
-        .withColumns({"count": F.sum("count").over(over_time), "until": until})
-        .selectExpr("group", "band", "count", "explode(sequence(_block + 1, until)) AS target")
-    )
-    target = Window.partitionBy("group", "target")
-    wanted = (
-        earlier.withColumn("reached", F.sum("count").over(target.orderBy("band")))
-        .withColumn("size", F.sum("count").over(target))
-        .withColumn("cancelled", F.expr(f"greatest(size - {block_rows} - 2, 0) div 2"))
-        .where("reached > cancelled AND reached - count < size - cancelled")
-        .selectExpr("group", "band", "target", "size", "cancelled", "reached - count AS below")
-    )
+    counts = _banded_counts(values, block_rows)
 
     # Most blocks want the same few bands, so the join is salted.
-    salts = min(64, parallelism(values.sparkSession))
-    wanted = wanted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salts = min(_MOST_SALTS, parallelism(values.sparkSession))
+    wanted = _central_bands(counts, block_rows).withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    target = Window.partitionBy("group", "target")
     fetched = (
         wanted.join(counts.withColumn("salt", F.pmod(F.hash("value"), F.lit(salts))), ["group", "band", "salt"])
         .where("_block < target")
@@ -120,6 +103,36 @@ def _central_values(values: DataFrame, block_rows: int) -> DataFrame:
         .withColumn("reached", F.min("below").over(target) + F.sum("count").over(target.orderBy("value")))
     )
     copies = "int(least(reached, size - cancelled) - greatest(reached - count, cancelled))"
-    return fetched.where("reached > cancelled AND reached - count < size - cancelled").selectExpr(
+    return fetched.where(_NOT_CANCELLED).selectExpr(
         "group", "target AS _block", f"explode(array_repeat(value, {copies})) AS value"
     )
+
+
+def _banded_counts(values: DataFrame, band_rows: int) -> DataFrame:
+    """The ``count`` of each value in each block, and the ``band`` of the group's sorted values that holds it."""
+    counts = count_values(values, ["group", "_block", "_last"], "value")
+    totals = counts.groupBy("group", "value").agg(F.sum("count").alias("total"))
+    ranked = accumulate(totals, ["group"], "value", {"reached": running_sum("total")})
+    bands = ranked.selectExpr("group", "value", f"(reached - total) div {band_rows} AS band")
+    return materialize(counts.join(bands, ["group", "value"]))
+
+
+def _central_bands(counts: DataFrame, block_rows: int) -> DataFrame:
+    """For each ``target`` block, the bands that hold the middle of the ``size`` values before it.
+
+    So many values are ``cancelled`` at either end, and so many lie ``below`` the band.
+    """
+    over_time = Window.partitionBy("group", "band").orderBy("_block")
+    until = F.coalesce(F.lead("_block").over(over_time), "_last")
+    target = Window.partitionBy("group", "target")
+    return (
+        counts.groupBy("group", "band", "_block", "_last")
+        .agg(F.sum("count").alias("count"))
+        .withColumns({"count": F.sum("count").over(over_time), "until": until})
+        .selectExpr("group", "band", "count", "explode(sequence(_block + 1, until)) AS target")
+        .withColumn("reached", F.sum("count").over(target.orderBy("band")))
+        .withColumn("size", F.sum("count").over(target))
+        .withColumn("cancelled", F.expr(f"greatest(size - {block_rows} - 2, 0) div 2"))
+        .where(_NOT_CANCELLED)
+        .selectExpr("group", "band", "target", "size", "cancelled", "reached - count AS below")
+    )

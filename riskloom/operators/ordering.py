@@ -48,7 +48,12 @@ def plan_slices(rows: DataFrame, by: Sequence[str], key: str) -> Slices:
 
 @dataclass(frozen=True)
 class Running:
-    """A windowed value that can be worked out slice by slice."""
+    """A windowed value that can be worked out slice by slice.
+
+    ``inside`` gives it over the rows of one window. ``summary`` is the aggregate that stands for a slice,
+    given a column that orders its rows. ``inherited`` combines such summaries over a window of slices, and
+    ``merge`` joins a row's inside value with what its slice inherited, which may be null.
+    """
 
     inside: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]

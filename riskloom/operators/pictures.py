@@ -36,6 +36,7 @@ _PICTURES_PER_BATCH = 32
 
 
 def is_readable() -> Column:
+    """After ``map_pictures``: whether the file held a complete picture."""
     return F.col("file_format") != UNREADABLE
 
 

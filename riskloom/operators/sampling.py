@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import operator
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from fractions import Fraction
 from functools import reduce
 
@@ -73,20 +73,22 @@ def _lowest_share(rows: DataFrame, draw: Column, stratum: Column, share: Fractio
     Nothing is sorted. Counting the draws by their leading bits tells in which bucket each stratum's last
     chosen draw lies; buckets are narrowed until they are small, and only then are their draws collected.
     """
-    rows, shift = rows.select(stratum.alias("stratum"), draw.alias("draw")), 64 - _BITS_PER_PASS
+    rows = rows.select(stratum.alias("stratum"), draw.alias("draw"))
+    shift = 64 - _BITS_PER_PASS
     counts = _bucket_counts(rows, shift)
     sizes = {name: buckets.total() for name, buckets in counts.items()}
-    places = {name: quota for name, quota in apportion(math.ceil(share * sum(sizes.values())), sizes).items() if quota}
-    while True:
-        found = {}
-        for name, place in places.items():
-            found[name], places[name] = _locate(counts[name], place)
-        if shift == 0 or not found:
-            return _any((stratum == name) & (draw <= last) for name, last in found.items())
-        rows = rows.where(_any(F.expr(f"stratum = {name} AND draw >> {shift} = {at}") for name, at in found.items()))
-        is_small = all(counts[name][at] <= rows_per_task(rows.sparkSession) for name, at in found.items())
-        shift = 0 if is_small else max(shift - _BITS_PER_PASS, 0)
+    quotas = apportion(math.ceil(share * sum(sizes.values())), sizes)
+    # Per stratum, the bucket that holds its last chosen draw and that draw's place within the bucket.
+    last = {name: _locate(counts[name], quota) for name, quota in quotas.items() if quota}
+    while last and shift:
+        buckets = {name: bucket for name, (bucket, _) in last.items()}
+        rows = rows.where(" OR ".join(f"stratum = {name} AND draw >> {shift} = {at}" for name, at in buckets.items()))
+        are_small = all(counts[name][at] <= rows_per_task(rows.sparkSession) for name, at in buckets.items())
+        shift = 0 if are_small else max(shift - _BITS_PER_PASS, 0)
         counts = _bucket_counts(rows, shift)
+        last = {name: _locate(counts[name], place) for name, (_, place) in last.items()}
+    chosen = ((stratum == name) & (draw <= highest) for name, (highest, _) in last.items())
+    return reduce(operator.or_, chosen, F.lit(False))
 
 
 def _bucket_counts(rows: DataFrame, shift: int) -> dict[int, Counter]:
@@ -105,10 +107,6 @@ def _locate(buckets: Counter, place: int) -> tuple[int, int]:
     return bucket, place
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def with_split(records: DataFrame, assignment: DataFrame, key: str = "patient_id") -> DataFrame:
     """Let every record follow its key into a ``split_name``."""
     return lookup(records, assignment.select(key, "split_name"), [key])

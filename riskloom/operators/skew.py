@@ -21,6 +21,7 @@ def most_pieces(spark: SparkSession) -> int:
 
 
 def group_hash(by: Sequence[str]) -> Column:
+    """A bigint that stands for a group. A collision only makes a small group be cut like a large one."""
     return F.xxhash64(F.lit(0), *by)
 
 

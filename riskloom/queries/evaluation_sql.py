@@ -16,6 +16,7 @@ SELECT * FROM (
 
 
 def confusion(rows: str, by: str, called: str = "y_prob >= 0.5") -> str:
+    """The confusion counts and rates of each group of the statement ``rows``."""
     return f"""
     SELECT {by}, count(*) FILTER ({called} AND y_true = 1) AS tp, count(*) FILTER ({called} AND y_true = 0) AS fp,
         count(*) FILTER (y_true = 1) - tp AS fn, count(*) FILTER (y_true = 0) - fp AS tn,
@@ -42,6 +43,7 @@ def areas(rows: str, by: str, score: str = "y_prob") -> str:
 
 
 def thresholds(rows: str, by: str, score: str = "y_prob") -> str:
+    """Each distinct score of a group with the class counts at and above it."""
     return f"""
     SELECT {by}, {score} AS threshold, sum(y_true) AS pos, sum(1 - y_true) AS neg,
         (sum(pos) OVER falling)::BIGINT AS tp, (sum(neg) OVER falling)::BIGINT AS fp,
@@ -52,6 +54,7 @@ def thresholds(rows: str, by: str, score: str = "y_prob") -> str:
 
 
 def youden(rows: str, by: str, score: str = "y_prob") -> str:
+    """The Youden threshold of each group that has both classes."""
     return f"""
     SELECT {by}, if(gain > 0, threshold, 'inf'::DOUBLE) AS threshold, gain / (positives * negatives) AS youden_j,
         if(gain > 0, tp / positives, 0) AS sensitivity, if(gain > 0, (negatives - fp) / negatives, 1) AS specificity
@@ -64,6 +67,7 @@ def youden(rows: str, by: str, score: str = "y_prob") -> str:
 
 
 def calibration(rows: str, by: str) -> str:
+    """Each group's expected calibration error."""
     return f"""
     SELECT {by}, sum(size)::BIGINT AS n_samples, count(*)::INT AS n_bins,
         sum(size * gap) / n_samples AS calibration_error

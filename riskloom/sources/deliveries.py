@@ -58,10 +58,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
+    """The cohort rows among parsed lines, with where each came from."""
     return parsed.where(F.col("outcome") == "accepted").select("file_name", "line_no", *COHORT_COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The refused lines with their reasons and raw text."""
     rejected = parsed.where(F.col("outcome") == "rejected")
     return rejected.select("line_no", "file_name", "reason", "column_name", "line_text")
 

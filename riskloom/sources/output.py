@@ -24,6 +24,7 @@ def written_folders(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has run to its end."""
     return bool(written_folders(spark, path))
 
 
@@ -57,10 +58,12 @@ class Output:
         return f"{self.folder}/{name}"
 
     def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write ``df`` as the Parquet table ``name`` and return it as read back."""
         self.tables[name] = write_table(df, self.path(name), partition_by)
         return self.tables[name]
 
     def csv(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the CSV folder ``name`` and return it as read back."""
         self.tables[name] = write_csv(df, self.path(name))
         return self.tables[name]
 

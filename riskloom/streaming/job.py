@@ -39,6 +39,7 @@ class StreamJob:
         return self.current()
 
     def current(self) -> Tables:
+        """The tables as they stand now."""
         return {name: table.read(self.rows.sparkSession) for name, table in self.tables.items()}
 
 
