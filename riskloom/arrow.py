@@ -46,6 +46,18 @@ def map_groups(
     return df.groupBy(*by).applyInArrow(function, schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    by: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Hand ``function`` the rows of both sides that share a key. The caller must know that they are few."""
+    ship_package(left.sparkSession)
+    return left.groupBy(*by).cogroup(right.groupBy(*by)).applyInArrow(function, schema)
+
+
 def append_columns(
     df: DataFrame,
     compute: Callable[[pa.RecordBatch], Columns],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 Tables = dict[str, DataFrame]
@@ -16,11 +17,16 @@ def replacing(df: DataFrame) -> DataFrameWriter:
     )
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that Spark uses for ``path``, and the path in that system's terms."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def written_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders matching a glob into which a write has run to its end."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
-    return [mark.getPath().getParent().toString() for mark in found or ()]
+    file_system, marks = hadoop_path(spark, f"{pattern}/_SUCCESS")
+    return [mark.getPath().getParent().toString() for mark in file_system.globStatus(marks) or ()]
 
 
 def is_written(spark: SparkSession, path: str) -> bool:
