@@ -1,46 +1,14 @@
-"""PNG bytes to pixels and back, after the W3C PNG specification."""
+"""Wrapping pixels as a PNG file, for pictures that people look at."""
 
 from __future__ import annotations
 
 import struct
 import zlib
-from collections import defaultdict
-from functools import cache
 
 import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
-# Samples per pixel of each colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
-_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
-# First row, first column, row step and column step of the seven interlace passes.
-_PASSES = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
-
-
-def decode_png(data: bytes) -> np.ndarray:
-    """The RGB levels of a complete PNG, as rows by columns by 3. Alpha is dropped."""
-    chunks = _chunks(data)
-    width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    samples, stream = _SAMPLES[colour], zlib.decompress(chunks[b"IDAT"])
-    if depth not in (1, 2, 4, 8, 16) or not 0 < width * height * samples * depth <= 8 * len(stream):
-        raise ValueError("The PNG header does not fit its data.")
-
-    levels, start = np.empty((height, width, samples), np.uint8), 0
-    for top, left, down, across in _PASSES if interlaced else ((0, 0, 1, 1),):
-        part = levels[top::down, left::across]
-        if part.size:
-            rows, values = len(part), part[0].size
-            lines = np.frombuffer(stream, np.uint8, rows * (1 + (values * depth + 7) // 8), start)
-            start += lines.size
-            packed = _unfilter(lines.reshape(rows, -1), max(1, samples * depth // 8))
-            part[:] = _unpack(packed, depth)[:, :values].reshape(part.shape)
-
-    if colour == 3:
-        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[levels[..., 0]]
-    if samples < 3:
-        return np.repeat(levels[..., :1] * np.uint8(255 // (2 ** min(depth, 8) - 1)), 3, axis=2)
-    return levels[..., :3]
-
 
 def encode_png(pixels: np.ndarray) -> bytes:
     """An 8-bit RGB PNG of ``pixels``."""
@@ -55,53 +23,3 @@ def encode_png(pixels: np.ndarray) -> bytes:
     return SIGNATURE + b"".join(
         struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks
     )
-
-
-def _chunks(data: bytes) -> dict[bytes, bytes]:
-    """The joined contents of each kind of chunk, checked up to the end marker."""
-    parts, start = defaultdict(list), len(SIGNATURE)
-    while b"IEND" not in parts:
-        size, kind = struct.unpack_from(">I4s", data, start)
-        end = start + 8 + size
-        if struct.unpack_from(">I", data, end) != (zlib.crc32(data[start + 4 : end]),):
-            raise ValueError("A PNG chunk is damaged.")
-        parts[kind].append(data[start + 8 : end])
-        start = end + 4
-    return {kind: b"".join(contents) for kind, contents in parts.items()}
-
-
-@cache
-def _predictions() -> np.ndarray:
-    """What filters 1 to 4 predict from the left and upper bytes, all relative to the upper left one."""
-    left, up = np.mgrid[-255:256, -255:256]
-    nearest = np.argmin([abs(up), abs(left), abs(left + up)], axis=0)
-    return np.stack([left, up, (left + up) >> 1, np.choose(nearest, [left, up, 0])]).astype(np.int32).ravel()
-
-
-def _unfilter(lines: np.ndarray, pixel_bytes: int) -> np.ndarray:
-    """Undo the row filters, one anti-diagonal at a time: its pixels do not depend on each other."""
-    kinds = lines[:, 0].astype(np.int32)
-    if not kinds.any():
-        return lines[:, 1:]
-    height, width = len(lines), (lines.shape[1] - 1) // pixel_bytes
-    grid = np.zeros((height + 1, width + 1, pixel_bytes), np.int32)
-    grid[1:, 1:] = lines[:, 1:].reshape(height, width, pixel_bytes)
-    plain = np.flatnonzero(kinds == 0) + 1
-    grid[plain, 1:] = np.diff(grid[plain], axis=1)
-
-    table, flat = _predictions(), grid.reshape(-1, pixel_bytes)
-    centres = (((np.maximum(kinds, 1) - 1) * 511 + 255) * 511 + 255)[:, None]
-    for diagonal in range(height + width - 1):
-        first, last = max(0, diagonal - width + 1), min(height, diagonal + 1)
-        start, stop = diagonal + first * width, diagonal + (last - 1) * width + 1
-        corner, up, left, own = (flat[start + by : stop + by : width] for by in (0, 1, width + 1, width + 2))
-        own[:] = (own + corner + table.take(centres[first:last] + 511 * left + up - 512 * corner)) & 255
-    return grid[1:, 1:].astype(np.uint8).reshape(height, -1)
-
-
-def _unpack(packed: np.ndarray, depth: int) -> np.ndarray:
-    """One byte per sample. Samples of 16 bits keep their high byte."""
-    if depth >= 8:
-        return packed[:, :: depth // 8]
-    shifts = np.arange(8 - depth, -1, -depth).astype(np.uint8)
-    return ((packed[..., None] >> shifts) % 2**depth).reshape(len(packed), -1)

@@ -38,8 +38,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_picture_folder(spark: SparkSession, path: str) -> DataFrame:
     """A folder of files as ``file_name``, ``modified_at`` and ``file_bytes``.
 
-    Spark's scan skips empty files, so those are added from its own listing, without a time. That listing
-    is held in memory: beyond some millions of files, keep pictures in a table instead.
+    Spark's scan skips empty files, so those are added, without a time, from the listing that Spark keeps
+    to plan the scan, which never leaves the JVM. Beyond some millions of files, keep pictures in a table.
     """
     scan = spark.read.format("binaryFile").load(path)
     files = scan.select(
@@ -47,11 +47,18 @@ def read_picture_folder(spark: SparkSession, path: str) -> DataFrame:
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )
-    listed = small_frame(spark, ({"uri": uri} for uri in scan.inputFiles()), "uri string")
-    empty = listed.select(_file_name("uri").alias("file_name")).join(files, "file_name", "left_anti")
+    empty = _listing(scan).select(_file_name("uri").alias("file_name")).join(files, "file_name", "left_anti")
     return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
 
 
+def _listing(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file behind a scan."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 def _file_name(uri: str = "_metadata.file_path") -> Column:
     """The file name at the end of a URI, in which a plus stands for itself."""
     return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))

@@ -4,8 +4,9 @@ import math
 from functools import cache
 
 import numpy as np
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
 
-from riskloom.kernels.decode import decode_picture
 from riskloom.spec import CLINICAL, FORM_CHOICES, FORM_LIMITS
 from tests.support import stored
 
@@ -58,6 +59,33 @@ def enhanced(pixels):
     return np.where(inside[..., None], np.clip(4.0 * pixels - 4 * np.round(blur) + 128, 0, 255), 128), inside.sum()
 
 
+@cache
+def decode_picture(data):
+    """The format and pixels of a file that has its end marker, by the JVM's general reader. It needs a session."""
+    file_format = "png" if data.endswith(b"IEND\xaeB`\x82") else "jpeg" if data.endswith(b"\xff\xd9") else None
+    read, stream, buffers = _java_reader()
+    try:
+        image = file_format and read(stream(data))
+    except Py4JJavaError:
+        image = None
+    if not image:
+        return "unreadable", None
+    height, width, colours = image.getHeight(), image.getWidth(), image.getColorModel()
+    packed, buffer = image.getRGB(0, 0, width, height, None, 0, width), buffers(4 * height * width)
+    if colours.getNumColorComponents() > 1:
+        buffer.asIntBuffer().put(packed)
+        return file_format, np.frombuffer(buffer.array(), np.uint8).reshape(height, width, 4)[..., 1:]
+    buffer.asIntBuffer().put(image.getRaster().getSamples(0, 0, width, height, 0, packed))
+    grey = np.frombuffer(buffer.array(), ">i4") >> colours.getComponentSize(0) - 8
+    return file_format, grey.astype(np.uint8).reshape(height, width, 1).repeat(3, axis=2)
+
+
+@cache
+def _java_reader():
+    java = SparkSession.active()._jvm
+    return java.javax.imageio.ImageIO.read, java.java.io.ByteArrayInputStream, java.java.nio.ByteBuffer.allocate
+
+
 @cache
 def pixels_by_name(data_dir):
     return {row["file_name"]: decode_picture(row["file_bytes"])[1] for row in stored(data_dir, "image_files")}
@@ -112,15 +140,15 @@ class Model:
         )
         return (inputs @ weight.T + bias - mean) / np.sqrt(variance + 1e-5) * gain + shift
 
-    def run(self, pooled, features):
-        image, tabular = np.maximum(self.layer("image", pooled), 0), features
+    def run(self, pooled, features, drop=lambda values, share: values):
+        image, tabular = drop(np.maximum(self.layer("image", pooled), 0), 0.4), features
         for name in ("tab1", "tab2", "tab3", "tab4"):
-            tabular = np.maximum(self.layer(name, tabular), 0)
+            tabular = drop(np.maximum(self.layer(name, tabular), 0), 0.3)
         rows = np.broadcast_shapes(image.shape[:-1], tabular.shape[:-1])
         joint = np.concatenate([np.broadcast_to(part, (*rows, part.shape[-1])) for part in (image, tabular)], axis=-1)
         gates = 1 / (1 + np.exp(-self.layer("gate", joint)))
         fused = gates * np.tanh(self.layer("feat", joint))
-        logit = fused @ self.tensors["classifier.weight"][0] + self.tensors["classifier.bias"][0]
+        logit = drop(fused, 0.3) @ self.tensors["classifier.weight"][0] + self.tensors["classifier.bias"][0]
         outputs = {"image": image, "tabular": tabular, "gates": gates, "fused": fused, "logit": logit}
         return outputs | {"y_prob": 1 / (1 + np.exp(-logit))}
 
@@ -142,10 +170,14 @@ class Model:
         return (paths * slopes).mean(axis=(0, 1))
 
 
-def overlay(pixels, saliency):
+def heat_map(saliency):
     places = np.clip((np.arange(224) + 0.5) / 32 - 0.5, 0, 6)
     wide = np.array([np.interp(places, range(7), row) for row in saliency.reshape(7, 7)])
     heat = np.array([np.interp(places, range(7), column) for column in wide.T]).T
-    heat = (heat - heat.min()) / (np.ptp(heat) or 1)
+    return (heat - heat.min()) / (np.ptp(heat) or 1)
+
+
+def overlay(pixels, saliency):
+    heat = heat_map(saliency)
     blend = (np.clip([1.5 - abs(4 * heat - peak) for peak in (3, 2, 1)], 0, 1) + centre_crop(pixels)) / 2
     return np.floor(blend / blend.max() * 255)
