@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,8 +18,7 @@ from riskloom.runtime import ship_package
 
 Columns = Mapping[str, Sequence | np.ndarray]
 
-_BATCH_BYTES = 4 << 20
-_LARGEST = 1e15
+_LARGEST_FLOAT = float(np.finfo(np.float32).max)
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -58,12 +58,21 @@ def map_cogroups(
     return left.groupBy(*by).cogroup(right.groupBy(*by)).applyInArrow(function, schema)
 
 
+def map_column(
+    spark: SparkSession, values: Column, function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], kind: str
+) -> Column:
+    """Stream one column through ``function``. The rest of each row stays in the JVM."""
+    ship_package(spark)
+    return F.arrow_udf(function, kind, F.ArrowUDFType.SCALAR_ITER)(values)
+
+
 def append_columns(
     df: DataFrame,
     compute: Callable[[pa.RecordBatch], Columns],
     schema: str,
     drop: Sequence[str] = (),
     batch_rows: int = 1024,
+    batch_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` gives for at most ``batch_rows`` rows at a time.
 
@@ -76,7 +85,7 @@ def append_columns(
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            step = max(1, min(batch_rows, _BATCH_BYTES * batch.num_rows // max(batch.nbytes, 1)))
+            step = max(1, min(batch_rows, batch_bytes * batch.num_rows // max(batch.nbytes, 1)))
             for start in range(0, batch.num_rows, step):
                 part = batch.slice(start, step)
                 values = compute(part)
@@ -87,11 +96,13 @@ def append_columns(
 
 
 def matrix(lists: pa.Array) -> np.ndarray:
-    """A float array column whose rows are equally long, as a matrix.
+    """A float array column whose rows are equally long, as a matrix of doubles.
 
-    Absurdly large values are held back, so that they saturate a network instead of overflowing it to NaN.
+    A number that was too large for a float comes back as the largest one. In doubles that saturates a network
+    instead of overflowing it.
     """
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1).clip(-_LARGEST, _LARGEST)
+    values = lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1).astype(np.float64)
+    return np.nan_to_num(values, copy=False, nan=np.nan, posinf=_LARGEST_FLOAT, neginf=-_LARGEST_FLOAT)
 
 
 def pack(vector: np.ndarray) -> bytes:

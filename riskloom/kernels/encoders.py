@@ -1,18 +1,20 @@
 """Picture encoders, the backbone in front of the network.
 
-An encoder turns pixels into a *code*, the smallest array from which its feature map can be had again,
-so that joins carry codes and never pixels. A feature map is cells by channels.
+An encoder *prepares* each picture on its own, and turns a batch of prepared pictures into *codes*. A code is the
+smallest array from which the feature map can be had again, so that joins never carry pixels. A feature map is
+cells by channels.
 """
 
 from __future__ import annotations
 
 import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+from pyspark import cloudpickle
 
 from riskloom.kernels import pixels as px
 
@@ -29,12 +31,12 @@ class Encoder(ABC):
     enhance_contrast: bool = False
 
     @abstractmethod
-    def tensor_code(self, tensor: np.ndarray) -> np.ndarray:
-        """The code of a picture tensor."""
+    def codes(self, prepared: Sequence[np.ndarray]) -> np.ndarray:
+        """One row per prepared picture, from one call of the backbone."""
 
     @abstractmethod
     def feature_map(self, code: np.ndarray) -> np.ndarray:
-        """The feature map behind a code."""
+        """The feature map behind a code, or one behind each row of several."""
 
     def tensors(self) -> dict[str, np.ndarray]:
         """What a checkpoint stores of this encoder."""
@@ -45,26 +47,25 @@ class Encoder(ABC):
         stored = b"".join(values.tobytes() for values in self.tensors().values())
         return zlib.crc32(stored, int(self.enhance_contrast))
 
-    def code(self, pixels: np.ndarray) -> np.ndarray:
-        """The code of a picture as it is scored: resized, cropped at its centre and normalised."""
-        return self.codes(pixels, ())[0]
-
-    def codes(self, pixels: np.ndarray, plans: Iterable[Mapping[str, float]]) -> list[np.ndarray]:
-        """The code of the plain picture, and then that under each augmentation plan."""
+    def prepare(self, pixels: np.ndarray, plan: Mapping[str, float] | None = None) -> np.ndarray:
+        """A picture as it is scored (resized, cropped at its centre and normalised), or under an augmentation plan."""
         if self.enhance_contrast:
             pixels = px.enhance(pixels)
-        return [self._plain_code(pixels), *(self.tensor_code(px.augment(pixels, plan)) for plan in plans)]
+        return self._from_pixels(pixels) if plan is None else self._from_tensor(px.augment(pixels, plan))
 
     def blank_code(self) -> np.ndarray:
         """The code of the all-zero tensor, which stands in for an absent or unreadable picture."""
-        return self.tensor_code(np.zeros((3, px.SIDE, px.SIDE)))
+        return self.codes([self._from_tensor(np.zeros((3, px.SIDE, px.SIDE)))])[0]
 
     def pooled(self, code: np.ndarray) -> np.ndarray:
         """The mean of each channel of the feature map."""
-        return self.feature_map(code).mean(axis=0)
+        return self.feature_map(code).mean(axis=-2)
+
+    def _from_pixels(self, pixels: np.ndarray) -> np.ndarray:
+        return self._from_tensor(px.normalise(px.centre_crop(pixels)))
 
-    def _plain_code(self, pixels: np.ndarray) -> np.ndarray:
-        return self.tensor_code(px.normalise(px.centre_crop(pixels)))
+    def _from_tensor(self, tensor: np.ndarray) -> np.ndarray:
+        return tensor.astype(np.float32)
 
 
 @dataclass(frozen=True, eq=False)
@@ -85,16 +86,19 @@ class CellEncoder(Encoder):
     def tensors(self) -> dict[str, np.ndarray]:
         return {"backbone.weight": self.weight, "backbone.bias": self.bias}
 
-    def tensor_code(self, tensor: np.ndarray) -> np.ndarray:
-        average = np.repeat(np.eye(px.SIDE // BLOCK, dtype=tensor.dtype) / BLOCK, BLOCK, axis=1)
-        return _cells(average @ tensor @ average.T)
+    def codes(self, prepared: Sequence[np.ndarray]) -> np.ndarray:
+        return np.stack(prepared)
 
     def feature_map(self, code: np.ndarray) -> np.ndarray:
-        values = code.reshape(-1, CELL_VALUES) @ self.weight.T
+        values = code.reshape(*code.shape[:-1], -1, CELL_VALUES) @ self.weight.T
         values += self.bias
         return np.maximum(values, 0, out=values)
 
-    def _plain_code(self, pixels: np.ndarray) -> np.ndarray:
+    def _from_tensor(self, tensor: np.ndarray) -> np.ndarray:
+        average = np.repeat(np.eye(px.SIDE // BLOCK, dtype=tensor.dtype) / BLOCK, BLOCK, axis=1)
+        return _cells(average @ tensor @ average.T)
+
+    def _from_pixels(self, pixels: np.ndarray) -> np.ndarray:
         """Resizing, cropping and averaging are all linear, so the full tensor is never built."""
         height, width, _ = pixels.shape
         return _cells(px.normalise(px.resample(pixels, _block_weights(height), _block_weights(width))))
@@ -111,25 +115,41 @@ class ExternalEncoder(Encoder):
     channels: int
     version: str = ""
 
+    def __getstate__(self) -> dict:
+        """A broadcast uses plain pickling, which would refuse a lambda or a function of the calling script."""
+        return self.__dict__ | {"backbone": cloudpickle.dumps(self.backbone)}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state, backbone=cloudpickle.loads(state["backbone"]))
+
     def fingerprint(self) -> int:
         return zlib.crc32(f"{self.channels} {self.version}".encode(), super().fingerprint())
 
-    def tensor_code(self, tensor: np.ndarray) -> np.ndarray:
-        return np.asarray(self.backbone(tensor[None].astype(np.float32)), np.float32).ravel()
+    def codes(self, prepared: Sequence[np.ndarray]) -> np.ndarray:
+        return np.asarray(self.backbone(np.stack(prepared)), np.float32).reshape(len(prepared), -1)
 
     def feature_map(self, code: np.ndarray) -> np.ndarray:
-        return code.reshape(self.channels, -1).T
+        return code.reshape(*code.shape[:-1], self.channels, -1).swapaxes(-1, -2)
 
 
 @dataclass(frozen=True)
 class OnnxBackbone:
-    """A backbone for ``ExternalEncoder`` given as the bytes of an ONNX model. A worker loads it once."""
+    """A backbone for ``ExternalEncoder`` given as the bytes of an ONNX model.
+
+    A worker loads it once. A model that was exported for batches of one is called picture by picture.
+    """
 
     graph: bytes
 
     def __call__(self, tensors: np.ndarray) -> np.ndarray:
         session = _onnx_session(self.graph)
-        return session.run(None, {session.get_inputs()[0].name: tensors})[0]
+        given = session.get_inputs()[0]
+        batches = tensors[:, None] if given.shape[:1] == [1] else [tensors]
+        return np.concatenate([session.run(None, {given.name: batch})[0] for batch in batches])
+
+    def encoder(self, channels: int) -> ExternalEncoder:
+        """This backbone as an encoder whose version follows the model's bytes."""
+        return ExternalEncoder(self, channels, version=f"{zlib.crc32(self.graph):08x}")
 
 
 @lru_cache(maxsize=2)

@@ -6,6 +6,7 @@ and a *tensor* is a crop normalised per channel, which is what the model takes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from functools import lru_cache
 
@@ -151,9 +152,13 @@ def rescale(values: np.ndarray) -> np.ndarray:
     return (values - values.min()) / (np.ptp(values) or 1)
 
 
-def overlay(crop: np.ndarray, saliency: np.ndarray) -> np.ndarray:
-    """The pixels of a coarse heat map, coloured from blue to red, blended evenly over a crop."""
-    down, across = (resize_weights(length, SIDE) for length in saliency.shape)
-    heat = rescale(down @ saliency @ across.T)
+def heat_map(saliency: np.ndarray) -> np.ndarray:
+    """A square saliency map, given row by row, enlarged bilinearly to the size of a crop and rescaled."""
+    enlarge = resize_weights(math.isqrt(saliency.size), SIDE)
+    return rescale(enlarge @ saliency.reshape(-1, enlarge.shape[1]) @ enlarge.T)
+
+
+def overlay(crop: np.ndarray, heat: np.ndarray) -> np.ndarray:
+    """The pixels of a heat map, coloured from blue to red, blended evenly over a crop."""
     blend = crop + (1.5 - abs(4 * heat - np.array([3, 2, 1]).reshape(3, 1, 1))).clip(0, 1)
     return (blend / blend.max() * 255).astype(np.uint8).transpose(1, 2, 0)

@@ -14,6 +14,19 @@ from riskloom.spec import CLINICAL, LABEL, FeatureSpec
 
 SCALER_TENSORS = ("scaler.median", "scaler.mean", "scaler.scale")
 
+_SAFE_IN_SINGLE_PRECISION = 1e12
+
+
+def expected_shapes(spec: FeatureSpec, labels: int, channels: int, external: bool) -> dict[str, tuple[int | None, ...]]:
+    """Every tensor that a model needs, with its shape. The background may have any number of rows."""
+    backbone = {"backbone.bias": (channels,), "backbone.weight": (channels, CELL_VALUES)}
+    return {
+        **({} if external else backbone),
+        **tensor_shapes(len(spec.features), channels, labels),
+        **dict.fromkeys(SCALER_TENSORS, (len(spec.measures),)),
+        "background": (None, len(spec.features)),
+    }
+
 
 @dataclass(frozen=True, eq=False)
 class RiskModel:
@@ -36,22 +49,13 @@ class RiskModel:
     history: Sequence[Mapping] = ()
 
     def __post_init__(self) -> None:
-        for name, shape in self._expected_shapes().items():
+        channels = self.external.channels if self.external else len(self.tensors.get("backbone.bias", ()))
+        for name, shape in expected_shapes(self.spec, len(self.labels), channels, self.external is not None).items():
             if name not in self.tensors:
                 raise ValueError(f"The model lacks the tensor {name}.")
-            if self.tensors[name].shape != shape:
-                raise ValueError(f"The tensor {name} has the shape {self.tensors[name].shape}, not {shape}.")
-
-    def _expected_shapes(self) -> dict[str, tuple[int, ...]]:
-        features = len(self.spec.features)
-        channels = self.external.channels if self.external else len(self.tensors.get("backbone.bias", ()))
-        backbone = {"backbone.bias": (channels,), "backbone.weight": (channels, CELL_VALUES)}
-        return {
-            **({} if self.external else backbone),
-            **tensor_shapes(features, channels, len(self.labels)),
-            **dict.fromkeys(SCALER_TENSORS, (len(self.spec.measures),)),
-            "background": (len(self.tensors.get("background", ())), features),
-        }
+            found = self.tensors[name].shape
+            if len(found) != len(shape) or any(wanted not in (None, size) for size, wanted in zip(found, shape)):
+                raise ValueError(f"The tensor {name} has the shape {found}, not {shape}.")
 
     @cached_property
     def encoder(self) -> Encoder:
@@ -63,11 +67,19 @@ class RiskModel:
     def network(self) -> Network:
         return Network(self.tensors)
 
+    @cached_property
+    def _single_precision(self) -> Network:
+        return Network(self.tensors, np.float32)
+
+    def network_for(self, features: np.ndarray) -> Network:
+        """For estimates from many passes: the network in single precision, unless ``features`` would overflow that."""
+        return self._single_precision if abs(features).max() < _SAFE_IN_SINGLE_PRECISION else self.network
+
     @cached_property
     def blank_embedding(self) -> np.ndarray:
         """The image embedding of a record without a picture. It is not a zero vector."""
         return self.network.image_embedding(self.encoder.pooled(self.encoder.blank_code())).astype(np.float32)
 
-    def embedding(self, pixels: np.ndarray) -> np.ndarray:
-        """The image embedding of one picture."""
-        return self.network.image_embedding(self.encoder.pooled(self.encoder.code(pixels)))
+    def embeddings(self, prepared: Sequence[np.ndarray]) -> np.ndarray:
+        """The image embeddings of pictures that the encoder has prepared."""
+        return self.network.image_embedding(self.encoder.pooled(self.encoder.codes(prepared)))

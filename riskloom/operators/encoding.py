@@ -1,4 +1,4 @@
-"""Pictures through the encoder, once per file and where the file is scanned.
+"""Pictures through the encoder, once per file, where the file is scanned and a batch at a time.
 
 Wherever a job takes picture files to score or train on, it also takes a *backbone cache* of them, the
 table that ``pool_pictures`` makes. Nothing is then decoded or encoded again.
@@ -6,7 +6,7 @@ table that ``pool_pictures`` makes. Nothing is then decoded or encoded again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from riskloom.runtime import spread
 from riskloom.spec import SEED
 
 _POOLED_SCHEMA = "pooled array<float>, pooled_mean double, pooled_max double, pooled_norm double"
+_EMBEDDING_SCHEMA = "embedding array<float>, embedding_norm double"
 
 
 def picture_source(files: DataFrame) -> DataFrame:
@@ -35,66 +36,78 @@ def pool_pictures(files: DataFrame, encoder: Encoder) -> DataFrame:
     """Replace each file's bytes by its ``pooled`` vector, statistics of that, and the ``encoder_id``."""
     shared = files.sparkSession.sparkContext.broadcast(encoder)
 
-    def describe(pixels: np.ndarray, _: dict) -> dict:
-        pooled = shared.value.pooled(shared.value.code(pixels)).astype(np.float64)
-        return {
-            "pooled": pooled.astype(np.float32),
-            "pooled_mean": pooled.mean(),
-            "pooled_max": pooled.max(),
-            "pooled_norm": np.linalg.norm(pooled),
-        }
+    def finish(prepared: list[np.ndarray]) -> Iterator[dict]:
+        for pooled in shared.value.pooled(shared.value.codes(prepared)).astype(np.float64):
+            statistics = {"pooled_mean": pooled.mean(), "pooled_max": pooled.max(), "pooled_norm": np.linalg.norm(pooled)}
+            yield {"pooled": pooled.astype(np.float32), **statistics}
 
-    encoder_id = F.lit(encoder.fingerprint()).cast("bigint")
-    return map_pictures(files, describe, _POOLED_SCHEMA).withColumn("encoder_id", encoder_id)
+    pooled = map_pictures(files, lambda pixels, _: shared.value.prepare(pixels), _POOLED_SCHEMA, finish=finish)
+    return pooled.withColumn("encoder_id", F.lit(encoder.fingerprint()).cast("bigint"))
 
 
 def embed_pictures(files: DataFrame, model: RiskModel) -> DataFrame:
     """Replace each file's bytes by its image ``embedding``, as an array, and that vector's length."""
     shared = files.sparkSession.sparkContext.broadcast(model)
 
-    def describe(pixels: np.ndarray, _: dict) -> dict:
-        embedding = shared.value.embedding(pixels)
-        return {"embedding": embedding.astype(np.float32), "embedding_norm": np.linalg.norm(embedding)}
+    def finish(prepared: list[np.ndarray]) -> Iterator[dict]:
+        for embedding in shared.value.embeddings(prepared):
+            yield {"embedding": embedding.astype(np.float32), "embedding_norm": np.linalg.norm(embedding)}
 
-    return map_pictures(files, describe, "embedding array<float>, embedding_norm double")
+    return map_pictures(files, lambda pixels, _: shared.value.encoder.prepare(pixels), _EMBEDDING_SCHEMA, finish=finish)
 
 
 def encode_embeddings(files: DataFrame, model: RiskModel, content: str = "file_bytes") -> DataFrame:
-    """Add ``picture``, the packed image embedding, which is all that scoring needs of a picture."""
+    """Add ``picture``, the packed image embedding, which is all that scoring needs of a picture.
+
+    Files, unlike a cache, also get ``pooled_norm``, the length of the pooled vector, which shows drift in uploads.
+    """
     shared = files.sparkSession.sparkContext.broadcast(model)
     if _is_cache(files):
         return _from_cache(files, model.encoder, lambda pooled: shared.value.network.image_embedding(pooled))
-    return encode_with(files, lambda pixels, _: shared.value.embedding(pixels), content)
+
+    def finish(prepared: list[np.ndarray]) -> Iterator[dict]:
+        pooled = shared.value.encoder.pooled(shared.value.encoder.codes(prepared)).astype(np.float64)
+        for embedding, norm in zip(shared.value.network.image_embedding(pooled), np.linalg.norm(pooled, axis=1)):
+            yield {"picture": pack(embedding), "pooled_norm": norm}
+
+    schema = "picture binary, pooled_norm double"
+    return map_pictures(files, lambda pixels, _: shared.value.encoder.prepare(pixels), schema, content, finish)
 
 
 def encode_codes(files: DataFrame, model: RiskModel, content: str = "file_bytes") -> DataFrame:
     """Add ``picture``, the packed code, from which a saliency map can be had."""
     shared = files.sparkSession.sparkContext.broadcast(model.encoder)
-    return encode_with(files, lambda pixels, _: shared.value.code(pixels), content)
+    return encode_with(
+        files, lambda pixels, _: shared.value.prepare(pixels), lambda prepared: shared.value.codes(prepared), content
+    )
 
 
-def encode_views(files: DataFrame, design: Design, seed: int = SEED) -> DataFrame:
-    """Add ``picture``, the packed plain and augmented views on which a model of ``design`` is trained."""
-    if _is_cache(files) and not (design.augmented_views or design.tune_encoder):
+def encode_views(files: DataFrame, design: Design, epoch: int | None = None, seed: int = SEED) -> DataFrame:
+    """Add ``picture``, the packed view on which a model of ``design`` is trained: plain, or as drawn for an epoch."""
+    if _is_cache(files) and epoch is None and not design.tune_encoder:
         return _from_cache(files, design.encoder, np.asarray)
     shared = files.sparkSession.sparkContext.broadcast(design)
-    plans = [f"_plan{view}" for view in range(design.augmented_views)]
-
-    def views(pixels: np.ndarray, row: dict) -> np.ndarray:
-        codes = shared.value.encoder.codes(pixels, (row[plan] for plan in plans))
-        return np.array([shared.value.view(code) for code in codes])
-
-    planned = files.withColumns({plan: augmentation_plan(view, seed) for view, plan in enumerate(plans)})
-    return encode_with(planned, views).drop(*plans)
+    return encode_with(
+        files if epoch is None else files.withColumn("_plan", augmentation_plan(epoch, seed)),
+        lambda pixels, row: shared.value.encoder.prepare(pixels, row.get("_plan")),
+        lambda prepared: shared.value.views(shared.value.encoder.codes(prepared)),
+    ).drop("_plan")
 
 
 def encode_with(
-    files: DataFrame, encode: Callable[[np.ndarray, dict], np.ndarray], content: str = "file_bytes"
+    files: DataFrame,
+    prepare: Callable[[np.ndarray, dict], object],
+    encode: Callable[[list], Iterable[np.ndarray]],
+    content: str = "file_bytes",
 ) -> DataFrame:
-    """Replace each file's bytes by ``picture``: what ``encode`` makes of the pixels and the row, packed."""
+    """Replace each file's bytes by ``picture``: its packed row of what ``encode`` makes of a prepared batch."""
     if _is_cache(files):
         raise ValueError("This job needs the picture files themselves, not a backbone cache of them.")
-    return map_pictures(files, lambda pixels, row: {"picture": pack(encode(pixels, row))}, "picture binary", content)
+
+    def finish(prepared: list) -> Iterator[dict]:
+        return ({"picture": pack(vector)} for vector in encode(prepared))
+
+    return map_pictures(files, prepare, "picture binary", content, finish)
 
 
 def _is_cache(files: DataFrame) -> bool:
@@ -102,12 +115,12 @@ def _is_cache(files: DataFrame) -> bool:
 
 
 def _from_cache(cache: DataFrame, encoder: Encoder, finish: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    encoder_id = encoder.fingerprint()
+    encoder_id, channels = encoder.fingerprint(), encoder.channels
 
     def compute(batch: pa.RecordBatch) -> Columns:
         if set(batch["encoder_id"].to_pylist()) != {encoder_id}:
             raise ValueError("The backbone cache was made by another encoder.")
-        vectors = (pooled.values for pooled in batch["pooled"])
-        return {"picture": [None if vector is None else pack(finish(vector.to_numpy())) for vector in vectors]}
+        vectors = map(pack, finish(batch["pooled"].flatten().to_numpy().reshape(-1, channels)))
+        return {"picture": [next(vectors) if readable else None for readable in batch["pooled"].is_valid().to_pylist()]}
 
     return append_columns(cache, compute, "picture binary", ["encoder_id", "pooled"])

@@ -1,7 +1,7 @@
 """Jobs over tables of picture files.
 
-Each is one pass in which a task decodes the files that it scanned and keeps only what was asked for.
-Bytes and pixels never enter a shuffle; what is joined later is a name, a size or a short vector.
+Each is one pass in which the JVM decodes the files that a task scanned, and NumPy keeps only what was asked
+for. Bytes and pixels never enter a shuffle; what is joined later is a name, a size or a short vector.
 
 Every result keeps the input's other columns and has ``file_format``, ``height`` and ``width``. A file
 that cannot be read keeps its row, with the format "unreadable" and nulls. Pixels are stored as bytes, row
@@ -10,7 +10,7 @@ by row with three levels each; tensors as float32 bytes of 3 by 224 by 224.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +20,24 @@ from pyspark.sql.types import StructType
 
 from riskloom.arrow import Columns, append_columns, pack, unpack
 from riskloom.functions.columns import named
+from riskloom.functions.decoding import UNREADABLE, decode_picture
 from riskloom.functions.draws import Draws
 from riskloom.functions.pictures import owner, preference
 from riskloom.kernels import pixels as px
-from riskloom.kernels.decode import UNREADABLE, decode_picture
 from riskloom.operators.skew import lookup, narrow_to
+from riskloom.runtime import materialize
 from riskloom.spec import SEED
 
-Describe = Callable[[np.ndarray, dict], Mapping[str, object]]
+Describe = Callable[[np.ndarray, dict], object]
+Finish = Callable[[list], Iterable[Mapping[str, object]]]
 Transform = Callable[[np.ndarray], np.ndarray]
 
 CHANNEL_MEANS = "red_mean double, green_mean double, blue_mean double"
 
 _PICTURES_PER_BATCH = 32
+_PIXEL_BYTES_PER_BATCH = 256 << 20
+_TENSOR = "tensor_mean double, tensor_std double, cell_rms array<double>, tensor binary"
+_RESTORED = f"{CHANNEL_MEANS}, max_value double, restored binary"
 
 
 def is_readable() -> Column:
@@ -41,24 +46,37 @@ def is_readable() -> Column:
 
 
 def map_pictures(
-    files: DataFrame, describe: Describe | None = None, schema: str = "", content: str = "file_bytes"
+    files: DataFrame,
+    describe: Describe | None = None,
+    schema: str = "",
+    content: str = "file_bytes",
+    finish: Finish = iter,
 ) -> DataFrame:
-    """Replace ``content`` by the columns of ``schema``, which ``describe`` gives from the pixels and the row."""
-    schema = f"file_format string, height int, width int, {schema}".rstrip(", ")
-    names = StructType.fromDDL(schema).names
+    """Replace ``content`` by the columns of ``schema``, which ``describe`` gives from the pixels and the row.
 
-    def read(row: dict) -> dict:
-        file_format, pixels = decode_picture(row[content])
-        if pixels is None:
-            return {"file_format": file_format}
-        found = describe(pixels, row) if describe else {}
-        return {"file_format": file_format, "height": pixels.shape[0], "width": pixels.shape[1], **found}
+    With ``finish``, what ``describe`` gave for a batch of pictures is turned into their columns in one call.
+    Without ``describe``, only formats and sizes are added, and no Python runs.
+    """
+    kept = [name for name in files.columns if name != content]
+    decoded = files.select(*kept, decode_picture(files.sparkSession, content).alias("_decoded"))
+    sizes = ["_decoded.file_format", "_decoded.height", "_decoded.width"]
+    if describe is None:
+        return decoded.select(*kept, *sizes)
+    names = StructType.fromDDL(schema).names
 
     def compute(batch: pa.RecordBatch) -> Columns:
-        rows = [read(row) for row in batch.to_pylist()]
-        return {name: [row.get(name) for row in rows] for name in names}
+        rows = batch.drop_columns("_pixels").to_pylist()
+        described = [
+            describe(np.frombuffer(pixels.as_buffer(), np.uint8).reshape(row["height"], row["width"], 3), row)
+            for row, pixels in zip(rows, batch["_pixels"])
+            if pixels.is_valid
+        ]
+        finished = iter(finish(described) if described else ())
+        results = [{} if row["file_format"] == UNREADABLE else next(finished) for row in rows]
+        return {name: [result.get(name) for result in results] for name in names}
 
-    return append_columns(files, compute, schema, [content], _PICTURES_PER_BATCH)
+    pictures = decoded.select(*kept, *sizes, F.col("_decoded.pixels").alias("_pixels"))
+    return append_columns(pictures, compute, schema, ["_pixels"], _PICTURES_PER_BATCH, _PIXEL_BYTES_PER_BATCH)
 
 
 def channel_means(channels: np.ndarray) -> dict[str, float]:
@@ -91,19 +109,16 @@ def enhance_pictures(files: DataFrame, sigma: float = 10.0) -> DataFrame:
     return map_pictures(files, describe, f"n_inside bigint, {CHANNEL_MEANS}, level_std double, pixels binary")
 
 
-def preprocess_pictures(
-    files: DataFrame, enhance: bool = False, transform: Transform | None = None, with_tensor: bool = True
-) -> DataFrame:
-    """Add the model's input ``tensor`` and statistics of it.
+def preprocess_pictures(files: DataFrame, enhance: bool = False, transform: Transform | None = None) -> DataFrame:
+    """Add the model's input ``tensor``, of 600 kB, and statistics of it.
 
-    Contrast enhancement, then the caller's ``transform`` of the pixels, may go first. A tensor takes
-    600 kB, so leave it out where only the statistics are wanted.
+    Contrast enhancement, then the caller's ``transform`` of the pixels, may go first.
     """
 
     def describe(pixels: np.ndarray, _: dict) -> dict:
-        return _describe_tensor(px.normalise(px.centre_crop(_prepared(pixels, enhance, transform))), with_tensor)
+        return _describe_tensor(px.normalise(px.centre_crop(_prepared(pixels, enhance, transform))))
 
-    return map_pictures(files, describe, _tensor_schema(with_tensor))
+    return map_pictures(files, describe, _TENSOR)
 
 
 def augmentation_plan(epoch: Column | int = 0, seed: int = SEED) -> Column:
@@ -137,42 +152,42 @@ def augment_pictures(
     seed: int = SEED,
     enhance: bool = False,
     transform: Transform | None = None,
-    with_tensor: bool = True,
 ) -> DataFrame:
     """Like ``preprocess_pictures``, with one row per ``epoch_no`` below ``copies``, each under its own ``plan``."""
 
     def describe(pixels: np.ndarray, row: dict) -> dict:
-        return _describe_tensor(px.augment(_prepared(pixels, enhance, transform), row["plan"]), with_tensor)
+        return _describe_tensor(px.augment(_prepared(pixels, enhance, transform), row["plan"]))
 
     epochs = files.withColumn("epoch_no", F.explode(F.lit(list(range(copies)))))
     planned = epochs.withColumn("plan", augmentation_plan(F.col("epoch_no"), seed))
-    return map_pictures(planned, describe, _tensor_schema(with_tensor))
+    return map_pictures(planned, describe, _TENSOR)
 
 
-def denormalize_tensors(tensors: DataFrame, with_picture: bool = True) -> DataFrame:
-    """Replace ``tensor`` by the viewable ``picture`` behind it, packed alike, and statistics of that."""
-    schema = _restored_schema(with_picture)
-    names = StructType.fromDDL(schema).names
+def denormalize_tensors(tensors: DataFrame) -> DataFrame:
+    """Replace ``tensor`` by the viewable picture ``restored`` from it, packed alike, and statistics of that."""
+    names = StructType.fromDDL(_RESTORED).names
 
     def compute(batch: pa.RecordBatch) -> Columns:
-        rows = [_restore(tensor.reshape(3, px.SIDE, px.SIDE), with_picture) for tensor in unpack(batch["tensor"])]
+        rows = [_restore(tensor.reshape(3, px.SIDE, px.SIDE)) for tensor in unpack(batch["tensor"])]
         return {name: [row[name] for row in rows] for name in names}
 
-    return append_columns(tensors.where(F.col("tensor").isNotNull()), compute, schema, ["tensor"], _PICTURES_PER_BATCH)
+    return append_columns(tensors.dropna(subset="tensor"), compute, _RESTORED, ["tensor"], _PICTURES_PER_BATCH)
 
 
-def model_views(files: DataFrame, with_picture: bool = True) -> DataFrame:
+def model_views(files: DataFrame) -> DataFrame:
     """What the model sees of each file: ``preprocess_pictures`` and ``denormalize_tensors`` in one pass."""
 
     def describe(pixels: np.ndarray, _: dict) -> dict:
-        return _restore(px.normalise(px.centre_crop(pixels)), with_picture)
+        return _restore(px.normalise(px.centre_crop(pixels)))
 
-    return map_pictures(files, describe, _restored_schema(with_picture))
+    return map_pictures(files, describe, _RESTORED)
 
 
 def patient_files(files: DataFrame, records: DataFrame) -> DataFrame:
-    """The files that may be the picture of a patient in ``records``."""
-    return narrow_to(files.where(owner().isNotNull()), owner(), records.select("patient_id"))
+    """The pictures of the patients in ``records``. They are chosen from the names, before anything is decoded."""
+    patients = records.select("patient_id").distinct()
+    chosen = patient_pictures(files.select("file_name")).join(patients, "patient_id", "left_semi")
+    return narrow_to(files, F.col("file_name"), materialize(chosen.select("image_file")))
 
 
 def patient_pictures(pictures: DataFrame) -> DataFrame:
@@ -206,11 +221,7 @@ def _prepared(pixels: np.ndarray, enhance: bool, transform: Transform | None) ->
     return transform(pixels) if transform else pixels
 
 
-def _tensor_schema(with_tensor: bool) -> str:
-    return "tensor_mean double, tensor_std double, cell_rms array<double>" + (", tensor binary" if with_tensor else "")
-
-
-def _describe_tensor(tensor: np.ndarray, with_tensor: bool) -> dict:
+def _describe_tensor(tensor: np.ndarray) -> dict:
     """The mean, the deviation, and the root mean square of each channel's 4 by 4 cells."""
     cells = tensor.astype(np.float64, copy=False).reshape(3, 4, px.SIDE // 4, 4, px.SIDE // 4)
     mean, squares = cells.mean(), np.einsum("crywx,crywx->crw", cells, cells).ravel() / (px.SIDE // 4) ** 2
@@ -218,14 +229,10 @@ def _describe_tensor(tensor: np.ndarray, with_tensor: bool) -> dict:
         "tensor_mean": mean,
         "tensor_std": max(squares.mean() - mean**2, 0.0) ** 0.5,
         "cell_rms": np.sqrt(squares),
-        "tensor": pack(tensor) if with_tensor else None,
+        "tensor": pack(tensor),
     }
 
 
-def _restored_schema(with_picture: bool) -> str:
-    return f"{CHANNEL_MEANS}, max_value double" + (", picture binary" if with_picture else "")
-
-
-def _restore(tensor: np.ndarray, with_picture: bool) -> dict:
+def _restore(tensor: np.ndarray) -> dict:
     picture = px.denormalise(tensor)
-    return {**channel_means(picture), "max_value": picture.max(), "picture": pack(picture) if with_picture else None}
+    return {**channel_means(picture), "max_value": picture.max(), "restored": pack(picture)}

@@ -6,7 +6,7 @@ A *sample* is a row with ``features``, the model's feature vector, and ``picture
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -43,15 +43,9 @@ def clinical_samples(records: DataFrame, model: RiskModel, keep: Sequence[Column
     return spread(records).select(*keep, feature_vector(model).alias("features"))
 
 
-def cohort_samples(
-    records: DataFrame,
-    files: DataFrame,
-    model: RiskModel,
-    keep: Sequence[str] = (),
-    encode: Callable[[DataFrame, RiskModel], DataFrame] = encode_embeddings,
-) -> DataFrame:
+def cohort_samples(records: DataFrame, files: DataFrame, model: RiskModel, keep: Sequence[str] = ()) -> DataFrame:
     """One sample per record, with its ids, ``image_file``, ``image_status`` and the columns to ``keep``."""
-    pictures = encode(patient_files(picture_source(files), records), model)
+    pictures = encode_embeddings(picture_source(patient_files(files, records)), model)
     rows = records.select("record_no", "patient_id", *keep, feature_vector(model).alias("features"))
     return _with_pictures(rows, pictures)
 
@@ -109,8 +103,11 @@ def score_with_each(
     shared = records.sparkSession.sparkContext.broadcast(list(models))
     vectors = [f"_features{place}" for place in range(len(models))]
 
-    def embeddings(pixels: np.ndarray, _: dict) -> np.ndarray:
-        return np.array([model.embedding(pixels) for model in shared.value])
+    def prepare(pixels: np.ndarray, _: dict) -> list[np.ndarray]:
+        return [model.encoder.prepare(pixels) for model in shared.value]
+
+    def embeddings(prepared: list[list[np.ndarray]]) -> np.ndarray:
+        return np.hstack([model.embeddings(own) for model, own in zip(shared.value, zip(*prepared))])
 
     def compute(batch: pa.RecordBatch) -> Columns:
         blank = np.array([model.blank_embedding for model in shared.value])
@@ -121,7 +118,7 @@ def score_with_each(
         ]
         return {"y_probs": np.column_stack(probabilities)}
 
-    pictures = encode_with(patient_files(picture_source(files), records), embeddings)
+    pictures = encode_with(picture_source(patient_files(files, records)), prepare, embeddings)
     features = (feature_vector(model).alias(name) for name, model in zip(vectors, models))
     samples = _with_pictures(records, pictures).select(*keep, *features, "picture")
     return append_columns(samples, compute, "y_probs array<double>", [*vectors, "picture"])

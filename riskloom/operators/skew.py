@@ -8,11 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.runtime import parallelism, rows_per_task
+from riskloom.runtime import materialize, parallelism, rows_per_task
 
 _SAMPLES_AT_LIMIT = 1000
 _PIECES_PER_TASK = 4
 _BROADCAST_KEYS = 500_000
+_MOST_FILTER_WORDS = 1 << 22
+_KEYS_PER_FILTER_WORD = 4
 
 
 def most_pieces(spark: SparkSession) -> int:
@@ -76,12 +78,36 @@ def few_enough_to_broadcast(keys: DataFrame) -> bool:
     return keys.count() <= _BROADCAST_KEYS
 
 
-def narrow_to(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """Skip the rows whose ``key`` is not in the one column ``wanted``, if that takes no shuffle.
+def narrow_to(rows: DataFrame, key: Column, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Skip, without a shuffle, the rows whose ``key`` is not in the one column ``wanted``; "left_anti" gives those.
 
-    Few enough keys are broadcast. With more, every row is kept, so this only saves work ahead of a join
-    that drops the unwanted rows anyway.
+    Few enough keys are broadcast. More are folded into a Bloom filter of bounded size, which lets some unwanted
+    rows through. So this only saves work ahead of a step that is right without it.
     """
-    if not few_enough_to_broadcast(wanted):
-        return rows
-    return rows.join(F.broadcast(wanted.toDF("_wanted")), key == F.col("_wanted"), "left_semi")
+    wanted = wanted.toDF("_wanted").withColumn("_wanted", F.col("_wanted").cast(rows.select(key).dtypes[0][1]))
+    count = wanted.count()
+    if count <= _BROADCAST_KEYS:
+        return rows.join(F.broadcast(wanted), key == F.col("_wanted"), how)
+
+    words = min(count // _KEYS_PER_FILTER_WORD + 1, _MOST_FILTER_WORDS)
+    word, bits = _filter_place(F.col("_wanted"), words)
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = _filter_place(key, words)
+    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), how)
+
+
+def drop_copies_in_place(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, of rows that are wide and seldom repeated: only those of repeated keys are shuffled."""
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+    single, maybe_repeated = (narrow_to(rows, F.col(key), repeated, how) for how in ("left_anti", "left_semi"))
+    return single.union(maybe_repeated.dropDuplicates([key]))
+
+
+def _filter_place(key: Column, words: int) -> tuple[Column, Column]:
+    """A key's 64-bit word in a blocked Bloom filter, and its three bits there."""
+    hashed = F.xxhash64(key)
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, shift).cast("int"))
+        for shift in (58, 52, 46)
+    )
+    return F.pmod(hashed, F.lit(words)), first.bitwiseOR(second).bitwiseOR(third)

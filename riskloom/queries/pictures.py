@@ -35,7 +35,9 @@ def image_folder_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_image_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with its patient's picture, showing which must do without one."""
     records = read_table(spark, data_dir, "ehr_records").select("record_no", "patient_id", LABEL)
-    sizes = pictures.map_pictures(pictures.patient_files(_files(spark, data_dir), records))
+    files = read_table(spark, data_dir, "image_files")
+    decoded = pictures.map_pictures(picture_source(pictures.patient_files(files, records)))
+    sizes = files.select("file_name").join(decoded, "file_name", "left")
     attached = pictures.attach_pictures(records, sizes).withColumn("image_status", pictures.image_status())
     return attached.select(*records.columns, "n_candidates", "image_file", "image_status", "height", "width")
 
@@ -47,8 +49,8 @@ def image_contrast_enhance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def image_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics of the tensor that the model takes for each picture."""
-    tensors = _stored(pictures.preprocess_pictures(_files(spark, data_dir), with_tensor=False))
+    """Statistics of the tensor that the model takes for each picture, from the job that stores the tensors."""
+    tensors = _stored(pictures.preprocess_pictures(_files(spark, data_dir)))
     return tensors.where(is_readable()).select("file_name", *_TENSOR_STATISTICS)
 
 
@@ -60,12 +62,12 @@ def image_augment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def image_augment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every picture augmented for the first epoch: its settings and statistics of the resulting tensor."""
-    tensors = pictures.augment_pictures(_files(spark, data_dir), with_tensor=False)
+    """Every picture augmented for the first epoch: its settings and statistics of the tensor, which is stored."""
+    tensors = _stored(pictures.augment_pictures(_files(spark, data_dir)))
     return tensors.where(is_readable()).select("file_name", "epoch_no", "plan.*", *_TENSOR_STATISTICS)
 
 
 def image_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics of what the model sees of each picture."""
-    views = pictures.model_views(_files(spark, data_dir), with_picture=False)
+    """Statistics of what the model sees of each picture, from the job that stores these restored pictures."""
+    views = _stored(pictures.model_views(_files(spark, data_dir)))
     return views.where(is_readable()).select("file_name", *_MEANS, "max_value")

@@ -6,15 +6,21 @@ from collections.abc import Callable, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 Tables = dict[str, DataFrame]
 
+# Columns with hundreds of kilobytes in a row. Short row groups keep writers and readers of them small in memory.
+_BULKY_COLUMNS = {(name, "binary") for name in ("pixels", "tensor", "restored", "heat_map")}
+_BULKY_OPTIONS = {"parquet.block.row.count.limit": "32", "parquet.page.size.row.check.min": "1"}
+
 
 def replacing(df: DataFrame) -> DataFrameWriter:
     """A writer that replaces its target and leaves the mark that ``is_written`` looks for."""
-    return df.write.mode("overwrite").options(
-        **{"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    )
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    if _BULKY_COLUMNS.intersection(df.dtypes):
+        options |= _BULKY_OPTIONS
+    return df.write.mode("overwrite").options(**options)
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -53,6 +59,12 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.csv(path, df.schema, nullValue="\0", multiLine=has_text, mode="FAILFAST", **options)
 
 
+def _fingerprint(df: DataFrame) -> str:
+    """A table's size and a checksum of its rows in any order. Binary columns, the bulk of files, are not read."""
+    row = F.xxhash64(*sorted(name for name, kind in df.dtypes if kind != "binary"))
+    return "{}:{}".format(*df.agg(F.count("*"), F.sum(row.cast("decimal(20)"))).first())
+
+
 class Output:
     """Writes each table of a job to its own sub-folder, and keeps what was written in ``tables``."""
 
@@ -73,6 +85,14 @@ class Output:
         self.tables[name] = write_csv(df, self.path(name))
         return self.tables[name]
 
+    def claim(self, spark: SparkSession, name: str, *inputs: DataFrame | str | None) -> None:
+        """Note under ``name`` what a job is made from; refuse a folder whose finished stages have other inputs."""
+        fingerprint = " ".join(_fingerprint(part) if isinstance(part, DataFrame) else str(part) for part in inputs)
+        if not is_written(spark, self.path(name)):
+            replacing(spark.range(1, numPartitions=1).select(F.lit(fingerprint).alias("inputs"))).parquet(self.path(name))
+        elif spark.read.parquet(self.path(name)).first()["inputs"] != fingerprint:
+            raise ValueError(f"{self.folder} belongs to a run with other inputs.")
+
     def stage(self, spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table ``name``, which is built and written only if no earlier attempt got that far."""
         if not is_written(spark, self.path(name)):

@@ -70,6 +70,12 @@ def keyed(df, *key):
     return found
 
 
+def written_behind(df):
+    """The whole table that a query wrote and then took its result from, and the folder of that job."""
+    folder = df.inputFiles()[0].rpartition("/")[0].partition("/file_format=")[0]
+    return df.sparkSession.read.parquet(folder), folder.rpartition("/")[0]
+
+
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
         for name in SCHEMAS:

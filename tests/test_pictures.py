@@ -16,7 +16,7 @@ from riskloom.plans.pictures import store_pictures
 from riskloom.queries import pictures as queries
 from riskloom.sources.files import read_picture_folder
 from tests import brute_force
-from tests.support import dicts, frame, keyed, record, stored, table
+from tests.support import dicts, frame, keyed, record, stored, table, written_behind
 
 FILES = "file_name string, file_bytes binary"
 NOISE = np.random.default_rng(0).integers(0, 256, (300, 41, 3), np.uint8)
@@ -117,17 +117,31 @@ def test_enhancing_at_any_size(height, width):
     assert (px.enhance(np.full_like(pixels, 201)) == 128).all()
 
 
-def test_tensor_statistics(spark, tiny):
-    for row, pixels in readable(tiny, queries.image_preprocess(spark, tiny)):
+def delivered(result, data_dir, column):
+    """The full values that a query stored for each file. It must have set the unreadable files aside."""
+    written, folder = written_behind(result)
+    unreadable = {name for name, pixels in brute_force.pixels_by_name(data_dir).items() if pixels is None}
+    assert set(keyed(result.sparkSession.read.parquet(f"{folder}/quarantine"), "file_name")) == unreadable
+    return {row["file_name"]: unpacked(row[column]) for row in dicts(written.where(pictures.is_readable()))}
+
+
+def test_tensors_and_their_statistics(spark, tiny):
+    result = queries.image_preprocess(spark, tiny)
+    tensors = delivered(result, tiny, "tensor")
+    for row, pixels in readable(tiny, result):
         tensor = brute_force.tensor(pixels)
+        assert np.allclose(tensors[row["file_name"]], tensor, atol=1e-5)
         cells = [tensor[channel, 56 * y : 56 * y + 56, 56 * x : 56 * x + 56] for channel, y, x in np.ndindex(3, 4, 4)]
         expected = [tensor.mean(), tensor.std(), *(math.sqrt((cell**2).mean()) for cell in cells)]
         assert [row["tensor_mean"], row["tensor_std"], *row["cell_rms"]] == approx(expected)
 
 
 def test_the_model_sees_the_centre_crop(spark, tiny):
-    for row, pixels in readable(tiny, queries.image_denormalize(spark, tiny)):
+    result = queries.image_denormalize(spark, tiny)
+    restored = delivered(result, tiny, "restored")
+    for row, pixels in readable(tiny, result):
         crop = brute_force.centre_crop(pixels)
+        assert np.allclose(restored[row["file_name"]], crop, atol=1e-6)
         assert [*means(row), row["max_value"]] == approx([*crop.mean(axis=(1, 2)), crop.max()])
 
 
@@ -136,7 +150,7 @@ def test_full_tensors_with_first_steps_and_their_way_back(spark):
     tensors = pictures.preprocess_pictures(files, enhance=True, transform=lambda pixels: 255 - pixels)
     prepared = 255 - brute_force.enhanced(NOISE)[0]
     assert np.allclose(unpacked(tensors.first()["tensor"]), brute_force.tensor(prepared), atol=1e-5)
-    restored = unpacked(pictures.denormalize_tensors(tensors).first()["picture"])
+    restored = unpacked(pictures.denormalize_tensors(tensors).first()["restored"])
     assert np.allclose(restored, brute_force.centre_crop(prepared), atol=1e-5)
 
 
@@ -186,7 +200,10 @@ def test_each_augmentation_step_does_what_it_says():
 
 def test_augmented_tensors_follow_the_plan_of_their_file_and_epoch(spark, tiny):
     plans = keyed(queries.image_augment_plan(spark, tiny), "file_name")
-    for row, pixels in readable(tiny, queries.image_augment(spark, tiny)):
+    result = queries.image_augment(spark, tiny)
+    tensors = delivered(result, tiny, "tensor")
+    for row, pixels in readable(tiny, result):
+        assert np.allclose(tensors[row["file_name"]], px.augment(pixels, row), atol=1e-4)
         assert plans[row["file_name"]].items() <= row.items()
         assert row["tensor_mean"] == approx(px.augment(pixels, row).mean(), abs=1e-5)
 
