@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import named
-from riskloom.operators.ordering import Slices, accumulate, following, group_sum, plan_slices, running_sum
+from riskloom.operators.ordering import Slices, accumulate, following, group_sum, running_sum
 from riskloom.operators.skew import lookup
 from riskloom.runtime import materialize
 
@@ -48,7 +48,7 @@ def rank_scores(
 ) -> RankedScores:
     """Rank rows that have ``y_true`` 0 or 1 and a ``score`` that is neither null nor NaN."""
     counts = scored.groupBy(*by, F.col(score).cast("double").alias("threshold")).agg(*class_counts())
-    return rank_counts(counts, by, slices or plan_slices(scored, by, score))
+    return rank_counts(counts, by, slices)
 
 
 def class_counts() -> list[Column]:
@@ -56,8 +56,13 @@ def class_counts() -> list[Column]:
     return [F.expr("count_if(y_true = 1) AS pos"), F.expr("count_if(y_true = 0) AS neg")]
 
 
-def rank_counts(counts: DataFrame, by: Sequence[str], slices: Slices) -> RankedScores:
-    """Rank a table that already holds the ``class_counts`` of each group and ``threshold``."""
+def rank_counts(counts: DataFrame, by: Sequence[str], slices: Slices | None = None) -> RankedScores:
+    """Rank a table that already holds the ``class_counts`` of each group and ``threshold``.
+
+    Without ``slices`` the counts are kept and probed for large groups, so that their source is read only once.
+    """
+    if slices is None:
+        counts = materialize(counts)
     columns = {
         "tp": running_sum("pos"),
         "fp": running_sum("neg"),

@@ -76,6 +76,17 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [action.result() for action in running]
 
 
+def prefetched(spark: SparkSession, items: Iterator) -> Iterator:
+    """The same items, each being computed by Spark while the caller is still busy with the one before."""
+    end = object()
+    fetch = inheritable_thread_target(spark)(lambda: next(items, end))
+    with ThreadPoolExecutor(1) as pool:
+        upcoming = pool.submit(fetch)
+        while (item := upcoming.result()) is not end:
+            upcoming = pool.submit(fetch)
+            yield item
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a compute-bound stage should be spread."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

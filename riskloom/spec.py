@@ -12,6 +12,8 @@ PATIENCE = 7
 STARTUP_TRIALS = 5
 FOCAL_ALPHA = 0.25
 FOCAL_GAMMA = 2.0
+IMAGE_DROPOUT = 0.4
+DROPOUT = 0.3
 
 LABEL = "complication_label"
 GRADES = (0, 1, 2, 3, 4)
