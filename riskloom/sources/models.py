@@ -1,30 +1,32 @@
 """Models at rest: the checkpoint tables of a model registry, and self-contained bundles.
 
-A bundle is a Parquet table with one row per checkpoint. The row holds everything: weights, scaler,
-background, feature order, hyperparameters and learning curve. So a bundle is published by one write.
+A bundle is a Parquet table with one row per checkpoint and tensor: weights, scaler and background. Every row
+also has its checkpoint's feature order, hyperparameters and learning curve, and a supplied ONNX encoder is one
+more row. So a bundle is published by one write, and is all that serving needs.
 """
 
 from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.arrow import pack, small_frame
-from riskloom.kernels.encoders import ExternalEncoder
-from riskloom.model import RiskModel
+from riskloom.arrow import small_frame
+from riskloom.kernels.encoders import ExternalEncoder, OnnxBackbone
+from riskloom.model import RiskModel, expected_shapes
 from riskloom.sources.output import replacing
-from riskloom.sources.tables import SCHEMAS, read_table
-from riskloom.spec import FeatureSpec
+from riskloom.sources.tables import read_table
+from riskloom.spec import CLINICAL, LABEL, FeatureSpec
 
 _BUNDLE = (
-    "checkpoint_id bigint, epoch_no int, val_pr_auc double, enhance_contrast boolean, "
+    "checkpoint_id bigint, epoch_no int, val_pr_auc double, enhance_contrast boolean, external boolean, "
     "measures array<string>, flags array<string>, labels array<string>, hparams string, history string, "
-    "tensors array<struct<name string, dims array<int>, data binary>>"
+    "tensor_name string, dims array<int>, tensor_values array<float>, onnx binary"
 )
 _AS_THEY_ARE = ("checkpoint_id", "epoch_no", "val_pr_auc", "enhance_contrast")
 
@@ -36,11 +38,7 @@ def best_first(checkpoints: DataFrame) -> DataFrame:
 
 def registered_models(entries: Sequence[Row], tensors: DataFrame) -> list[RiskModel]:
     """The models of some rows of the ``checkpoints`` table, with their numbers from ``model_tensors``."""
-    stored = tensors.where(F.col("checkpoint_id").isin([entry["checkpoint_id"] for entry in entries])).toArrow()
-    found = defaultdict(dict)
-    for tensor, values in zip(stored.drop("tensor_values").to_pylist(), stored["tensor_values"]):
-        name = tensor["tensor_name"]
-        found[tensor["checkpoint_id"]][name] = _shaped(name, values.values.to_numpy(), tensor["dims"])
+    found = _arrays(tensors.where(F.col("checkpoint_id").isin([entry["checkpoint_id"] for entry in entries])).toArrow())
     return [
         RiskModel(
             found[entry["checkpoint_id"]],
@@ -59,44 +57,64 @@ def served_model(spark: SparkSession, data_dir: str, checkpoint_id: int | None =
     return registered_models([entry], read_table(spark, data_dir, "model_tensors"))[0]
 
 
+def publish_checkpoint(checkpoints: DataFrame, tensors: DataFrame, path: str, checkpoint_id: int | None = None) -> None:
+    """Replace the bundle at ``path`` by a registry's best checkpoint, or the one asked for, table to table."""
+    chosen = checkpoints.where(F.col("checkpoint_id") == _chosen(checkpoints, checkpoint_id)["checkpoint_id"])
+    fixed = {
+        "enhance_contrast": False,
+        "external": False,
+        "measures": list(CLINICAL.measures),
+        "flags": list(CLINICAL.flags),
+        "labels": [LABEL],
+        "history": "[]",
+    }
+    described = chosen.select("checkpoint_id", "epoch_no", "val_pr_auc", F.to_json("hparams").alias("hparams"))
+    described = described.withColumns({name: F.lit(value) for name, value in fixed.items()})
+    replacing(tensors.join(described, "checkpoint_id")).parquet(path)
+
+
 def save_bundle(spark: SparkSession, models: Sequence[RiskModel], path: str) -> None:
-    """Replace the bundle at ``path``. An external encoder is not stored; its owner supplies it again."""
-    rows = (
-        {
-            **{name: getattr(model, name) for name in _AS_THEY_ARE},
-            "measures": model.spec.measures,
-            "flags": model.spec.flags,
-            "labels": model.labels,
-            "hparams": json.dumps(dict(model.hparams)),
-            "history": json.dumps(list(model.history)),
-            "tensors": [(name, values.shape, pack(values)) for name, values in model.tensors.items()],
-        }
-        for model in models
+    """Replace the bundle at ``path``. An external encoder that is a Python function has to be supplied again."""
+    rows = small_frame(spark, (row for model in models for row in _bundle_rows(model)), _BUNDLE)
+    replacing(rows).parquet(path)
+
+
+def bundle_tensors(spark: SparkSession, path: str) -> DataFrame:
+    """The tensor rows of a bundle, which is refused if one is absent or misshapen. No tensor is collected."""
+    rows = spark.read.schema(_BUNDLE).parquet(path).where(F.col("tensor_name").isNotNull()).drop("onnx")
+    channels = F.max(F.when(F.col("tensor_name") == "image.weight", F.get("dims", 1)))
+    kinds = rows.groupBy("checkpoint_id", "measures", "flags", F.size("labels"), "external").agg(channels).collect()
+    wanted = (
+        {"checkpoint_id": checkpoint_id, "tensor_name": name, "shape": shape}
+        for checkpoint_id, measures, flags, labels, external, channels in kinds
+        for name, shape in expected_shapes(FeatureSpec(measures, flags), labels, channels or 0, external).items()
+    )
+    expected = small_frame(spark, wanted, "checkpoint_id bigint, tensor_name string, shape array<int>")
+    fault = F.expr(
+        """CASE WHEN dims IS NULL THEN 'The model lacks the tensor ' || tensor_name
+        WHEN size(dims) <> size(shape) OR array_contains(zip_with(dims, shape, (a, b) -> a <> b), true)
+            THEN 'The tensor ' || tensor_name || ' has the shape ' || string(dims) || ', not ' || string(shape)
+        WHEN NOT size(array_compact(tensor_values)) <=> aggregate(dims, 1L, (n, size) -> n * size)
+            THEN 'The values of the tensor ' || tensor_name || ' do not fill the shape ' || string(dims) END"""
     )
-    replacing(small_frame(spark, rows, _BUNDLE)).parquet(path)
+    first = rows.join(expected, ["checkpoint_id", "tensor_name"], "full").agg(F.min(fault)).first()[0]
+    if first or not kinds:
+        raise ValueError(f"{first or 'The bundle is empty'}.")
+    return rows
 
 
 def load_bundle(spark: SparkSession, path: str, external: ExternalEncoder | None = None) -> list[RiskModel]:
     """Every checkpoint that was saved together at ``path``, in the order of their ids."""
-    rows = spark.read.schema(_BUNDLE).parquet(path).collect()
-    return [_from_bundle(row, external) for row in sorted(rows, key=lambda row: row["checkpoint_id"])]
+    return _from_bundle(spark.read.schema(_BUNDLE).parquet(path), external)
 
 
 def load_model(
     spark: SparkSession, path: str, checkpoint_id: int | None = None, external: ExternalEncoder | None = None
 ) -> RiskModel:
     """The best checkpoint of the bundle at ``path``, or the one asked for."""
-    return _from_bundle(_chosen(spark.read.schema(_BUNDLE).parquet(path), checkpoint_id), external)
-
-
-def tensor_table(spark: SparkSession, model: RiskModel) -> DataFrame:
-    """A model's numbers in the form of the ``model_tensors`` table."""
-    owner = {"checkpoint_id": model.checkpoint_id}
-    rows = (
-        {**owner, "tensor_name": name, "dims": values.shape, "tensor_values": values.ravel()}
-        for name, values in model.tensors.items()
-    )
-    return small_frame(spark, rows, SCHEMAS["model_tensors"])
+    rows = spark.read.schema(_BUNDLE).parquet(path)
+    entry = _chosen(rows.select("checkpoint_id", "val_pr_auc"), checkpoint_id)
+    return _from_bundle(rows.where(F.col("checkpoint_id") == entry["checkpoint_id"]), external)[0]
 
 
 def _chosen(checkpoints: DataFrame, checkpoint_id: int | None) -> Row:
@@ -108,19 +126,49 @@ def _chosen(checkpoints: DataFrame, checkpoint_id: int | None) -> Row:
     return entry
 
 
-def _from_bundle(row: Row, external: ExternalEncoder | None) -> RiskModel:
-    return RiskModel(
-        {name: _shaped(name, np.frombuffer(data, "<f4"), dims) for name, dims, data in row["tensors"]},
-        spec=FeatureSpec(tuple(row["measures"]), tuple(row["flags"])),
-        labels=tuple(row["labels"]),
-        external=external,
-        hparams=json.loads(row["hparams"]),
-        history=json.loads(row["history"]),
-        **{name: row[name] for name in _AS_THEY_ARE},
-    )
+def _bundle_rows(model: RiskModel) -> Iterator[dict]:
+    described = {
+        **{name: getattr(model, name) for name in _AS_THEY_ARE},
+        "external": model.external is not None,
+        "measures": model.spec.measures,
+        "flags": model.spec.flags,
+        "labels": model.labels,
+        "hparams": json.dumps(dict(model.hparams)),
+        "history": json.dumps(list(model.history)),
+    }
+    for name, values in model.tensors.items():
+        yield {**described, "tensor_name": name, "dims": values.shape, "tensor_values": values.astype("f4").ravel()}
+    if model.external and isinstance(model.external.backbone, OnnxBackbone):
+        yield {**described, "onnx": model.external.backbone.graph, "dims": [model.external.channels]}
+
+
+def _from_bundle(rows: DataFrame, external: ExternalEncoder | None) -> list[RiskModel]:
+    stored = rows.toArrow()
+    tensors, entries, encoders = _arrays(stored), {}, {}
+    for row in stored.drop_columns("tensor_values").to_pylist():
+        entries[row["checkpoint_id"]] = row
+        if row["onnx"]:
+            encoders[row["checkpoint_id"]] = OnnxBackbone(row["onnx"]).encoder(*row["dims"])
+    return [
+        RiskModel(
+            tensors[checkpoint_id],
+            spec=FeatureSpec(tuple(row["measures"]), tuple(row["flags"])),
+            labels=tuple(row["labels"]),
+            external=external or encoders.get(checkpoint_id),
+            hparams=json.loads(row["hparams"]),
+            history=json.loads(row["history"]),
+            **{name: row[name] for name in _AS_THEY_ARE},
+        )
+        for checkpoint_id, row in sorted(entries.items())
+    ]
 
 
-def _shaped(name: str, values: np.ndarray, dims: Sequence[int]) -> np.ndarray:
-    if values.size != np.prod(dims):
-        raise ValueError(f"The tensor {name} has {values.size} values, which do not fill the shape {tuple(dims)}.")
-    return values.reshape(dims)
+def _arrays(stored: pa.Table) -> dict[int, dict[str, np.ndarray]]:
+    """The tensors of some collected rows, by checkpoint and name."""
+    found = defaultdict(dict)
+    for row, values in zip(stored.select(["checkpoint_id", "tensor_name", "dims"]).to_pylist(), stored["tensor_values"]):
+        if name := row["tensor_name"]:
+            if len(values) != np.prod(row["dims"]):
+                raise ValueError(f"The values of the tensor {name} do not fill the shape {row['dims']}.")
+            found[row["checkpoint_id"]][name] = values.values.to_numpy().reshape(row["dims"])
+    return found
