@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
+from numpy.random import Generator
 
 # The outputs of each layer. The image layer reads the pooled picture features, the tabular layers read
 # the feature vector one after another, and the two fusion layers read both embeddings.
@@ -33,6 +34,7 @@ class Network:
     """The network at rest: no dropout, and each batch norm folded into the linear layer before it."""
 
     def __init__(self, tensors: Mapping[str, np.ndarray], dtype: type = np.float64):
+        self.dtype = dtype
         exact = {name: values.astype(np.float64) for name, values in tensors.items()}
         self._weight = {"classifier": exact["classifier.weight"].astype(dtype)}
         self._bias = {"classifier": exact["classifier.bias"].astype(dtype)}
@@ -61,6 +63,20 @@ class Network:
         """One logit per label. Each row is summed alone, so that equal rows tie exactly."""
         return (fused[..., None, :] * self._weight["classifier"]).sum(axis=-1) + self._bias["classifier"]
 
+    def dropout_logits(
+        self, image: np.ndarray, features: np.ndarray, passes: int, image_share: float, share: float, random: Generator
+    ) -> np.ndarray:
+        """One sample's logits in each of ``passes`` passes that drop values as training does."""
+
+        def thinned(values: np.ndarray, dropped: float) -> np.ndarray:
+            return values * (random.random((passes, values.shape[-1]), np.float32) >= dropped) / (1 - dropped)
+
+        tabular = features.astype(self.dtype)
+        for layer in TABULAR_LAYERS:
+            tabular = thinned(self._rectified(layer, tabular), share)
+        gates, signal = self.fuse(thinned(image, image_share), tabular)
+        return self.logits(thinned(gates * signal, share))
+
     def feature_slopes(self, image: np.ndarray, features: np.ndarray, label: int = 0) -> np.ndarray:
         """The derivative of a label's probability with respect to the feature vector."""
         outputs = self._tabular_outputs(features)

@@ -13,7 +13,9 @@ from riskloom.operators.pictures import is_readable
 from riskloom.operators.profiling import raw_features
 from riskloom.operators.requests import ACCEPTED, refusals, request_inputs, with_status
 from riskloom.operators.scoring import clinical_samples, cohort_samples, score_samples
-from riskloom.runtime import concurrently, materialize, spread
+from riskloom.operators.skew import drop_copies_in_place
+from riskloom.operators.uncertainty import with_uncertainty
+from riskloom.runtime import concurrently, materialize, parallelism, spread
 from riskloom.sources.output import Output, Tables
 from riskloom.spec import SEED
 
@@ -27,26 +29,30 @@ def score_cohort(records: DataFrame, files: DataFrame, model: RiskModel, out_dir
     return out.tables
 
 
-def explain_cohort(records: DataFrame, files: DataFrame, model: RiskModel, out_dir: str, seed: int = SEED) -> Tables:
-    """Write each record's ``attributions``, ``top_features`` and ``saliency``, and a ``report`` that ranks features."""
+def explain_cohort(
+    records: DataFrame, files: DataFrame, model: RiskModel, out_dir: str, seed: int = SEED, full_size: bool = False
+) -> Tables:
+    """Write each record's ``attributions``, ``top_features`` and ``saliency``, and a ``report`` that ranks features.
+
+    With ``full_size``, each saliency map comes with its 224 by 224 ``heat_map``.
+    """
     key, out = ["record_no"], Output(out_dir)
     samples = clinical_samples(records, model, [*key, raw_features(model.spec).alias("raw")])
     attributed = materialize(explain.attribute_features(samples, model, *key, seed=seed))
-    rows = explain.attribution_rows(attributed, key, model.spec)
+    rows, maps = explain.attribution_rows(attributed, key, model.spec), explain.cohort_saliency(records, files, model)
     concurrently(
         records.sparkSession,
         lambda: out.table("attributions", rows),
         lambda: out.table("top_features", explain.top_attributions(attributed, key, model.spec)),
         lambda: out.table("report", explain.global_importance(rows)),
-        lambda: out.table("saliency", explain.cohort_saliency(records, files, model)),
+        lambda: out.table("saliency", explain.with_heat_maps(maps) if full_size else maps),
     )
     return out.tables
 
 
 def explain_requests(requests: DataFrame, model: RiskModel, out_dir: str, seed: int = SEED) -> Tables:
     """Write the ``explanations`` and ``top_features`` of the accepted requests, and ``quarantine`` the others."""
-    encoded = with_status(encode_codes(request_inputs(requests, model), model, "upload_bytes"))
-    distinct = materialize(encoded.dropDuplicates(["request_id"]))
+    distinct = materialize(with_status(encode_codes(_distinct_inputs(requests, model), model, "upload_bytes")))
     accepted = spread(distinct.where(F.col("status") == ACCEPTED).drop("status"))
     mapped = explain.with_saliency(accepted, model)
     attributed = materialize(explain.attribute_features(mapped, model, "request_id", seed=seed))
@@ -66,14 +72,41 @@ def explain_requests(requests: DataFrame, model: RiskModel, out_dir: str, seed:
 
 def render_overlays(requests: DataFrame, model: RiskModel, out_dir: str) -> Tables:
     """Write each accepted request's heat map over its picture to ``overlays``, as a PNG under its id."""
-    faultless = request_inputs(requests, model).where(F.size("faults") == 0)
+    faultless = _distinct_inputs(requests, model).where(F.size("faults") == 0)
     overlays = (
         explain.saliency_overlays(faultless.select("request_id", "features", "upload_bytes"), model, "upload_bytes")
         .where(is_readable())
         .drop("features", "file_format")
-        .dropDuplicates(["request_id"])
         .withColumns({"height": F.lit(SIDE), "width": F.lit(SIDE)})
     )
     out = Output(out_dir)
     out.table("overlays", overlays)
     return out.tables
+
+
+def map_requests(requests: DataFrame, model: RiskModel, out_dir: str) -> Tables:
+    """Write the accepted requests' full-size ``heat_maps``, their ``atlas`` by verdict, and the ``quarantine``."""
+    inputs, out = _distinct_inputs(requests, model).drop("raw"), Output(out_dir)
+    checked = materialize(with_status(explain.scored_saliency(inputs, model, "upload_bytes")).drop("features"))
+    accepted = checked.where(F.col("status") == ACCEPTED).drop("status")
+    concurrently(
+        requests.sparkSession,
+        lambda: out.table("heat_maps", explain.with_heat_maps(accepted)),
+        lambda: out.table("atlas", explain.heat_atlas(accepted, "verdict").withColumnRenamed("n_maps", "n_requests")),
+        lambda: out.table("quarantine", refusals(checked)),
+    )
+    return out.tables
+
+
+def score_with_intervals(
+    records: DataFrame, files: DataFrame, model: RiskModel, out_dir: str, seed: int = SEED
+) -> Tables:
+    """Write every record's risk with its uncertainty under dropout to ``risks``."""
+    samples = cohort_samples(records, files, model).select("record_no", "features", "picture")
+    # A record takes a hundred passes, so even a small joined table is worth dealing to every core.
+    dealt = samples.repartition(parallelism(records.sparkSession), "record_no")
+    return {"risks": Output(out_dir).table("risks", with_uncertainty(dealt, model, "record_no", seed=seed))}
+
+
+def _distinct_inputs(requests: DataFrame, model: RiskModel) -> DataFrame:
+    return request_inputs(drop_copies_in_place(requests, "request_id"), model)

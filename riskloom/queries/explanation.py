@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import explain, scoring
 from riskloom.operators.profiling import raw_features
-from riskloom.plans.scoring import explain_requests, render_overlays
+from riskloom.plans.scoring import explain_requests, map_requests, render_overlays
 from riskloom.runtime import fresh_folder
 from riskloom.sources.models import served_model
 from riskloom.sources.output import write_table
@@ -69,6 +69,12 @@ def saliency_overlays(spark: SparkSession, data_dir: str) -> DataFrame:
     return render_overlays(requests, model, fresh_folder(spark, "overlays"))["overlays"].drop("overlay")
 
 
+def heat_map_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where in the eye the model looks for high and for low risks, from the job that stores every full-size heat map."""
+    requests, model = read_table(spark, data_dir, "risk_requests"), served_model(spark, data_dir)
+    return map_requests(requests, model, fresh_folder(spark, "heat"))["atlas"]
+
+
 def request_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted request's risk, heat map, feature attributions and gate balance."""
     requests, model = read_table(spark, data_dir, "risk_requests"), served_model(spark, data_dir)

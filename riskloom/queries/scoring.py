@@ -14,9 +14,9 @@ from riskloom.operators.pictures import is_readable
 from riskloom.operators.requests import list_violations
 from riskloom.plans.evaluation import compare_checkpoints, evaluate_model
 from riskloom.plans.pictures import store_pictures
-from riskloom.plans.scoring import score_cohort
+from riskloom.plans.scoring import score_cohort, score_with_intervals
 from riskloom.runtime import fresh_folder
-from riskloom.sources.models import load_model, save_bundle, served_model, tensor_table
+from riskloom.sources.models import bundle_tensors, publish_checkpoint, served_model
 from riskloom.sources.output import write_table
 from riskloom.sources.tables import read_table, read_tables
 
@@ -24,14 +24,13 @@ from riskloom.sources.tables import read_table, read_tables
 def model_bundle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tensor of the served checkpoint with a checksum, after publishing it as a bundle and loading that."""
     path = fresh_folder(spark, "bundle")
-    save_bundle(spark, [served_model(spark, data_dir)], path)
-    model = load_model(spark, path)
+    publish_checkpoint(*read_tables(spark, data_dir, "checkpoints", "model_tensors"), path)
     terms = F.transform("tensor_values", lambda value, place: F.abs(value.cast("double")) * (place + 1))
-    return tensor_table(spark, model).select(
+    return bundle_tensors(spark, path).select(
         "tensor_name",
         "checkpoint_id",
-        F.lit(model.epoch_no).alias("epoch_no"),
-        F.lit(model.hparams["lr"]).cast("double").alias("lr"),
+        "epoch_no",
+        F.get_json_object("hparams", "$.lr").cast("double").alias("lr"),
         "dims",
         F.size("tensor_values").cast("bigint").alias("n_values"),
         array_sum(terms).alias("checksum"),
@@ -44,6 +43,12 @@ def cohort_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_cohort(*inputs, served_model(spark, data_dir), fresh_folder(spark, "scores"))["scores"]
 
 
+def risk_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's risk under the served checkpoint, with an interval that shows how unsure the model is."""
+    inputs = read_tables(spark, data_dir, "ehr_records", "image_files")
+    return score_with_intervals(*inputs, served_model(spark, data_dir), fresh_folder(spark, "intervals"))["risks"]
+
+
 def checkpoint_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served checkpoint's quality on the cohort: overall at its tuned threshold, and by subgroup."""
     inputs = read_tables(spark, data_dir, "ehr_records", "image_files")

@@ -4,14 +4,14 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from riskloom.kernels.decode import decode_picture
-from riskloom.operators import explain, scoring
+from riskloom.operators import explain, scoring, skew
 from riskloom.plans.scoring import explain_requests, render_overlays
 from riskloom.queries import explanation
 from riskloom.sources.tables import read_table
 from riskloom.spec import CLINICAL
 from tests import brute_force
-from tests.support import dicts, keyed, settings, stored
+from tests.brute_force import decode_picture
+from tests.support import dicts, keyed, settings, stored, written_behind
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +28,7 @@ def attributions(spark, tiny):
 
 
 @pytest.fixture(scope="module")
-def accepted(tiny):
+def accepted(spark, tiny):
     """The pixels and encoded answers of each accepted request."""
     rows = (row for row in stored(tiny, "risk_requests") if brute_force.request_status(row) == "scored")
     return {row["request_id"]: (decode_picture(row["upload_bytes"])[1], brute_force.as_record(row)) for row in rows}
@@ -69,7 +69,9 @@ def test_global_importance(spark, tiny, attributions):
         assert list(found[rank].values()) == approx(expected)
 
 
-def test_saliency_maps(spark, tiny, plain):
+@pytest.mark.parametrize("broadcast_limit", [10**5, 3])
+def test_saliency_maps(spark, tiny, plain, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(skew, "_BROADCAST_KEYS", broadcast_limit)
     found, pixels = keyed(explanation.saliency_maps(spark, tiny), "record_no"), brute_force.pixels_by_name(tiny)
     named = [(row, brute_force.picture_name(tiny, row["patient_id"])) for row in stored(tiny, "ehr_records")]
     pictured = [(row, name) for row, name in named if pixels.get(name) is not None]
@@ -96,6 +98,27 @@ def test_explained_requests(spark, tiny, model, plain, accepted, tmp_path):
     assert sorted(tables["quarantine"].collect()) == sorted(pair for pair in statuses.items() if pair[1] != "scored")
 
 
+def test_full_size_heat_maps_and_their_atlas(spark, tiny, plain, accepted):
+    result, groups = explanation.heat_map_atlas(spark, tiny), {}
+    folder = written_behind(result)[1]
+    written = keyed(spark.read.parquet(f"{folder}/heat_maps"), "request_id")
+    refused = {row["request_id"] for row in stored(tiny, "risk_requests")} - accepted.keys()
+    assert written.keys() == accepted.keys()
+    assert keyed(spark.read.parquet(f"{folder}/quarantine"), "request_id").keys() == refused
+    for request_id, (pixels, record) in accepted.items():
+        heat = brute_force.heat_map(plain.saliency(pixels, record))
+        assert np.allclose(np.frombuffer(written[request_id]["heat_map"], "<f4"), heat.ravel(), atol=2e-3)
+        groups.setdefault("HIGH" if plain.score(pixels, record)["y_prob"] >= 0.5 else "LOW", []).append(heat)
+
+    atlas = keyed(result, "verdict", "pixel_row")
+    assert result.columns == ["verdict", "pixel_row", "n_requests", "mean_heat", "std_heat"]
+    assert len(atlas) == 224 * len(groups)
+    for verdict, maps in groups.items():
+        assert atlas[verdict, 0]["n_requests"] == len(maps)
+        for name, expected in {"mean_heat": np.mean(maps, axis=0), "std_heat": np.std(maps, axis=0)}.items():
+            assert np.allclose([atlas[verdict, row][name] for row in range(224)], expected, atol=2e-3)
+
+
 def test_overlays(spark, tiny, model, plain, accepted, tmp_path):
     tables = render_overlays(read_table(spark, tiny, "risk_requests"), model, str(tmp_path))
     written = keyed(tables["overlays"], "request_id")

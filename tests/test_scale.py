@@ -1,19 +1,25 @@
 """The plans have the shape that large and skewed data needs."""
 
 import re
+import uuid
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom import runtime
-from riskloom.operators import matching, ranking, skew
+from riskloom.kernels.encoders import ExternalEncoder
+from riskloom.kernels.png import encode_png
+from riskloom.operators import explain, matching, ranking, skew
 from riskloom.operators.scoring import cohort_samples
 from riskloom.queries import cohort, evaluation, preparation, runs
 from riskloom.sources.deliveries import parse_lines, rejected_lines
+from riskloom.sources.scratch import Scratch
 from riskloom.sources.tables import read_table, read_tables
-from tests.support import executed_plan, settings
+from tests.support import executed_plan, frame, record, settings, table
 
 AS_IF_LARGE = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -43,9 +49,12 @@ def test_table_work_stays_in_the_jvm_without_global_windows_or_cross_joins(spark
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]+ (ASC|DESC) )", plan)
 
 
-def test_filters_and_columns_reach_the_scan(spark, tiny):
+def test_ranking_large_models_takes_one_scan_with_filters_and_columns_pushed(spark, tiny, sliced, monkeypatch):
+    kept = []
+    monkeypatch.setattr(ranking, "materialize", lambda counts: kept.append(counts) or runtime.materialize(counts))
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        plan = executed_plan(evaluation.roc_auc_by_model(spark, tiny))
+        plan = "".join(map(executed_plan, [evaluation.roc_auc_by_model(spark, tiny), *kept]))
+    assert plan.count("FileScan") == 1 and "_slice" in plan
     assert "LessThanOrEqual(y_prob,1.0)" in plan
     assert "ReadSchema: struct<model_id:bigint,y_true:int,y_prob:double>" in plan
 
@@ -68,6 +77,38 @@ def test_picture_bytes_of_a_large_scan_cross_no_shuffle(spark, tiny, model):
     assert "FileScan" in below_decoding and "Exchange" not in below_decoding
 
 
+def test_features_go_to_the_pictures_for_saliency(spark, tiny, model):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        plan = executed_plan(explain.cohort_saliency(*read_tables(spark, tiny, "ehr_records", "image_files"), model))
+    assert not re.search(r"\bExchange", plan)
+
+
+@pytest.mark.parametrize("broadcast_limit", [10**5, 3])
+def test_only_chosen_pictures_are_encoded_and_in_batches(spark, model, monkeypatch, tmp_path, broadcast_limit):
+    monkeypatch.setattr(skew, "_BROADCAST_KEYS", broadcast_limit)
+
+    def backbone(tensors):
+        (tmp_path / uuid.uuid4().hex).write_text(str(len(tensors)))
+        return np.zeros((len(tensors), 1280, 1, 1))
+
+    picture = encode_png(np.zeros((2, 2, 3), np.uint8))
+    names = [f"{patient}.{ending}" for patient in range(600) for ending in ("jpg", "png")]
+    files = frame(spark, "file_name string, file_bytes binary", *((name, picture) for name in names))
+    records = table(spark, "ehr_records", [record(n, n % 300) for n in range(400)])
+    samples = cohort_samples(records, files, replace(model, external=ExternalEncoder(backbone, 1280)))
+    assert {row["image_file"] for row in samples.collect()} == set(names[:600:2])
+    calls = [int(call.read_text()) for call in tmp_path.iterdir()]
+    assert 300 <= sum(calls) <= 320 and len(calls) < 30
+
+
+@pytest.mark.parametrize("broadcast_limit", [10**5, 3])
+def test_only_rows_of_repeated_keys_are_shuffled_to_drop_copies(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(skew, "_BROADCAST_KEYS", broadcast_limit)
+    distinct = skew.drop_copies_in_place(spark.range(1100).selectExpr("id % 1000 AS key", "'wide' AS content"), "key")
+    assert sorted(row["key"] for row in distinct.collect()) == list(range(1000))
+    assert "Exchange" not in executed_plan(distinct).partition("LeftAnti")[0]
+
+
 def test_a_model_with_most_of_the_rows_is_ranked_by_many_tasks(spark):
     scores = spark.range(60_000).selectExpr(
         "if(id % 3 = 0, id % 900, -1) AS model_id", "int(id % 2) AS y_true", "0.25 + id * 1e-13 AS y_prob"
@@ -79,22 +120,30 @@ def test_a_model_with_most_of_the_rows_is_ranked_by_many_tasks(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_hot_and_null_keys_are_joined_by_many_tasks(spark, how):
     rows = spark.range(60_000).selectExpr("id", "CASE id % 4 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 7 END AS key")
-    table = spark.range(30_000).selectExpr("int(id) AS key", "-id AS value")
+    values = spark.range(30_000).selectExpr("int(id) AS key", "-id AS value")
     with settings(spark, AS_IF_LARGE):
-        joined, plain = skew.lookup(rows, table, ["key"], how), rows.join(table, "key", how)
+        joined, plain = skew.lookup(rows, values, ["key"], how), rows.join(values, "key", how)
         assert largest_share(joined) < 0.25 < largest_share(plain)
         assert joined.count() == plain.count() and joined.exceptAll(plain).isEmpty()
 
 
-def test_keys_are_broadcast_only_while_they_are_few(spark):
-    rows = spark.range(10)
-    assert skew.narrow_to(rows, F.col("id"), spark.range(5, 100)).count() == 5
-    assert skew.narrow_to(rows, F.col("id"), spark.range(5, 10**6)) is rows
+def test_keys_beyond_the_broadcast_limit_go_into_a_bloom_filter(spark):
+    rows = spark.range(-10_000, 1000)
+    assert skew.narrow_to(rows, F.col("id"), spark.range(995, 2000)).count() == 5
+    kept = skew.narrow_to(rows, F.col("id"), spark.range(600_000).selectExpr("int(id)")).toPandas()["id"]
+    assert (kept >= 0).sum() == 1000 and (kept < 0).sum() < 200
+
+
+def test_a_scratch_folder_goes_when_its_block_ends(spark):
+    with Scratch(spark, "test") as scratch:
+        file = Path(scratch.store(spark.range(3)).inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    assert not file.parents[1].exists() and file.parents[2].exists()
 
 
 def test_every_python_stage_goes_through_the_module_that_ships_the_package():
     modules = Path(runtime.__file__).parent.rglob("*.py")
-    starting = [path.name for path in modules if re.search(r"InArrow\(|InPandas\(|udf\(", path.read_text("utf-8"))]
+    starting = [path.name for path in modules if re.search(r"InArrow\(|InPandas\(|udf\([^)]", path.read_text("utf-8"))]
     assert starting == ["arrow.py"]
 
 
