@@ -18,7 +18,7 @@ def request_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each form submission's status and, if accepted, its risk and triage."""
     requests, model = _spread_stream(spark, data_dir, "risk_requests"), served_model(spark, data_dir)
     job = intake.score_requests(requests, model, fresh_folder(spark, "requests"))
-    return job.catch_up()["verdicts"].drop("risk_pct")
+    return job.catch_up()["verdicts"].drop("risk_pct", "pooled_norm")
 
 
 def cohort_delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,13 @@ from riskloom.spec import CLINICAL, COHORT_COLUMNS
 COHORT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in COHORT_COLUMNS.items())
 GRADED_SCHEMA = "id_code string, diagnosis int"
 
+BYTES_PER_BATCH_SETTING = "spark.riskloom.bytesPerBatch"
+
 _FORM_SCHEMA = ", ".join(f"{name} {'string' if name in CLINICAL.flags else 'double'}" for name in CLINICAL.features)
 
 SCHEMAS = {
     "ehr_records": f"record_no bigint, {COHORT_SCHEMA}",
+    "record_outcomes": "record_no bigint, kidney_label int, nerve_label int",
     "ehr_csv_lines": "line_no bigint, file_name string, line_text string",
     "graded_images": f"row_no bigint, {GRADED_SCHEMA}",
     "image_files": "file_name string, modified_at timestamp_ntz, file_bytes binary",
@@ -49,9 +52,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same table as a stream of its files, present and to come."""
+    """The same table as a stream of its files, present and to come.
+
+    A backlog is taken in batches of ``files_per_batch`` files, or else of ``spark.riskloom.bytesPerBatch``, so
+    that a failure repeats only one of them.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", int(spark.conf.get(BYTES_PER_BATCH_SETTING, str(32 << 30))))
     # A stream takes a single file only when it is named by a glob, and a glob matches a folder as well.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.arrow import map_batches
 from riskloom.sources.changes import BatchedTable
 from riskloom.sources.output import Tables
 
@@ -52,8 +54,13 @@ def upsert_job(rows: DataFrame, out_dir: str, name: str, key: Sequence[str]) ->
 def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let each ``key`` of a stream through once, however late or often it comes.
 
-    A stream's ``dropDuplicates`` sends all copies to one task. A first pass keyed by the input partition
-    as well thins out a key that is repeated without end.
+    A stream's ``dropDuplicates`` sends all copies to one task. So copies are first dropped among the rows that a
+    task holds at one time, which needs no state and thins out a key that is repeated without end.
     """
-    salted = rows.withColumn("_salt", F.spark_partition_id())
-    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(key)).append_column("_place", pa.array(np.arange(batch.num_rows)))
+            yield batch.take(places.group_by(key).aggregate([("_place", "min")])["_place_min"].combine_chunks())
+
+    return map_batches(rows, thin, rows.schema).dropDuplicates(list(key))

@@ -16,6 +16,7 @@ from riskloom.functions.metrics import focal_loss, has_probability
 from riskloom.operators.classification import confusion_metrics, score_distribution
 from riskloom.operators.run_logs import BATCH, PASS
 from riskloom.operators.selection import epoch_scores, stall_status
+from riskloom.runtime import materialize
 from riskloom.sources.changes import BatchedTable, latest_rows
 from riskloom.spec import PATIENCE
 from riskloom.streaming.job import StreamJob, drop_copies, upsert_job
@@ -39,13 +40,14 @@ def track_latest_risk(predictions: DataFrame, records: DataFrame, out_dir: str)
     """Keep each patient's most recently scored risk and its verdict in the ``register``.
 
     The register itself decides which score is newer, so the stream needs no state. A batch is reduced to
-    one row per record before it meets the records.
+    one row per record before it meets the records, whose two ids are read once when the job starts.
     """
+    patients = materialize(records.select("record_no", "patient_id"))
     recency = ["scored_at", "prediction_id"]
 
     def latest(batch: DataFrame) -> DataFrame:
         per_record = latest_rows(batch.where(has_probability()).drop("y_true"), ["record_no"], recency)
-        known = per_record.join(records.select("record_no", "patient_id"), "record_no")
+        known = per_record.join(patients, "record_no")
         return latest_rows(known, ["patient_id"], recency).withColumn("verdict", verdict(F.col("y_prob")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
