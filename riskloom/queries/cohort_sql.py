@@ -32,9 +32,12 @@ WITH columns AS (
         token IN ('', 'NA', 'NaN', 'nan') AS absent,
         if(regexp_full_match(token, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'), token, NULL) AS digits,
         try_cast(digits AS DOUBLE) AS number,
+        regexp_extract(digits, '([0-9]*)[.]?([0-9]*)(?:[eE](.*))?$', ['units', 'decimals', 'exponent']) AS parts,
+        rtrim(parts.units || parts.decimals, '0') AS significant,
+        significant = '' OR len(significant) - len(parts.units) <= coalesce(try_cast(parts.exponent AS DOUBLE), 0) AS whole,
         isfinite(number) AND CASE kind
-            WHEN 'int' THEN number = floor(number) AND try_cast(digits AS INT) IS NOT NULL
-            WHEN 'bigint' THEN number = floor(number) AND try_cast(digits AS BIGINT) IS NOT NULL
+            WHEN 'int' THEN whole AND try_cast(digits AS INT) IS NOT NULL
+            WHEN 'bigint' THEN whole AND try_cast(digits AS BIGINT) IS NOT NULL
             ELSE true END AS fits
     FROM lines, columns WHERE NOT skipped AND len(fields) = 20
 ), faults AS (
@@ -85,7 +88,8 @@ WITH numbered AS (
     FROM numbered
     LEFT JOIN image_files target ON target.file_name = patient_id || '.jpg'
     LEFT JOIN image_files png ON png.file_name = id_code || '.png'
-    LEFT JOIN image_files jpg ON jpg.file_name = id_code || '.jpg'
+    LEFT JOIN (FROM image_files ANTI JOIN numbered ON file_name = patient_id || '.jpg') jpg
+        ON jpg.file_name = id_code || '.jpg'
 )
 SELECT patient_id, id_code,
     if(done, NULL, sources[row_number() OVER (PARTITION BY id_code, done ORDER BY patient_id)]) AS source_name,

@@ -23,6 +23,7 @@ REQUIRED = ("patient_id", "dr_grade", LABEL)
 # Every repetition is possessive, so that matching takes linear time on a line of any length.
 _FIELD = r'\G( *+"(?:[^"]++|"")*+" *+|[^,]*+),'
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_NUMBER_PARTS = r"\A[+-]?+([0-9]*+)\.?+([0-9]*+)[eE]?+(.*+)"
 _VALUE = f"(?:{'|'.join([_NUMBER, *NULL_WORDS])})"
 _WELL_FORMED = rf'\A *+("?+) *+{_VALUE} *+\1 *+\z'
 _PLAIN_LINE = rf"\A(?:{_VALUE},)*+\z"
@@ -109,11 +110,18 @@ def _typed(number: Column, token: Column, kind: str) -> Column:
     """A field as a value of the column type ``kind``; null if it is absent or does not fit."""
     if kind == "double":
         return F.when(F.abs(number) < math.inf, number)
-    whole = F.when(number != F.rint(number), None)
+    whole = F.when(~_is_whole(token), None)
     if kind == "int":
         return whole.when(number.between(-(2.0**31), 2.0**31 - 1), number.cast(kind))
     # A double does not hold all the digits of a large bigint.
-    digits = token.try_cast("decimal(38, 18)")
-    return whole.when(F.abs(number) < 2.0**53, number.cast(kind)).when(
-        (F.abs(number) <= 2.0**63) & (digits % 1 == 0), digits.try_cast(kind)
-    )
+    digits = token.try_cast("decimal(38)").try_cast(kind)
+    return whole.when(F.abs(number) < 2.0**53, number.cast(kind)).when(F.abs(number) <= 2.0**63, digits)
+
+
+def _is_whole(token: Column) -> Column:
+    """Whether a number has no fraction, judged from its digits, since a double may round a tiny one away."""
+    units, decimals, exponent = (F.regexp_extract(token, _NUMBER_PARTS, group) for group in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(units, decimals), F.lit("0")))
+    shift = F.coalesce(exponent.try_cast("double"), F.lit(0.0))
+    only_digits = ~(token.contains(".") | token.contains("e") | token.contains("E"))
+    return only_digits | (significant == 0) | (significant - F.length(units) <= shift)

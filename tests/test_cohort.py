@@ -43,6 +43,8 @@ VERDICTS = {
     line(hba1c='"7,4"'): ("rejected", "bad_value", "hba1c"),
     line(hba1c='"' + '7""' * 50_000 + '"'): ("rejected", "bad_value", "hba1c"),
     line(age="47.5", bmi="inf"): ("rejected", "bad_value", "age"),
+    **{line(age=text): ("rejected", "bad_value", "age") for text in ("52.00000000000000001", "1e-400", "525e-1")},
+    **{line(age=text): ("accepted", None, None) for text in ("5200e-2", ".52E2", "0e-400", "52." + "0" * 50)},
     line(age=2**31): ("rejected", "bad_value", "age"),
     line(patient_id=2**63): ("rejected", "bad_value", "patient_id"),
     line(patient_id=f"{2**60}.5"): ("rejected", "bad_value", "patient_id"),
@@ -157,6 +159,12 @@ def test_a_stopped_renaming_is_picked_up_and_ends(spark):
     assert all(source is None for source, _ in manifest(["0.jpg", "1.jpg", "2.jpg", "b.png", "c.jpeg", "6.jpg"]))
 
 
+def test_a_file_that_is_some_rows_target_is_never_taken(spark):
+    numbered = matching.assign_ids(frame(spark, GRADED, (1, "a", 0), (2, "0", 0), (3, "7", 0)))
+    rows = matching.rename_manifest(numbered, frame(spark, "file_name string", ("0.jpg",), ("7.jpg",)))
+    assert [row["status"] for row in sorted(rows.collect())] == ["target_exists", "no_source", "renamed"]
+
+
 def test_merging_from_csv_files(spark, tiny, tmp_path):
     (tmp_path / "graded.csv").write_text("id_code,diagnosis\nfirst,2.0\nsecond,\nthird,0\n")
     donors = [line(patient_id=1, age="52.0", bmi="nan", dr_grade=2), line(patient_id=2, age=61)]
