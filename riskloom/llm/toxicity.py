@@ -13,15 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.arrow import map_batches
+from riskloom.arrow import map_batches, map_column
 from riskloom.llm.corpus import id_and_text, identified, short_batches, text_or_empty, text_slices
 from riskloom.llm.hashing import bounds_of, run_starts
-from riskloom.runtime import cached, ship_package, spread
+from riskloom.runtime import cached, spread
 from riskloom.sources.scratch import Scratch
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -69,10 +69,9 @@ class ToxicityModel:
     buckets: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
-    def probability(self, text: Column) -> Column:
+    def probability(self, spark: SparkSession, text: Column) -> Column:
         """The probability that a non-null text is toxic."""
 
-        @F.arrow_udf("double")
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             wanted = self.grams.mask(self.buckets)
             for texts in columns:
@@ -83,7 +82,7 @@ class ToxicityModel:
                     logits[rows] += np.bincount(owners, weights, rows.stop - rows.start)
                 yield pa.array(np.exp(-np.logaddexp(0, -logits)))
 
-        return toxicity(text)
+        return map_column(spark, text, toxicity, "double")
 
 
 def fit_toxicity(
@@ -127,14 +126,13 @@ def fit_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, from 0 to 1, for every row. An empty text gets the score of the intercept."""
-    ship_package(docs.sparkSession)
-    return spread(id_and_text(docs)).select("doc_id", model.probability(F.col("text")).alias("score"))
+    score = model.probability(docs.sparkSession, F.col("text"))
+    return spread(id_and_text(docs)).select("doc_id", score.alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns. Each row is judged on its own text."""
-    ship_package(docs.sparkSession)
-    return identified(docs).where(model.probability(text_or_empty()) < threshold)
+    return identified(docs).where(model.probability(docs.sparkSession, text_or_empty()) < threshold)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
