@@ -14,17 +14,19 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.design import NO_PICTURES, Design
+from riskloom.kernels.encoders import Encoder
 from riskloom.model import RiskModel
 from riskloom.operators import pictures
-from riskloom.plans import cohort, evaluation, preparation, scoring, search, training
+from riskloom.plans import cohort, evaluation, preparation, runs, scoring, search, training
 from riskloom.plans.pictures import store_pictures
 from riskloom.runtime import spread
 from riskloom.settings import TrainSettings
 from riskloom.sources.files import read_csv, read_lines, read_picture_folder
-from riskloom.sources.models import load_model, served_model
+from riskloom.sources.models import bundle_tensors, load_model, publish_checkpoint, served_model
+from riskloom.sources.onnx import MAP_SHAPE, read_onnx_encoder, write_onnx_encoder
 from riskloom.sources.output import Output, Tables
-from riskloom.sources.tables import COHORT_SCHEMA, GRADED_SCHEMA, read_table, stream_table
-from riskloom.spec import LABEL, SEED
+from riskloom.sources.tables import COHORT_SCHEMA, GRADED_SCHEMA, read_table, read_tables, stream_table
+from riskloom.spec import LABEL, SEED, SPLITS
 from riskloom.streaming import intake, monitoring
 from riskloom.streaming.job import StreamJob
 
@@ -52,6 +54,15 @@ class Run:
         outcomes = "".join(f", {name} int" for name in getattr(self.args, "labels", ()) if name != LABEL)
         return self._read(self.args.cohort, read_csv, COHORT_SCHEMA + outcomes, "record_no")
 
+    def chosen_records(self, default_split: str = "all") -> DataFrame:
+        """The cohort or, given a run, the records of the patients in one of its splits."""
+        split = self.args.split or (default_split if self.args.run else "all")
+        if split == "all":
+            return self.cohort()
+        if not self.args.run:
+            raise SystemExit("Only a training run has splits: give --run.")
+        return runs.split_records(self.cohort(), self.args.run, split)
+
     def graded(self) -> DataFrame:
         return self._read(self.args.graded, read_csv, GRADED_SCHEMA, "row_no")
 
@@ -68,21 +79,30 @@ class Run:
         return stream_table(self.spark, self.args.data, name, self.args.files_per_batch)
 
     def model(self) -> RiskModel:
+        if self.args.run:
+            return runs.run_model(self.spark, self.args.run)
         if self.args.bundle:
             return load_model(self.spark, self.args.bundle, self.args.checkpoint)
         if self.args.registry:
             return served_model(self.spark, self.args.registry, self.args.checkpoint)
-        raise SystemExit("This command needs a model: give --bundle or --registry.")
+        raise SystemExit("This command needs a model: give --run, --bundle or --registry.")
 
     def settings(self) -> TrainSettings:
         return TrainSettings(**{field.name: getattr(self.args, field.name) for field in fields(TrainSettings)})
 
+    def encoder(self) -> Encoder:
+        if not self.args.pictures:
+            return NO_PICTURES
+        if self.args.backbone:
+            return read_onnx_encoder(self.spark, self.args.backbone, self.args.map_shape)
+        return self.model().encoder
+
     def design(self) -> Design:
-        encoder = self.model().encoder if self.args.pictures else NO_PICTURES
+        encoder = self.encoder()
         return Design(
             replace(encoder, enhance_contrast=True) if self.args.enhance_contrast else encoder,
             labels=tuple(self.args.labels),
-            augmented_views=self.args.augmented_views,
+            augment=self.args.augment,
             tune_encoder=self.args.tune_encoder,
         )
 
@@ -109,6 +129,12 @@ OPTIONS = {
     "predictions": {"help": "Parquet table of logged predictions"},
     "requests": {"help": "Parquet table of risk form submissions"},
     "data": {"help": "folder of the standard tables"},
+    "run": {"help": "output folder of a training run, whose best checkpoint is used"},
+    "split": {"choices": (*SPLITS, "all"), "help": "take only the patients in this split of --run"},
+    "backbone": {"help": "ONNX file that turns picture tensors into feature maps; it is saved with the model"},
+    "map_shape": {"type": int, "nargs": 3, "default": MAP_SHAPE, "help": "channels, rows and columns of its maps"},
+    "full_size": {"action": "store_true", "help": "also write each heat map at 224 by 224"},
+    "intervals": {"action": "store_true", "help": "also write each risk's uncertainty under dropout"},
     "bundle": {"help": "model bundle, such as the folder 'best' of a training run"},
     "registry": {"help": "folder with checkpoints.parquet and model_tensors.parquet"},
     "checkpoint": {"type": int, "help": "checkpoint id, by default the one with the best validation score"},
@@ -124,14 +150,14 @@ OPTIONS = {
     "files_per_batch": {"type": int, "help": "most input files in one batch"},
     "labels": {"nargs": "+", "default": [LABEL], "help": "outcome columns to learn"},
     "enhance_contrast": {"action": "store_true", "help": "even out each picture's lighting first"},
-    "augmented_views": {"type": int, "default": 0, "help": "augmented versions of each training picture"},
+    "augment": {"action": "store_true", "help": "augment every training picture anew in each epoch"},
     "tune_encoder": {"action": "store_true", "help": "let the picture encoder learn from the fine-tuning epoch on"},
     **{field.name: {"type": type(field.default), "default": field.default} for field in fields(TrainSettings)},
 }
-MODEL = ("bundle", "registry", "checkpoint")
+MODEL = ("run", "bundle", "registry", "checkpoint")
 TRAINING = (
     *MODEL,
-    *("labels", "enhance_contrast", "augmented_views", "tune_encoder"),
+    *("backbone", "map_shape", "labels", "enhance_contrast", "augment", "tune_encoder"),
     *(field.name for field in fields(TrainSettings)),
 )
 
@@ -167,7 +193,7 @@ def process_pictures(run: Run, out: str) -> Tables:
 
 
 def train(run: Run, out: str) -> Tables:
-    """Train a model, or go on with a stopped run. Pictures go through the backbone of a given model."""
+    """Train a model, or go on with a stopped run. Pictures go through --backbone, or that of a given model."""
     return training.train_model(run.cohort(), run.pictures(), out, run.design(), run.settings())
 
 
@@ -186,14 +212,25 @@ def baseline(run: Run, out: str) -> Tables:
     return training.train_linear_baseline(run.cohort(), out)
 
 
+def publish(run: Run, out: str) -> Tables:
+    """Write a registry's checkpoint as a self-contained bundle, and its picture encoder as an ONNX file."""
+    registry = read_tables(run.spark, run.args.registry, "checkpoints", "model_tensors")
+    publish_checkpoint(*registry, f"{out}/bundle", run.args.checkpoint)
+    tensors = bundle_tensors(run.spark, f"{out}/bundle")
+    write_onnx_encoder(run.spark, load_model(run.spark, f"{out}/bundle").encoder, f"{out}/encoder.onnx")
+    return {"bundle": tensors}
+
+
 def score(run: Run, out: str) -> Tables:
     """Score every record of a cohort."""
-    return scoring.score_cohort(run.cohort(), run.pictures(), run.model(), out)
+    inputs = run.chosen_records(), run.pictures(), run.model(), out
+    tables = scoring.score_cohort(*inputs)
+    return tables | scoring.score_with_intervals(*inputs, run.args.seed) if run.args.intervals else tables
 
 
 def evaluate(run: Run, out: str) -> Tables:
-    """Evaluate a checkpoint on held-out records."""
-    inputs = run.cohort(), run.pictures(), run.model()
+    """Evaluate a run on its own test patients, or a checkpoint on records that it has never seen."""
+    inputs = run.chosen_records("test"), run.pictures(), run.model()
     return evaluation.evaluate_model(*inputs, out, run.args.threshold, run.args.replicates, run.args.seed)
 
 
@@ -205,13 +242,15 @@ def audit(run: Run, out: str) -> Tables:
 
 def explain_cohort(run: Run, out: str) -> Tables:
     """Attribute every record's risk to its features and to regions of its picture."""
-    return scoring.explain_cohort(run.cohort(), run.pictures(), run.model(), out, run.args.seed)
+    inputs = run.chosen_records(), run.pictures(), run.model()
+    return scoring.explain_cohort(*inputs, out, run.args.seed, run.args.full_size)
 
 
 def explain_requests(run: Run, out: str) -> Tables:
     """Explain the risk of each accepted form submission and render its heat map."""
     inputs = run.table("requests"), run.model()
-    return scoring.explain_requests(*inputs, out, run.args.seed) | scoring.render_overlays(*inputs, out)
+    tables = scoring.explain_requests(*inputs, out, run.args.seed) | scoring.render_overlays(*inputs, out)
+    return tables | scoring.map_requests(*inputs, out) if run.args.full_size else tables
 
 
 def stream(run: Run, out: str) -> Tables:
@@ -239,11 +278,12 @@ COMMANDS = {
     merge_and_train: (("graded", "cohort", "pictures"), TRAINING),
     tune: (("cohort",), ("pictures", "trials", *TRAINING)),
     baseline: (("cohort",), ()),
-    score: (("cohort", "pictures"), MODEL),
-    evaluate: (("cohort", "pictures"), (*MODEL, "threshold", "replicates", "seed")),
+    publish: (("registry",), ("checkpoint",)),
+    score: (("cohort", "pictures"), (*MODEL, "split", "intervals", "seed")),
+    evaluate: (("cohort", "pictures"), (*MODEL, "split", "threshold", "replicates", "seed")),
     audit: (("predictions", "cohort"), ("replicates", "seed")),
-    explain_cohort: (("cohort", "pictures"), (*MODEL, "seed")),
-    explain_requests: (("requests",), (*MODEL, "seed")),
+    explain_cohort: (("cohort", "pictures"), (*MODEL, "split", "full_size", "seed")),
+    explain_requests: (("requests",), (*MODEL, "full_size", "seed")),
     stream: (("job", "data"), (*MODEL, "interval", "files_per_batch")),
     query: (("name", "data"), ()),
 }
@@ -263,7 +303,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show its reports."""
     args = build_parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"riskloom {args.command.__name__}").getOrCreate()
+    builder = SparkSession.builder.appName(f"riskloom {args.command.__name__}")
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
     tables = args.command(Run(spark, args), args.out)
     for name, table in tables.items():
         if name.endswith("report"):

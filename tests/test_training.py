@@ -1,38 +1,46 @@
 """Gradients, the stopping rules, and training from end to end."""
 
 import math
+import os
 import statistics
+import subprocess
+import sys
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from riskloom.cli import main
 from riskloom.design import Design
-from riskloom.kernels.descent import Descent, fresh_weights, pool_views
-from riskloom.kernels.encoders import ExternalEncoder, OnnxBackbone
+from riskloom.kernels.descent import Descent, State, fresh_weights, pool_views
+from riskloom.kernels.encoders import OnnxBackbone
 from riskloom.operators.encoding import pool_pictures
 from riskloom.operators.scoring import cohort_samples, score_samples
 from riskloom.operators.synthetic import generate_cohort
 from riskloom.operators.training import Trainer
+from riskloom.plans.runs import run_model, run_split
 from riskloom.plans.search import propose_trials, search_settings
 from riskloom.plans.training import build_training_set, merge_and_train, train_linear_baseline, train_model
 from riskloom.progress import epochs_certain
-from riskloom.queries import cohort, preparation, training
+from riskloom.queries import cohort, preparation, streams, training
 from riskloom.settings import TrainSettings
 from riskloom.sources.models import load_bundle, load_model
+from riskloom.sources.onnx import read_onnx_encoder
 from riskloom.sources.output import Output
 from riskloom.sources.tables import read_table, read_tables
 from riskloom.spec import CLINICAL, LABEL, FeatureSpec
 from tests import brute_force
-from tests.support import dicts, keyed
+from tests.support import dicts, keyed, stored, written_behind
 
 BRIEF = TrainSettings(lr=1e-3, max_epochs=3, fine_tune_epoch=1)
+IN_TEST = "split_name = 'test'"
 
 
 def held_out_auc(predictions):
-    rows = dicts(predictions.where(F.col("split_name") == "test"))
+    rows = dicts(predictions.where(IN_TEST))
     return brute_force.auc([row["y_true"] for row in rows], [row["y_prob"] for row in rows])
 
 
@@ -66,25 +74,27 @@ def test_gradients_match_finite_differences():
     weights = {name: values + draw.normal(0, 0.02, values.shape) for name, values in fresh_weights(5, 10, 2, 0).items()}
     weights |= {"backbone.weight": draw.normal(size=(3, 48)), "backbone.bias": draw.normal(size=3)}
     views, features = draw.normal(size=(6, 10 + 49 * 48)), draw.normal(size=(6, 5))
-    targets = draw.integers(0, 2, (6, 2))
+    targets = draw.choice([0, 1, np.nan], (6, 2))
 
     def loss(name, change):
         changed = weights | {name: weights[name] + change}
-        logits = Descent(changed, BRIEF, 1, np.random.default_rng(1)).forward(pool_views(changed, views)[0], features)
+        descent = Descent(State.fresh(changed), BRIEF, 1, np.random.default_rng(1))
+        logits = descent.forward(pool_views(changed, views)[0], features)
         right = 1 / (1 + np.exp(np.where(targets, -logits, logits)))
-        return np.mean(-np.where(targets, 0.25, 0.75) * (1 - right) ** 2 * np.log(right))
+        return np.mean(-np.where(targets, 0.25, 0.75) * (1 - right) ** 2 * np.log(right) * ~np.isnan(targets))
 
-    gradients = Descent(weights, BRIEF, 1, np.random.default_rng(1)).gradients(views, features, targets)
+    gradients = Descent(State.fresh(weights), BRIEF, 1, np.random.default_rng(1)).gradients(views, features, targets)
     for name, values in weights.items():
         change = draw.normal(0, 1e-7, values.shape)
         expected = (gradients.get(name, 0) * change).sum()
         assert (loss(name, change) - loss(name, -change)) / 2 == approx(expected, rel=1e-4, abs=1e-14), name
 
 
-def test_steps_are_those_of_adamw():
-    draw, settings = np.random.default_rng(0), TrainSettings(lr=0.01, weight_decay=0.1, dropout=0, image_dropout=0)
+def test_steps_are_those_of_adamw_also_across_rounds():
+    draw = np.random.default_rng(0)
+    settings = TrainSettings(lr=0.01, weight_decay=0.1, dropout=0, image_dropout=0, shards=1)
     weights = {name: values.astype(float) for name, values in fresh_weights(3, 2, 1, 0).items()}
-    descent = Descent(weights, settings, 0, draw)
+    descent = Descent(State.fresh(weights), settings, 0, draw)
     expected, mean, square = descent.weights["tab1.weight"].copy(), 0, 0
     for step in (1, 2, 3):
         batch = draw.normal(size=(8, 2)), draw.normal(size=(8, 3)), draw.integers(0, 2, (8, 1))
@@ -92,6 +102,7 @@ def test_steps_are_those_of_adamw():
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         expected = 0.999 * expected - 0.01 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         descent.step(*batch)
+        descent = Descent(descent.state, settings, 0, draw)
     assert descent.weights["tab1.weight"] == approx(expected)
 
 
@@ -112,7 +123,7 @@ def test_how_many_epochs_are_certain():
     assert epochs_certain([], settings, {0: 0.5}) == 1
 
 
-@pytest.mark.parametrize("query", [training.risk_model_train, training.clinical_only_train])
+@pytest.mark.parametrize("query", [training.risk_model_train, training.clinical_only_train, training.backbone_fine_tune])
 def test_default_training_learns(spark, small, query):
     predictions = query(spark, small)
     assert predictions.count() == read_table(spark, small, "ehr_records").count()
@@ -121,16 +132,58 @@ def test_default_training_learns(spark, small, query):
     assert held_out_auc(predictions) > 0.68
 
 
+def hba1c_alone(data_dir, patients):
+    """The labels of some patients' records, and their HbA1c with gaps filled by its median."""
+    rows = [row for row in stored(data_dir, "ehr_records") if row["patient_id"] in patients]
+    values = np.array([row["hba1c"] for row in rows], float)
+    return [row[LABEL] for row in rows], np.nan_to_num(values, nan=np.nanmedian(values))
+
+
+def test_a_saved_run_beats_hba1c_on_exactly_its_own_test_patients(spark, large):
+    rows = dicts(training.held_out_run_evaluate(spark, large))
+    labels, hba1c = hba1c_alone(large, keyed(preparation.patient_split(spark, large).where(IN_TEST), "patient_id"))
+    y_true, y_prob = np.array([(row["y_true"], row["y_prob"]) for row in rows]).T
+    assert len(rows) == len(labels) >= 1000
+    assert rows[0]["auc_roc"] == approx(brute_force.auc(y_true, y_prob))
+    assert rows[0]["sensitivity"] == approx((y_prob[y_true == 1] >= rows[0]["threshold"]).mean())
+    assert rows[0]["auc_roc"] > brute_force.auc(labels, hba1c) + 0.03
+
+
+def test_eight_shards_learn_as_much_as_two_and_beat_hba1c(spark, large, tmp_path):
+    data = build_training_set(read_table(spark, large, "ehr_records"), None, Output(str(tmp_path)), Design(), 42)
+    best = []
+    for settings in (TrainSettings(max_epochs=6, shards=shards) for shards in (2, 8)):
+        with data.trainer(settings) as trainer:
+            best.append(max(trainer.trial(settings, {}).scores))
+    patients = {row["patient_id"] for row in dicts(data.samples.where("split_name = 'val'"))}
+    assert best[1] == approx(best[0], abs=0.01)
+    assert min(best) > brute_force.average_precision(*hba1c_alone(large, patients)) + 0.03
+
+
+def test_another_cluster_with_other_arrow_batches_learns_the_same(spark, tiny, tmp_path):
+    inputs = ["--cohort", f"{tiny}/ehr_records.parquet", "--pictures", f"{tiny}/image_files.parquet", "--registry", tiny]
+    options = ["train", *inputs, "--max-epochs", "2", "--round-rows", "16", "--out"]
+    main([*options, f"{tmp_path}/here"])
+    session = {"master": "local[2]", "ui.enabled": False, "sql.shuffle.partitions": 3}
+    session["sql.execution.arrow.maxRecordsPerBatch"] = 7
+    submit = " ".join(f"--conf spark.{name}={value}" for name, value in session.items())
+    environment = os.environ | {"PYSPARK_SUBMIT_ARGS": f"{submit} pyspark-shell"}
+    command = [sys.executable, "-m", "riskloom", *options, f"{tmp_path}/there"]
+    subprocess.run(command, env=environment, cwd=Path(__file__).parents[1], check=True, capture_output=True, timeout=900)
+    here, there = (keyed(spark.read.parquet(f"{tmp_path}/{run}/predictions"), "record_no") for run in ("here", "there"))
+    assert here == there
+
+
 def test_a_stopped_run_ends_like_an_unbroken_one(spark, tmp_path, monkeypatch):
     records, settings = synthetic_records(spark, 400), TrainSettings(lr=1e-3, max_epochs=6, patience=2)
     whole = train_model(records, None, str(tmp_path / "whole"), settings=settings)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_after(patch, Trainer, "_train_epoch", 3)
+        stop_after(patch, Trainer, "_train_epoch", 2)
         train_model(records, None, str(tmp_path / "broken"), settings=settings)
     later = stop_after(monkeypatch, Trainer, "_train_epoch", math.inf)
     resumed = train_model(records, None, str(tmp_path / "broken"), settings=settings)
 
-    assert later[0][-1] == 3
+    assert later[0][-1] == 2
     assert keyed(resumed["predictions"], "record_no") == keyed(whole["predictions"], "record_no")
     scores = [row["pr_auc"] for row in dicts(resumed["history"].where("split_name = 'val'").orderBy("epoch_no"))]
     assert resumed["history"].count() == 2 * len(scores)
@@ -142,6 +195,8 @@ def test_a_stopped_run_ends_like_an_unbroken_one(spark, tmp_path, monkeypatch):
     assert resumed["test_report"].first()["auc_roc"] == approx(held_out_auc(resumed["predictions"]))
     with pytest.raises(ValueError, match="other settings"):
         train_model(records, None, str(tmp_path / "broken"), settings=replace(settings, lr=0.5))
+    with pytest.raises(ValueError, match="other inputs"):
+        train_model(records.withColumn("age", F.col("age") + 1), None, str(tmp_path / "broken"), settings=settings)
 
 
 def test_test_records_shape_nothing(spark, tmp_path):
@@ -160,20 +215,21 @@ def test_many_shards_are_averaged_in_a_tree_and_survive_the_loss_of_their_cache(
         "1D AS sample_weight",
         "array(float(id % 2), float(id % 7)) AS features",
         "array(float(id % 2)) AS targets",
-        "binary(null) AS picture",
+        "string(null) AS image_file",
     )
-    settings = TrainSettings(lr=3e-3, max_epochs=3)
-    with Trainer(samples, Design(spec=FeatureSpec(("signal", "noise"))), shards=40) as trainer:
-        *_, cached = trainer.fit(settings)
+    settings = TrainSettings(max_epochs=3, shards=20, round_rows=100)
+    views = samples.selectExpr("image_file", "binary(null) AS picture").limit(0)
+    with Trainer(samples, views, Design(spec=FeatureSpec(("signal", "noise"))), settings) as trainer:
+        cached = trainer.trial(settings, {})
         spark.catalog.clearCache()
-        *_, rebuilt = trainer.fit(settings)
+        rebuilt = trainer.trial(settings, {})
     assert cached.scores[-1] == 1
     assert all(np.array_equal(values, rebuilt.kept[2][name]) for name, values in cached.kept[2].items())
 
 
 def test_fine_tuning_moves_only_the_open_channels(spark, tiny, model, tmp_path):
     records, files = read_tables(spark, tiny, "ehr_records", "image_files")
-    design = Design(replace(model.encoder, enhance_contrast=True), augmented_views=2, tune_encoder=True)
+    design = Design(replace(model.encoder, enhance_contrast=True), augment=True, tune_encoder=True)
     tables = train_model(records, files, str(tmp_path), design, replace(BRIEF, max_epochs=2))
     for checkpoint in load_bundle(spark, str(tmp_path / "checkpoints/a")):
         moved = (checkpoint.tensors["backbone.weight"] != model.tensors["backbone.weight"]).any(axis=1)
@@ -181,14 +237,25 @@ def test_fine_tuning_moves_only_the_open_channels(spark, tiny, model, tmp_path):
     assert_scores_as_trained(tables, records, files, load_model(spark, str(tmp_path / "best")))
 
 
+def test_training_pictures_alone_are_augmented_anew_and_repeatably_in_each_epoch(spark, tiny, model, tmp_path):
+    inputs = read_tables(spark, tiny, "ehr_records", "image_files")
+    data = build_training_set(*inputs, Output(str(tmp_path)), Design(model.encoder, augment=True), 42)
+    draw_views = data.trainer(BRIEF)._draw_views
+    plain, first, late, again = (keyed(df, "image_file") for df in (data.views, *map(draw_views, (0, 29, 0))))
+    trained_on = {row["image_file"] for row in dicts(data.samples.where("split_name = 'train'"))}
+    assert first == again and first.keys() == late.keys() == trained_on & plain.keys() < plain.keys()
+    assert all(len({views[name]["picture"] for views in (plain, first, late)}) == 3 for name in first)
+
+
 def test_training_from_a_backbone_cache_is_training_from_the_files(spark, tiny, model, tmp_path):
     records, files = read_tables(spark, tiny, "ehr_records", "image_files")
     sources = {"files": files, "cache": pool_pictures(files, model.encoder)}
     from_files, from_cache = (
-        keyed(build_training_set(records, source, Output(str(tmp_path / name)), Design(model.encoder), 1), "record_no")
+        build_training_set(records, source, Output(str(tmp_path / name)), Design(model.encoder), 1)
         for name, source in sources.items()
     )
-    assert from_files == from_cache
+    assert keyed(from_files.samples, "record_no") == keyed(from_cache.samples, "record_no")
+    assert keyed(from_files.views, "image_file") == keyed(from_cache.views, "image_file")
 
 
 def test_several_labels_at_once(spark, tmp_path):
@@ -201,6 +268,40 @@ def test_several_labels_at_once(spark, tmp_path):
     assert set(report) == {LABEL, "heavy"} and all(row["auc_roc"] > 0.85 for row in report.values())
 
 
+def test_three_complications_are_learned_though_some_reports_are_unusable(spark, small):
+    rows = keyed(training.multilabel_model_train(spark, small), "record_no", "label")
+    reports = {row["record_no"]: row["kidney_label"] for row in stored(small, "record_outcomes")}
+    assert len(rows) == 3 * len(stored(small, "ehr_records"))
+    for (record_no, label), row in rows.items():
+        assert label != "kidney" or row["y_true"] == {0: 0, 1: 1}.get(reports.get(record_no))
+    for label in ("eye", "kidney", "nerve"):
+        own = [row for row in rows.values() if (row["label"], row["split_name"]) == (label, "test")]
+        assert brute_force.auc(*zip(*((row["y_true"], row["y_prob"]) for row in own if row["y_true"] is not None))) > 0.6
+
+
+def test_a_supplied_encoder_is_trained_over_and_served(spark, small):
+    result, plain = training.supplied_encoder_train_and_serve(spark, small), brute_force.Model.stored(small)
+    cases, folder = keyed(result, "case_kind", "case_id"), written_behind(result)[1]
+    served = keyed(streams.request_score_stream(spark, small).dropna(), "request_id")
+    assert len(cases) == len(stored(small, "ehr_records")) + len(served) and held_out_auc(result) > 0.68
+    for record in stored(small, "ehr_records")[::10]:
+        pixels = brute_force.pixels_by_name(small).get(brute_force.picture_name(small, record["patient_id"]))
+        norm = np.linalg.norm(plain.backbone_map(pixels).mean(axis=0))
+        assert cases["record", record["record_no"]]["pooled_norm"] == approx(norm, rel=1e-5)
+    assert np.corrcoef(*zip(*((cases["request", at]["y_prob"], row["y_prob"]) for at, row in served.items())))[0, 1] > 0.4
+    assert all(spark.read.parquet(f"{folder}/{name}").count() for name in ("heat_maps", "evaluation/report"))
+
+
+def test_unusable_encoder_files_and_incomplete_runs_are_refused(spark, tmp_path):
+    for content, message in {b"made up: no model": "cannot be run", onnx_average_pool(): "shape", b"": "content"}.items():
+        (tmp_path / "encoder.onnx").write_bytes(content)
+        with pytest.raises(ValueError, match=message):
+            read_onnx_encoder(spark, str(tmp_path / "encoder.onnx"))
+    for load, message in {run_model: "lacks its checkpoint", run_split: "lacks its patient split"}.items():
+        with pytest.raises(LookupError, match=message):
+            load(spark, str(tmp_path))
+
+
 def onnx_average_pool():
     """An ONNX model, spelled out in protocol buffer fields, that averages 32 by 32 pixels."""
 
@@ -219,18 +320,19 @@ def onnx_average_pool():
 
 def test_training_and_scoring_over_an_onnx_backbone(spark, tiny, tmp_path):
     pytest.importorskip("onnxruntime")
-    encoder = ExternalEncoder(OnnxBackbone(onnx_average_pool()), channels=3)
+    encoder = OnnxBackbone(onnx_average_pool()).encoder(channels=3)
     pixels = np.random.default_rng(0).integers(0, 256, (40, 50, 3), np.uint8)
-    assert encoder.pooled(encoder.code(pixels)) == approx(brute_force.tensor(pixels).mean(axis=(1, 2)), abs=1e-5)
+    (code,) = encoder.codes([encoder.prepare(pixels)])
+    assert encoder.pooled(code) == approx(brute_force.tensor(pixels).mean(axis=(1, 2)), abs=1e-5)
     records, files = read_tables(spark, tiny, "ehr_records", "image_files")
     tables = train_model(records, files, str(tmp_path), Design(encoder), BRIEF)
-    assert_scores_as_trained(tables, records, files, load_model(spark, str(tmp_path / "best"), external=encoder))
+    assert_scores_as_trained(tables, records, files, load_model(spark, str(tmp_path / "best")))
 
 
 def test_a_restarted_merge_and_train_skips_finished_stages(spark, small, model, tmp_path, monkeypatch):
     sources = read_tables(spark, small, "graded_images", "ehr_records", "image_files")
     inputs = *sources, str(tmp_path), Design(model.encoder)
-    settings = TrainSettings(lr=1e-3, max_epochs=8)
+    settings = TrainSettings(max_epochs=1)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_after(patch, Trainer, "_train_epoch", 0)
         merge_and_train(*inputs, settings)
@@ -243,7 +345,11 @@ def test_a_restarted_merge_and_train_skips_finished_stages(spark, small, model,
     for row in dicts(cohort.image_rename_manifest(spark, small)):
         picture = row["target_name"] if row["status"] == "target_exists" else row["source_name"]
         assert row["patient_id"] not in found or found[row["patient_id"]]["image_file"] == picture
-    assert held_out_auc(predictions) > 0.6
+
+
+def test_the_merged_cohort_is_learned_with_the_defaults(spark, large):
+    predictions = training.graded_merge_and_train(spark, large)
+    assert predictions.where(IN_TEST).count() >= 200 and held_out_auc(predictions) > 0.65
 
 
 def test_proposed_settings_fill_the_search_space(spark):
@@ -262,8 +368,9 @@ def test_a_search_prunes_by_the_median_and_resumes(spark, tiny, tmp_path, monkey
 
     assert len(fitted) == 4 and set(trials) == set(range(10))
     assert all(row.items() <= trials[number].items() for number, row in first.items())
-    bar = [statistics.median(scores[number, epoch]["val_pr_auc"] for number in range(5)) for epoch in range(3)]
     for number, row in trials.items():
+        peers = [peer for peer in range(6 if number > 5 else 5) if trials[peer]["trial_state"] == "COMPLETE"]
+        bar = [statistics.median(scores[peer, epoch]["val_pr_auc"] for peer in peers) for epoch in range(3)]
         curve = [scores[number, epoch]["val_pr_auc"] for epoch in range(row["epochs_run"])]
         behind = [number >= 5 and max(curve[: epoch + 1]) < bar[epoch] for epoch in range(len(curve))]
         assert not any(behind[:-1]) and row["trial_state"] == ("PRUNED" if behind[-1] else "COMPLETE")
