@@ -1,7 +1,8 @@
 """A toxicity classifier: logistic regression over character n-grams scaled by naive Bayes log-count ratios.
 
 This is the NB-weighted linear model of Wang and Manning (2012). Characters need no tokenizer, so one model
-serves every language that the labels cover and sees through inflections.
+serves every language that the labels cover and sees through inflections. Each n-gram gives two features:
+its presence, which no length of text dilutes, and its density, which tells abuse from a chance occurrence.
 """
 
 from __future__ import annotations
@@ -20,39 +21,46 @@ from pyspark.sql.types import StructType
 
 from riskloom.arrow import map_batches, map_column
 from riskloom.llm.corpus import id_and_text, identified, short_batches, text_or_empty, text_slices
-from riskloom.llm.hashing import bounds_of, run_starts
+from riskloom.llm.hashing import bounds_of
 from riskloom.runtime import cached, spread
 from riskloom.sources.scratch import Scratch
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# An n-gram has half the full density if it occurs once in so many characters.
+_HALF_DENSITY = 2000
+_VECTORS_PER_TASK = 10_000
 _EXAMPLES = StructType().add("toxic", "integer").add("features", VectorUDT())
 
 
 @dataclass(frozen=True)
 class CharacterGrams:
-    """Runs of ``shortest`` to ``longest`` lower-cased characters, hashed into ``2 ** bits`` buckets."""
+    """Runs of ``shortest`` to ``longest`` lower-cased characters of a word and the spaces around it.
+
+    They are hashed into ``2 ** bits`` buckets.
+    """
 
     shortest: int = 3
-    longest: int = 6
+    longest: int = 8
     bits: int = 22
 
-    def present(self, texts: list[str], wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and a bucket that it holds, in order; only ``wanted`` buckets if given."""
+    def present(self, texts: list[str], wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's distinct buckets, in order, as text, bucket and density; only ``wanted`` buckets if given."""
         padded = [f" {text.lower()} " for text in texts]
-        ends = np.cumsum([len(text) for text in padded])
+        lengths = np.array([len(text) for text in padded])
         characters = np.maximum(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"), 32).astype(np.uint64)
-        owners = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
+        owners, spaces = np.repeat(np.arange(len(texts)), lengths), bounds_of(characters == 32)
         hashes, pairs = np.zeros(len(characters) + 1, np.uint64), []
         for length in range(1, self.longest + 1):
             hashes = (hashes[:-1] + characters[length - 1 :]) * _MULTIPLIER
             if length >= self.shortest:
                 buckets = (hashes >> np.uint64(64 - self.bits)).view(np.int64)
-                starts = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted[buckets])
-                starts = starts[owners[starts] == owners[starts + length - 1]]
-                pairs.append(owners[starts] << self.bits | buckets[starts])
-        pairs = np.sort(np.concatenate(pairs))
-        pairs = pairs[run_starts(pairs)]
-        return pairs >> self.bits, pairs & ((1 << self.bits) - 1)
+                first = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted[buckets])
+                last = first + length - 1
+                first = first[(owners[first] == owners[last]) & (spaces[last] <= spaces[first + 1])]
+                pairs.append(owners[first] << self.bits | buckets[first])
+        pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+        owners = pairs >> self.bits
+        return owners, pairs & ((1 << self.bits) - 1), counts / (counts + lengths[owners] / _HALF_DENSITY)
 
     def mask(self, buckets: np.ndarray) -> np.ndarray:
         wanted = np.zeros(1 << self.bits, bool)
@@ -62,12 +70,12 @@ class CharacterGrams:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's logit is ``intercept`` plus the ``weights`` of those of the sorted ``buckets`` that it holds."""
+    """The sorted ``buckets`` that count, with the ``weights`` of each one's presence and density in the logit."""
 
     grams: CharacterGrams
     intercept: float
     buckets: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    weights: np.ndarray = field(default_factory=lambda: np.zeros((0, 2)))
 
     def probability(self, spark: SparkSession, text: Column) -> Column:
         """The probability that a non-null text is toxic."""
@@ -77,9 +85,9 @@ class ToxicityModel:
             for texts in columns:
                 logits = np.full(len(texts), self.intercept)
                 for rows in text_slices(texts):
-                    owners, buckets = self.grams.present(texts[rows].to_pylist(), wanted)
-                    weights = self.weights[np.searchsorted(self.buckets, buckets)]
-                    logits[rows] += np.bincount(owners, weights, rows.stop - rows.start)
+                    owners, buckets, densities = self.grams.present(texts[rows].to_pylist(), wanted)
+                    presence, density = self.weights[np.searchsorted(self.buckets, buckets)].T
+                    logits[rows] += np.bincount(owners, presence + density * densities, rows.stop - rows.start)
                 yield pa.array(np.exp(-np.logaddexp(0, -logits)))
 
         return map_column(spark, text, toxicity, "double")
@@ -89,17 +97,17 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 40_000,
-    max_features: int = 2048,
-    regularization: float = 10.0,
-    lasso_share: float = 0.5,
+    max_grams: int = 2048,
+    regularization: float = 2.0,
+    lasso_share: float = 0.7,
     grams: CharacterGrams = CharacterGrams(),
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
     At most ``max_examples`` labelled ids take part, chosen by a hash of the id. Null and other labels are
     ignored. Equal texts count once, and an id or a text with both labels counts as toxic. The model keeps the
-    ``max_features`` n-grams whose presence says most about the label; a feature's value is its log-count ratio
-    where it is present. ``regularization`` weighs an elastic-net penalty against the summed loss. Without
+    ``max_grams`` n-grams whose presence says most about the label, and their features are scaled by their
+    log-count ratios. ``regularization`` weighs an elastic-net penalty against the summed loss. Without
     examples of both classes, every text gets the smoothed share of toxic ones, or 1/3 if there are none at all.
     """
     with Scratch(docs.sparkSession, "toxicity") as scratch:
@@ -109,7 +117,7 @@ def fit_toxicity(
         prior = ToxicityModel(grams, float(np.log((n_toxic + 0.5) / (n_clean + 1))))
         if not (n_clean and n_toxic):
             return prior
-        buckets, ratios = _log_count_ratios(examples, grams, n_clean, n_toxic, max_features)
+        buckets, ratios = _log_count_ratios(examples, grams, n_clean, n_toxic, max_grams)
         if not len(buckets):
             return prior
         regression = LogisticRegression(
@@ -119,9 +127,12 @@ def fit_toxicity(
             standardization=False,
             maxIter=60,
         )
-        with cached(_vectors(examples, grams, buckets, ratios)) as vectors:
+        # The vectors are far smaller than the texts, and every iteration starts a task for each partition.
+        tasks = 1 + (n_clean + n_toxic) // _VECTORS_PER_TASK
+        with cached(_vectors(examples, grams, buckets, ratios).repartition(tasks)) as vectors:
             fitted = regression.fit(vectors)
-        return ToxicityModel(grams, fitted.intercept, buckets, fitted.coefficients.toArray() * ratios)
+        weights = fitted.coefficients.toArray().reshape(-1, 2) * ratios[:, None]
+        return ToxicityModel(grams, fitted.intercept, buckets, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -151,7 +162,7 @@ def _log_count_ratios(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 << grams.bits, np.int32)
         for batch in short_batches(batches):
-            owners, buckets = grams.present(batch["text"].to_pylist())
+            owners, buckets, _ = grams.present(batch["text"].to_pylist())
             np.add.at(counts, 2 * buckets + batch["toxic"].to_numpy()[owners], np.int32(1))
         clean, toxic = counts[::2], counts[1::2]
         seen = np.flatnonzero(clean | toxic)
@@ -176,11 +187,14 @@ def _vectors(examples: DataFrame, grams: CharacterGrams, buckets: np.ndarray, ra
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = grams.mask(buckets)
         for batch in short_batches(batches):
-            owners, held = grams.present(batch["text"].to_pylist(), wanted)
-            ends = bounds_of(np.bincount(owners, minlength=batch.num_rows))[1:-1]
+            owners, held, densities = grams.present(batch["text"].to_pylist(), wanted)
+            slots = np.searchsorted(buckets, held)[:, None]
+            indices = (2 * slots + [0, 1]).astype(np.int32).ravel()
+            values = (ratios[slots] * np.column_stack([np.ones_like(densities), densities])).ravel()
+            ends = 2 * bounds_of(np.bincount(owners, minlength=batch.num_rows))[1:-1]
             sparse = [
-                {"type": 0, "size": len(buckets), "indices": own, "values": ratios[own]}
-                for own in np.split(np.searchsorted(buckets, held).astype(np.int32), ends)
+                {"type": 0, "size": 2 * len(buckets), "indices": own_indices, "values": own_values}
+                for own_indices, own_values in zip(np.split(indices, ends), np.split(values, ends))
             ]
             yield pa.record_batch({"toxic": batch["toxic"], "features": sparse}, fields)
 
