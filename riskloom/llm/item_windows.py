@@ -90,16 +90,21 @@ class ItemIndex:
 
         for size, hits in self._hits_by_size(places, words):
             owners, starts, lengths = self._windows(size, hits, weights, shingles.bounds)
-            step = max(1, _SHINGLES_AT_ONCE // size)
-            for first in range(0, len(starts), step):
-                some = slice(first, first + step)
-                members, index = self._index_of(size)
-                window, stored = index.search(fingerprints(shingles.values, weights, starts[some], lengths[some]))
-                for pair in range(0, len(window), step):
-                    at, items = first + window[pair : pair + step], members[stored[pair : pair + step]]
-                    similarities = self._similarities(word_at, starts[at], lengths[at], items)
-                    found = Matches(owners[at], items, starts[at] - shingles.bounds[owners[at]], lengths[at], similarities)
-                    yield Matches(*(column[similarities >= self.matching.threshold] for column in found))
+            for at, items in self._near_items(size, shingles.values, weights, starts, lengths):
+                similarities = self._similarities(word_at, starts[at], lengths[at], items)
+                found = owners[at], items, starts[at] - shingles.bounds[owners[at]], lengths[at], similarities
+                yield Matches(*(column[similarities >= self.matching.threshold] for column in found))
+
+    def _near_items(
+        self, size: int, hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of a window and an item of its size whose fingerprints are within the radius, in portions."""
+        step = max(1, _SHINGLES_AT_ONCE // size)
+        for first in range(0, len(starts), step):
+            (members, index), some = self._index_of(size), slice(first, first + step)
+            windows, stored = index.search(fingerprints(hashes, weights, starts[some], lengths[some]))
+            for pair in range(0, len(windows), step):
+                yield first + windows[pair : pair + step], members[stored[pair : pair + step]]
 
     def _pair(self, owners: np.ndarray, words: np.ndarray) -> np.ndarray:
         return owners * len(self._vocabulary) + words
@@ -108,7 +113,8 @@ class ItemIndex:
         """For each item size, the places of the shingles that some item of that size holds."""
         distinct, slots = np.unique(words, return_inverse=True)
         first, end = np.searchsorted(self._word_sizes[0], [distinct, distinct + 1])
-        holders, sizes = np.repeat(np.arange(len(distinct)), end - first), self._word_sizes[1, ranges(first, end - first)]
+        holders = np.repeat(np.arange(len(distinct)), end - first)
+        sizes = self._word_sizes[1, ranges(first, end - first)]
         for size in np.unique(sizes).tolist():
             held = np.zeros(len(distinct), bool)
             held[holders[sizes == size]] = True
@@ -136,7 +142,9 @@ class ItemIndex:
             self._by_size[size] = members, index
         return self._by_size[size]
 
-    def _similarities(self, word_at: np.ndarray, starts: np.ndarray, lengths: np.ndarray, items: np.ndarray) -> np.ndarray:
+    def _similarities(
+        self, word_at: np.ndarray, starts: np.ndarray, lengths: np.ndarray, items: np.ndarray
+    ) -> np.ndarray:
         """The exact weighted Jaccard similarity of each window and item, as multisets of shingles."""
         words, pairs = word_at[ranges(starts, lengths)], np.repeat(np.arange(len(starts)), lengths)
         keys, in_window = np.unique(self._pair(pairs, words)[words >= 0], return_counts=True)

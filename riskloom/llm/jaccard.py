@@ -125,11 +125,14 @@ def _token_group_matrix(sets: DataFrame, threshold: Fraction, group_tokens: int)
 def _groups(rows: Iterable[dict], group_tokens: int) -> Iterator[Sequence[Member]]:
     """Consecutive sets of one signature, cut where their tokens reach ``group_tokens``."""
     for _, same in groupby(rows, itemgetter("signature")):
-        sets = (Member(row["id"], row["copies"], row["n_shingles"], np.frombuffer(row["shared"], "<i8")) for row in same)
-        for run in sized_runs(sets, lambda member: max(member.size, _LEAST_MEMBER_TOKENS), group_tokens):
+        for run in sized_runs(map(_member, same), lambda member: max(member.size, _LEAST_MEMBER_TOKENS), group_tokens):
             yield from narrow_groups(run)
 
 
+def _member(row: dict) -> Member:
+    return Member(row["id"], row["copies"], row["n_shingles"], np.frombuffer(row["shared"], "<i8"))
+
+
 def _matrix_row(members: Sequence[Member], threshold: Fraction) -> dict:
     columns = Group.of(members).to_columns()
     return {

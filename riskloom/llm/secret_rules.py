@@ -27,7 +27,12 @@ class Rule:
 
 # Assigned credentials, access key ids and long hexadecimal keys.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        secret_group=2,
+        min_length=8,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{32,}"),
 )
@@ -39,7 +44,7 @@ FORMAT_RULES = (
     Rule("slack_token", r"xox[abeprs]-[A-Za-z0-9-]{10,}"),
     Rule("google_key", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("web_token", r"eyJh(?<![A-Za-z0-9_-]{5})[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{16,}"),
-    Rule("url_login", r"://[^\s:/@]{1,64}+:([^\s/@]{1,128}+)@", 1, 6),
+    Rule("url_login", r"://[^\s:/@]{1,64}+:([^\s/@]{1,128}+)@", secret_group=1, min_length=6),
 )
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES

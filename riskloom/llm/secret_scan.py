@@ -168,7 +168,8 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     outside = F.filter(between, lambda piece: piece["start"] <= piece["end"])
 
     def cut(wide: Column, piece: Column) -> Column:
-        part = F.substring(wide, (4 * piece["start"] + 1).cast("int"), (4 * (piece["end"] - piece["start"])).cast("int"))
+        start, end = (4 * piece[side].cast("int") for side in ("start", "end"))
+        part = F.substring(wide, start + 1, end - start)
         # The decoder drops one leading byte-order mark, so it is given one that is not the text's own.
         return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), part), "UTF-32")
 

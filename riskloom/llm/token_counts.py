@@ -108,7 +108,7 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
         F.max(F.when(beyond, F.expr("tokens_longer + n_docs * n_tokens")).otherwise(0)).alias("tokens_beyond"),
     )
     lost = F.col("tokens_beyond") - limit * F.col("docs_cut")
-    return sums.select(limit, "docs_cut", (F.col("total_tokens") - lost).alias("tokens_kept"), lost.alias("tokens_lost"))
+    return sums.withColumns({"tokens_kept": F.col("total_tokens") - lost, "tokens_lost": lost}).drop("total_tokens")
 
 
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:

@@ -22,10 +22,8 @@ def plain_places(text, templates=BASE_PHRASES):
 def test_exact_phrases_are_found_at_every_place(spark):
     draw = random.Random(0)
     parts = ["MIT", "mit", "License", "license", "Apache", "General", "public", "MİT", "é", "la", "la"]
-    texts = [
-        "".join(draw.choice(parts) + draw.choice([" ", " ", "-", "_\n", "", "\u00a0"]) for _ in range(draw.randrange(60)))
-        for _ in range(300)
-    ]
+    gaps = [" ", " ", "-", "_\n", "", "\u00a0"]
+    texts = ["".join(draw.choice(parts) + draw.choice(gaps) for _ in range(draw.randrange(60))) for _ in range(300)]
     texts += [None, "", "mit", "general public", f"{prose(0, 100_000)} General Public License", "MIT license " * 5000]
     templates = [*BASE_PHRASES, Template("echo", "echo", "la la la"), Template("one", "one", "É")]
     found = keyed(scan_licenses(with_clashes(numbered(spark, texts)), template_table(spark, templates)), "doc_id")
@@ -39,7 +37,7 @@ def test_edits_shift_diagonals_and_lower_the_score(spark):
     shifted = grant[:20] + ["two", "more"] + grant[20:50] + grant[53:70] + ["other"] + grant[71:]
     scrambled = [word for start in range(len(grant) - 6, -1, -6) for word in grant[start : start + 6]]
     passages = [grant, shifted, grant + grant, grant[3:], grant[:40], scrambled]
-    texts = [" ".join(passage) if passage == grant[3:] else f"{prose(0, 7)} {' '.join(passage)}" for passage in passages]
+    texts = [" ".join([prose(0, 0 if passage == grant[3:] else 7), *passage]) for passage in passages]
     scanned = scan_licenses(numbered(spark, texts), template_table(spark))
     found = {doc: [tuple(m.values()) for m in row["matches"]] for doc, row in keyed(scanned, "doc_id").items()}
     size = len(grant)

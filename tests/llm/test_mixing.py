@@ -57,7 +57,8 @@ def test_draws_are_distinct_and_shards_interleave_the_sources(mix):
 def test_reruns_agree_under_another_partitioning_and_seeds_do_not(spark, mix):
     with session_settings(spark, {"spark.sql.shuffle.partitions": 37}):
         docs = frame(spark, DOCS, *reversed(ROWS)).repartition(3)
-        again, other = (keyed(mix_sources(docs, rotating_weights, seed=s, **SMALL).draws, "doc_id", "epoch") for s in (0, 1))
+        mixes = [mix_sources(docs, rotating_weights, seed=seed, **SMALL) for seed in (0, 1)]
+        again, other = (keyed(mixed.draws, "doc_id", "epoch") for mixed in mixes)
     assert again == keyed(mix.draws, "doc_id", "epoch") != other
 
 

@@ -27,9 +27,11 @@ def plain_spans(text):
 
 def test_offsets_equal_those_of_plain_matching(spark, sliced, tmp_path):
     draw = random.Random(0)
-    parts = ["token", "SeCret", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "é", "abcd", HEX, HEX[:16], "AKIA", "Z9" * 3]
+    parts = ["token", "SeCret", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "é"]
+    parts += ["abcd", HEX, HEX[:16], "AKIA", "Z9" * 3]
     texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(400)]
-    texts += [None, "", "token=secret: abcdefghij", f"{prose(0, 100_000)} 😀{ACCESS}", f"{HEX} " * 20_000, *[HEX] * 200]
+    texts += [None, "", "token=secret: abcdefghij", f"{prose(0, 100_000)} 😀{ACCESS}"]
+    texts += [f"{HEX} " * 20_000, *[HEX] * 200]
     found = keyed(scan_secrets(with_clashes(numbered(spark, texts)), str(tmp_path), BASE_RULES), "doc_id")
     assert [found[doc]["spans"] for doc in range(len(texts))] == [plain_spans(text) for text in texts]
 
