@@ -38,8 +38,12 @@ def pool_pictures(files: DataFrame, encoder: Encoder) -> DataFrame:
 
     def finish(prepared: list[np.ndarray]) -> Iterator[dict]:
         for pooled in shared.value.pooled(shared.value.codes(prepared)).astype(np.float64):
-            statistics = {"pooled_mean": pooled.mean(), "pooled_max": pooled.max(), "pooled_norm": np.linalg.norm(pooled)}
-            yield {"pooled": pooled.astype(np.float32), **statistics}
+            yield {
+                "pooled": pooled.astype(np.float32),
+                "pooled_mean": pooled.mean(),
+                "pooled_max": pooled.max(),
+                "pooled_norm": np.linalg.norm(pooled),
+            }
 
     pooled = map_pictures(files, lambda pixels, _: shared.value.prepare(pixels), _POOLED_SCHEMA, finish=finish)
     return pooled.withColumn("encoder_id", F.lit(encoder.fingerprint()).cast("bigint"))

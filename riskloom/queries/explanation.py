@@ -70,7 +70,7 @@ def saliency_overlays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heat_map_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where in the eye the model looks for high and for low risks, from the job that stores every full-size heat map."""
+    """Where in the eye the model looks for high and for low risks, from the job that stores all heat maps."""
     requests, model = read_table(spark, data_dir, "risk_requests"), served_model(spark, data_dir)
     return map_requests(requests, model, fresh_folder(spark, "heat"))["atlas"]
 

@@ -165,8 +165,8 @@ def _from_bundle(rows: DataFrame, external: ExternalEncoder | None) -> list[Risk
 
 def _arrays(stored: pa.Table) -> dict[int, dict[str, np.ndarray]]:
     """The tensors of some collected rows, by checkpoint and name."""
-    found = defaultdict(dict)
-    for row, values in zip(stored.select(["checkpoint_id", "tensor_name", "dims"]).to_pylist(), stored["tensor_values"]):
+    found, rows = defaultdict(dict), stored.select(["checkpoint_id", "tensor_name", "dims"]).to_pylist()
+    for row, values in zip(rows, stored["tensor_values"]):
         if name := row["tensor_name"]:
             if len(values) != np.prod(row["dims"]):
                 raise ValueError(f"The values of the tensor {name} do not fill the shape {row['dims']}.")

@@ -89,7 +89,7 @@ class Output:
         """Note under ``name`` what a job is made from; refuse a folder whose finished stages have other inputs."""
         fingerprint = " ".join(_fingerprint(part) if isinstance(part, DataFrame) else str(part) for part in inputs)
         if not is_written(spark, self.path(name)):
-            replacing(spark.range(1, numPartitions=1).select(F.lit(fingerprint).alias("inputs"))).parquet(self.path(name))
+            write_table(spark.range(1, numPartitions=1).select(F.lit(fingerprint).alias("inputs")), self.path(name))
         elif spark.read.parquet(self.path(name)).first()["inputs"] != fingerprint:
             raise ValueError(f"{self.folder} belongs to a run with other inputs.")
 

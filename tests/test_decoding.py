@@ -24,7 +24,7 @@ def java(spark):
 
 def decoded(spark, files):
     """The format and pixels of each file."""
-    rows = frame(spark, "data binary", *((data,) for data in files)).select(decode_picture(spark, "data").alias("found"))
+    rows = frame(spark, "data binary", *zip(files)).select(decode_picture(spark, "data").alias("found"))
     return [
         (kind, pixels and np.frombuffer(pixels, np.uint8).reshape(height, width, 3))
         for kind, height, width, pixels in (row["found"].values() for row in dicts(rows))

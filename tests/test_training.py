@@ -123,7 +123,9 @@ def test_how_many_epochs_are_certain():
     assert epochs_certain([], settings, {0: 0.5}) == 1
 
 
-@pytest.mark.parametrize("query", [training.risk_model_train, training.clinical_only_train, training.backbone_fine_tune])
+@pytest.mark.parametrize(
+    "query", [training.risk_model_train, training.clinical_only_train, training.backbone_fine_tune]
+)
 def test_default_training_learns(spark, small, query):
     predictions = query(spark, small)
     assert predictions.count() == read_table(spark, small, "ehr_records").count()
@@ -161,15 +163,15 @@ def test_eight_shards_learn_as_much_as_two_and_beat_hba1c(spark, large, tmp_path
 
 
 def test_another_cluster_with_other_arrow_batches_learns_the_same(spark, tiny, tmp_path):
-    inputs = ["--cohort", f"{tiny}/ehr_records.parquet", "--pictures", f"{tiny}/image_files.parquet", "--registry", tiny]
-    options = ["train", *inputs, "--max-epochs", "2", "--round-rows", "16", "--out"]
+    inputs = ["--cohort", f"{tiny}/ehr_records.parquet", "--pictures", f"{tiny}/image_files.parquet"]
+    options = ["train", *inputs, "--registry", tiny, "--max-epochs", "2", "--round-rows", "16", "--out"]
     main([*options, f"{tmp_path}/here"])
     session = {"master": "local[2]", "ui.enabled": False, "sql.shuffle.partitions": 3}
     session["sql.execution.arrow.maxRecordsPerBatch"] = 7
     submit = " ".join(f"--conf spark.{name}={value}" for name, value in session.items())
     environment = os.environ | {"PYSPARK_SUBMIT_ARGS": f"{submit} pyspark-shell"}
     command = [sys.executable, "-m", "riskloom", *options, f"{tmp_path}/there"]
-    subprocess.run(command, env=environment, cwd=Path(__file__).parents[1], check=True, capture_output=True, timeout=900)
+    subprocess.run(command, env=environment, cwd=Path(__file__).parents[1], check=True, timeout=900)
     here, there = (keyed(spark.read.parquet(f"{tmp_path}/{run}/predictions"), "record_no") for run in ("here", "there"))
     assert here == there
 
@@ -276,7 +278,8 @@ def test_three_complications_are_learned_though_some_reports_are_unusable(spark,
         assert label != "kidney" or row["y_true"] == {0: 0, 1: 1}.get(reports.get(record_no))
     for label in ("eye", "kidney", "nerve"):
         own = [row for row in rows.values() if (row["label"], row["split_name"]) == (label, "test")]
-        assert brute_force.auc(*zip(*((row["y_true"], row["y_prob"]) for row in own if row["y_true"] is not None))) > 0.6
+        known = [(row["y_true"], row["y_prob"]) for row in own if row["y_true"] is not None]
+        assert brute_force.auc(*zip(*known)) > 0.6
 
 
 def test_a_supplied_encoder_is_trained_over_and_served(spark, small):
@@ -288,12 +291,13 @@ def test_a_supplied_encoder_is_trained_over_and_served(spark, small):
         pixels = brute_force.pixels_by_name(small).get(brute_force.picture_name(small, record["patient_id"]))
         norm = np.linalg.norm(plain.backbone_map(pixels).mean(axis=0))
         assert cases["record", record["record_no"]]["pooled_norm"] == approx(norm, rel=1e-5)
-    assert np.corrcoef(*zip(*((cases["request", at]["y_prob"], row["y_prob"]) for at, row in served.items())))[0, 1] > 0.4
+    both = [(cases["request", request_id]["y_prob"], row["y_prob"]) for request_id, row in served.items()]
+    assert np.corrcoef(*zip(*both))[0, 1] > 0.4
     assert all(spark.read.parquet(f"{folder}/{name}").count() for name in ("heat_maps", "evaluation/report"))
 
 
 def test_unusable_encoder_files_and_incomplete_runs_are_refused(spark, tmp_path):
-    for content, message in {b"made up: no model": "cannot be run", onnx_average_pool(): "shape", b"": "content"}.items():
+    for content, message in {b"made up": "cannot be run", onnx_average_pool(): "shape", b"": "content"}.items():
         (tmp_path / "encoder.onnx").write_bytes(content)
         with pytest.raises(ValueError, match=message):
             read_onnx_encoder(spark, str(tmp_path / "encoder.onnx"))
