@@ -32,10 +32,10 @@ def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
     return identified(docs).select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"), *more)
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of the rows that share an id, the one with the greatest text. Repeats are thinned before the shuffle."""
+def one_row_per_id(docs: DataFrame, merit: Column | str = "text") -> DataFrame:
+    """Of the rows that share an id, one with the greatest ``merit``. Repeats are thinned before the shuffle."""
     turn = unused_name(docs, "turn")
-    ranked = Window.partitionBy("doc_id").orderBy(F.col("text").desc_nulls_last())
+    ranked = Window.partitionBy("doc_id").orderBy(F.desc_nulls_last(merit))
     return identified(docs).withColumn(turn, F.row_number().over(ranked)).where(F.col(turn) == 1).drop(turn)
 
 

@@ -2,8 +2,8 @@
 
 Each source's documents form a stream in seeded random order, which is repeated as often as its target needs and
 ends exactly at the target. The stream is cut into blocks of equally many words, and a document goes with the
-block in which it begins. A multivariate-hypergeometric splitting tree deals the blocks to the shards. Only ids
-and sizes are ever shuffled.
+block in which it begins. A multivariate-hypergeometric splitting tree deals the blocks to the shards. All of
+that shuffles only ids and sizes; the texts move when the shards are written.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.arrow import map_batches, small_frame
-from riskloom.llm.corpus import WORD, id_and_text
+from riskloom.llm.corpus import WORD, identified, one_row_per_id, text_or_empty
 from riskloom.llm.splitting_tree import MOST_BLOCKS, shard_blocks
 from riskloom.runtime import materialize, parallelism
 
@@ -82,6 +82,16 @@ def mix_sources(
     return Mix(sources, _taken(described, draws), draws)
 
 
+def drawn_rows(docs: DataFrame, draws: DataFrame) -> DataFrame:
+    """The mix itself: the row of ``docs`` for each draw, a shard's rows together and in their order.
+
+    The columns of ``draws`` replace any of the same name.
+    """
+    places = [name for name in draws.columns if name != "doc_id"]
+    rows = one_row_per_id(docs, _merit()).drop(*places).join(draws, "doc_id")
+    return rows.repartition("shard").sortWithinPartitions("shard", "block", "offset")
+
+
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], budget: Fraction, max_repeats: int) -> list[float]:
     """Share ``budget`` by weight, none getting more than ``max_repeats`` times its size, in exact arithmetic."""
     shares = [Fraction(weight) for weight in weights]
@@ -96,10 +106,16 @@ def capped_targets(sizes: Sequence[int], weights: Sequence[float], budget: Fract
     return targets
 
 
+def _merit() -> Column:
+    """Orders the rows that share an id: by length, and then in an arbitrary but fixed way."""
+    text, source = text_or_empty(), F.col("source").cast("string")
+    return F.struct(F.octet_length(text).alias("bytes"), F.xxhash64(text).alias("hash"), source.alias("source"))
+
+
 def _sizes(docs: DataFrame) -> DataFrame:
-    rows = id_and_text(docs, F.col("source").cast("string").alias("source"))
-    measured = rows.select("doc_id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("size"), "source")
-    return measured.groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("row")).select("doc_id", "row.*")
+    row = _merit().withField("size", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long"))
+    measured = identified(docs).select(F.col("doc_id").cast("long").alias("doc_id"), row.alias("row"))
+    return measured.groupBy("doc_id").agg(F.max("row").alias("row")).select("doc_id", "row.size", "row.source")
 
 
 def _plan_sources(sizes: DataFrame, weights: Weights, budget_share: float, max_repeats: int) -> list[dict]:
