@@ -3,17 +3,16 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents``, ``labels`` and
 ``benchmark``. All but the last return the columns that they were given, whatever their names. The filters drop
 rows without a ``doc_id``; a null text is treated as an empty one and stays null; an empty table stays empty.
+Rows that repeat an id become one in the near-duplicate and the mixing stage, and pass the others side by side.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import one_row_per_id
 from riskloom.llm.decontamination import drop_contaminated
 from riskloom.llm.jaccard import drop_near_duplicates
-from riskloom.llm.mixing import mix_sources
+from riskloom.llm.mixing import drawn_rows, mix_sources
 from riskloom.llm.queries import read_table, rotating_weights
 from riskloom.llm.secret_scan import redact_secrets
 from riskloom.llm.toxicity import drop_toxic, fit_toxicity
@@ -23,8 +22,9 @@ from riskloom.sources.scratch import freeing_shuffles
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled ones among the documents, and drop all that the model rejects."""
-    return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
+    """Learn toxicity from the labelled documents in ``sf_dir``, and drop all that the model rejects."""
+    model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,10 +43,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per draw of a document, with the columns of ``Mix.draws``, which replace any of the same name."""
-    draws = mix_sources(docs, rotating_weights).draws
-    places = [name for name in draws.columns if name != "doc_id"]
-    return one_row_per_id(docs).drop(*places).join(draws, "doc_id")
+    """Weigh the sources 1, 2, 3 in turn and draw as many words as there are, one row per draw, in shuffled shards."""
+    return drawn_rows(docs, mix_sources(docs, rotating_weights).draws)
 
 
 STAGES = [
