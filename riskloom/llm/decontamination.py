@@ -52,8 +52,8 @@ def find_leaks(
         for shard in range(shards):
             rows = shingles.where(F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard).toArrow()
             if rows.num_rows:
-                with short_lived_broadcast(spark, _items(rows)) as items:
-                    found.append(scratch.store(_search(texts, items, matching)))
+                with short_lived_broadcast(spark, ItemIndex(_items(rows), matching)) as index:
+                    found.append(scratch.store(_search(texts, index)))
         return materialize(reduce(DataFrame.union, found))
 
 
@@ -89,16 +89,16 @@ def _items(rows: pa.Table) -> Items:
     return Items(rows["item_id"].to_numpy()[starts], shingles, rows["weight"].to_numpy(), _FULL_WEIGHT)
 
 
-def _search(texts: DataFrame, items: Broadcast, matching: Matching) -> DataFrame:
+def _search(texts: DataFrame, shared: Broadcast) -> DataFrame:
     fields = arrow_schema(_LEAKS)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(items.value, matching)
+        index = shared.value
         for batch in short_batches(batches):
             if parts := [_best(part) for part in index.match(batch["text"].to_pylist())]:
                 best = _best(Matches(*map(np.concatenate, zip(*parts))))
                 ids = [batch["doc_id"].take(best.texts), index.items.ids[best.items]]
-                ends = best.starts + best.lengths + matching.shingle_words - 1
+                ends = best.starts + best.lengths + index.matching.shingle_words - 1
                 yield pa.record_batch([*ids, best.starts, ends, best.similarities], fields)
 
     return map_batches(texts, search, _LEAKS)

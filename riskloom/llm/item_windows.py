@@ -62,16 +62,22 @@ class Matches(NamedTuple):
 
 
 class ItemIndex:
-    """Items by their size in shingles, with one Hamming index of fingerprints per size."""
+    """Items by their size in shingles, with one Hamming index of fingerprints per size.
+
+    A *term* is the number of a shingle in the sorted vocabulary of all the items' shingles.
+    """
 
     def __init__(self, items: Items, matching: Matching):
         self.items, self.matching = items, matching
         self._sizes = items.shingles.lengths
-        self._vocabulary, first, words = np.unique(items.shingles.values, return_index=True, return_inverse=True)
+        self._vocabulary, first, terms = np.unique(items.shingles.values, return_index=True, return_inverse=True)
         self._weights = items.weights[first]
         self._totals = np.add.reduceat(items.weights, items.shingles.bounds[:-1])
-        self._held, self._times = np.unique(self._pair(items.shingles.owners, words), return_counts=True)
-        self._word_sizes = np.unique(np.stack([words, self._sizes[items.shingles.owners]]), axis=1)
+        self._held, self._times = np.unique(self._pair(items.shingles.owners, terms), return_counts=True)
+        longest = self._sizes.max() + 1
+        self._term_sizes = np.stack(np.divmod(np.unique(terms * longest + self._sizes[items.shingles.owners]), longest))
+        self._lightest = np.full(longest, self._totals.max())
+        np.minimum.at(self._lightest, self._sizes, self._totals)
         self._shift = np.uint64(64 - min(26, len(self._vocabulary).bit_length() + 6))
         self._maybe_known = np.zeros(1 << (64 - int(self._shift)), bool)
         self._maybe_known[self._vocabulary >> self._shift] = True
@@ -81,17 +87,17 @@ class ItemIndex:
         """All verified windows of the texts, a bounded number at a time."""
         shingles = self.matching.shingles(texts)
         places = np.flatnonzero(self._maybe_known[(shingles.values >> self._shift).view(np.int64)])
-        words, known = find(self._vocabulary, shingles.values[places])
-        places, words = places[known], words[known]
-        word_at = np.full(len(shingles.values), -1)
-        word_at[places] = words
+        terms, known = find(self._vocabulary, shingles.values[places])
+        places, terms = places[known], terms[known]
+        term_at = np.full(len(shingles.values), -1)
+        term_at[places] = terms
         weights = np.full(len(shingles.values), self.items.unknown_weight)
-        weights[places] = self._weights[words]
+        weights[places] = self._weights[terms]
 
-        for size, hits in self._hits_by_size(places, words):
+        for size, hits in self._hits_by_size(places, terms):
             owners, starts, lengths = self._windows(size, hits, weights, shingles.bounds)
             for at, items in self._near_items(size, shingles.values, weights, starts, lengths):
-                similarities = self._similarities(word_at, starts[at], lengths[at], items)
+                similarities = self._similarities(term_at, starts[at], lengths[at], items)
                 found = owners[at], items, starts[at] - shingles.bounds[owners[at]], lengths[at], similarities
                 yield Matches(*(column[similarities >= self.matching.threshold] for column in found))
 
@@ -106,15 +112,15 @@ class ItemIndex:
             for pair in range(0, len(windows), step):
                 yield first + windows[pair : pair + step], members[stored[pair : pair + step]]
 
-    def _pair(self, owners: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return owners * len(self._vocabulary) + words
+    def _pair(self, owners: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        return owners * len(self._vocabulary) + terms
 
-    def _hits_by_size(self, places: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def _hits_by_size(self, places: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """For each item size, the places of the shingles that some item of that size holds."""
-        distinct, slots = np.unique(words, return_inverse=True)
-        first, end = np.searchsorted(self._word_sizes[0], [distinct, distinct + 1])
+        distinct, slots = np.unique(terms, return_inverse=True)
+        first, end = np.searchsorted(self._term_sizes[0], [distinct, distinct + 1])
         holders = np.repeat(np.arange(len(distinct)), end - first)
-        sizes = self._word_sizes[1, ranges(first, end - first)]
+        sizes = self._term_sizes[1, ranges(first, end - first)]
         for size in np.unique(sizes).tolist():
             held = np.zeros(len(distinct), bool)
             held[holders[sizes == size]] = True
@@ -130,7 +136,7 @@ class ItemIndex:
         ends, running = np.searchsorted(hits, hits + lengths), bounds_of(weights[hits])
         shared = running[ends] - running[:-1]
         foreign = (lengths - (ends - np.arange(len(hits)))) * self.items.unknown_weight
-        union = np.maximum(shared, self._totals[self._sizes == size].min()) + foreign
+        union = np.maximum(shared, self._lightest[size]) + foreign
         return [column[shared / union >= self.matching.threshold] for column in (owners, hits, lengths)]
 
     def _index_of(self, size: int) -> tuple[np.ndarray, HammingIndex]:
@@ -143,14 +149,14 @@ class ItemIndex:
         return self._by_size[size]
 
     def _similarities(
-        self, word_at: np.ndarray, starts: np.ndarray, lengths: np.ndarray, items: np.ndarray
+        self, term_at: np.ndarray, starts: np.ndarray, lengths: np.ndarray, items: np.ndarray
     ) -> np.ndarray:
         """The exact weighted Jaccard similarity of each window and item, as multisets of shingles."""
-        words, pairs = word_at[ranges(starts, lengths)], np.repeat(np.arange(len(starts)), lengths)
-        keys, in_window = np.unique(self._pair(pairs, words)[words >= 0], return_counts=True)
-        pairs, words = np.divmod(keys, len(self._vocabulary))
-        at, held = find(self._held, self._pair(items[pairs], words))
+        terms, pairs = term_at[ranges(starts, lengths)], np.repeat(np.arange(len(starts)), lengths)
+        keys, in_window = np.unique(self._pair(pairs, terms)[terms >= 0], return_counts=True)
+        pairs, terms = np.divmod(keys, len(self._vocabulary))
+        at, held = find(self._held, self._pair(items[pairs], terms))
         common = np.minimum(in_window, self._times[at] * held)
         foreign = lengths - np.bincount(pairs, common, len(starts))
-        shared = np.bincount(pairs, common * self._weights[words], len(starts))
+        shared = np.bincount(pairs, common * self._weights[terms], len(starts))
         return shared / (self._totals[items] + foreign * self.items.unknown_weight)
