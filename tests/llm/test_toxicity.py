@@ -49,9 +49,15 @@ def test_features_are_scaled_by_log_count_ratios(spark):
     assert ratios[0] == pytest.approx(math.log((2 / 2 + 0.5) / (1 / 4 + 0.5)))
 
 
+def test_ngrams_stay_within_words_and_grow_denser_with_repeats():
+    grams = CharacterGrams(4, 8)
+    assert grams.present(["ab cd"])[1].tolist() == sorted([*grams.present(["ab"])[1], *grams.present(["cd"])[1]])
+    assert grams.present(["ab" + " " * 1996, "ab ab ab" + " " * 1990])[2].tolist() == [1 / 2, 3 / 4]
+
+
 def test_a_text_has_the_same_ngrams_whatever_its_neighbours():
     texts = ["", "a", "größer", "", "abcabcabc"]
-    owners, buckets = CharacterGrams().present(texts)
+    owners, buckets, _ = CharacterGrams().present(texts)
     for number, own in enumerate(texts):
         assert buckets[owners == number].tolist() == CharacterGrams().present([own])[1].tolist()
 
