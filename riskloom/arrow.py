@@ -61,9 +61,9 @@ def map_cogroups(
 def map_column(
     spark: SparkSession, values: Column, function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], kind: str
 ) -> Column:
-    """Stream one column through ``function``. The rest of each row stays in the JVM."""
+    """Stream one column through ``function``, which needs its type hints. The rest of each row stays in the JVM."""
     ship_package(spark)
-    return F.arrow_udf(function, kind, F.ArrowUDFType.SCALAR_ITER)(values)
+    return F.arrow_udf(function, kind)(values)
 
 
 def append_columns(
