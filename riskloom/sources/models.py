@@ -76,7 +76,7 @@ def publish_checkpoint(checkpoints: DataFrame, tensors: DataFrame, path: str, ch
 def save_bundle(spark: SparkSession, models: Sequence[RiskModel], path: str) -> None:
     """Replace the bundle at ``path``. An external encoder that is a Python function has to be supplied again."""
     rows = small_frame(spark, (row for model in models for row in _bundle_rows(model)), _BUNDLE)
-    replacing(rows).parquet(path)
+    replacing(rows.coalesce(2)).option("parquet.enable.dictionary#tensor_values.list.element", False).parquet(path)
 
 
 def bundle_tensors(spark: SparkSession, path: str) -> DataFrame:

@@ -17,7 +17,9 @@ from riskloom.cli import main
 from riskloom.design import Design
 from riskloom.kernels.descent import Descent, State, fresh_weights, pool_views
 from riskloom.kernels.encoders import OnnxBackbone
+from riskloom.kernels.tallies import tally, tally_metrics
 from riskloom.operators.encoding import pool_pictures
+from riskloom.operators.run_logs import logit_metrics
 from riskloom.operators.scoring import cohort_samples, score_samples
 from riskloom.operators.synthetic import generate_cohort
 from riskloom.operators.training import Trainer
@@ -33,7 +35,7 @@ from riskloom.sources.output import Output
 from riskloom.sources.tables import read_table, read_tables
 from riskloom.spec import CLINICAL, LABEL, FeatureSpec
 from tests import brute_force
-from tests.support import dicts, keyed, stored, written_behind
+from tests.support import dicts, frame, keyed, stored, written_behind
 
 BRIEF = TrainSettings(lr=1e-3, max_epochs=3, fine_tune_epoch=1)
 IN_TEST = "split_name = 'test'"
@@ -106,6 +108,15 @@ def test_steps_are_those_of_adamw_also_across_rounds():
     assert descent.weights["tab1.weight"] == approx(expected)
 
 
+def test_metrics_at_hand_equal_the_distributed_ones(spark):
+    draw = np.random.default_rng(0)
+    logits = draw.normal(0, 2, 500).round(1)
+    targets = (draw.normal(0, 2, 500) < logits).astype(int)
+    rows = frame(spark, "logit double, y_true int", *zip(logits, targets))
+    (expected,) = dicts(logit_metrics(rows, [], 0.3, 1.5).drop("n_samples"))
+    assert tally_metrics(*tally(logits, targets), 0.3, 1.5) == approx(expected, rel=1e-12)
+
+
 def test_the_rate_decays_and_drops():
     settings = TrainSettings()
     assert [settings.rate_at(epoch) for epoch in (0, 10, 15, 30)] == approx([1e-4, 7.525e-6, 5.35e-6, 1e-6])
@@ -366,7 +377,7 @@ def test_proposed_settings_fill_the_search_space(spark):
 def test_a_search_prunes_by_the_median_and_resumes(spark, tiny, tmp_path, monkeypatch):
     arguments = read_table(spark, tiny, "ehr_records"), None, str(tmp_path), None, TrainSettings(max_epochs=3)
     first = keyed(search_settings(*arguments, n_trials=6)["trials"].drop("is_best"), "trial_no")
-    fitted = stop_after(monkeypatch, Trainer, "fit", math.inf)
+    fitted = stop_after(monkeypatch, Trainer, "trial", math.inf)
     tables = search_settings(*arguments, n_trials=10)
     trials, scores = keyed(tables["trials"], "trial_no"), keyed(tables["scores"], "trial_no", "epoch_no")
 
