@@ -33,9 +33,9 @@ WITH columns AS (
         if(regexp_full_match(token, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'), token, NULL) AS digits,
         try_cast(digits AS DOUBLE) AS number,
         regexp_extract(digits, '([0-9]*)[.]?([0-9]*)(?:[eE](.*))?$', ['units', 'decimals', 'exponent']) AS parts,
-        rtrim(parts.units || parts.decimals, '0') AS significant,
+        rtrim(parts['units'] || parts['decimals'], '0') AS significant,
         significant = ''
-            OR len(significant) - len(parts.units) <= coalesce(try_cast(parts.exponent AS DOUBLE), 0) AS whole,
+            OR len(significant) - len(parts['units']) <= coalesce(try_cast(parts['exponent'] AS DOUBLE), 0) AS whole,
         isfinite(number) AND CASE kind
             WHEN 'int' THEN whole AND try_cast(digits AS INT) IS NOT NULL
             WHEN 'bigint' THEN whole AND try_cast(digits AS BIGINT) IS NOT NULL
