@@ -22,7 +22,7 @@ def smallest_reachable(edges: DataFrame, scratch: Scratch, edges_per_task: int =
 
     Rounds alternate the small-star and large-star steps of Kiveris et al. (2014) until only stars are left.
     The small-star step contracts all that is connected inside a task, so few rounds are needed. Each round
-    is stored in ``scratch``.
+    is stored in ``scratch``. A graph of at most ``edges_per_task`` edges takes a single contraction.
     """
     ends = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     edges = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
@@ -31,6 +31,8 @@ def smallest_reachable(edges: DataFrame, scratch: Scratch, edges_per_task: int =
     def contract(df: DataFrame) -> DataFrame:
         return map_batches(df, lambda batches: _contract(batches, edges_per_task), _EDGES)
 
+    if tasks == 1:
+        return contract(edges.coalesce(1))
     while True:
         # Contracting before the shuffle too leaves a hub with one edge from each task.
         edges = scratch.store(contract(contract(edges).repartition(tasks, "node")))

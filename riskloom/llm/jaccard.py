@@ -69,7 +69,7 @@ def jaccard_components(
         matrix = scratch.store(_token_group_matrix(sets, share, group_tokens))
         links = scratch.store(_search(matrix, share))
         roots = smallest_reachable(links.select("id", "other"), scratch)
-        return materialize(_per_document(sets, scratch.store(_per_twins(sets, links, roots))))
+        return materialize(_per_document(sets, _per_twins(sets, links, roots)))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -186,7 +186,8 @@ def _search(matrix: DataFrame, threshold: Fraction) -> DataFrame:
 def _per_twins(sets: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
     """The component and link count of all interchangeable documents that have any link."""
     counts = links.groupBy(F.col("id").alias("doc_id")).agg(F.sum("n_links").alias("n_links"))
-    linked = counts.join(roots.toDF("doc_id", "root"), "doc_id", "left").join(sets.select("doc_id", "twins"), "doc_id")
+    linked = counts.join(roots.toDF("doc_id", "root").hint("merge"), "doc_id", "left")
+    linked = linked.join(sets.select("doc_id", "twins").dropna(), "doc_id")
     return linked.select("twins", F.coalesce("root", "doc_id").alias("component_id"), "n_links")
 
 
