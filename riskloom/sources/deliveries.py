@@ -35,10 +35,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Empty lines and headers are skipped. A rejected line has a ``reason``, the first of field_count,
     bad_value, missing_required and bad_label that applies, and the leftmost ``column_name`` at fault.
     """
-    values = {
-        name: _typed(F.get("_numbers", place), F.get("_tokens", place), kind)
-        for place, (name, kind) in enumerate(COHORT_COLUMNS.items())
-    }
+    values = {name: _typed(place, kind) for place, (name, kind) in enumerate(COHORT_COLUMNS.items())}
+    integers = [place for place, kind in enumerate(COHORT_COLUMNS.values()) if kind != "double"]
     conditions, reasons, columns = zip(*_faults())
     skipped = F.col("line_text").isin("", "\r") | F.col("line_text").startswith("patient_id,")
     first_fault = F.when(skipped, None)
@@ -51,6 +49,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         lines.withColumn("_text", F.concat(F.regexp_replace("line_text", r"\r\z", ""), F.lit(",")))
         .withColumn("_tokens", _tokens(F.col("_text")))
         .withColumn("_numbers", F.transform("_tokens", _number))
+        .withColumn("_whole", F.transform("_tokens", lambda token, place: place.isin(integers) & _is_whole(token)))
         .withColumns(values)
         # Catalyst would copy a projection into every later filter; behind a generator a line is parsed once.
         .withColumn("_fault", F.explode(F.array(first_fault)))
@@ -106,11 +105,12 @@ def _number(token: Column) -> Column:
     return F.when(~token.isin(*NULL_WORDS), token.cast("double"))
 
 
-def _typed(number: Column, token: Column, kind: str) -> Column:
+def _typed(place: int, kind: str) -> Column:
     """A field as a value of the column type ``kind``; null if it is absent or does not fit."""
+    number, token = F.get("_numbers", place), F.get("_tokens", place)
     if kind == "double":
         return F.when(F.abs(number) < math.inf, number)
-    whole = F.when(~_is_whole(token), None)
+    whole = F.when(~F.get("_whole", place), None)
     if kind == "int":
         return whole.when(number.between(-(2.0**31), 2.0**31 - 1), number.cast(kind))
     # A double does not hold all the digits of a large bigint.
