@@ -108,7 +108,8 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
         F.max(F.when(beyond, F.expr("tokens_longer + n_docs * n_tokens")).otherwise(0)).alias("tokens_beyond"),
     )
     lost = F.col("tokens_beyond") - limit * F.col("docs_cut")
-    return sums.withColumns({"tokens_kept": F.col("total_tokens") - lost, "tokens_lost": lost}).drop("total_tokens")
+    kept = F.col("total_tokens") - lost
+    return sums.select(limit, "docs_cut", kept.alias("tokens_kept"), lost.alias("tokens_lost"))
 
 
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:
