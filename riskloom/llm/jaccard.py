@@ -8,6 +8,8 @@
 4. A group visits the groups with which it shares a leading token. Each of its members is a query, whose overlap
    with the visited union bounds its similarity to all members there; only if that bound allows it is the group
    opened. The grouping decides how much work is saved, never which links are found.
+5. Counting links takes every visit. Components alone do not: one visit per group connects most of a crowd of near
+   copies, which is then regrouped as a cluster that only the sets outside it still have to search.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from riskloom.arrow import arrow_schema, map_batches
 from riskloom.llm.components import smallest_reachable
 from riskloom.llm.corpus import keep_ids, one_row_per_id, rows_of, sized_runs
 from riskloom.llm.counting import Blocking, CountedBlock, join_counts
+from riskloom.llm.group_visits import CROWD, all_visits, scouting_visits, take_turns
 from riskloom.llm.hashing import as_sets, hash_shingles
 from riskloom.llm.token_groups import Group, Member, Search, leading_tokens, least_overlap, narrow_groups
 from riskloom.operators.skew import lookup
@@ -35,7 +38,7 @@ from riskloom.sources.scratch import Scratch
 
 _SETS = "doc_id long, n_shingles long, twins binary, signature long, shared binary"
 _MATRIX = (
-    "group_id long, bytes long, smallest long, largest long, leading array<long>, "
+    "group_id long, cluster long, bytes long, smallest long, largest long, leading array<long>, "
     "members struct<ids binary, copies binary, sizes binary, union binary, bitmaps binary>"
 )
 _LINKS = "id long, other long, n_links long"
@@ -50,6 +53,7 @@ def jaccard_components(
     threshold: float = 0.8,
     group_tokens: int = 1 << 20,
     blocking: Blocking = Blocking(),
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more; lose no link.
 
@@ -59,22 +63,23 @@ def jaccard_components(
 
     Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its
     own included) and ``n_links`` (the other documents that it links with directly). ``group_tokens`` bounds
-    the tokens of a group's members together; like ``blocking`` it changes only the plan.
+    the tokens of a group's members together; like ``blocking`` it changes only the plan. Without ``count_links``
+    there is no ``n_links``, and the same components are found without comparing near copies pair by pair.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1.")
     share = Fraction(threshold).limit_denominator(10**6)
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         sets = scratch.store(_shared_sets(docs, shingle_words, share, blocking))
-        matrix = scratch.store(_token_group_matrix(sets, share, group_tokens))
-        links = scratch.store(_search(matrix, share))
+        links = _links(_distinct_sets(sets), share, group_tokens, count_links, scratch)
         roots = smallest_reachable(links.select("id", "other"), scratch)
-        return materialize(_per_document(sets, _per_twins(sets, links, roots)))
+        components = _per_document(sets, _per_twins(sets, links, roots))
+        return materialize(components if count_links else components.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row, with all its columns, for the smallest id of each component. Documents without words all stay."""
-    firsts = jaccard_components(docs, shingle_words, threshold).where("doc_id = component_id")
+    firsts = jaccard_components(docs, shingle_words, threshold, count_links=False).where("doc_id = component_id")
     return keep_ids(one_row_per_id(docs), firsts, "left_semi")
 
 
@@ -106,16 +111,49 @@ def _signature(tokens: np.ndarray, frequencies: np.ndarray) -> int:
     return int(tokens[first:end].min())
 
 
-def _token_group_matrix(sets: DataFrame, threshold: Fraction, group_tokens: int) -> DataFrame:
-    """One row per group. Range partitioning spreads a frequent signature over as many tasks as it needs."""
+def _distinct_sets(sets: DataFrame) -> DataFrame:
+    """One row, under their smallest ``id``, for all the ``copies`` that are interchangeable."""
     alike = [F.first(name).alias(name) for name in ("n_shingles", "signature", "shared")]
-    distinct = sets.where(F.col("twins").isNotNull()).groupBy("twins")
-    members = distinct.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), *alike).drop("twins")
-    order = ["signature", "n_shingles", "id"]
+    twins = sets.where(F.col("twins").isNotNull()).groupBy("twins")
+    return twins.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), *alike).drop("twins")
+
+
+def _links(members: DataFrame, threshold: Fraction, group_tokens: int, counted: bool, scratch: Scratch) -> DataFrame:
+    """Edges that span all links. Their ``n_links`` add up to each set's number of links only if ``counted``."""
+
+    def search(matrix: DataFrame, visits: DataFrame) -> DataFrame:
+        return scratch.store(_search(take_turns(matrix, visits, turn_bytes=8 * group_tokens), threshold))
+
+    def search_everywhere(matrix: DataFrame) -> DataFrame:
+        return search(matrix, scratch.store(all_visits(matrix, threshold, scratch)))
+
+    unclustered = members.withColumn("cluster", F.lit(None).cast("long"))
+    matrix = scratch.store(_token_group_matrix(unclustered, threshold, group_tokens))
+    if counted or (scouts := scratch.store(scouting_visits(matrix))).isEmpty():
+        return search_everywhere(matrix)
+    scouted = search(matrix, scouts)
+    clustered = members.join(_clusters(scouted, scratch), "id", "left")
+    return scouted.union(search_everywhere(scratch.store(_token_group_matrix(clustered, threshold, group_tokens))))
+
+
+def _clusters(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """``id`` and ``cluster`` of the sets that ``links`` connect to a crowd of others."""
+    children = scratch.store(smallest_reachable(links.select("id", "other"), scratch)).toDF("id", "cluster")
+    large = children.groupBy("cluster").count().where(F.col("count") >= CROWD).select("cluster")
+    return lookup(children, large, ["cluster"]).unionByName(large.withColumn("id", F.col("cluster")))
+
+
+def _token_group_matrix(members: DataFrame, threshold: Fraction, group_tokens: int) -> DataFrame:
+    """One row per group. Range partitioning spreads a frequent signature over as many tasks as it needs."""
+    order = ["cluster", "signature", "n_shingles", "id"]
     fields = arrow_schema(_MATRIX)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (_matrix_row(group, threshold) for group in _groups(rows_of(batches), group_tokens))
+        rows = (
+            _matrix_row(group, cluster, threshold)
+            for (cluster, _), alike in groupby(rows_of(batches), itemgetter("cluster", "signature"))
+            for group in _groups(alike, group_tokens)
+        )
         for run in sized_runs(rows, itemgetter("bytes"), _BATCH_BYTES):
             yield pa.RecordBatch.from_pylist(run, fields)
 
@@ -123,20 +161,20 @@ def _token_group_matrix(sets: DataFrame, threshold: Fraction, group_tokens: int)
 
 
 def _groups(rows: Iterable[dict], group_tokens: int) -> Iterator[Sequence[Member]]:
-    """Consecutive sets of one signature, cut where their tokens reach ``group_tokens``."""
-    for _, same in groupby(rows, itemgetter("signature")):
-        for run in sized_runs(map(_member, same), lambda member: max(member.size, _LEAST_MEMBER_TOKENS), group_tokens):
-            yield from narrow_groups(run)
+    """Consecutive sets, cut where their tokens reach ``group_tokens``."""
+    for run in sized_runs(map(_member, rows), lambda member: max(member.size, _LEAST_MEMBER_TOKENS), group_tokens):
+        yield from narrow_groups(run)
 
 
 def _member(row: dict) -> Member:
     return Member(row["id"], row["copies"], row["n_shingles"], np.frombuffer(row["shared"], "<i8"))
 
 
-def _matrix_row(members: Sequence[Member], threshold: Fraction) -> dict:
+def _matrix_row(members: Sequence[Member], cluster: int | None, threshold: Fraction) -> dict:
     columns = Group.of(members).to_columns()
     return {
         "group_id": members[0].id,
+        "cluster": cluster,
         "bytes": sum(map(len, columns.values())),
         "smallest": members[0].size,
         "largest": members[-1].size,
@@ -145,34 +183,17 @@ def _matrix_row(members: Sequence[Member], threshold: Fraction) -> dict:
     }
 
 
-def _visits(matrix: DataFrame, threshold: Fraction) -> DataFrame:
-    """The groups that share a leading token and have compatible sizes. The lighter one visits the heavier."""
-    entries = matrix.select(
-        F.explode("leading").alias("token"), F.struct("bytes", "group_id").alias("weight"), "smallest", "largest"
-    )
-    meet = (
-        (F.col("guest.token") == F.col("host.token"))
-        & (F.col("guest.weight") < F.col("host.weight"))
-        & (F.col("guest.largest") * threshold.denominator >= F.col("host.smallest") * threshold.numerator)
-        & (F.col("host.largest") * threshold.denominator >= F.col("guest.smallest") * threshold.numerator)
-    )
-    pairs = entries.alias("guest").join(entries.alias("host").hint("merge"), meet)
-    return pairs.select("guest.weight.group_id", F.col("host.weight.group_id").alias("host_id")).distinct()
-
-
-def _search(matrix: DataFrame, threshold: Fraction) -> DataFrame:
-    """Edges that span all links, and link counts. Visitors stream past their host, which arrives first."""
-    hosts = matrix.select(F.col("group_id").alias("host_id"), F.lit(False).alias("visits"), "members")
-    guests = _visits(matrix, threshold).hint("merge").join(matrix, "group_id")
-    meetings = hosts.union(guests.select("host_id", F.lit(True), "members"))
+def _search(turns: DataFrame, threshold: Fraction) -> DataFrame:
+    """Edges and link counts from each turn, in which guests stream past their host."""
 
     def found(rows: Iterable[dict]) -> Iterator[tuple[int, int, int]]:
-        for _, meeting in groupby(rows, itemgetter("host_id")):
-            groups = (Group.from_columns(row["members"]) for row in meeting)
-            search = Search(next(groups), threshold)
-            yield from search.among_members()
-            for queries in groups:
-                yield from search.from_outside(queries)
+        for _, turn in groupby(rows, itemgetter("host_id", "turn")):
+            host = next(turn)
+            search = Search(Group.from_columns(host["members"]), threshold)
+            if host["unsearched"]:
+                yield from search.among_members()
+            for guest in turn:
+                yield from search.from_outside(Group.from_columns(guest["members"]))
             yield from search.member_links()
 
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +201,7 @@ def _search(matrix: DataFrame, threshold: Fraction) -> DataFrame:
         while some := list(islice(links, 1 << 16)):
             yield pa.record_batch(list(np.array(some, np.int64).T), names=["id", "other", "n_links"])
 
-    return map_batches(meetings.repartition("host_id").sortWithinPartitions("host_id", "visits"), search_all, _LINKS)
+    return map_batches(turns, search_all, _LINKS)
 
 
 def _per_twins(sets: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from riskloom.llm import group_visits
 from riskloom.llm.components import smallest_reachable
 from riskloom.llm.counting import Blocking
 from riskloom.llm.jaccard import drop_near_duplicates, jaccard_components
@@ -13,6 +14,8 @@ from riskloom.sources.scratch import Scratch
 from tests.llm.support import corpus, edited, numbered, prose, with_clashes, words_of
 from tests.support import dicts, frame, keyed
 
+MATRIX = "group_id long, cluster long, bytes long, smallest long, largest long, leading array<long>, members long"
+
 
 def components_of(nodes, links):
     roots = {node: node for node in nodes}
@@ -33,11 +36,9 @@ def all_pairs(texts, width, threshold):
         doc: {tuple(words[i : i + width]) for i in range(max(len(words) - width, 0) + 1) if words}
         for doc, words in ((doc, words_of(text)) for doc, text in texts.items())
     }
-    links = [
-        (a, b)
-        for a, b in combinations(sets, 2)
-        if sets[a] and Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= Fraction(str(threshold))
-    ]
+    share = Fraction(str(threshold))
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
+    links = [(a, b) for a, b, common in overlaps if common and common >= share * (len(sets[a]) + len(sets[b]) - common)]
     roots, ends = components_of(sets, links), [end for link in links for end in link]
     return {
         doc: {"doc_id": doc, "n_shingles": len(sets[doc]), "component_id": roots[doc], "n_links": ends.count(doc)}
@@ -69,6 +70,36 @@ def test_links_and_components_equal_those_of_all_pairs(spark, sliced, tangled, w
     assert keyed(found, "doc_id") == all_pairs(tangled, width, threshold)
 
 
+def test_components_are_the_same_when_crowds_are_scouted(spark, sliced, tangled):
+    crowd = {5000 + n: edited(prose("crowd", 120), n, n % 7) for n in range(300)}
+    texts = tangled | crowd
+    found = jaccard_components(corpus(spark, *texts.items()), 5, 0.8, group_tokens=1000, count_links=False)
+    expected = {doc: row["component_id"] for doc, row in all_pairs(texts, 5, 0.8).items()}
+    assert found.columns == ["doc_id", "n_shingles", "component_id"]
+    assert dict(found.select("doc_id", "component_id").collect()) == expected
+
+
+def test_a_cluster_is_visited_only_from_outside(spark, monkeypatch):
+    monkeypatch.setattr(group_visits, "_GUESTS_PER_PIECE", 16)
+    cluster = [(group, 0, 500, 10, 10, [7], group) for group in range(50)]
+    others = [(50, None, 1, 10, 10, [7], 50), (51, None, 2, 9, 9, [7, 8], 51), (52, None, 3, 99, 99, [7], 52)]
+    with Scratch(spark, "test") as scratch:
+        visits = group_visits.all_visits(frame(spark, MATRIX, *cluster, *others), Fraction(4, 5), scratch).collect()
+    expected = [(guest, host) for guest in (50, 51) for host in range(50)] + [(50, 51)]
+    assert sorted(map(tuple, visits)) == sorted(expected)
+
+
+def test_a_crowd_is_scouted_with_one_visit_each_and_its_host_takes_turns(spark):
+    matrix = frame(spark, MATRIX, *((group, None, 100, 10, 10, [7, 1000 + group // 2], group) for group in range(201)))
+    visits = group_visits.scouting_visits(matrix)
+    assert sorted(map(tuple, visits.collect())) == [(group, 200) for group in range(200)]
+    rows = dicts(group_visits.take_turns(matrix, visits, turn_bytes=2000).where("host_id = 200"))
+    hosts = sorted((row["turn"], row["unsearched"]) for row in rows if not row["is_guest"])
+    guests = [row["turn"] for row in rows if row["is_guest"]]
+    assert hosts == [(turn, turn == 0) for turn in range(10)]
+    assert len(guests) == 200 and all(0 < guests.count(turn) < 40 for turn in range(10))
+
+
 def test_the_threshold_itself_links_and_odd_ids_are_settled(spark):
     ten, nine, eight = "a b c d e f g h i j", "a b c d e f g h i", "a b c d e f g h"
     docs = corpus(spark, (3, ten), (2, nine), (2, nine), (1, eight), (1, "a"), (None, ten))
