@@ -204,3 +204,22 @@ def test_the_audit_writes_every_table(spark, tiny, tmp_path):
     for tuned in run_sql(tiny, evaluation_sql.youden(evaluation_sql.VALID, "model_id")).to_pylist():
         for name in ("threshold", "sensitivity", "specificity"):
             assert report[tuned["model_id"]][name] == approx(tuned[name])
+
+
+def test_the_audit_of_a_prediction_log_agrees_with_each_measure_alone(spark, tiny):
+    report = keyed(evaluation.prediction_audit(spark, tiny), "model_id")
+    statements = {
+        "auc_roc": evaluation_sql.ROC_AREAS,
+        "brier_score": evaluation_sql.BRIER_SCORES,
+        "threshold": evaluation_sql.youden(evaluation_sql.VALID, "model_id"),
+    }
+    two_classes = {model: row for model, row in report.items() if row["n_positive"] and row["n_negative"]}
+    assert two_classes
+    for name, sql in statements.items():
+        expected = {row["model_id"]: row[name] for row in run_sql(tiny, sql).to_pylist()}
+        assert all(row[name] == approx(expected[model]) for model, row in two_classes.items())
+    for model, row in report.items():
+        if model in two_classes:
+            assert 0 <= row["auc_roc_lo"] <= row["auc_roc"] <= row["auc_roc_hi"] <= 1
+        else:
+            assert (row["threshold"], row["auc_roc"], row["auc_roc_lo"], row["pr_auc"]) == (0.5, None, None, None)
