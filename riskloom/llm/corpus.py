@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.llm.hashing import utf8
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SLICE_BYTES = 1 << 18
@@ -58,6 +60,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def decoded(texts: pa.Array) -> list[str]:
+    """Non-null texts as strings. Spark does not check its strings, so malformed UTF-8 becomes U+FFFD here."""
+    return [text.decode(errors="replace") for text in utf8(texts)]
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a column into runs of whole texts that are short enough for their work arrays to stay in the cache."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)

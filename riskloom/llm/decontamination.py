@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.arrow import arrow_schema, map_batches, small_frame
-from riskloom.llm.corpus import id_and_text, keep_ids, short_batches, text_or_empty
+from riskloom.llm.corpus import decoded, id_and_text, keep_ids, short_batches, text_or_empty
 from riskloom.llm.hashing import Hashes, run_starts
 from riskloom.llm.item_windows import ItemIndex, Items, Matches, Matching
 from riskloom.operators.skew import lookup
@@ -41,7 +41,8 @@ def find_leaks(
     In an item, a shingle that ``n`` distinct items hold weighs ``1 / (1 + log2(n))``, so that a shared question
     template counts for little. Whatever else a window holds weighs 1. Items without an id or with fewer words
     than a shingle match nothing, and repeated items count once. Each document row is searched on its own text.
-    The corpus is read once for every ``shard_shingles`` shingles of the benchmark.
+    Malformed UTF-8 is read as the replacement character. The corpus is read once for every ``shard_shingles``
+    shingles of the benchmark.
     """
     spark = docs.sparkSession
     texts = spread(id_and_text(docs))
@@ -69,7 +70,7 @@ def _item_shingles(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in short_batches(batches):
-            shingles = matching.shingles(batch["text"].to_pylist())
+            shingles = matching.shingles(decoded(batch["text"]))
             rows = batch.select(["item_id", "wording"]).take(shingles.owners)
             rows = rows.append_column("place", pa.array(shingles.places))
             yield rows.append_column("shingle", pa.array(shingles.values.view(np.int64)))
@@ -95,7 +96,7 @@ def _search(texts: DataFrame, shared: Broadcast) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in short_batches(batches):
-            if parts := [_best(part) for part in index.match(batch["text"].to_pylist())]:
+            if parts := [_best(part) for part in index.match(decoded(batch["text"]))]:
                 best = _best(Matches(*map(np.concatenate, zip(*parts))))
                 ids = [batch["doc_id"].take(best.texts), index.items.ids[best.items]]
                 ends = best.starts + best.lengths + index.matching.shingle_words - 1

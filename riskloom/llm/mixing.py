@@ -64,7 +64,8 @@ def mix_sources(
 
     A null source is a source of its own, and there may be ``MOST_SOURCES`` of them. A document without words is
     never drawn. Rows that repeat an id count once, as the longest of them. The result depends only on the rows
-    and the arguments, not on their order or partitioning.
+    and the arguments, not on their order or partitioning. Malformed UTF-8 in the name of a source is read as the
+    replacement character.
     """
     if budget_share < 0 or min(max_repeats, block_words, shard_words) < 1:
         raise ValueError("The budget must not be negative, and repeats, blocks and shards must be at least 1.")
@@ -108,7 +109,7 @@ def capped_targets(sizes: Sequence[int], weights: Sequence[float], budget: Fract
 
 def _merit() -> Column:
     """Orders the rows that share an id: by length, and then in an arbitrary but fixed way."""
-    text, source = text_or_empty(), F.col("source").cast("string")
+    text, source = text_or_empty(), F.make_valid_utf8(F.col("source").cast("string"))
     return F.struct(F.octet_length(text).alias("bytes"), F.xxhash64(text).alias("hash"), source.alias("source"))
 
 

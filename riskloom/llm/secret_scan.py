@@ -54,6 +54,7 @@ def redact_secrets(
 
     Rows without findings, null texts included, stay as they are. In the others ``length_column``, if ``docs`` has
     it, becomes the new length. Repeated rows stay repeated, and rows without a ``doc_id`` are redacted too.
+    In a text that is masked, malformed UTF-8 becomes the replacement character.
     """
     key, blob, spans = (unused_name(docs, name) for name in ("found_id", "found_blob", "found_spans"))
     scanned = scan_secrets(docs, ledger, rules).where(F.size("spans") > 0)
@@ -163,7 +164,8 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     UTF-32 every code point has four bytes, so these pieces are cut without walking the text again.
     """
     ends = F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long"))
-    starts = F.array_append(spans["start"], F.length(text).cast("long"))
+    # The count of characters can fall short in malformed UTF-8, but that of bytes always reaches the end.
+    starts = F.array_append(spans["start"], F.octet_length(text).cast("long"))
     between = F.arrays_zip(ends.alias("start"), starts.alias("end"))
     outside = F.filter(between, lambda piece: piece["start"] <= piece["end"])
 

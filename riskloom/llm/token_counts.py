@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.arrow import map_batches
-from riskloom.llm.corpus import short_batches, text_or_empty
+from riskloom.llm.corpus import decoded, short_batches, text_or_empty
 from riskloom.runtime import materialize, spread
 
 # How text is cut into pieces before byte-pair merging, for rank files, which do not say so themselves.
@@ -50,7 +50,7 @@ def token_lengths(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] =
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(shared.value)
         for batch in short_batches(batches):
-            lengths = pa.array([len(encode(text)) for text in batch["text"].to_pylist()], pa.int64())
+            lengths = pa.array([len(encode(text)) for text in decoded(batch["text"])], pa.int64())
             yield batch.append_column("n_tokens", lengths).drop_columns("text")
 
     return map_batches(spread(rows), measure, rows.drop("text").schema.add("n_tokens", "long"))
@@ -59,7 +59,8 @@ def token_lengths(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] =
 def length_histogram(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per encoded length ``n_tokens`` that occurs, with the figures for a context limit of that length.
 
-    Every row counts, with or without an id and however often repeated; a null text has length 0.
+    Every row counts, with or without an id and however often repeated; a null text has length 0. Malformed
+    UTF-8 is encoded as the replacement character.
 
     ``n_docs`` documents have this length. ``docs_longer`` and ``tokens_longer`` are suffix sums over greater
     lengths. ``quantile`` is the share of documents that fit, and ``truncated_tokens`` the total if every document

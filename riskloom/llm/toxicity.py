@@ -3,6 +3,7 @@
 This is the NB-weighted linear model of Wang and Manning (2012). Characters need no tokenizer, so one model
 serves every language that the labels cover and sees through inflections. Each n-gram gives two features:
 its presence, which no length of text dilutes, and its density, which tells abuse from a chance occurrence.
+Malformed UTF-8 is read as the replacement character.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.arrow import map_batches, map_column
-from riskloom.llm.corpus import id_and_text, identified, short_batches, text_or_empty, text_slices
+from riskloom.llm.corpus import decoded, id_and_text, identified, short_batches, text_or_empty, text_slices
 from riskloom.llm.hashing import bounds_of
 from riskloom.runtime import cached, spread
 from riskloom.sources.scratch import Scratch
@@ -85,7 +86,7 @@ class ToxicityModel:
             for texts in columns:
                 logits = np.full(len(texts), self.intercept)
                 for rows in text_slices(texts):
-                    owners, buckets, densities = self.grams.present(texts[rows].to_pylist(), wanted)
+                    owners, buckets, densities = self.grams.present(decoded(texts[rows]), wanted)
                     presence, density = self.weights[np.searchsorted(self.buckets, buckets)].T
                     logits[rows] += np.bincount(owners, presence + density * densities, rows.stop - rows.start)
                 yield pa.array(np.exp(-np.logaddexp(0, -logits)))
@@ -162,7 +163,7 @@ def _log_count_ratios(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 << grams.bits, np.int32)
         for batch in short_batches(batches):
-            owners, buckets, _ = grams.present(batch["text"].to_pylist())
+            owners, buckets, _ = grams.present(decoded(batch["text"]))
             np.add.at(counts, 2 * buckets + batch["toxic"].to_numpy()[owners], np.int32(1))
         clean, toxic = counts[::2], counts[1::2]
         seen = np.flatnonzero(clean | toxic)
@@ -187,7 +188,7 @@ def _vectors(examples: DataFrame, grams: CharacterGrams, buckets: np.ndarray, ra
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = grams.mask(buckets)
         for batch in short_batches(batches):
-            owners, held, densities = grams.present(batch["text"].to_pylist(), wanted)
+            owners, held, densities = grams.present(decoded(batch["text"]), wanted)
             slots = np.searchsorted(buckets, held)[:, None]
             indices = (2 * slots + [0, 1]).astype(np.int32).ravel()
             values = (ratios[slots] * np.column_stack([np.ones_like(densities), densities])).ravel()

@@ -46,7 +46,8 @@ def write_warc(
     The payload is the HTML in UTF-8, empty if null. Among equal payloads of ``min_revisit_bytes`` or more, the
     smallest page id gets a ``response`` record and the other ids get ``revisit`` records that refer to it. Repeated
     rows get repeated records, rows without an id none. A URL is percent-encoded where it must be, and an absent
-    one becomes ``urn:page:<id>``. A file holds about ``archive_bytes`` of records before compression.
+    one becomes ``urn:page:<id>``. Malformed UTF-8 is kept byte for byte in a payload and becomes the replacement
+    character in a URL. A file holds about ``archive_bytes`` of records before compression.
 
     The files go through Spark's own commit, so any file system works and a retried task leaves nothing behind.
     """
@@ -63,7 +64,7 @@ def write_warc(
     payload = text_or_empty("html").cast("binary")
     captures = pages.where(F.col("page_id").isNotNull()).select(
         F.col("page_id").cast("long").alias("page_id"),
-        F.col("url").cast("string").alias("url"),
+        F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         payload.alias("payload"),
         F.unhex(F.sha2(payload, 256)).alias("digest"),
     )
