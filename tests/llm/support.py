@@ -2,17 +2,20 @@
 
 import random
 import re
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from tests.support import frame
 
 DOCS = "doc_id long, text string"
+TURNS = "conv_id long, turn long, role string, text string"
 
 # Names that the operators use for their own columns.
 CLASHING = (
     "score", "size", "block", "words", "turn", "start", "spans", "blob_id", "found_id", "listed_id", "component_id",
     "n_tokens", "name", "label", "rank", "row", "digest", "payload", "toxic", "item_id", "shard", "_salt",
+    "stretch", "turns", "place", "symbols", "cost", "audit", "piece_no", "path", "count", "phrase",
 )
 
 
@@ -50,3 +53,15 @@ def lower_ascii(text):
 
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", lower_ascii(text))
+
+
+def by_conversation(rows):
+    """Each conversation's ``(turn, role, text)`` in order, with empty roles and texts for null ones."""
+    conversations = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        if conv_id is not None:
+            conversations[conv_id].append((turn, role or "", text or ""))
+    return {
+        conv_id: sorted(own, key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+        for conv_id, own in conversations.items()
+    }
