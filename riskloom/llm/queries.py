@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.backoff import backoff_scores
+from riskloom.llm.collocations import mine_collocations
 from riskloom.llm.decontamination import find_leaks
 from riskloom.llm.jaccard import jaccard_components
 from riskloom.llm.license_scan import scan_licenses
@@ -120,3 +121,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it contains, with the passage's place and similarity."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those that occur 30 times or more."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
