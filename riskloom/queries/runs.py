@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import run_logs, selection
 from riskloom.operators.ordering import Slices, plan_slices
+from riskloom.operators.proposals import propose_settings
 from riskloom.runtime import fresh_folder
 from riskloom.sources.output import write_table
 from riskloom.sources.tables import read_table
@@ -61,3 +62,11 @@ def trial_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning trial of every study, with its settings."""
     return selection.best_trials(read_table(spark, data_dir, "trials"), _scores(spark, data_dir))
+
+
+def study_next_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settings that every stored study should try next, learned from its finished trials."""
+    trials = read_table(spark, data_dir, "trials")
+    valued = trials.join(selection.trial_values(_scores(spark, data_dir)), "trial_id").select("*", "params.*")
+    asked = trials.select("study_id", F.lit(0).alias("proposal_no")).distinct()
+    return propose_settings(valued, asked).drop("proposal_no")

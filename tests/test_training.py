@@ -2,7 +2,6 @@
 
 import math
 import os
-import statistics
 import subprocess
 import sys
 from dataclasses import replace
@@ -15,19 +14,20 @@ from pytest import approx
 
 from riskloom.cli import main
 from riskloom.design import Design
-from riskloom.kernels.descent import Descent, State, fresh_weights, pool_views
+from riskloom.kernels.descent import Optimiser, Passes, State, focal_losses, fresh_weights, joined, pool_views, tree_sum
 from riskloom.kernels.encoders import OnnxBackbone
-from riskloom.kernels.tallies import tally, tally_metrics
+from riskloom.kernels.tallies import RunningTally, tally, tally_metrics
 from riskloom.operators.encoding import pool_pictures
 from riskloom.operators.run_logs import logit_metrics
 from riskloom.operators.scoring import cohort_samples, score_samples
+from riskloom.operators.steps import Layout
 from riskloom.operators.synthetic import generate_cohort
-from riskloom.operators.training import Trainer
+from riskloom.operators.training import Run, Trainer
 from riskloom.plans.runs import run_model, run_split
-from riskloom.plans.search import propose_trials, search_settings
 from riskloom.plans.training import build_training_set, merge_and_train, train_linear_baseline, train_model
-from riskloom.progress import epochs_certain
+from riskloom.progress import has_ended
 from riskloom.queries import cohort, preparation, streams, training
+from riskloom.runtime import ROWS_PER_TASK_SETTING
 from riskloom.settings import TrainSettings
 from riskloom.sources.models import load_bundle, load_model
 from riskloom.sources.onnx import read_onnx_encoder
@@ -35,7 +35,8 @@ from riskloom.sources.output import Output
 from riskloom.sources.tables import read_table, read_tables
 from riskloom.spec import CLINICAL, LABEL, FeatureSpec
 from tests import brute_force
-from tests.support import dicts, frame, keyed, stored, written_behind
+from tests.support import dicts, frame, keyed, stop_after, stored, written_behind
+from tests.support import settings as session_settings
 
 BRIEF = TrainSettings(lr=1e-3, max_epochs=3, fine_tune_epoch=1)
 IN_TEST = "split_name = 'test'"
@@ -57,55 +58,73 @@ def assert_scores_as_trained(tables, records, files, model):
         assert row["y_prob"] == approx(scored[row["record_no"]]["y_probs"][model.labels.index(row["label"])], abs=1e-4)
 
 
-def stop_after(monkeypatch, owner, method, calls):
-    """Make a method fail from some call on, as if the application had been killed there."""
-    original, seen = getattr(owner, method), []
-
-    def counted(*arguments, **options):
-        seen.append(arguments)
-        if len(seen) > calls:
-            raise InterruptedError
-        return original(*arguments, **options)
-
-    monkeypatch.setattr(owner, method, counted)
-    return seen
-
-
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
     weights = {name: values + draw.normal(0, 0.02, values.shape) for name, values in fresh_weights(5, 10, 2, 0).items()}
     weights |= {"backbone.weight": draw.normal(size=(3, 48)), "backbone.bias": draw.normal(size=3)}
     views, features = draw.normal(size=(6, 10 + 49 * 48)), draw.normal(size=(6, 5))
-    targets = draw.choice([0, 1, np.nan], (6, 2))
+    targets, settings = draw.choice([0, 1, np.nan], (6, 2)), replace(BRIEF, batch_size=6)
 
     def loss(name, change):
         changed = weights | {name: weights[name] + change}
-        descent = Descent(State.fresh(changed), BRIEF, 1, np.random.default_rng(1))
-        logits = descent.forward(pool_views(changed, views)[0], features)
+        logits = Passes(changed, settings, 1, np.random.default_rng(1)).forward(pool_views(changed, views)[0], features)
         right = 1 / (1 + np.exp(np.where(targets, -logits, logits)))
         return np.mean(-np.where(targets, 0.25, 0.75) * (1 - right) ** 2 * np.log(right) * ~np.isnan(targets))
 
-    gradients = Descent(State.fresh(weights), BRIEF, 1, np.random.default_rng(1)).gradients(views, features, targets)
+    _, signal = Passes(weights, settings, 1, np.random.default_rng(1)).signal(views, features, targets)
+    gradients = {name: values for name, values in signal.items() if not name.endswith(("bn_mean", "bn_var"))}
     for name, values in weights.items():
         change = draw.normal(0, 1e-7, values.shape)
         expected = (gradients.get(name, 0) * change).sum()
         assert (loss(name, change) - loss(name, -change)) / 2 == approx(expected, rel=1e-4, abs=1e-14), name
 
 
-def test_steps_are_those_of_adamw_also_across_rounds():
-    draw = np.random.default_rng(0)
-    settings = TrainSettings(lr=0.01, weight_decay=0.1, dropout=0, image_dropout=0, shards=1)
+def test_mini_batches_that_pass_together_give_the_sum_of_their_own_signals():
+    draw, settings = np.random.default_rng(0), TrainSettings(batch_size=4, dropout=0, image_dropout=0)
     weights = {name: values.astype(float) for name, values in fresh_weights(3, 2, 1, 0).items()}
-    descent = Descent(State.fresh(weights), settings, 0, draw)
-    expected, mean, square = descent.weights["tab1.weight"].copy(), 0, 0
+    rows = draw.normal(size=(12, 2)), draw.normal(size=(12, 3)), draw.integers(0, 2, (12, 1))
+    alone = [Passes(weights, settings, 0, draw).signal(*(part[at : at + 4] for part in rows))[1] for at in (0, 4, 8)]
+    for name, total in Passes(weights, settings, 0, draw).signal(*rows)[1].items():
+        assert np.allclose(total, sum(signal[name] for signal in alone)), name
+    assert alone[0]["tab1.bn_var"] == approx((rows[1][:4] @ weights["tab1.weight"].T).var(axis=0, ddof=1))
+
+
+def test_steps_on_single_mini_batches_are_those_of_adamw_and_batch_norm():
+    draw = np.random.default_rng(0)
+    settings = TrainSettings(lr=0.01, weight_decay=0.1, batch_size=8, dropout=0, image_dropout=0)
+    state = State.fresh({name: values.astype(float) for name, values in fresh_weights(3, 2, 1, 0).items()})
+    optimiser, whole = Optimiser(state.shapes, settings, 0, batches=1), slice(None)
+    expected, mean, square, variance = state.weights["tab1.weight"], 0, 0, 1
     for step in (1, 2, 3):
         batch = draw.normal(size=(8, 2)), draw.normal(size=(8, 3)), draw.integers(0, 2, (8, 1))
-        gradient = descent.gradients(*batch)["tab1.weight"]
+        _, signal = Passes(state.weights, settings, 0, draw).signal(*batch)
+        gradient, variance = signal["tab1.weight"], 0.9 * variance + 0.1 * signal["tab1.bn_var"]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         expected = 0.999 * expected - 0.01 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        descent.step(*batch)
-        descent = Descent(descent.state, settings, 0, draw)
-    assert descent.weights["tab1.weight"] == approx(expected)
+        absorbed = optimiser.absorbed(state.numbers, whole, joined(signal, state.shapes), 1)
+        state = replace(state, numbers=optimiser.moved(absorbed, whole, step))
+    assert state.weights["tab1.weight"] == approx(expected) and state.weights["tab1.bn_var"] == approx(variance)
+
+
+def test_a_tree_sum_has_the_same_bits_however_it_is_shared_out():
+    draw = np.random.default_rng(0)
+    terms = [(number, draw.normal(size=200).astype(np.float32)) for number in range(64) if draw.random() < 0.8]
+    for span in (2, 8, 32):
+        shares = ([term for term in terms if term[0] // span == task] for task in range(64 // span))
+        sums = ((task, tree_sum(share)) for task, share in enumerate(shares) if share)
+        assert np.array_equal(tree_sum(sums), tree_sum(terms))
+    in_turn = sum(values for _, values in terms)
+    assert tree_sum(terms) == approx(in_turn, abs=1e-4) and not np.array_equal(tree_sum(terms), in_turn)
+
+
+def test_the_running_tally_has_the_exact_loss_also_of_extreme_logits():
+    draw = np.random.default_rng(0)
+    logits = np.append(draw.normal(0, 1, 5000), [-900, 40, 300])
+    targets = (draw.normal(0, 1, len(logits)) < logits) ^ (abs(logits) > 30)
+    running = RunningTally.empty(1)
+    running.add(logits[:, None], 1.0 * targets[:, None], focal_losses(logits, 1.0 * targets, 0.25, 2)[:, None])
+    (found,), exact = running.metrics(0.25, 2), tally_metrics(*tally(logits, targets), 0.25, 2)
+    assert found["loss"] == approx(exact["loss"], rel=1e-9) and found["pr_auc"] == approx(exact["pr_auc"], abs=1e-3)
 
 
 def test_metrics_at_hand_equal_the_distributed_ones(spark):
@@ -123,15 +142,11 @@ def test_the_rate_decays_and_drops():
     assert replace(settings, fine_tune_epoch=30).rate_at(15) == approx(5.05e-5)
 
 
-def test_how_many_epochs_are_certain():
+def test_when_a_run_ends():
     rising, settings = [epoch / 100 for epoch in range(15)], TrainSettings()
-    assert epochs_certain([], settings, {}) == 8
-    assert epochs_certain(rising, settings, {}) == 7
-    assert epochs_certain(rising + 6 * [0.14], settings, {}) == 1
-    assert epochs_certain(rising + 7 * [0.14], settings, {}) == 0
-    assert epochs_certain(rising, replace(settings, max_epochs=17), {}) == 2
-    assert epochs_certain(rising, settings, {14: 0.14, 15: 0.1, 17: 0.2}) == 3
-    assert epochs_certain([], settings, {0: 0.5}) == 1
+    assert not has_ended([], settings, {0: 0.5}) and not has_ended(rising + 6 * [0.14], settings, {})
+    assert has_ended(rising + 7 * [0.14], settings, {}) and has_ended(rising, replace(settings, max_epochs=15), {})
+    assert has_ended(rising, settings, {14: 0.15}) and not has_ended(rising, settings, {13: 0.5, 14: 0.14, 15: 0.5})
 
 
 @pytest.mark.parametrize(
@@ -145,16 +160,10 @@ def test_default_training_learns(spark, small, query):
     assert held_out_auc(predictions) > 0.68
 
 
-def hba1c_alone(data_dir, patients):
-    """The labels of some patients' records, and their HbA1c with gaps filled by its median."""
-    rows = [row for row in stored(data_dir, "ehr_records") if row["patient_id"] in patients]
-    values = np.array([row["hba1c"] for row in rows], float)
-    return [row[LABEL] for row in rows], np.nan_to_num(values, nan=np.nanmedian(values))
-
-
 def test_a_saved_run_beats_hba1c_on_exactly_its_own_test_patients(spark, large):
     rows = dicts(training.held_out_run_evaluate(spark, large))
-    labels, hba1c = hba1c_alone(large, keyed(preparation.patient_split(spark, large).where(IN_TEST), "patient_id"))
+    patients = keyed(preparation.patient_split(spark, large).where(IN_TEST), "patient_id")
+    labels, hba1c = brute_force.hba1c_alone(large, patients)
     y_true, y_prob = np.array([(row["y_true"], row["y_prob"]) for row in rows]).T
     assert len(rows) == len(labels) >= 1000
     assert rows[0]["auc_roc"] == approx(brute_force.auc(y_true, y_prob))
@@ -162,23 +171,53 @@ def test_a_saved_run_beats_hba1c_on_exactly_its_own_test_patients(spark, large):
     assert rows[0]["auc_roc"] > brute_force.auc(labels, hba1c) + 0.03
 
 
-def test_eight_shards_learn_as_much_as_two_and_beat_hba1c(spark, large, tmp_path):
-    data = build_training_set(read_table(spark, large, "ehr_records"), None, Output(str(tmp_path)), Design(), 42)
-    best = []
-    for settings in (TrainSettings(max_epochs=6, shards=shards) for shards in (2, 8)):
-        with data.trainer(settings) as trainer:
-            best.append(max(trainer.trial(settings, {}).scores))
+def test_1_4_and_32_tasks_learn_the_same_to_the_last_bit_and_beat_hba1c(spark, large, model, tmp_path):
+    inputs = read_tables(spark, large, "ehr_records", "image_files")
+    data = build_training_set(*inputs, Output(str(tmp_path)), Design(model.encoder), 42)
+    settings, ends = TrainSettings(max_epochs=2, fine_tune_epoch=2, steps_per_epoch=4, cell_rows=100), []
+    for tasks in (1, 4, 32):
+        with data.trainer(settings, tasks) as trainer:
+            assert trainer.layout.tasks == tasks
+            ends.append(list(trainer.fit(settings))[-1])
+    assert all(np.array_equal(end.state.numbers, ends[0].state.numbers) for end in ends)
+    assert all(end.history == ends[0].history for end in ends)
     patients = {row["patient_id"] for row in dicts(data.samples.where("split_name = 'val'"))}
-    assert best[1] == approx(best[0], abs=0.01)
-    assert min(best) > brute_force.average_precision(*hba1c_alone(large, patients)) + 0.03
+    assert max(ends[0].scores) > brute_force.average_precision(*brute_force.hba1c_alone(large, patients)) + 0.03
+
+
+def test_tasks_grow_with_the_cluster_and_the_cohort_and_steps_hardly_do():
+    layouts = [Layout.of(10**9, 1.0, TrainSettings(), tasks) for tasks in (8, 4096)]
+    assert {(layout.steps, layout.shards) for layout in layouts} == {(178, 32_768)}
+    assert [layout.tasks for layout in layouts] == [512, 4096]
+
+
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_runs_that_share_jobs_end_as_they_would_alone(spark, tiny, model, tmp_path, tasks):
+    inputs = read_tables(spark, tiny, "ehr_records", "image_files")
+    data = build_training_set(*inputs, Output(str(tmp_path)), Design(model.encoder, tune_encoder=True), 42)
+    settings = replace(BRIEF, steps_per_epoch=2, cell_rows=16)
+    other = replace(settings, lr=3e-4, batch_size=16, freeze_ratio=0.9, fine_tune_epoch=0)
+
+    def advanced(*runs):
+        spark.sparkContext.setJobGroup(group := f"{tmp_path} {len(runs)}", "")
+        reached = trainer.advance(runs)
+        return reached, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    with data.trainer(settings, tasks) as trainer:
+        runs = [*trainer.advance([Run(settings)]), Run(other), Run(settings)]
+        (together, jobs), (_, jobs_for_two) = advanced(*runs), advanced(*runs[:2])
+        alone = [trainer.advance([run])[0] for run in runs]
+    assert jobs == jobs_for_two and [run.progress.epochs_done for run in together] == [2, 1, 1]
+    for (_, shared), (_, own) in zip(together, alone):
+        assert np.array_equal(shared.state.numbers, own.state.numbers) and shared.history == own.history
 
 
 def test_another_cluster_with_other_arrow_batches_learns_the_same(spark, tiny, tmp_path):
     inputs = ["--cohort", f"{tiny}/ehr_records.parquet", "--pictures", f"{tiny}/image_files.parquet"]
-    options = ["train", *inputs, "--registry", tiny, "--max-epochs", "2", "--round-rows", "16", "--out"]
+    options = ["train", *inputs, "--registry", tiny, "--max-epochs", "2", "--cell-rows", "8", "--out"]
     main([*options, f"{tmp_path}/here"])
     session = {"master": "local[2]", "ui.enabled": False, "sql.shuffle.partitions": 3}
-    session["sql.execution.arrow.maxRecordsPerBatch"] = 7
+    session |= {"sql.execution.arrow.maxRecordsPerBatch": 7, "riskloom.rowsPerTask": 60}
     submit = " ".join(f"--conf spark.{name}={value}" for name, value in session.items())
     environment = os.environ | {"PYSPARK_SUBMIT_ARGS": f"{submit} pyspark-shell"}
     command = [sys.executable, "-m", "riskloom", *options, f"{tmp_path}/there"]
@@ -196,7 +235,7 @@ def test_a_stopped_run_ends_like_an_unbroken_one(spark, tmp_path, monkeypatch):
     later = stop_after(monkeypatch, Trainer, "_train_epoch", math.inf)
     resumed = train_model(records, None, str(tmp_path / "broken"), settings=settings)
 
-    assert later[0][-1] == 2
+    assert later[0][-1][0].epoch == 2
     assert keyed(resumed["predictions"], "record_no") == keyed(whole["predictions"], "record_no")
     scores = [row["pr_auc"] for row in dicts(resumed["history"].where("split_name = 'val'").orderBy("epoch_no"))]
     assert resumed["history"].count() == 2 * len(scores)
@@ -221,7 +260,7 @@ def test_test_records_shape_nothing(spark, tmp_path):
     assert {record_no for record_no in before if before[record_no] != after[record_no]} == set(test)
 
 
-def test_many_shards_are_averaged_in_a_tree_and_survive_the_loss_of_their_cache(spark, sliced):
+def test_an_epoch_of_several_queries_survives_the_loss_of_its_cache(spark):
     samples = spark.range(4000).selectExpr(
         "id AS record_no",
         "if(id < 3800, 'train', 'val') AS split_name",
@@ -230,14 +269,16 @@ def test_many_shards_are_averaged_in_a_tree_and_survive_the_loss_of_their_cache(
         "array(float(id % 2)) AS targets",
         "string(null) AS image_file",
     )
-    settings = TrainSettings(max_epochs=3, shards=20, round_rows=100)
+    settings = TrainSettings(lr=1e-3, steps_per_epoch=9, cell_rows=60)
     views = samples.selectExpr("image_file", "binary(null) AS picture").limit(0)
-    with Trainer(samples, views, Design(spec=FeatureSpec(("signal", "noise"))), settings) as trainer:
-        cached = trainer.trial(settings, {})
+    arguments = samples, views, Design(spec=FeatureSpec(("signal", "noise"))), settings
+    with Trainer(*arguments) as trainer:
+        ((_, whole),) = trainer.advance([Run(settings)])
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: 4}), Trainer(*arguments) as trainer:
         spark.catalog.clearCache()
-        rebuilt = trainer.trial(settings, {})
-    assert cached.scores[-1] == 1
-    assert all(np.array_equal(values, rebuilt.kept[2][name]) for name, values in cached.kept[2].items())
+        ((_, rebuilt),) = trainer.advance([Run(settings)])
+    assert trainer.layout.tasks == 8 and whole.scores == rebuilt.scores == [1]
+    assert np.array_equal(whole.state.numbers, rebuilt.state.numbers)
 
 
 def test_fine_tuning_moves_only_the_open_channels(spark, tiny, model, tmp_path):
@@ -367,36 +408,6 @@ def test_the_merged_cohort_is_learned_with_the_defaults(spark, large):
     assert predictions.where(IN_TEST).count() >= 200 and held_out_auc(predictions) > 0.65
 
 
-def test_proposed_settings_fill_the_search_space(spark):
-    trials = propose_trials(spark, 4000).toPandas()
-    assert np.log10(trials["lr"]).quantile([0, 0.5, 1]).tolist() == approx([-5, -4.15, -3.3], abs=0.06)
-    assert np.log10(trials["weight_decay"]).quantile([0, 0.5, 1]).tolist() == approx([-5, -3.5, -2], abs=0.1)
-    assert (set(trials["batch_size"]), set(trials["fine_tune_epoch"])) == ({16, 32, 64}, set(range(5, 21)))
-
-
-def test_a_search_prunes_by_the_median_and_resumes(spark, tiny, tmp_path, monkeypatch):
-    arguments = read_table(spark, tiny, "ehr_records"), None, str(tmp_path), None, TrainSettings(max_epochs=3)
-    first = keyed(search_settings(*arguments, n_trials=6)["trials"].drop("is_best"), "trial_no")
-    fitted = stop_after(monkeypatch, Trainer, "trial", math.inf)
-    tables = search_settings(*arguments, n_trials=10)
-    trials, scores = keyed(tables["trials"], "trial_no"), keyed(tables["scores"], "trial_no", "epoch_no")
-
-    assert len(fitted) == 4 and set(trials) == set(range(10))
-    assert all(row.items() <= trials[number].items() for number, row in first.items())
-    for number, row in trials.items():
-        peers = [peer for peer in range(6 if number > 5 else 5) if trials[peer]["trial_state"] == "COMPLETE"]
-        bar = [statistics.median(scores[peer, epoch]["val_pr_auc"] for peer in peers) for epoch in range(3)]
-        curve = [scores[number, epoch]["val_pr_auc"] for epoch in range(row["epochs_run"])]
-        behind = [number >= 5 and max(curve[: epoch + 1]) < bar[epoch] for epoch in range(len(curve))]
-        assert not any(behind[:-1]) and row["trial_state"] == ("PRUNED" if behind[-1] else "COMPLETE")
-        assert row["val_pr_auc"] == max(curve) and (behind[-1] or len(curve) == 3)
-    complete = [number for number, row in trials.items() if row["trial_state"] == "COMPLETE"]
-    best = max(complete, key=lambda number: (trials[number]["val_pr_auc"], -number))
-    assert [number for number, row in trials.items() if row["is_best"]] == [best]
-    assert tables["report"].first()["trial_no"] == best
-    assert len(complete) < 10
-
-
 def test_the_linear_baseline_reaches_the_minimum_that_newton_finds(spark, odd):
     matrix = preparation.cohort_feature_matrix(spark, odd).toPandas()
     inputs, labels = np.column_stack([np.stack(matrix["features"]), np.ones(len(matrix))]), matrix[LABEL].to_numpy()
