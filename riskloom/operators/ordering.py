@@ -46,6 +46,14 @@ def plan_slices(rows: DataFrame, by: Sequence[str], key: str) -> Slices:
     return Slices(tuple(by), tuple(large), _sample_cuts(keys, size, math.ceil(2 * size / limit)))
 
 
+def with_slices(rows: DataFrame, key: str, slices: Slices) -> DataFrame:
+    """Add ``_slice``, which rises with ``key`` in a large group and is null in any other."""
+    if not slices.cuts:
+        return rows.withColumn("_slice", F.lit(None).cast("int"))
+    is_large = group_hash(slices.by).isin(*slices.large_groups)
+    return _with_slice(rows, key, slices.cuts).withColumn("_slice", F.when(is_large, F.col("_slice")))
+
+
 @dataclass(frozen=True)
 class Running:
     """A windowed value that can be worked out slice by slice.
@@ -125,7 +133,7 @@ def accumulate(
         return rows.withColumns({name: column.inside(window) for name, column in columns.items()})
 
     is_large, identity = group_hash(slices.by).isin(*slices.large_groups), F.struct(*by, "_slice")
-    parts = _with_slice(rows, key, slices.cuts).withColumn("_slice", F.when(is_large, F.col("_slice")))
+    parts = with_slices(rows, key, slices)
     across = Window.partitionBy(*by).orderBy(ordered("_slice"))
     inherited = (
         parts.where(is_large)

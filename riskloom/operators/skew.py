@@ -42,8 +42,24 @@ def large_groups(rows: DataFrame, by: Sequence[str], limit: int) -> dict[int, in
     return {group: size for group, size in sizes.items() if size > max(limit, total / most)}
 
 
+def salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column | None:
+    """Over how many tasks the rows of each key should be spread; None if no key is hot."""
+    hot = large_groups(rows, on, math.ceil(rows_per_task(rows.sparkSession) / 10))
+    if not hot:
+        return None
+    rows_per_salt = sum(hot.values()) / most_pieces(rows.sparkSession)
+    salts = F.lit([math.ceil(size / rows_per_salt) for size in hot.values()])
+    own_salts = F.map_from_arrays(F.lit(list(hot)), salts)[group_hash(on)]
+    return F.when(group_hash(on).isin(*hot), own_salts).otherwise(1)
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", may_broadcast: bool = True
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    may_broadcast: bool = True,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, as an inner or left join.
 
@@ -52,20 +68,15 @@ def lookup(
     every column of ``rows``, which should therefore be narrow but hold something that tells rows apart.
 
     Spark broadcasts a table that it finds small. Forbid that for the output of a Python stage, whose
-    size it cannot know.
+    size it cannot know. Where ``rows`` are costly to compute, hot keys can be sought in a table ``like`` them.
     """
 
     def join(left: DataFrame, right: DataFrame, *more_keys: str) -> DataFrame:
         return left.join(right if may_broadcast else right.hint("merge"), [*on, *more_keys], how).drop(*more_keys)
 
-    hot = large_groups(rows, on, math.ceil(rows_per_task(rows.sparkSession) / 10))
-    if not hot:
+    n_salts = salts_per_key(rows if like is None else like, on)
+    if n_salts is None:
         return join(rows, table)
-
-    rows_per_salt = sum(hot.values()) / most_pieces(rows.sparkSession)
-    salts = F.lit([math.ceil(size / rows_per_salt) for size in hot.values()])
-    own_salts = F.map_from_arrays(F.lit(list(hot)), salts)[group_hash(on)]
-    n_salts = F.when(group_hash(on).isin(*hot), own_salts).otherwise(1)
     # The salt comes from a row's values, so that a retried task sends every row where it went before.
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
     same_types = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
@@ -84,16 +95,23 @@ def narrow_to(rows: DataFrame, key: Column, wanted: DataFrame, how: str = "left_
     Few enough keys are broadcast. More are folded into a Bloom filter of bounded size, which lets some unwanted
     rows through. So this only saves work ahead of a step that is right without it.
     """
+
+    def sifted(matches: DataFrame) -> DataFrame:
+        # As a subquery, unlike a join, this runs before any Python function that computes a column of ``rows``.
+        kept = {"left_semi": matches.exists(), "left_anti": ~matches.exists()}[how]
+        return rows.withColumn("_sought", key).where(kept).drop("_sought")
+
+    sought = F.col("_sought").outer()
     wanted = wanted.toDF("_wanted").withColumn("_wanted", F.col("_wanted").cast(rows.select(key).dtypes[0][1]))
     count = wanted.count()
     if count <= _BROADCAST_KEYS:
-        return rows.join(F.broadcast(wanted), key == F.col("_wanted"), how)
+        return sifted(F.broadcast(wanted).where(sought == F.col("_wanted")))
 
     words = min(count // _KEYS_PER_FILTER_WORD + 1, _MOST_FILTER_WORDS)
     word, bits = _filter_place(F.col("_wanted"), words)
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    word, bits = _filter_place(key, words)
-    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), how)
+    word, bits = _filter_place(sought, words)
+    return sifted(F.broadcast(bloom).where((word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)))
 
 
 def drop_copies_in_place(rows: DataFrame, key: str) -> DataFrame:

@@ -35,9 +35,13 @@ class Scratch:
 
     def store(self, df: DataFrame) -> DataFrame:
         """Write ``df``, free the shuffle files that led to it, and return it as read back."""
-        self._tables += 1
         with freeing_shuffles(self._spark):
-            return write_table(df, f"{self._folder}/{self._tables}")
+            return write_table(df, self.new_path())
+
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        self._tables += 1
+        return f"{self._folder}/{self._tables}"
 
 
 @contextmanager

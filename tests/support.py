@@ -1,32 +1,18 @@
 """Building inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from riskloom.arrow import small_frame
+from riskloom.runtime import session_settings
 from riskloom.sources.tables import SCHEMAS
 from riskloom.spec import CLINICAL, FORM_CHOICES, FORM_LIMITS, LABEL
 
 NAN = math.nan
-
-
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, str(value))
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+settings = session_settings
 
 
 def stop_after(monkeypatch, owner, method, calls):
