@@ -8,12 +8,26 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.arrow import map_batches
+from riskloom.runtime import cached, session_settings
 from riskloom.sources.changes import BatchedTable
+from riskloom.sources.ledger import KeyLedger
 from riskloom.sources.output import Tables
 
+KEY_MEMORY_SETTING = "spark.riskloom.keyMemory"
+
+# Unless the session says otherwise, state lives in RocksDB, off the heap, and expires in batches that have input.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -33,7 +47,9 @@ class StreamJob:
         """Run a batch every ``interval``, such as "1 minute"; without one, stop when there is no more input."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.mode).option("checkpointLocation", f"{self.out_dir}/progress")
-        return writer.foreachBatch(self.write).trigger(**trigger).start()
+        spark = self.rows.sparkSession
+        with session_settings(spark, {name: spark.conf.get(name, usual) for name, usual in _STATE_DEFAULTS.items()}):
+            return writer.foreachBatch(self.write).trigger(**trigger).start()
 
     def catch_up(self) -> Tables:
         """Take in everything that has arrived and return the tables as they then stand."""
@@ -51,11 +67,34 @@ def upsert_job(rows: DataFrame, out_dir: str, name: str, key: Sequence[str]) ->
     return StreamJob(rows, table.write, {name: table}, out_dir)
 
 
-def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Let each ``key`` of a stream through once, however late or often it comes.
+def once_per_key_job(
+    rows: DataFrame,
+    key: Sequence[str],
+    write: Callable[[DataFrame, int], object],
+    tables: Mapping[str, BatchedTable],
+    out_dir: str,
+) -> StreamJob:
+    """The job that lets ``write`` see each ``key`` of a stream once, however late or often it comes.
+
+    Streaming state holds only the keys that arrived within ``spark.riskloom.keyMemory``, ten minutes by default,
+    and stops their copies. So its size follows the rate of the stream, not its age. What gets past it is checked
+    against a ledger of all keys so far, in the folder ``keys``.
+    """
+    ledger = KeyLedger(f"{out_dir}/keys", rows.select(*key).schema)
+
+    def write_unseen(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), cached(ledger.unseen(batch, batch_id)) as unseen:
+            write(unseen, batch_id)
+            ledger.record(unseen, batch_id)
+
+    return StreamJob(_without_recent_copies(rows, key), write_unseen, tables, out_dir, "append")
+
+
+def _without_recent_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keys expire by their time of arrival, not by a time in the row, so no row is ever dropped for being late.
 
-    A stream's ``dropDuplicates`` sends all copies to one task. So copies are first dropped among the rows that a
-    task holds at one time, which needs no state and thins out a key that is repeated without end.
+    The state sends all copies of a key to one task. So copies are first dropped among the rows that a task holds
+    at one time, which thins out a key that is repeated without end.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,4 +102,6 @@ def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
             places = pa.table(batch.select(key)).append_column("_place", pa.array(np.arange(batch.num_rows)))
             yield batch.take(places.group_by(key).aggregate([("_place", "min")])["_place_min"].combine_chunks())
 
-    return map_batches(rows, thin, rows.schema).dropDuplicates(list(key))
+    memory = rows.sparkSession.conf.get(KEY_MEMORY_SETTING, "10 minutes")
+    arrived = map_batches(rows, thin, rows.schema).withColumn("_arrived_at", F.current_timestamp())
+    return arrived.withWatermark("_arrived_at", memory).dropDuplicatesWithinWatermark(list(key)).drop("_arrived_at")

@@ -1,7 +1,7 @@
 """Streams that watch deployed models and running trainings.
 
-A row counts however late it comes, so there is no watermark. The aggregates are combined before they
-are shuffled, and their state holds one small row per key.
+A row counts however late it comes. The aggregates are combined before they are shuffled, and their state holds
+one small row per row of the result.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from riskloom.operators.selection import epoch_scores, stall_status
 from riskloom.runtime import materialize
 from riskloom.sources.changes import BatchedTable, latest_rows
 from riskloom.spec import PATIENCE
-from riskloom.streaming.job import StreamJob, drop_copies, upsert_job
+from riskloom.streaming.job import StreamJob, once_per_key_job, upsert_job
 
 _STATUS = "trial_id bigint, n_epochs int, best_score double, best_epoch int, epochs_since_best int, should_stop boolean"
 
@@ -62,17 +62,24 @@ def track_epoch_loss(steps: DataFrame, out_dir: str) -> StreamJob:
     losses = F.array_compact(F.zip_with("logits", "targets", lambda logit, target: focal_loss(logit, target)))
     batches = steps.withColumn("losses", losses).select(
         *BATCH,
+        F.lit(1).alias("n_batches"),
         F.size("losses").alias("n_values"),
         (F.size("logits") - F.size("losses")).alias("n_nan"),
         array_sum("losses").alias("total"),
     )
-    passes = drop_copies(batches, BATCH).groupBy(*PASS).agg(
-        F.count("*").alias("n_batches"),
-        F.sum("n_values").alias("n_values"),
-        F.sum("n_nan").alias("n_nan"),
-        F.try_divide(F.sum("total"), F.sum("n_values")).alias("loss"),
-    )
-    return upsert_job(passes, out_dir, "losses", PASS)
+    totals = ("n_batches", "n_values", "n_nan", "total")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        sums = rows.groupBy(*PASS).agg(*(F.sum(name).alias(name) for name in totals))
+        return sums.withColumn("loss", F.try_divide("total", "n_values")).drop("total")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = passes.read(batch.sparkSession, batch_id - 1, matching=batch.select(*PASS))
+        before = before.withColumn("total", F.col("loss") * F.col("n_values"))
+        passes.write(summed(batch.unionByName(before, allowMissingColumns=True)), batch_id)
+
+    passes = BatchedTable(f"{out_dir}/losses", summed(batches).schema, PASS)
+    return once_per_key_job(batches, BATCH, write, {"losses": passes}, out_dir)
 
 
 def watch_trials(scalars: DataFrame, out_dir: str, patience: int = PATIENCE) -> StreamJob:

@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,7 @@ from riskloom.queries import cohort_sql, streams, streams_sql
 from riskloom.sources.changes import BatchedTable
 from riskloom.sources.tables import BYTES_PER_BATCH_SETTING, read_table, stream_table
 from riskloom.streaming import intake, monitoring
+from riskloom.streaming.job import KEY_MEMORY_SETTING, once_per_key_job
 from tests import brute_force
 from tests.brute_force import decode_picture
 from tests.support import assert_same_rows, dicts, frame, keyed, run_sql, settings, stored
@@ -22,7 +24,7 @@ from tests.support import assert_same_rows, dicts, frame, keyed, run_sql, settin
 def rough_ride(spark, tiny, tmp_path):
     """Run a job over a table that arrives shuffled in three files, crashing once just after a batch was written.
 
-    With ``repeat``, the first file's rows arrive once more at the end.
+    With ``repeat``, the first file's rows arrive once more at the end, when the state has long forgotten them.
     """
 
     def run(name, job, repeat=False):
@@ -46,7 +48,8 @@ def rough_ride(spark, tiny, tmp_path):
             replace(doomed, write=write_and_crash).catch_up()
         return restarted().catch_up()
 
-    return run
+    with settings(spark, {KEY_MEMORY_SETTING: "1 millisecond"}):
+        yield run
 
 
 def assert_matches(df, data_dir, sql):
@@ -145,4 +148,23 @@ def test_a_backlog_is_taken_in_batches_of_bounded_size_with_one_store_of_keys(sp
         losses = streams.epoch_loss_stream(spark, str(tmp_path))
     assert_matches(losses, tiny, streams_sql.PASS_LOSSES)
     progress = Path(losses.inputFiles()[0].removeprefix("file:")).parents[2] / "progress"
-    assert len(list(progress.glob("commits/[0-9]*"))) == 3 and len(list(progress.glob("state/[0-9]*"))) == 2
+    assert len(list(progress.glob("commits/[0-9]*"))) == 3 and len(list(progress.glob("state/[0-9]*"))) == 1
+
+
+def test_state_stays_flat_over_100_batches_and_a_very_late_copy_is_still_dropped(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for number in range(100):
+        keys = [*range(50 * number, 50 * number + 50), 0, 7 * number, 50 * number]
+        pq.write_table(pa.table({"key": keys}), tmp_path / "in" / f"{number}.parquet")
+    rows = spark.readStream.schema("key long").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    seen = []
+    with settings(spark, {KEY_MEMORY_SETTING: "1 millisecond", "spark.sql.shuffle.partitions": 1}):
+        job = once_per_key_job(rows, ["key"], lambda new, _: seen.extend(new.collect()), {}, str(tmp_path / "out"))
+        query = job.start()
+        query.awaitTermination()
+
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    assert query.lastProgress.batchId == 99 and max(state.numRowsTotal for state in states) <= 3 * 52
+    assert "rocksdbSstFileSize" in states[-1].customMetrics
+    assert sorted(row["key"] for row in seen) == list(range(5000))
+    assert len(list((tmp_path / "out/keys").iterdir())) <= 8
