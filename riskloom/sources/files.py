@@ -10,6 +10,7 @@ from pyspark.sql.types import FractionalType, IntegralType, StructField, StructT
 
 from riskloom.arrow import small_frame
 from riskloom.runtime import materialize
+from riskloom.sources.folders import folder_uri, read_folder
 
 
 def read_csv(
@@ -36,11 +37,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_picture_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of files as ``file_name``, ``modified_at`` and ``file_bytes``.
+    """A folder of files, empty ones too, as ``file_name``, ``modified_at`` and ``file_bytes``.
 
-    Spark's scan skips empty files, so those are added, without a time, from the listing that Spark keeps
-    to plan the scan, which never leaves the JVM. Beyond some millions of files, keep pictures in a table.
+    The executors list and read it. Only a pattern, or a file system that Hadoop alone can open, is left to Spark's
+    own scan, which keeps the list of files where the application runs.
     """
+    uri = folder_uri(spark, path)
+    return read_folder(spark, uri) if uri else _scan_files(spark, path)
+
+
+def _scan_files(spark: SparkSession, path: str) -> DataFrame:
+    """Spark's scan skips empty files, so those are added, without a time, from the listing that it is planned from."""
     scan = spark.read.format("binaryFile").load(path)
     files = scan.select(
         _file_name().alias("file_name"),
