@@ -19,7 +19,12 @@ _STRIP_ROWS = 64
 # The ImageNet channel means and deviations, and the ITU-R BT.601 luma weights.
 CHANNEL_MEAN = np.array([0.485, 0.456, 0.406]).reshape(3, 1, 1)
 CHANNEL_STD = np.array([0.229, 0.224, 0.225]).reshape(3, 1, 1)
-_LUMA = np.array([0.299, 0.587, 0.114], np.float32)
+_LUMA_THOUSANDTHS = np.array([299.0, 587.0, 114.0])
+_LUMA = (_LUMA_THOUSANDTHS / 1000).astype(np.float32)
+
+# A difference hash compares neighbours in a grid of so many rows, and ignores steps of up to so many levels.
+_HASH_ROWS = 16
+_HASH_MARGIN = 2
 
 
 @lru_cache(maxsize=16)
@@ -67,6 +72,30 @@ def denormalise(tensor: np.ndarray) -> np.ndarray:
     return (tensor * CHANNEL_STD + CHANNEL_MEAN).clip(0, 1)
 
 
+def quality(pixels: np.ndarray) -> tuple[float, float, float]:
+    """The mean and the deviation of the centre crop's grey levels, and the root mean square of their Laplacian."""
+    grey = mix_rows(crop_weights(len(pixels)), pixels @ _LUMA_THOUSANDTHS / 1000) @ crop_weights(pixels.shape[1]).T
+    edges = grey[:-2, 1:-1] + grey[2:, 1:-1] + grey[1:-1, :-2] + grey[1:-1, 2:] - 4 * grey[1:-1, 1:-1]
+    # Rounding gives a picture of one colour exactly no contrast and no edges.
+    return tuple(round(float(value), 10) for value in (grey.mean(), grey.std(), np.sqrt(np.square(edges).mean())))
+
+
+def difference_hash(pixels: np.ndarray) -> np.ndarray:
+    """Row by row, whether each cell of a 16 by 17 grid is clearly brighter than the one to its right.
+
+    Pixels count by their area in a cell. All terms are whole numbers that doubles hold exactly.
+    """
+    height, width, _ = pixels.shape
+    sums = _overlaps(height, _HASH_ROWS) @ (pixels @ _LUMA_THOUSANDTHS) @ _overlaps(width, _HASH_ROWS + 1).T
+    return (-np.diff(sums) > 1000 * _HASH_MARGIN * height * width).ravel()
+
+
+def _overlaps(length: int, cells: int) -> np.ndarray:
+    """How much of each pixel of an axis lies in each of its equal cells, in units of which a pixel has ``cells``."""
+    reach = np.arange(cells + 1.0)[:, None] * length - np.arange(length) * cells
+    return np.diff(reach.clip(0, cells), axis=0)
+
+
 def retina_mask(height: int, width: int) -> np.ndarray:
     """The central disc that holds the retina: its radius is 0.45 of the shorter side."""
     rows, columns = np.ogrid[:height, :width]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import features, sampling
+from riskloom.operators.lookalikes import split_by_picture
 from riskloom.operators.matching import assign_ids, donor_join, label_graded
 from riskloom.operators.profiling import cohort_summary
 from riskloom.plans.preparation import prepare_samples
@@ -57,6 +58,12 @@ def donor_grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.with_split(merged, assignment, "donor_record_no").select(*columns, "split_name")
 
 
+def picture_grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A split that keeps patients with near-identical pictures together, saved as a table that training can take."""
+    assignment = split_by_picture(_records(spark, data_dir), read_table(spark, data_dir, "image_files"))
+    return write_table(assignment, fresh_folder(spark, "assignment"))
+
+
 def cohort_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort with its gaps filled by exact medians and zero flags."""
     records = _records(spark, data_dir)
