@@ -18,6 +18,7 @@ from riskloom.design import Design
 from riskloom.kernels.encoders import Encoder
 from riskloom.model import RiskModel
 from riskloom.operators.pictures import augmentation_plan, map_pictures
+from riskloom.operators.quality import QualityLimits
 from riskloom.runtime import spread
 from riskloom.spec import SEED
 
@@ -60,22 +61,28 @@ def embed_pictures(files: DataFrame, model: RiskModel) -> DataFrame:
     return map_pictures(files, lambda pixels, _: shared.value.encoder.prepare(pixels), _EMBEDDING_SCHEMA, finish=finish)
 
 
-def encode_embeddings(files: DataFrame, model: RiskModel, content: str = "file_bytes") -> DataFrame:
+def encode_embeddings(
+    files: DataFrame, model: RiskModel, content: str = "file_bytes", screen: QualityLimits | None = None
+) -> DataFrame:
     """Add ``picture``, the packed image embedding, which is all that scoring needs of a picture.
 
     Files, unlike a cache, also get ``pooled_norm``, the length of the pooled vector, which shows drift in uploads.
+    A picture that fails the ``screen`` is not encoded and gets nulls.
     """
     shared = files.sparkSession.sparkContext.broadcast(model)
-    if _is_cache(files):
+    if _is_cache(files) and not screen:
         return _from_cache(files, model.encoder, lambda pooled: shared.value.network.image_embedding(pooled))
+    _require_files(files)
 
     def finish(prepared: list[np.ndarray]) -> Iterator[dict]:
         pooled = shared.value.encoder.pooled(shared.value.encoder.codes(prepared)).astype(np.float64)
         for embedding, norm in zip(shared.value.network.image_embedding(pooled), np.linalg.norm(pooled, axis=1)):
             yield {"picture": pack(embedding), "pooled_norm": norm}
 
-    schema = "picture binary, pooled_norm double"
-    return map_pictures(files, lambda pixels, _: shared.value.encoder.prepare(pixels), schema, content, finish)
+    def prepare(pixels: np.ndarray, _: dict) -> np.ndarray | None:
+        return None if screen and not screen.admit(pixels) else shared.value.encoder.prepare(pixels)
+
+    return map_pictures(files, prepare, "picture binary, pooled_norm double", content, finish)
 
 
 def encode_codes(files: DataFrame, model: RiskModel, content: str = "file_bytes") -> DataFrame:
@@ -105,8 +112,7 @@ def encode_with(
     content: str = "file_bytes",
 ) -> DataFrame:
     """Replace each file's bytes by ``picture``: its packed row of what ``encode`` makes of a prepared batch."""
-    if _is_cache(files):
-        raise ValueError("This job needs the picture files themselves, not a backbone cache of them.")
+    _require_files(files)
 
     def finish(prepared: list) -> Iterator[dict]:
         return ({"picture": pack(vector)} for vector in encode(prepared))
@@ -118,6 +124,11 @@ def _is_cache(files: DataFrame) -> bool:
     return "encoder_id" in files.columns
 
 
+def _require_files(files: DataFrame) -> None:
+    if _is_cache(files):
+        raise ValueError("This job needs the picture files themselves, not a backbone cache of them.")
+
+
 def _from_cache(cache: DataFrame, encoder: Encoder, finish: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     encoder_id, channels = encoder.fingerprint(), encoder.channels
 

@@ -55,7 +55,8 @@ def map_pictures(
     """Replace ``content`` by the columns of ``schema``, which ``describe`` gives from the pixels and the row.
 
     With ``finish``, what ``describe`` gave for a batch of pictures is turned into their columns in one call.
-    Without ``describe``, only formats and sizes are added, and no Python runs.
+    A picture for which it gives None gets nulls. Without ``describe``, only formats and sizes are added, and no
+    Python runs.
     """
     kept = [name for name in files.columns if name != content]
     decoded = files.select(*kept, decode_picture(files.sparkSession, content).alias("_decoded"))
@@ -68,11 +69,13 @@ def map_pictures(
         rows = batch.drop_columns("_pixels").to_pylist()
         described = [
             describe(np.frombuffer(pixels.as_buffer(), np.uint8).reshape(row["height"], row["width"], 3), row)
-            for row, pixels in zip(rows, batch["_pixels"])
             if pixels.is_valid
+            else None
+            for row, pixels in zip(rows, batch["_pixels"])
         ]
-        finished = iter(finish(described) if described else ())
-        results = [{} if row["file_format"] == UNREADABLE else next(finished) for row in rows]
+        usable = [description for description in described if description is not None]
+        finished = iter(finish(usable) if usable else ())
+        results = [{} if description is None else next(finished) for description in described]
         return {name: [result.get(name) for result in results] for name in names}
 
     pictures = decoded.select(*kept, *sizes, F.col("_decoded.pixels").alias("_pixels"))

@@ -11,13 +11,15 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.arrow import Columns, append_columns, matrix, unpack
 from riskloom.kernels.network import Network, sigmoid
 from riskloom.model import SCALER_TENSORS, RiskModel
 from riskloom.operators.encoding import encode_embeddings, encode_with, picture_source
 from riskloom.operators.features import Scaler
-from riskloom.operators.pictures import attach_pictures, image_status, patient_files
+from riskloom.operators.pictures import attach_pictures, image_status, is_readable, patient_files
+from riskloom.operators.quality import QualityLimits
 from riskloom.runtime import spread
 
 # What a forward pass can add. The first two are those of the model's first label.
@@ -43,9 +45,18 @@ def clinical_samples(records: DataFrame, model: RiskModel, keep: Sequence[Column
     return spread(records).select(*keep, feature_vector(model).alias("features"))
 
 
-def cohort_samples(records: DataFrame, files: DataFrame, model: RiskModel, keep: Sequence[str] = ()) -> DataFrame:
-    """One sample per record, with its ids, ``image_file``, ``image_status`` and the columns to ``keep``."""
-    pictures = encode_embeddings(picture_source(patient_files(files, records)), model)
+def cohort_samples(
+    records: DataFrame,
+    files: DataFrame,
+    model: RiskModel,
+    keep: Sequence[str] = (),
+    screen: QualityLimits | None = None,
+) -> DataFrame:
+    """One sample per record, with its ids, ``image_file``, ``image_status`` and the columns to ``keep``.
+
+    A picture that fails the ``screen`` has the status "faulty" and counts as absent.
+    """
+    pictures = encode_embeddings(picture_source(patient_files(files, records)), model, screen=screen)
     rows = records.select("record_no", "patient_id", *keep, feature_vector(model).alias("features"))
     return _with_pictures(rows, pictures)
 
@@ -151,4 +162,5 @@ def _fuse(network: Network, image: np.ndarray, tabular: np.ndarray) -> dict[str,
 
 def _with_pictures(records: DataFrame, pictures: DataFrame) -> DataFrame:
     joined = attach_pictures(records, pictures.select("file_name", "file_format", "picture"))
-    return joined.select(*records.columns, "image_file", image_status().alias("image_status"), "picture")
+    status = F.when(is_readable() & F.col("picture").isNull(), "faulty").otherwise(image_status())
+    return joined.select(*records.columns, "image_file", status.alias("image_status"), "picture")

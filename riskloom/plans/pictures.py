@@ -1,11 +1,15 @@
-"""The job that stores what an operator made of a folder of pictures."""
+"""Jobs over a whole folder of pictures: storing what an operator made of them, and screening them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.arrow import small_frame
+from riskloom.operators.encoding import picture_source
 from riskloom.operators.pictures import is_readable
+from riskloom.operators.quality import FAULTS, QUALITY_SCHEMA, QualityLimits, measure_quality
+from riskloom.runtime import materialize
 from riskloom.sources.output import Output, Tables
 
 
@@ -18,3 +22,21 @@ def store_pictures(results: DataFrame, out_dir: str) -> Tables:
     written = out.table("pictures", results, partition_by=["file_format"])
     out.table("quarantine", written.where(~is_readable()).select("file_name", F.col("file_format").alias("reason")))
     return out.tables
+
+
+def screen_pictures(files: DataFrame, out_dir: str, limits: QualityLimits | None = None) -> Tables:
+    """Write every file's ``quality`` and faults, the faulty ones for ``review``, and the ``limits`` that were used.
+
+    Without saved ``limits``, each is half the median of these files.
+    """
+    out, measured = Output(out_dir), materialize(measure_quality(picture_source(files)))
+    limits = limits or QualityLimits.fit(measured)
+    out.table("limits", small_frame(files.sparkSession, [limits._asdict()], QUALITY_SCHEMA))
+    judged = out.table("quality", measured.select("file_name", *FAULTS, limits.faults().alias("faults")))
+    out.table("review", judged.where(F.size("faults") > 0))
+    return out.tables
+
+
+def saved_limits(spark: SparkSession, screen_dir: str) -> QualityLimits:
+    """The limits of an earlier ``screen_pictures``, to judge later pictures by."""
+    return QualityLimits(**spark.read.parquet(Output(screen_dir).path("limits")).first().asDict())

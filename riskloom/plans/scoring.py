@@ -11,6 +11,7 @@ from riskloom.operators import explain
 from riskloom.operators.encoding import encode_codes
 from riskloom.operators.pictures import is_readable
 from riskloom.operators.profiling import raw_features
+from riskloom.operators.quality import QualityLimits
 from riskloom.operators.requests import ACCEPTED, refusals, request_inputs, with_status
 from riskloom.operators.scoring import clinical_samples, cohort_samples, score_samples
 from riskloom.operators.skew import drop_copies_in_place
@@ -20,10 +21,15 @@ from riskloom.sources.output import Output, Tables
 from riskloom.spec import SEED
 
 
-def score_cohort(records: DataFrame, files: DataFrame, model: RiskModel, out_dir: str) -> Tables:
-    """Write every record's ``scores``, and a ``report`` of how many had a picture, none or an unreadable one."""
+def score_cohort(
+    records: DataFrame, files: DataFrame, model: RiskModel, out_dir: str, screen: QualityLimits | None = None
+) -> Tables:
+    """Write every record's ``scores``, and a ``report`` of how many had a picture, none or an unreadable one.
+
+    A record whose picture fails the ``screen`` is scored from its clinical values alone.
+    """
     out = Output(out_dir)
-    scores = out.table("scores", score_samples(cohort_samples(records, files, model), model))
+    scores = out.table("scores", score_samples(cohort_samples(records, files, model, screen=screen), model))
     counts = F.count("*").alias("n_records"), F.count_distinct("patient_id").alias("n_patients")
     out.table("report", scores.groupBy("image_status").agg(*counts))
     return out.tables
@@ -99,10 +105,15 @@ def map_requests(requests: DataFrame, model: RiskModel, out_dir: str) -> Tables:
 
 
 def score_with_intervals(
-    records: DataFrame, files: DataFrame, model: RiskModel, out_dir: str, seed: int = SEED
+    records: DataFrame,
+    files: DataFrame,
+    model: RiskModel,
+    out_dir: str,
+    seed: int = SEED,
+    screen: QualityLimits | None = None,
 ) -> Tables:
     """Write every record's risk with its uncertainty under dropout to ``risks``."""
-    samples = cohort_samples(records, files, model).select("record_no", "features", "picture")
+    samples = cohort_samples(records, files, model, screen=screen).select("record_no", "features", "picture")
     # A record takes a hundred passes, so even a small joined table is worth dealing to every core.
     dealt = samples.repartition(parallelism(records.sparkSession), "record_no")
     return {"risks": Output(out_dir).table("risks", with_uncertainty(dealt, model, "record_no", seed=seed))}

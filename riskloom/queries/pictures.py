@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.pictures import extension, stem
 from riskloom.operators import pictures
 from riskloom.operators.encoding import picture_source
+from riskloom.operators.picture_store import PictureStore
 from riskloom.operators.pictures import is_readable
-from riskloom.plans.pictures import store_pictures
-from riskloom.runtime import fresh_folder
+from riskloom.plans.pictures import screen_pictures, store_pictures
+from riskloom.runtime import fresh_folder, materialize
 from riskloom.sources.tables import read_table
 from riskloom.spec import LABEL
 
@@ -42,6 +44,21 @@ def sample_image_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     return attached.select(*records.columns, "n_candidates", "image_file", "image_status", "height", "width")
 
 
+def picture_store_attach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and digest of each record's picture file, whose bytes it meets in a bucketed store, unshuffled."""
+    records = read_table(spark, data_dir, "ehr_records").select("record_no", "patient_id")
+    files = read_table(spark, data_dir, "image_files").select("file_name", "file_bytes")
+    store = PictureStore.build(pictures.patient_files(files, records), records, fresh_folder(spark, "store"))
+    with store.attached(records) as samples:
+        content = F.length("file_bytes").cast("bigint").alias("n_bytes"), F.sha2("file_bytes", 256).alias("digest")
+        return materialize(samples.select(*records.columns, "image_file", *content))
+
+
+def picture_quality_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file's brightness, contrast and sharpness, and which of them fall below half their median."""
+    return screen_pictures(read_table(spark, data_dir, "image_files"), fresh_folder(spark, "screen"))["quality"]
+
+
 def image_contrast_enhance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels of every picture with its lighting evened out, from the job that stores those pictures."""
     enhanced = _stored(pictures.enhance_pictures(_files(spark, data_dir)))
