@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from riskloom.functions.metrics import RATES, has_probability, is_valid
 from riskloom.operators import binned, classification, ranking, subgroups
 from riskloom.operators.bootstrap import with_intervals
+from riskloom.operators.comparison import compare_with_baseline
 from riskloom.operators.skew import lookup
 from riskloom.operators.subgroups import SUBGROUP
 from riskloom.plans.evaluation import audit_predictions
+from riskloom.plans.oversight import recalibrate, report_drift
 from riskloom.runtime import fresh_folder
 from riskloom.sources.output import write_csv
 from riskloom.sources.tables import read_table, read_tables
@@ -159,3 +161,19 @@ def referral_rates_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = predictions.where(has_probability()).select("prediction_id", *MODEL, "record_no", "y_prob")
     matched = lookup(scores, records, ["record_no"])
     return classification.referral_rates(matched, [*MODEL, "dr_grade"])
+
+
+def paired_auc_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's ROC-AUC really differs from the most used model's, on the records that both scored."""
+    return compare_with_baseline(_valid(spark, data_dir))
+
+
+def risk_recalibrate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged probability, corrected by its model's saved isotonic fit to the logged outcomes."""
+    return recalibrate(read_table(spark, data_dir, "predictions"), fresh_folder(spark, "calibration"))["calibrated"]
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, how far each feature of the accepted requests has moved away from the cohort's."""
+    inputs = read_tables(spark, data_dir, "risk_requests", "ehr_records")
+    return report_drift(*inputs, fresh_folder(spark, "drift"))["report"]

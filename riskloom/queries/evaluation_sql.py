@@ -166,3 +166,35 @@ SELECT model_id, dr_grade, count(*) AS n_rows, count(*) FILTER (y_prob >= 0.5) A
     count(DISTINCT patient_id) FILTER (y_prob >= 0.5) AS n_patients_referred
 FROM ({SCORED}) JOIN ehr_records USING (record_no) GROUP BY model_id, dr_grade
 """
+
+# DeLong's test from all pairs of a sick and a healthy record. The normal tail is integrated by Simpson's rule.
+PAIRED_AUC_TESTS = f"""
+WITH latest AS (
+    SELECT * FROM ({VALID}) WHERE record_no IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY model_id, record_no ORDER BY scored_at DESC, prediction_id DESC) = 1
+), paired AS (
+    SELECT m.model_id, b.model_id AS baseline_id, record_no, y_true, m.y_prob, b.y_prob AS baseline_prob
+    FROM latest m JOIN latest b USING (record_no, y_true)
+    WHERE m.model_id <> b.model_id
+        AND b.model_id = (SELECT model_id FROM latest GROUP BY model_id ORDER BY count(*) DESC, model_id LIMIT 1)
+), placed AS (
+    SELECT own.model_id, own.baseline_id, own.y_true, nullif(count(other.y_true), 0) AS rivals,
+        (2 * own.y_true - 1) * sum(sign(own.y_prob - other.y_prob)) AS margin,
+        (2 * own.y_true - 1) * sum(sign(own.baseline_prob - other.baseline_prob)) AS baseline_margin,
+        (margin - baseline_margin) / (2 * rivals) AS difference
+    FROM paired own LEFT JOIN paired other ON own.model_id = other.model_id AND own.y_true <> other.y_true
+    GROUP BY own.model_id, own.baseline_id, own.y_true, own.record_no
+), tested AS (
+    SELECT model_id, baseline_id, count(*) FILTER (y_true = 1) AS n_positive, count(*) - n_positive AS n_negative,
+        (1 + avg(margin / rivals) FILTER (y_true = 1)) / 2 AS auc_roc,
+        (1 + avg(baseline_margin / rivals) FILTER (y_true = 1)) / 2 AS baseline_auc,
+        sqrt(var_samp(difference) FILTER (y_true = 1) / n_positive
+            + var_samp(difference) FILTER (y_true = 0) / n_negative) AS std_error,
+        (auc_roc - baseline_auc) / nullif(std_error, 0) AS z_score
+    FROM placed GROUP BY model_id, baseline_id
+)
+SELECT *, sqrt(2 / pi()) / 1500 * list_sum(
+    [if(i = 0, 1, 2 + 2 * (i % 2)) * exp(-pow(abs(z_score) + i / 500, 2) / 2) FOR i IN range(5000)]
+) AS p_value
+FROM tested
+"""
