@@ -17,16 +17,19 @@ from riskloom.design import NO_PICTURES, Design
 from riskloom.kernels.encoders import Encoder
 from riskloom.model import RiskModel
 from riskloom.operators import pictures
-from riskloom.plans import cohort, evaluation, preparation, runs, scoring, search, training
-from riskloom.plans.pictures import store_pictures
+from riskloom.operators.lookalikes import split_by_picture
+from riskloom.operators.quality import QualityLimits
+from riskloom.plans import cohort, evaluation, oversight, preparation, runs, scoring, search, training
+from riskloom.plans.pictures import saved_limits, screen_pictures, store_pictures
 from riskloom.runtime import spread
 from riskloom.settings import TrainSettings
 from riskloom.sources.files import read_csv, read_lines, read_picture_folder
+from riskloom.sources.folders import folder_uri, stream_folder
 from riskloom.sources.models import bundle_tensors, load_model, publish_checkpoint, served_model
 from riskloom.sources.onnx import MAP_SHAPE, read_onnx_encoder, write_onnx_encoder
 from riskloom.sources.output import Output, Tables
 from riskloom.sources.tables import COHORT_SCHEMA, GRADED_SCHEMA, read_table, read_tables, stream_table
-from riskloom.spec import LABEL, SEED, SPLITS
+from riskloom.spec import LABEL, SEED, SPLITS, STARTUP_TRIALS
 from riskloom.streaming import intake, monitoring
 from riskloom.streaming.job import StreamJob
 
@@ -72,12 +75,26 @@ class Run:
     def pictures(self) -> DataFrame | None:
         return self._read(self.args.pictures, read_picture_folder) if self.args.pictures else None
 
-    def table(self, option: str) -> DataFrame:
-        return self.spark.read.parquet(getattr(self.args, option))
+    def table(self, option: str) -> DataFrame | None:
+        path = getattr(self.args, option)
+        return self.spark.read.parquet(path) if path else None
+
+    def limits(self) -> QualityLimits | None:
+        return saved_limits(self.spark, self.args.screen) if self.args.screen else None
 
     def stream(self, name: str) -> DataFrame:
+        if not self.args.data:
+            raise SystemExit("This stream reads a standard table: give --data.")
         return stream_table(self.spark, self.args.data, name, self.args.files_per_batch)
 
+    def picture_stream(self) -> DataFrame:
+        """The files that arrive in the folder --pictures, or else in the standard table."""
+        if not self.args.pictures:
+            return self.stream("image_files")
+        if uri := folder_uri(self.spark, self.args.pictures):
+            return stream_folder(self.spark, uri, self.args.settle)
+        raise SystemExit(f"{self.args.pictures} is no folder that the executors can list.")
+
     def model(self) -> RiskModel:
         if self.args.run:
             return runs.run_model(self.spark, self.args.run)
@@ -109,7 +126,7 @@ class Run:
 
 STREAMS: dict[str, Callable[[Run, str], StreamJob]] = {
     "deliveries": lambda run, out: intake.ingest_deliveries(run.stream("ehr_csv_lines"), out),
-    "backbone-cache": lambda run, out: intake.cache_backbone_features(run.stream("image_files"), run.model(), out),
+    "backbone-cache": lambda run, out: intake.cache_backbone_features(run.picture_stream(), run.model(), out),
     "requests": lambda run, out: intake.score_requests(run.stream("risk_requests"), run.model(), out),
     "metrics": lambda run, out: monitoring.track_metrics(run.stream("predictions"), out),
     "daily-scores": lambda run, out: monitoring.track_daily_scores(run.stream("predictions"), out),
@@ -138,6 +155,12 @@ OPTIONS = {
     "bundle": {"help": "model bundle, such as the folder 'best' of a training run"},
     "registry": {"help": "folder with checkpoints.parquet and model_tensors.parquet"},
     "checkpoint": {"type": int, "help": "checkpoint id, by default the one with the best validation score"},
+    "assignment": {"help": "Parquet table of each patient's split, such as the command 'split' writes"},
+    "screen": {"help": "output folder of the command 'screen', whose limits pictures must meet"},
+    "mapping": {"help": "table 'mapping' of an earlier recalibration, to apply instead of fitting anew"},
+    "baseline": {"type": int, "help": "model id, by default the one that scored the most records"},
+    "settle": {"type": float, "default": 10.0, "help": "seconds for which a file in --pictures must lie still"},
+    "live_trials": {"type": int, "default": STARTUP_TRIALS, "help": "number of trials that are trained together"},
     "seed": {"type": int, "default": SEED},
     "size": {"type": int, "default": 2000, "help": "number of patients"},
     "trials": {"type": int, "default": 20, "help": "number of trials in the whole study"},
@@ -182,9 +205,16 @@ def merge(run: Run, out: str) -> Tables:
     return cohort.merge_graded(run.graded(), run.cohort(), run.pictures(), out, run.args.seed)
 
 
+def split(run: Run, out: str) -> Tables:
+    """Split a cohort so that patients with near-identical pictures stay together, for use as --assignment."""
+    assignment = split_by_picture(run.cohort(), run.pictures(), seed=run.args.seed)
+    return {"assignment": Output(out).table("assignment", assignment)}
+
+
 def prepare(run: Run, out: str) -> Tables:
     """Split a cohort by patient and write model-ready samples."""
-    return preparation.prepare_samples(run.cohort(), run.pictures(), out, seed=run.args.seed)
+    inputs = run.cohort(), run.pictures()
+    return preparation.prepare_samples(*inputs, out, seed=run.args.seed, assignment=run.table("assignment"))
 
 
 def process_pictures(run: Run, out: str) -> Tables:
@@ -192,9 +222,15 @@ def process_pictures(run: Run, out: str) -> Tables:
     return store_pictures(PICTURE_STEPS[run.args.step](spread(run.pictures())), out)
 
 
+def screen(run: Run, out: str) -> Tables:
+    """Set aside the pictures that are too dark, flat or blurred, and save the limits for use as --screen."""
+    return screen_pictures(run.pictures(), out, run.limits())
+
+
 def train(run: Run, out: str) -> Tables:
     """Train a model, or go on with a stopped run. Pictures go through --backbone, or that of a given model."""
-    return training.train_model(run.cohort(), run.pictures(), out, run.design(), run.settings())
+    inputs = run.cohort(), run.pictures(), out, run.design(), run.settings()
+    return training.train_model(*inputs, run.table("assignment"))
 
 
 def merge_and_train(run: Run, out: str) -> Tables:
@@ -204,7 +240,8 @@ def merge_and_train(run: Run, out: str) -> Tables:
 
 def tune(run: Run, out: str) -> Tables:
     """Search training settings, or go on with a stored study."""
-    return search.search_settings(run.cohort(), run.pictures(), out, run.design(), run.settings(), run.args.trials)
+    inputs = run.cohort(), run.pictures(), out, run.design(), run.settings()
+    return search.search_settings(*inputs, run.args.trials, run.args.live_trials, run.table("assignment"))
 
 
 def baseline(run: Run, out: str) -> Tables:
@@ -224,8 +261,9 @@ def publish(run: Run, out: str) -> Tables:
 def score(run: Run, out: str) -> Tables:
     """Score every record of a cohort."""
     inputs = run.chosen_records(), run.pictures(), run.model(), out
-    tables = scoring.score_cohort(*inputs)
-    return tables | scoring.score_with_intervals(*inputs, run.args.seed) if run.args.intervals else tables
+    limits = run.limits()
+    tables = scoring.score_cohort(*inputs, limits)
+    return tables | scoring.score_with_intervals(*inputs, run.args.seed, limits) if run.args.intervals else tables
 
 
 def evaluate(run: Run, out: str) -> Tables:
@@ -240,6 +278,21 @@ def audit(run: Run, out: str) -> Tables:
     return evaluation.audit_predictions(*inputs, out, n_replicates=run.args.replicates, seed=run.args.seed)
 
 
+def compare(run: Run, out: str) -> Tables:
+    """Test each logged model's ROC-AUC against a baseline's, on the records that both scored."""
+    return oversight.compare_models(run.table("predictions"), out, run.args.baseline)
+
+
+def recalibrate(run: Run, out: str) -> Tables:
+    """Turn logged scores into calibrated probabilities, and save each model's mapping for later ones."""
+    return oversight.recalibrate(run.table("predictions"), out, run.table("mapping"))
+
+
+def drift(run: Run, out: str) -> Tables:
+    """Show, week by week, which features of the requests have moved away from the cohort's."""
+    return oversight.report_drift(run.table("requests"), run.cohort(), out)
+
+
 def explain_cohort(run: Run, out: str) -> Tables:
     """Attribute every record's risk to its features and to regions of its picture."""
     inputs = run.chosen_records(), run.pictures(), run.model()
@@ -254,7 +307,7 @@ def explain_requests(run: Run, out: str) -> Tables:
 
 
 def stream(run: Run, out: str) -> Tables:
-    """Run a streaming job over the files that arrive in a standard table."""
+    """Run a streaming job over the files that arrive in a standard table, or in a folder of pictures."""
     job = STREAMS[run.args.job](run, out)
     job.start(run.args.interval).awaitTermination()
     return job.current()
@@ -272,19 +325,24 @@ COMMANDS = {
     ingest: (("deliveries",), ()),
     export: (("cohort",), ()),
     merge: (("graded", "cohort", "pictures"), ("seed",)),
-    prepare: (("cohort",), ("pictures", "seed")),
+    split: (("cohort", "pictures"), ("seed",)),
+    prepare: (("cohort",), ("pictures", "assignment", "seed")),
+    screen: (("pictures",), ("screen",)),
     process_pictures: (("pictures", "step"), ()),
-    train: (("cohort",), ("pictures", *TRAINING)),
+    train: (("cohort",), ("pictures", "assignment", *TRAINING)),
     merge_and_train: (("graded", "cohort", "pictures"), TRAINING),
-    tune: (("cohort",), ("pictures", "trials", *TRAINING)),
+    tune: (("cohort",), ("pictures", "assignment", "trials", "live_trials", *TRAINING)),
     baseline: (("cohort",), ()),
     publish: (("registry",), ("checkpoint",)),
-    score: (("cohort", "pictures"), (*MODEL, "split", "intervals", "seed")),
+    score: (("cohort", "pictures"), (*MODEL, "split", "screen", "intervals", "seed")),
     evaluate: (("cohort", "pictures"), (*MODEL, "split", "threshold", "replicates", "seed")),
     audit: (("predictions", "cohort"), ("replicates", "seed")),
+    compare: (("predictions",), ("baseline",)),
+    recalibrate: (("predictions",), ("mapping",)),
+    drift: (("requests", "cohort"), ()),
     explain_cohort: (("cohort", "pictures"), (*MODEL, "split", "full_size", "seed")),
     explain_requests: (("requests",), (*MODEL, "full_size", "seed")),
-    stream: (("job", "data"), (*MODEL, "interval", "files_per_batch")),
+    stream: (("job",), ("data", "pictures", "settle", *MODEL, "interval", "files_per_batch")),
     query: (("name", "data"), ()),
 }
 
