@@ -7,7 +7,8 @@ distinct lengths take ``n * n / 2`` tokens, so even a hundred trillion tokens gi
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator, Sequence
+import heapq
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
@@ -24,6 +25,7 @@ from riskloom.runtime import materialize, spread
 BYTE_PAIR_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _BAND_BITS = 10
+_LONG_PIECE = 20_000
 
 
 @dataclass(frozen=True)
@@ -120,12 +122,45 @@ def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame
 
 
 def _ranks_encoder(vocabulary: Vocabulary) -> Callable[[str], Sequence[int]]:
+    import regex
     import tiktoken
 
     lines = map(bytes.split, vocabulary.content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
     encoding = tiktoken.Encoding("ranks", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+
+    def encode(text: str) -> Sequence[int]:
+        """The library's pattern matcher overflows its stack on a very long piece, such as a run of white space."""
+        pieces = [found[0] for found in regex.finditer(vocabulary.pattern, text)] if len(text) > _LONG_PIECE else []
+        if all(len(piece) <= _LONG_PIECE for piece in pieces):
+            return encoding.encode_ordinary(text)
+        merged = {piece: _merge_pairs(piece.encode(), ranks) for piece in set(pieces)}
+        return [token for piece in pieces for token in merged[piece]]
+
+    return encode
+
+
+def _merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """Byte-pair encoding with a heap: always join the neighbours of the lowest rank, the leftmost among equals."""
+    if piece in ranks:
+        return [ranks[piece]]
+    end_of, start_of, queue = {at: at + 1 for at in range(len(piece))}, list(range(-1, len(piece))), []
+
+    def offer(start: int) -> None:
+        end = end_of.get(end_of.get(start))
+        if end and piece[start:end] in ranks:
+            heapq.heappush(queue, (ranks[piece[start:end]], start, end))
+
+    for at in range(len(piece)):
+        offer(at)
+    while queue:
+        _, start, end = heapq.heappop(queue)
+        if end_of.get(end_of.get(start)) == end:
+            del end_of[end_of[start]]
+            end_of[start], start_of[end] = end, start
+            offer(start)
+            offer(start_of[start])
+    return [ranks[piece[start:end]] for start, end in end_of.items()]
 
 
 def _json_encoder(vocabulary: Vocabulary) -> Callable[[str], Sequence[int]]:

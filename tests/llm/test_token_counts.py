@@ -73,3 +73,11 @@ def test_the_other_kinds_of_tokenizer_file(spark):
 
 def test_an_empty_corpus_has_an_empty_histogram(spark, ranks):
     assert dicts(length_histogram(numbered(spark, []), ranks)) == []
+
+
+def test_a_run_of_a_million_line_feeds_is_counted_exactly(spark, ranks):
+    bearable = [f"{prose(0, 50)}{run * 25_001}Größe{run}" for run in (" ", "\n", " \t\n", "-", "ab", "é")]
+    short, longer = plain_lengths("a" + "\n" * feeds + "b" for feeds in (1000, 2000))
+    lengths = token_lengths(numbered(spark, [*bearable, "a" + "\n" * 1_100_000 + "b"]), ranks)
+    expected = [*plain_lengths(bearable), short + 1099 * (longer - short)]
+    assert [size for _, size in sorted(lengths.collect())] == expected
