@@ -14,14 +14,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.arrow import arrow_schema, map_batches, small_frame
 from riskloom.llm.corpus import decoded, id_and_text, keep_ids, short_batches, text_or_empty
-from riskloom.llm.hashing import Hashes, run_starts
-from riskloom.llm.item_windows import ItemIndex, Items, Matches, Matching
+from riskloom.llm.hashing import Hashes, hash_shingles, run_starts
+from riskloom.llm.item_windows import ItemIndex, Items, Matches, Matching, plain_words
 from riskloom.operators.skew import lookup
 from riskloom.runtime import materialize, short_lived_broadcast, spread
 from riskloom.sources.scratch import Scratch
@@ -36,11 +37,12 @@ def find_leaks(
     """One row for each document and each item of ``benchmark`` (``item_id``, ``text``) that it contains.
 
     Returns ``doc_id``, ``item_id``, the ``similarity`` of the best window, the first among equals, and its
-    ``start_word`` and ``end_word`` (from 0, the end exclusive). Case, punctuation and spacing play no part.
+    ``start_word`` and ``end_word`` (from 0, the end exclusive). Case, punctuation and spacing play no part, and in
+    a script without spaces every character is a word.
 
     In an item, a shingle that ``n`` distinct items hold weighs ``1 / (1 + log2(n))``, so that a shared question
-    template counts for little. Whatever else a window holds weighs 1. Items without an id or with fewer words
-    than a shingle match nothing, and repeated items count once. Each document row is searched on its own text.
+    template counts for little. Whatever else a window holds weighs 1. Items without an id or without words
+    match nothing, and repeated items count once. Each document row is searched on its own text.
     Malformed UTF-8 is read as the replacement character. The corpus is read once for every ``shard_shingles``
     shingles of the benchmark.
     """
@@ -53,8 +55,8 @@ def find_leaks(
         for shard in range(shards):
             rows = shingles.where(F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard).toArrow()
             if rows.num_rows:
-                with short_lived_broadcast(spark, ItemIndex(_items(rows), matching)) as index:
-                    found.append(scratch.store(_search(texts, index)))
+                with short_lived_broadcast(spark, [ItemIndex(items, matching) for items in _items(rows)]) as indexes:
+                    found.append(scratch.store(_search(texts, indexes)))
         return materialize(reduce(DataFrame.union, found))
 
 
@@ -70,12 +72,15 @@ def _item_shingles(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in short_batches(batches):
-            shingles = matching.shingles(decoded(batch["text"]))
-            rows = batch.select(["item_id", "wording"]).take(shingles.owners)
-            rows = rows.append_column("place", pa.array(shingles.places))
-            yield rows.append_column("shingle", pa.array(shingles.values.view(np.int64)))
+            words = plain_words(decoded(batch["text"]))
+            widths = matching.widths(words.lengths)
+            for width in np.unique(widths).tolist():
+                shingles = hash_shingles(words.where(widths[words.owners] == width), width)
+                rows = batch.select(["item_id", "wording"]).append_column("width", pa.array(widths))
+                rows = rows.take(shingles.owners).append_column("place", pa.array(shingles.places))
+                yield rows.append_column("shingle", pa.array(shingles.values.view(np.int64)))
 
-    return map_batches(items, explode, "item_id long, wording long, place long, shingle long")
+    return map_batches(items, explode, "item_id long, wording long, width long, place long, shingle long")
 
 
 def _weigh(shingles: DataFrame) -> DataFrame:
@@ -83,24 +88,27 @@ def _weigh(shingles: DataFrame) -> DataFrame:
     return lookup(shingles, shingles.groupBy("shingle").agg(weight.alias("weight")), ["shingle"])
 
 
-def _items(rows: pa.Table) -> Items:
-    rows = rows.sort_by([(name, "ascending") for name in ("item_id", "wording", "place")])
-    starts = np.flatnonzero(rows["place"].to_numpy() == 0)
-    shingles = Hashes(rows["shingle"].to_numpy().view(np.uint64), np.append(starts, rows.num_rows))
-    return Items(rows["item_id"].to_numpy()[starts], shingles, rows["weight"].to_numpy(), _FULL_WEIGHT)
+def _items(shard: pa.Table) -> Iterator[Items]:
+    shard = shard.sort_by([(name, "ascending") for name in ("item_id", "wording", "place")])
+    for width in shard["width"].unique().to_pylist():
+        rows = shard.filter(pc.equal(shard["width"], width))
+        starts = np.flatnonzero(rows["place"].to_numpy() == 0)
+        shingles = Hashes(rows["shingle"].to_numpy().view(np.uint64), np.append(starts, rows.num_rows))
+        yield Items(width, rows["item_id"].to_numpy()[starts], shingles, rows["weight"].to_numpy(), _FULL_WEIGHT)
 
 
-def _search(texts: DataFrame, shared: Broadcast) -> DataFrame:
+def _search(texts: DataFrame, indexes: Broadcast) -> DataFrame:
     fields = arrow_schema(_LEAKS)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
         for batch in short_batches(batches):
-            if parts := [_best(part) for part in index.match(decoded(batch["text"]))]:
-                best = _best(Matches(*map(np.concatenate, zip(*parts))))
-                ids = [batch["doc_id"].take(best.texts), index.items.ids[best.items]]
-                ends = best.starts + best.lengths + index.matching.shingle_words - 1
-                yield pa.record_batch([*ids, best.starts, ends, best.similarities], fields)
+            words = plain_words(decoded(batch["text"]))
+            for index in indexes.value:
+                if parts := [_best(part) for part in index.match(words)]:
+                    best = _best(Matches(*map(np.concatenate, zip(*parts))))
+                    ids = [batch["doc_id"].take(best.texts), index.items.ids[best.items]]
+                    ends = best.starts + best.lengths + index.items.width - 1
+                    yield pa.record_batch([*ids, best.starts, ends, best.similarities], fields)
 
     return map_batches(texts, search, _LEAKS)
 

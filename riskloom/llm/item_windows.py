@@ -15,6 +15,8 @@ from riskloom.llm.simhash import HammingIndex, fingerprints
 
 # The Latin-1, general and CJK punctuation blocks.
 _PUNCTUATION = re.compile("[\u0080-\u00bf\u2000-\u206f\u3000-\u303f]")
+# The scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, kana and the Han characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 _SHINGLES_AT_ONCE = 1 << 16
 
 
@@ -25,26 +27,37 @@ class Matching:
     Their fingerprints must differ in at most ``radius`` of 64 bits, and the weighted Jaccard similarity of their
     ``shingle_words``-word shingles must reach ``threshold``. A verbatim copy is at distance 0. With the defaults,
     about 92% of the windows at similarity 0.6 are within the radius, 99% at 0.7 and 99.9% at 0.8.
+
+    One changed word would cost an item of fewer than ``short_words`` words too many of such shingles. So it has
+    shingles of two words, or is one shingle if it is a single word.
     """
 
     shingle_words: int = 3
     threshold: float = 0.6
     radius: int = 19
     blocks: int = 5
+    short_words: int = 20
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1 or self.radius < 0 or not 4 <= self.blocks <= 64:
             raise ValueError("Matching needs words in a shingle, a threshold in (0, 1], a radius and 4 to 64 blocks.")
 
-    def shingles(self, texts: Sequence[str]) -> Hashes:
-        """Shingles in text order, blind to case, punctuation, spacing and Unicode compatibility forms."""
-        plain = [_PUNCTUATION.sub(" ", unicodedata.normalize("NFKC", text).casefold()).encode() for text in texts]
-        return hash_shingles(hash_words(plain, PUNCTUATION_SEPARATED), self.shingle_words)
+    def widths(self, lengths: np.ndarray) -> np.ndarray:
+        """The words in a shingle of items that have so many words."""
+        return np.minimum(np.where(lengths < self.short_words, lengths.clip(1, 2), lengths), self.shingle_words)
+
+
+def plain_words(texts: Sequence[str]) -> Hashes:
+    """Words blind to case, punctuation, spacing and compatibility forms. Without spaces, each character is one."""
+    folded = (_PUNCTUATION.sub(" ", unicodedata.normalize("NFKC", text).casefold()) for text in texts)
+    spaced = (text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text) for text in folded)
+    return hash_words([text.encode() for text in spaced], PUNCTUATION_SEPARATED)
 
 
 class Items(NamedTuple):
-    """Benchmark items: their ids, shingles and whole-number shingle weights, and the weight of any other shingle."""
+    """Items with shingles of one ``width``: ids, shingles, whole-number weights, and that of any other shingle."""
 
+    width: int
     ids: np.ndarray
     shingles: Hashes
     weights: np.ndarray
@@ -83,9 +96,9 @@ class ItemIndex:
         self._maybe_known[self._vocabulary >> self._shift] = True
         self._by_size: dict[int, tuple[np.ndarray, HammingIndex]] = {}
 
-    def match(self, texts: Sequence[str]) -> Iterator[Matches]:
-        """All verified windows of the texts, a bounded number at a time."""
-        shingles = self.matching.shingles(texts)
+    def match(self, words: Hashes) -> Iterator[Matches]:
+        """All verified windows of some texts' ``plain_words``, a bounded number at a time."""
+        shingles = hash_shingles(words, self.items.width)
         places = np.flatnonzero(self._maybe_known[(shingles.values >> self._shift).view(np.int64)])
         terms, known = find(self._vocabulary, shingles.values[places])
         places, terms = places[known], terms[known]
