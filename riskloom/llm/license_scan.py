@@ -2,8 +2,9 @@
 
 Every run of k words in a document is hashed and joined to the places where a template has the same run. A hit
 at document word ``i`` and template word ``j`` votes for the diagonal ``i - j``: the place where the template
-would begin. Inserted or missing words shift the diagonal, so neighbouring diagonals are merged. A band with
-enough votes names a span, which is verified by its edit distance from the template, counted in words.
+would begin. Inserted or missing words shift the diagonal, so each is merged with those within the allowed
+edits of it. The strongest diagonal of a band with enough votes pins the template to the text at one word. From
+there the span is extended both ways, to the start and the end with the least edit distance, counted in words.
 """
 
 from __future__ import annotations
@@ -11,15 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import id_and_text
+from riskloom.llm.corpus import id_and_text, let
 from riskloom.operators.skew import narrow_to
 from riskloom.runtime import materialize, spread
 
 # Letters, digits and all that is not ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-MOST_TEMPLATE_WORDS = 1_000_000
-
+_BROADCAST_WORDS = 1_000_000
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ROW = ["doc_id", "text_hash"]
 _MATCHES = "array<struct<start: bigint, end: bigint, template: string, label: string, score: double>>"
@@ -28,9 +28,9 @@ _MATCHES = "array<struct<start: bigint, end: bigint, template: string, label: st
 def scan_licenses(docs: DataFrame, templates: DataFrame, k: int = 4) -> DataFrame:
     """``doc_id``, ``n_words`` and the license ``matches`` of every row, each judged on its own text.
 
-    ``templates`` has a unique ``name``, a ``label``, a ``text`` and a ``min_score`` above 0.5, and at most
-    ``MOST_TEMPLATE_WORDS`` words in all; templates without words match nothing. Words are runs of letters,
-    digits and non-ASCII characters, with A-Z lower-cased.
+    ``templates`` has a unique ``name``, a ``label``, a ``text`` and a ``min_score`` above 0.5. Templates are
+    broadcast up to a million words in all, and joined by a shuffle beyond; one without words matches nothing.
+    Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased.
 
     A match has ``start`` and ``end`` (in words from 0, the end exclusive), ``template``, ``label`` and ``score``:
     one minus the word edits per template word. Matches are ordered by these fields and may overlap. A template
@@ -39,13 +39,14 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, k: int = 4) -> DataFram
     """
     prepared = materialize(_prepare(templates, k))
     words, lowest, widths = prepared.agg(F.sum("length"), F.min("min_score"), F.collect_set("width")).first()
-    if widths and (words > MOST_TEMPLATE_WORDS or lowest <= 0.5):
-        raise ValueError(f"Templates need a min_score above 0.5, and may have {MOST_TEMPLATE_WORDS} words in all.")
+    if widths and lowest <= 0.5:
+        raise ValueError("Templates need a min_score above 0.5.")
+    strategy = "broadcast" if (words or 0) <= _BROADCAST_WORDS else "merge"
 
     rows = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
-    candidates = materialize(_bands(_votes(spread(rows), prepared, sorted(widths or [k]))))
+    candidates = materialize(_bands(_votes(spread(rows), prepared, sorted(widths or [k]), strategy)))
     holders = narrow_to(rows, F.col("doc_id"), candidates.select("doc_id"))
-    found = _verify(holders.join(candidates.hint("shuffle_hash"), _ROW), prepared)
+    found = _verify(holders.join(candidates.hint("shuffle_hash"), _ROW), prepared.hint(strategy))
     sized = rows.select(*_ROW, F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
     matches = F.coalesce("matches", F.array().cast(_MATCHES))
     return sized.join(found, _ROW, "left").select("doc_id", "n_words", matches.alias("matches"))
@@ -76,11 +77,11 @@ def _prepare(templates: DataFrame, k: int) -> DataFrame:
         return F.col("length") + 1 - (edits + 1) * width
 
     width = F.when(votes_left(k) > 0, k).when(votes_left(min(k, 2)) > 0, min(k, 2)).otherwise(1)
-    return worded.withColumns({"edits": edits, "width": width, "least_votes": votes_left(width)}).coalesce(1)
+    return worded.withColumns({"edits": edits, "width": width, "least_votes": votes_left(width)})
 
 
-def _votes(rows: DataFrame, templates: DataFrame, widths: list[int]) -> DataFrame:
-    """The votes on each diagonal of a document and a template, and the first and last word that voted."""
+def _votes(rows: DataFrame, templates: DataFrame, widths: list[int], strategy: str) -> DataFrame:
+    """The votes on each diagonal of a document and a template, and the ``anchor``: the middle word that voted."""
 
     def runs(worded: DataFrame) -> DataFrame:
         placed = worded.withColumn("place", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)))))
@@ -93,33 +94,60 @@ def _votes(rows: DataFrame, templates: DataFrame, widths: list[int]) -> DataFram
     hits = runs(rows.select(*_ROW, _words("text").alias("words"))).select(*_ROW, "place", "run")
     diagonal = (F.col("place") - F.col("template_place")).alias("diagonal")
     return (
-        hits.join(F.broadcast(index), "run")
+        hits.join(index.hint(strategy), "run")
         .groupBy(*_ROW, "name", "length", "edits", "least_votes", diagonal)
-        .agg(F.count("*").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last"))
+        .agg(F.count("*").alias("votes"), F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY place) AS anchor"))
     )
 
 
 def _bands(votes: DataFrame) -> DataFrame:
-    """Each document's candidate ``spans``, from diagonals that lie within the allowed edits of each other."""
-    along = Window.partitionBy(*_ROW, "name").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("edits")
-    banded = votes.repartition(*_ROW).withColumn("apart", apart).withColumn("band", F.count_if("apart").over(along))
-    bands = banded.groupBy(*_ROW, "name", "length", "least_votes", "band").agg(
-        F.sum("votes").alias("votes"),
-        F.greatest(F.min(F.struct("first", "diagonal"))["diagonal"], F.lit(0)).alias("start"),
-        (F.max(F.struct("last", "diagonal"))["diagonal"] + F.col("length")).alias("end"),
-    )
-    elected = bands.where((F.col("votes") >= F.col("least_votes")) & (F.col("end") > F.col("start")))
-    return elected.groupBy(*_ROW).agg(F.collect_list(F.struct("name", "start", "end")).alias("spans"))
+    """Each document's ``pins``: the diagonals that lead a band with enough votes, the first among equals."""
+    band = Window.partitionBy(*_ROW, "name").orderBy(F.col("diagonal") / (F.col("edits") + 0.5)).rangeBetween(-1, 1)
+    strength = F.struct("votes", -F.col("diagonal"))
+    elected = (F.sum("votes").over(band) >= F.col("least_votes")) & (F.max(strength).over(band) == strength)
+    leaders = votes.repartition(*_ROW).withColumn("elected", elected).where("elected")
+    pin = F.struct("name", "diagonal", F.col("anchor").cast("int").alias("anchor"))
+    return leaders.groupBy(*_ROW).agg(F.collect_list(pin).alias("pins"))
 
 
 def _verify(candidates: DataFrame, templates: DataFrame) -> DataFrame:
-    spans = candidates.select(*_ROW, _words("text").alias("all_words"), "spans").select("*", F.inline("spans"))
-    places = F.sequence("start", F.least("end", F.size("all_words")) - 1)
-    spans = spans.select(*_ROW, "name", "start", F.transform(places, lambda at: F.get("all_words", at)).alias("span"))
-    span, words = F.col("span"), F.col("words")
-    distance = F.when(span == words, 0).otherwise(F.levenshtein(_spelled(span, words), _spelled(words, words)))
-    measured = spans.join(F.broadcast(templates), "name").withColumn("distance", distance)
-    match = F.struct("start", F.col("start") + F.size(span), "name", "label", 1 - F.col("distance") / F.col("length"))
-    verified = F.collect_set(F.when(F.col("distance") <= F.col("edits"), match))
+    words, anchor, diagonal, edits = map(F.col, ("words", "anchor", "diagonal", "edits"))
+
+    def text_between(start: Column, end: Column) -> Column:
+        places = F.sequence(F.greatest(start, F.lit(0)), F.least(end, F.size("all_words")))
+        return F.transform(F.slice(places, 1, F.size(places) - 1), lambda at: F.get("all_words", at))
+
+    pinned = anchor - diagonal
+    sides = {
+        "left": (F.reverse(F.slice(words, 1, pinned)), F.reverse(text_between(diagonal - edits, anchor))),
+        "right": (F.slice(words, pinned + 1, "length"), text_between(anchor, diagonal + F.col("length") + edits)),
+    }
+    pins = candidates.select(*_ROW, _words("text").alias("all_words"), "pins").select("*", F.inline("pins"))
+    measured = pins.join(templates, "name").withColumns({name: _extension(*side) for name, side in sides.items()})
+    distance = F.col("left.distance") + F.col("right.distance")
+    span = anchor - F.col("left.taken"), anchor + F.col("right.taken")
+    match = F.struct(*span, "name", "label", 1 - distance / F.col("length"))
+    verified = F.collect_set(F.when(distance <= edits, match))
     return measured.groupBy(*_ROW).agg(F.sort_array(verified).cast(_MATCHES).alias("matches"))
+
+
+def _extension(wanted: Column, found: Column) -> Column:
+    """The least edit ``distance`` of ``wanted`` from a beginning of ``found``, and the words ``taken`` for it.
+
+    Among equally good beginnings, that closest in length wins.
+    """
+
+    def best(pair: Column) -> Column:
+        size, most = F.length(pair.wanted), F.length(pair.found)
+
+        def outcome(taken: Column) -> Column:
+            beginning = F.left(pair.found, taken)
+            distance = F.when(beginning == pair.wanted, 0).otherwise(F.levenshtein(pair.wanted, beginning))
+            return F.struct(distance.alias("distance"), F.abs(taken - size).alias("misfit"), taken.alias("taken"))
+
+        lengths = F.sequence(F.least(F.greatest(size - F.col("edits"), F.lit(0)), most), most)
+        worth_trying = F.when(pair.found.startswith(pair.wanted), F.array(size)).otherwise(lengths)
+        return F.array_min(F.transform(worth_trying, outcome))
+
+    spelled = (_spelled(side, F.col("words")).alias(name) for name, side in (("wanted", wanted), ("found", found)))
+    return let(F.struct(*spelled), best)
