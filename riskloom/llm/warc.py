@@ -82,8 +82,12 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
 
     ``archive``, ``offset`` and ``length`` locate the record's frame. ``payload_bytes`` and ``payload_digest``
     (SHA-256, in hex) describe the full payload: a revisit states them, and for other records they are measured.
-    A revisit has a null ``payload``, and the page id of its response in ``refers_to``. Damage fails the job.
+    A revisit has a null ``payload``, and the page id of its response in ``refers_to``. Damage fails the job,
+    and a folder whose writing was interrupted is refused.
     """
+    file_system, leftovers = hadoop_path(spark, f"{folder}/{{_temporary,part-*.txt}}")
+    if file_system.globStatus(leftovers):
+        raise ValueError(f"The archives in {folder} were not written to their end.")
     fields = arrow_schema(_RECORDS)
 
     def records(files: Iterable[pa.RecordBatch]) -> Iterator[dict]:
