@@ -2,13 +2,15 @@
 
 This is the NB-weighted linear model of Wang and Manning (2012). Characters need no tokenizer, so one model
 serves every language that the labels cover and sees through inflections. Each n-gram gives two features:
-its presence, which no length of text dilutes, and its density, which tells abuse from a chance occurrence.
+its presence, and its density, which tells abuse from a chance occurrence. A long text is scored as overlapping
+passages and is as toxic as its worst, so that length neither piles up chance occurrences nor dilutes abuse.
 Malformed UTF-8 is read as the replacement character.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -21,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.arrow import map_batches, map_column
-from riskloom.llm.corpus import decoded, id_and_text, identified, short_batches, text_or_empty, text_slices
+from riskloom.llm.corpus import decoded, id_and_text, identified, short_batches, sized_runs, text_or_empty, text_slices
 from riskloom.llm.hashing import bounds_of
 from riskloom.runtime import cached, spread
 from riskloom.sources.scratch import Scratch
@@ -29,6 +31,7 @@ from riskloom.sources.scratch import Scratch
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # An n-gram has half the full density if it occurs once in so many characters.
 _HALF_DENSITY = 2000
+_PASSAGE_CHARACTERS, _PASSAGE_OVERLAP = 3000, 750
 _VECTORS_PER_TASK = 10_000
 _EXAMPLES = StructType().add("toxic", "integer").add("features", VectorUDT())
 
@@ -84,15 +87,35 @@ class ToxicityModel:
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             wanted = self.grams.mask(self.buckets)
             for texts in columns:
-                logits = np.full(len(texts), self.intercept)
-                for rows in text_slices(texts):
-                    owners, buckets, densities = self.grams.present(decoded(texts[rows]), wanted)
-                    presence, density = self.weights[np.searchsorted(self.buckets, buckets)].T
-                    logits[rows] += np.bincount(owners, presence + density * densities, rows.stop - rows.start)
+                logits = np.full(len(texts), -np.inf)
+                whole = (text for rows in text_slices(texts) for text in decoded(texts[rows]))
+                parts = ((row, passage) for row, text in enumerate(whole) for passage in passages(text))
+                for some in sized_runs(parts, lambda part: len(part[1]) + 1, 1 << 18):
+                    rows, own = zip(*some)
+                    np.maximum.at(logits, list(rows), self._logits(own, wanted))
                 yield pa.array(np.exp(-np.logaddexp(0, -logits)))
 
         return map_column(spark, text, toxicity, "double")
 
+    def _logits(self, texts: Sequence[str], wanted: np.ndarray) -> np.ndarray:
+        owners, buckets, densities = self.grams.present(texts, wanted)
+        presence, density = self.weights[np.searchsorted(self.buckets, buckets)].T
+        return self.intercept + np.bincount(owners, presence + density * densities, len(texts))
+
+
+def passages(text: str) -> list[str]:
+    """Evenly spaced, overlapping passages that cover a text. They end between words, where it has spaces."""
+    spare = len(text) - _PASSAGE_CHARACTERS
+    if spare <= 0:
+        return [text]
+
+    def between_words(place: int) -> int:
+        return max(place, text.find(" ", place, place + _PASSAGE_OVERLAP // 4)) if place else 0
+
+    steps = math.ceil(spare / (_PASSAGE_CHARACTERS - _PASSAGE_OVERLAP))
+    starts = (spare * step // steps for step in range(steps + 1))
+    return [text[between_words(start) : between_words(start + _PASSAGE_CHARACTERS)] for start in starts]
+
 
 def fit_toxicity(
     docs: DataFrame,

@@ -1,5 +1,7 @@
 import math
 import random
+from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -41,6 +43,32 @@ def test_the_end_of_a_very_long_text_counts_and_length_alone_does_not(spark, cla
     assert kept.columns == docs.columns and sorted(row["doc_id"] for row in dicts(kept)) == [1, 3, 4, 4, 5]
 
 
+def plain_logit(model, passage):
+    """The logit of a passage from its n-grams, spelled out and hashed one by one."""
+    counts = Counter()
+    for word in (f" {word} " for word in passage.lower().split()):
+        for gram in (word[at : at + n] for n in range(3, 9) for at in range(len(word) - n + 1)):
+            hashed = reduce(lambda value, letter: (value + ord(letter)) * 0x9E3779B97F4A7C15 % 2**64, gram, 0)
+            counts[hashed >> 42] += 1
+    seen = ((counts[bucket], *own) for bucket, own in zip(model.buckets, model.weights) if bucket in counts)
+    return model.intercept + sum(alone + dense * n / (n + (len(passage) + 2) / 2000) for n, alone, dense in seen)
+
+
+def test_a_score_is_that_of_the_worst_passage_worked_out_gram_by_gram(spark, classifier):
+    texts = ["", text(1000), text(1001), text(1005, 2000), text(1006, 2000)]
+    found = keyed(score_toxicity(numbered(spark, texts), classifier), "doc_id")
+    for doc, own in enumerate(texts):
+        logit = max(plain_logit(classifier, passage) for passage in toxicity.passages(own))
+        assert found[doc]["score"] == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
+@pytest.mark.parametrize("words", [0, 600, 623, 5000])
+def test_passages_hold_every_word_whole(words):
+    spelled = [f"w{n}" for n in range(words)]
+    parts = toxicity.passages(" ".join(spelled))
+    assert {word for part in parts for word in part.split()} == set(spelled) and max(map(len, parts)) < 3200
+
+
 def test_features_are_scaled_by_log_count_ratios(spark):
     examples = frame(spark, "text string, toxic int", ("ab", 1), ("ab ab", 1), ("ab", 0), ("c", 0), ("d", 0), ("e", 0))
     grams = CharacterGrams(4, 4)
