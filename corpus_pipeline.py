@@ -4,6 +4,7 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables `
 ``benchmark``. All but the last return the columns that they were given, whatever their names. The filters drop
 rows without a ``doc_id``; a null text is treated as an empty one and stays null; an empty table stays empty.
 Rows that repeat an id become one in the near-duplicate and the mixing stage, and pass the others side by side.
+Every stage reads a text to its end, however long it is.
 """
 
 from __future__ import annotations
@@ -43,8 +44,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 1, 2, 3 in turn and draw as many words as there are, one row per draw, in shuffled shards."""
-    return drawn_rows(docs, mix_sources(docs, rotating_weights).draws)
+    """Weigh the sources 1, 2, 3 in turn and draw as many words as there are, one row per draw, in shuffled shards.
+
+    The draw at which a source meets its target is cut there. The columns ``shard``, ``block``, ``offset``,
+    ``epoch``, ``words`` and ``is_cut`` are added, and replace any of those names.
+    """
+    return drawn_rows(docs, mix_sources(docs, rotating_weights).draws, length_column="n_chars")
 
 
 STAGES = [

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskloom.arrow import map_batches, small_frame
 from riskloom.llm.corpus import WORD, identified, one_row_per_id, text_or_empty
-from riskloom.llm.splitting_tree import MOST_BLOCKS, shard_blocks
+from riskloom.llm.splitting_tree import shard_blocks
 from riskloom.runtime import materialize, parallelism
 
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
@@ -39,7 +39,8 @@ class Mix:
     ``documents``: every document's ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken``,
     the words taken from it with repeats counted.
     ``draws``: what to read, in the order of ``shard``, ``block`` and ``offset``: ``doc_id``, its ``epoch`` from 0,
-    and how many ``words`` of it. That is all of them, except in the one draw at which a source meets its target.
+    and how many ``words`` of it. That is all of them unless the draw ``is_cut``, as the one at which a source meets
+    its target may be.
     """
 
     sources: DataFrame
@@ -77,19 +78,25 @@ def mix_sources(
     described = sizes.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
     words = np.array([round(source["target"]) for source in plan], np.int64)
-    block_words = max(block_words, math.ceil(words.sum() / (MOST_BLOCKS - MOST_SOURCES)))
     schedule = _schedule(spark, -(-words // block_words), math.ceil(words.sum() / shard_words), seed)
     draws = _draws(_place(described, seed), schedule, block_words)
     return Mix(sources, _taken(described, draws), draws)
 
 
-def drawn_rows(docs: DataFrame, draws: DataFrame) -> DataFrame:
+def drawn_rows(docs: DataFrame, draws: DataFrame, length_column: str | None = None) -> DataFrame:
     """The mix itself: the row of ``docs`` for each draw, a shard's rows together and in their order.
 
-    The columns of ``draws`` replace any of the same name.
+    A row's text has exactly the draw's ``words``, and a ``length_column`` follows where a text is cut. The columns
+    of ``draws`` replace any of the same name.
     """
     places = [name for name in draws.columns if name != "doc_id"]
     rows = one_row_per_id(docs, _merit()).drop(*places).join(draws, "doc_id")
+    spaced_words = F.regexp_extract_all("text", F.lit(rf"\G[\x20\x09-\x0D]*+{WORD}"), 0)
+    beginning = F.array_join(F.slice(spaced_words, 1, F.col("words").cast("int")), "")
+    cut = {"text": beginning, length_column: F.length(beginning)}
+    rows = rows.withColumns(
+        {name: F.when(F.col("is_cut"), cut[name]).otherwise(F.col(name)) for name in rows.columns if name in cut}
+    )
     return rows.repartition("shard").sortWithinPartitions("shard", "block", "offset")
 
 
@@ -175,9 +182,10 @@ def _draws(placed: DataFrame, schedule: DataFrame, block_words: int) -> DataFram
         "epoch",
         (skipped + F.col("start")).alias("position"),
         F.least("size", F.col("room") - skipped).alias("words"),
+        (F.col("size") > F.col("room") - skipped).alias("is_cut"),
     ).withColumns({"source_block": F.expr(f"position div {block_words}"), "offset": F.col("position") % block_words})
     dealt = copies.join(schedule.hint("merge"), ["source_no", "source_block"])
-    return dealt.select("shard", "block", "offset", "doc_id", "epoch", "words")
+    return dealt.select("shard", "block", "offset", "doc_id", "epoch", "words", "is_cut")
 
 
 def _taken(described: DataFrame, draws: DataFrame) -> DataFrame:

@@ -12,11 +12,26 @@ import numpy as np
 from riskloom.llm.hashing import ranges, scramble
 
 # NumPy's hypergeometric sampler is exact only below this many items.
-MOST_BLOCKS = 10**9 - 1
+_SAMPLER_LIMIT = 10**9
 
 _FEISTEL_ROUNDS = 6
 
 
+def hypergeometric_split(quotas: np.ndarray, room: int, random: np.random.Generator) -> np.ndarray:
+    """How many of ``room`` blocks, drawn without replacement, each source gives. It is exact for any number of blocks.
+
+    While they are too many for NumPy, every block tosses a coin, and all heads are drawn before any tails.
+    """
+    taken = np.zeros_like(quotas)
+    while quotas.sum() >= _SAMPLER_LIMIT:
+        heads = random.binomial(quotas, 0.5)
+        if heads.sum() >= room:
+            quotas = heads
+        else:
+            quotas, taken, room = quotas - heads, taken + heads, room - int(heads.sum())
+    return taken + random.multivariate_hypergeometric(quotas, room)
+
+
 def shard_quotas(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """For each source, how many of its blocks go to earlier shards, and how many to ``shard``."""
     total = int(quotas.sum())
@@ -24,7 +39,7 @@ def shard_quotas(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tupl
     while end - first > 1:
         middle = (first + end) // 2
         room = total * middle // shards - total * first // shards
-        left = np.random.default_rng([seed, first, end]).multivariate_hypergeometric(quotas, room)
+        left = hypergeometric_split(quotas, room, np.random.default_rng([seed, first, end]))
         if shard < middle:
             quotas, end = left, middle
         else:

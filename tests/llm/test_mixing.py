@@ -3,10 +3,11 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.llm.mixing import capped_targets, mix_sources
+from riskloom.llm.mixing import capped_targets, drawn_rows, mix_sources
 from riskloom.llm.queries import rotating_weights
 from riskloom.llm.splitting_tree import shard_blocks, shard_quotas
 from tests.llm.support import prose, with_clashes, words_of
@@ -54,6 +55,33 @@ def test_draws_are_distinct_and_shards_interleave_the_sources(mix):
         assert sum(a != b for a, b in zip(order, order[1:])) > 8
 
 
+def test_the_draws_are_those_of_walking_each_stream_word_by_word(spark, mix):
+    def turn(doc_id):
+        seeded = xxhash.xxh64_intdigest(bytes(4), 42)
+        return int.from_bytes(xxhash.xxh64_digest(doc_id.to_bytes(8, "little"), seeded), "big", signed=True)
+
+    sources = sorted(dicts(mix.sources), key=lambda row: row["source_no"])
+    targets = [round(source["target"]) for source in sources]
+    quotas, shards = np.array([-(-target // 64) for target in targets]), -(-sum(targets) // 2000)
+    dealt = (enumerate(zip(*shard_blocks(quotas, shards, shard, 0))) for shard in range(shards))
+    homes = {block: (shard, place) for shard, blocks in enumerate(dealt) for place, block in blocks}
+    expected = {}
+    for number, source in enumerate(sources):
+        own = sorted((row for row in ROWS if row[2] == source["source"]), key=lambda row: turn(row[0]))
+        stream = [(doc, epoch, word) for epoch in range(3) for doc, text, _ in own for word in words_of(text)]
+        for at, (doc, epoch, word) in enumerate(stream[: targets[number]]):
+            expected.setdefault((doc, epoch), (*homes[number, at // 64], at % 64, []))[-1].append(word)
+    found = keyed(drawn_rows(frame(spark, DOCS, *ROWS), mix.draws), "doc_id", "epoch").items()
+    assert {key: (row["shard"], row["block"], row["offset"], words_of(row["text"])) for key, row in found} == expected
+    assert all(row["words"] == len(expected[key][-1]) for key, row in found)
+
+
+def test_a_very_long_text_is_counted_whole_and_cut_at_the_target(spark):
+    docs = frame(spark, f"{DOCS}, n_chars long", (1, " " + "word\n" * 400_000 + " " * 200_000, "a", 0))
+    (row,) = dicts(drawn_rows(docs, mix_sources(docs, {"a": 1}, budget_share=0.75).draws, "n_chars"))
+    assert (row["words"], row["n_chars"], row["text"]) == (300_000, 1_500_000, " " + "\n".join(["word"] * 300_000))
+
+
 def test_reruns_agree_under_another_partitioning_and_seeds_do_not(spark, mix):
     with session_settings(spark, {"spark.sql.shuffle.partitions": 37}):
         docs = frame(spark, DOCS, *reversed(ROWS)).repartition(3)
@@ -80,3 +108,11 @@ def test_a_shard_has_the_hypergeometric_mean_and_variance():
     counts = [shard_quotas(np.array([300, 700]), 10, 6, seed)[1][0] for seed in range(1500)]
     assert np.mean(counts) == pytest.approx(30, abs=0.5)
     assert np.var(counts) == pytest.approx(100 * 0.3 * 0.7 * 900 / 999, rel=0.12)
+
+
+def test_quotas_of_trillions_are_split_exactly_and_with_the_same_law():
+    quotas = np.array([3, 7]) * 10**12
+    assert sum(shard_quotas(quotas, 4, shard, 0)[1] for shard in range(4)).tolist() == quotas.tolist()
+    halves = np.array([shard_quotas(quotas, 2, 0, seed)[1] for seed in range(1500)])
+    assert set(halves.sum(axis=1)) == {5 * 10**12}
+    assert np.var(halves[:, 0]) == pytest.approx(5e12 * 0.3 * 0.7 / 2, rel=0.12)

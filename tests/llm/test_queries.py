@@ -11,8 +11,9 @@ import pytest
 
 import corpus_pipeline
 from riskloom.llm import queries, queries_sql
+from riskloom.llm.toxicity import fit_toxicity, score_toxicity
 from riskloom.sources.output import write_table
-from tests.llm.support import edited, prose, with_clashes
+from tests.llm.support import edited, numbered, prose, with_clashes
 from tests.llm.test_license_scan import license_words, plain_places
 from tests.llm.test_secret_scan import HEX, plain_spans
 from tests.llm.test_token_counts import plain_lengths
@@ -83,12 +84,25 @@ def test_toxicity_is_predicted_for_held_out_documents(spark, data_root):
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) > 0.85
 
 
+def test_length_neither_condemns_clean_text_nor_hides_toxic_text(spark, large):
+    docs, labels = (queries.read_table(spark, large, name) for name in ("documents", "labels"))
+    model = fit_toxicity(docs, labels.where("doc_id % 5 > 0"))
+    held_out = dicts(docs.join(labels, "doc_id").where("doc_id % 5 = 0").orderBy("doc_id"))
+    clean, toxic = ([row["text"] for row in held_out if row["toxic"] == label] for label in (0, 1))
+    padding = "\n".join(clean[:50])
+    texts = ["\n".join(clean), *toxic, *(f"{padding} {text} {padding[:5000]}" for text in toxic)]
+    joined, *rejected = (score >= 0.5 for _, score in sorted(score_toxicity(numbered(spark, texts), model).collect()))
+    assert not joined and sum(rejected[len(toxic) :]) >= 0.85 * sum(rejected[: len(toxic)]) > 0.7 * len(toxic)
+
+
 @pytest.fixture(scope="module")
 def planted(tmp_path_factory):
-    """A made-up corpus in which every fifth of the first 300 documents is toxic."""
+    """A made-up corpus in which every fifth of the first 300 documents is toxic, and the last are very long."""
     folder, item, original = tmp_path_factory.mktemp("planted"), prose("item", 25), prose("original", 400, 400)
     texts = {n: maybe_toxic(n) for n in range(300)} | {n: edited(original, n, n % 2) for n in range(300, 450)}
     texts |= {500: f"{prose(500, 80, 400)} {item.upper()}", 501: f"{prose(501, 50, 400)} {HEX}", 502: None, 503: ""}
+    ends = {510: "", 511: maybe_toxic(0), 512: item, 514: HEX, 515: ""}
+    texts |= {n: f"{prose(n, 60_000, 400)} {end}" for n, end in ends.items()} | {513: prose(510, 59_000, 400)}
     rows = [(n, text, "en", [None, "a", "b"][n % 3], len(text or "")) for n, text in texts.items()]
     tables = {
         "documents": dict(zip(("doc_id", "text", "lang", "source", "n_chars"), zip(*rows, rows[1], [None] * 5))),
@@ -103,16 +117,19 @@ def planted(tmp_path_factory):
 def test_each_stage_catches_its_planted_cases_and_nothing_else(spark, planted, tmp_path):
     docs = first = with_clashes(queries.read_table(spark, planted, "documents"))
     ids = {row["doc_id"] for row in dicts(docs)}
-    losses = [{None, *range(0, 300, 5)}, set(range(301, 450)), {500}, set()]
+    losses = [{None, *range(0, 300, 5), 511}, {*range(301, 450), 513}, {500, 512}, set()]
     for (name, stage), lost in zip(corpus_pipeline.STAGES, losses):
         docs, ids = write_table(stage(spark, docs, planted), f"{tmp_path}/{name}"), ids - lost
         assert docs.dtypes == first.dtypes and {row["doc_id"] for row in dicts(docs)} == ids
     clean = keyed(docs, "doc_id")
     assert clean[501]["text"].endswith(" [REDACTED]") and clean[501]["n_chars"] == len(clean[501]["text"])
-    assert clean[502]["text"] is None
+    assert clean[502]["text"] is None and clean[514]["text"].endswith(" [REDACTED]")
 
     draws = keyed(corpus_pipeline.mix(spark, docs, planted), "shard", "block", "offset").values()
-    assert all(draw["text"] == clean[draw["doc_id"]]["text"] for draw in draws)
+    for draw in draws:
+        whole = clean[draw["doc_id"]]["text"]
+        assert draw["text"] == (whole[: draw["n_chars"]] if draw["is_cut"] else whole)
+        assert len(draw["text"].split()) == draw["words"]
     taken = [sum(draw["words"] for draw in draws if draw["source"] == source) for source in ("a", "b", None)]
     assert taken == pytest.approx([weight * sum(taken) / 6 for weight in (1, 2, 3)], abs=1)
 
