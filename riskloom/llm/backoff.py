@@ -26,7 +26,8 @@ def backoff_scores(
     Words are separated by ASCII white space, with A-Z lower-cased. A word scores ``count(context, word) /
     count(context)`` for its longest context of up to ``order - 1`` words with which it was seen, times
     ``penalty`` for each word of context given up. The empty context counts all words, and a word never seen
-    scores as if seen once, with one more penalty. No n-gram is pruned, however rare.
+    scores as if seen once, with one more penalty. No n-gram is pruned, however rare. N-grams are told apart by
+    hashes that grow with the corpus, so that fewer than one in a million is counted together with another.
 
     The counts are those of ``corpus``. Without one, each document is scored by all the *other* documents of
     ``docs``, since its own counts would make every one of its n-grams a seen one.
