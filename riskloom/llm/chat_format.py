@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import named
 from riskloom.llm.conversations import STRETCH, STRETCH_TURNS, sorted_stretches, turn_rows
 from riskloom.llm.corpus import let
+from riskloom.operators.skew import narrow_to
+from riskloom.runtime import materialize
 
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: bigint, end: bigint, start_byte: bigint, end_byte: bigint>>"
@@ -91,43 +93,37 @@ def format_chats(
     learned_roles: Sequence[str] = ("assistant",),
     stretch_turns: int = STRETCH_TURNS,
 ) -> DataFrame:
-    """Each conversation as ``conv_id``, ``piece_no``, ``n_pieces``, ``text`` and ``loss_spans``.
-
-    A conversation is one row for each stretch of ``stretch_turns`` turn numbers, so nearly always one row. Its
-    pieces, end to end, are the same text however it was cut; ``whole_chats`` joins them.
+    """Each conversation as one row of ``conv_id``, ``text`` and ``loss_spans``.
 
     The spans cover the texts of the ``learned_roles`` and no mark. They give ``start`` and ``end`` in code points
-    and ``start_byte`` and ``end_byte`` in UTF-8, from the start of the piece, ends exclusive. An empty text is
-    still a turn, but has no span. Texts of any length are kept whole, and an empty table gives an empty one.
-    For nulls, ties and repeated rows see ``conversations``.
+    and ``start_byte`` and ``end_byte`` in UTF-8, ends exclusive. An empty text is still a turn, but has no span.
+    Texts of any length are kept whole, and an empty table gives an empty one. For nulls, ties and repeated rows
+    see ``conversations``.
+
+    The few conversations that span several stretches of ``stretch_turns`` turn numbers are formatted in pieces,
+    on many tasks, and only then joined. One that no single row could hold calls for ``format_pieces``.
     """
     rows = turn_rows(turns, stretch_turns)
-    pieces = sorted_stretches(rows).join(_neighbours(rows).hint("merge"), STRETCH)
-
-    def rendered(fragments: Column) -> Column:
-        text = F.array_join(F.transform(fragments, lambda part: F.concat(part.lead, part.text, part.tail)), "")
-        return F.array(F.struct(text.alias("text"), _loss_spans(fragments).alias("loss_spans")))
+    extents = rows.groupBy("conv_id").agg((F.min("stretch") < F.max("stretch")).alias("is_long"))
+    long_ids = materialize(extents.where("is_long").select("conv_id"))
+    short, maybe_long = (narrow_to(rows, F.col("conv_id"), long_ids, how) for how in ("left_anti", "left_semi"))
+    alone = {"piece_no": F.lit(0), "role_before": F.lit(None), "role_after": F.lit(None)}
+    whole = _rendered(sorted_stretches(short).withColumns(alone), template, learned_roles).drop("piece_no")
+    return whole.union(_joined(format_pieces(maybe_long, template, learned_roles, stretch_turns)))
 
-    fragments = let(_merged(F.col("turns")), lambda messages: _fragments(messages, template, learned_roles))
-    return pieces.select("conv_id", "piece_no", "n_pieces", F.inline(let(fragments, rendered)))
-
-
-def whole_chats(pieces: DataFrame) -> DataFrame:
-    """One ``text`` with its ``loss_spans`` per ``conv_id``. Only conversations of several pieces are shuffled."""
-    in_order = Window.partitionBy("conv_id").orderBy("piece_no")
-    sizes = {"chars_before": F.length("text"), "bytes_before": F.octet_length("text")}
-    placed = pieces.where("n_pieces > 1").withColumns(
-        {name: F.sum(size).over(in_order) - size for name, size in sizes.items()}
-    )
 
-    def shifted(span: Column) -> Column:
-        chars, octets = F.col("chars_before"), F.col("bytes_before")
-        return F.struct(span.start + chars, span.end + chars, span.start_byte + octets, span.end_byte + octets)
+def format_pieces(
+    turns: DataFrame,
+    template: ChatTemplate = INSTRUCTION_TEMPLATE,
+    learned_roles: Sequence[str] = ("assistant",),
+    stretch_turns: int = STRETCH_TURNS,
+) -> DataFrame:
+    """Like ``format_chats``, with a row for each stretch. No conversation is ever gathered in one place.
 
-    piece = F.struct("piece_no", "text", F.transform("loss_spans", shifted).cast(_SPANS).alias("loss_spans"))
-    gathered = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-    joined = gathered.select("conv_id", F.array_join("pieces.text", ""), F.flatten("pieces.loss_spans"))
-    return pieces.where("n_pieces = 1").select("conv_id", "text", "loss_spans").union(joined)
+    The texts in the order of ``piece_no`` make up the whole one. Spans count from the start of their piece.
+    """
+    rows = turn_rows(turns, stretch_turns)
+    return _rendered(sorted_stretches(rows).join(_neighbours(rows).hint("merge"), STRETCH), template, learned_roles)
 
 
 def read_turns(text: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> Column:
@@ -176,12 +172,34 @@ def _neighbours(rows: DataFrame) -> DataFrame:
     return ends.select(
         *STRETCH,
         (F.row_number().over(in_order) - 1).alias("piece_no"),
-        F.count("*").over(Window.partitionBy("conv_id")).alias("n_pieces"),
         F.lag("last.role").over(in_order).alias("role_before"),
         F.lead("first.role").over(in_order).alias("role_after"),
     )
 
 
+def _rendered(pieces: DataFrame, template: ChatTemplate, learned_roles: Sequence[str]) -> DataFrame:
+    def concatenated(fragments: Column) -> Column:
+        text = F.array_join(F.transform(fragments, lambda part: F.concat(part.lead, part.text, part.tail)), "")
+        return F.array(F.struct(text.alias("text"), _loss_spans(fragments).alias("loss_spans")))
+
+    fragments = let(_merged(F.col("turns")), lambda messages: _fragments(messages, template, learned_roles))
+    return pieces.select("conv_id", "piece_no", F.inline(let(fragments, concatenated)))
+
+
+def _joined(pieces: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("conv_id").orderBy("piece_no")
+    sizes = {"chars_before": F.length("text"), "bytes_before": F.octet_length("text")}
+    placed = pieces.withColumns({name: F.sum(size).over(in_order) - size for name, size in sizes.items()})
+
+    def shifted(span: Column) -> Column:
+        chars, octets = F.col("chars_before"), F.col("bytes_before")
+        return F.struct(span.start + chars, span.end + chars, span.start_byte + octets, span.end_byte + octets)
+
+    piece = F.struct("piece_no", "text", F.transform("loss_spans", shifted).cast(_SPANS).alias("loss_spans"))
+    gathered = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    return gathered.select("conv_id", F.array_join("pieces.text", ""), F.flatten("pieces.loss_spans"))
+
+
 def _merged(turns: Column) -> Column:
     """Sorted turns folded into messages: one ``role`` with its ``texts`` for each run of that role."""
 
