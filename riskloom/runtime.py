@@ -103,6 +103,27 @@ def prefetched(spark: SparkSession, items: Iterator) -> Iterator:
             yield item
 
 
+@contextmanager
+def saving_behind(spark: SparkSession, save: Callable[[object], None]) -> Iterator[Callable[[object], None]]:
+    """A function that has a value saved while its caller goes on. A value is skipped if a newer one is waiting.
+
+    The ``with`` block ends only when the last value is saved, and a save that failed raises there at the latest.
+    """
+    queued = []
+
+    def offer(value: object) -> None:
+        for earlier in queued:
+            if not earlier.cancel() and earlier.done():
+                earlier.result()
+        queued[:] = [earlier for earlier in queued if not earlier.cancelled()]
+        queued.append(pool.submit(inheritable_thread_target(spark)(save), value))
+
+    with ThreadPoolExecutor(1) as pool:
+        yield offer
+    for action in queued:
+        action.result()
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a compute-bound stage should be spread."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
