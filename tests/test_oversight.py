@@ -101,6 +101,12 @@ def test_paired_tests_worked_by_hand(spark):
     assert not any(word in executed_plan(tests) for word in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
+def test_an_empty_log_gives_empty_results(spark, tmp_path):
+    table(spark, "predictions", []).write.parquet(str(tmp_path / "predictions.parquet"))
+    for query in (evaluation.paired_auc_test, evaluation.risk_recalibrate):
+        assert dicts(query(spark, str(tmp_path))) == []
+
+
 def plain_drift(incoming, cohort):
     ours, theirs = (np.array([x for x in side if not brute_force.is_missing(x)], float) for side in (incoming, cohort))
     rates = [1 - len(known) / len(side) if side else None for known, side in ((ours, incoming), (theirs, cohort))]
