@@ -1,17 +1,25 @@
-"""Language-model scores by stupid backoff (Brants et al., 2007), from counts over a whole corpus."""
+"""Language-model scores by stupid backoff (Brants et al., 2007), from counts over a whole corpus.
+
+The n-grams of the documents are joined to count tables that are partitioned by hash. That gives one row for every
+word, with the counts of the n-grams that end there and of their contexts; the rows are scored and summed per document.
+"""
 
 from __future__ import annotations
 
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.counting import Blocking, CountedBlock, join_counts
-from riskloom.llm.hashing import Hashes, hash_ngrams
+from riskloom.arrow import arrow_schema, map_cogroups
+from riskloom.llm.counting import BLOCK_BYTES, deal_blocks, read_block
+from riskloom.llm.ngram_tables import count_ngrams, counts_elsewhere, counts_in_table, word_counts
+from riskloom.runtime import materialize
+from riskloom.sources.scratch import Scratch
 
-_SUMS = "doc_id long, n_words long, n_backed_off long, n_unknown long, log10_score double"
+_BATCH_WORDS = 1 << 15
 
 
 def backoff_scores(
@@ -19,7 +27,7 @@ def backoff_scores(
     corpus: DataFrame | None = None,
     order: int = 3,
     penalty: float = 0.4,
-    blocking: Blocking = Blocking(),
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """How predictable each document is under the n-gram counts of a corpus.
 
@@ -27,54 +35,79 @@ def backoff_scores(
     count(context)`` for its longest context of up to ``order - 1`` words with which it was seen, times
     ``penalty`` for each word of context given up. The empty context counts all words, and a word never seen
     scores as if seen once, with one more penalty. No n-gram is pruned, however rare. N-grams are told apart by
-    hashes that grow with the corpus, so that fewer than one in a million is counted together with another.
+    64-bit hashes at every size of corpus, and ``block_bytes`` changes only the plan.
 
     The counts are those of ``corpus``. Without one, each document is scored by all the *other* documents of
     ``docs``, since its own counts would make every one of its n-grams a seen one.
 
     Returns ``doc_id``, ``n_words``, ``n_backed_off`` (words that gave up context or are unknown),
     ``n_unknown``, ``log10_score`` (summed over the words), ``mean_log10_score`` and ``perplexity``. The last
-    two are null for a document without words. Of rows that repeat an id, the greatest text is scored.
+    two are null for a document without words, as one with a null text is. Of rows that repeat an id, the greatest
+    text is scored; rows without an id are left out.
     """
+    _check(order, penalty)
+    with Scratch(docs.sparkSession, "backoff") as scratch:
+        if corpus is not None:
+            counts = scratch.store(count_ngrams(corpus, order, block_bytes))
+            return scores_under_counts(docs, counts, order, penalty, block_bytes)
+        blocks, n_blocks, _ = deal_blocks(docs, block_bytes)
+        joined = counts_elsewhere(blocks, n_blocks, order, scratch)
+        return materialize(_sum_scores(_words(blocks, joined, order, with_neighbours=True), order, penalty))
+
+
+def scores_under_counts(
+    docs: DataFrame, counts: DataFrame, order: int = 3, penalty: float = 0.4, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """``backoff_scores`` under a stored table of ``count_ngrams``, which should reach ``order``.
+
+    Rows of the same n-gram add up, so a model grows by the union with the table of a new corpus.
+    """
+    _check(order, penalty)
+    blocks, n_blocks, _ = deal_blocks(docs, block_bytes)
+    with Scratch(docs.sparkSession, "backoff") as scratch:
+        joined = counts_in_table(blocks, n_blocks, order, counts, scratch)
+        return materialize(_sum_scores(_words(blocks, joined, order, with_neighbours=False), order, penalty))
+
+
+def _check(order: int, penalty: float) -> None:
     if order < 1 or not 0 < penalty <= 1:
         raise ValueError("The order must be at least 1, and the penalty above 0 and at most 1.")
-    leave_out = corpus is None
-    sums = join_counts(
-        docs,
-        lambda words: Hashes(hash_ngrams(words, order), words.bounds),
-        lambda block: _sum_scores(block, penalty, leave_out),
-        _SUMS,
-        corpus,
-        blocking,
+
+
+def _words(blocks: DataFrame, joined: DataFrame, order: int, with_neighbours: bool) -> DataFrame:
+    """A row for every word: ``count<n>`` of the n-gram that ends there, and ``context<n>`` of it without the word.
+
+    ``reach`` is the longest n-gram that fits in the text. A document without words has one row of nulls.
+    """
+    lengths = range(1, order + 1)
+    names = ["doc_id", "reach", *(f"count{n}" for n in lengths), *(f"context{n}" for n in lengths)]
+    schema = ", ".join(f"{name} long" for name in names)
+    fields = arrow_schema(schema)
+
+    def lay_out(block: pa.Table, found: pa.Table) -> pa.Table:
+        doc_ids, words = read_block(block)
+        counts = word_counts(words, order, found, with_neighbours)
+        contexts = [counts[0], *np.roll(counts[1:-1], 1, axis=1)]
+        reach = np.minimum(words.places + 1, order)
+        rows = pa.table([doc_ids[words.owners], reach, *counts[1:], *contexts], schema=fields)
+        rows = pa.concat_tables([rows, pa.table({"doc_id": doc_ids[words.lengths == 0]})], promote_options="default")
+        return pa.Table.from_batches(rows.to_batches(_BATCH_WORDS), fields)
+
+    return map_cogroups(blocks, joined, ["block"], lay_out, schema)
+
+
+def _sum_scores(words: DataFrame, order: int, penalty: float) -> DataFrame:
+    matched, frequency = F.lit(0), 1 / F.greatest("context1", F.lit(1))
+    for n in range(1, order + 1):
+        count = F.col(f"count{n}")
+        matched = F.when(count > 0, n).otherwise(matched)
+        frequency = F.when(count > 0, count / F.greatest(f"context{n}", count)).otherwise(frequency)
+    given_up = F.col("reach") - matched
+    sums = words.groupBy("doc_id").agg(
+        F.count("reach").alias("n_words"),
+        F.count_if(given_up > 0).alias("n_backed_off"),
+        F.count_if(F.col("count1") == 0).alias("n_unknown"),
+        F.coalesce(F.sum(F.log10(frequency) + given_up * math.log10(penalty)), F.lit(0.0)).alias("log10_score"),
     )
     mean = F.try_divide("log10_score", "n_words")
     return sums.withColumns({"mean_log10_score": mean, "perplexity": F.pow(10.0, -mean)})
-
-
-def _sum_scores(block: CountedBlock, penalty: float, leave_out: bool) -> dict:
-    owners, places, lengths = block.ngrams.owners, block.ngrams.places, block.ngrams.lengths
-    step = math.log10(penalty)
-    contexts = np.maximum(block.corpus_words - leave_out * lengths[owners], 1)
-    scores = -np.log10(contexts)
-    matched = np.zeros(len(owners), np.int64)
-    for row, (counts, slots) in enumerate(zip(block.counts, block.slots)):
-        if leave_out:
-            counts = counts - _occurrences(owners * block.slots.size + slots)
-        seen = (counts > 0) & (places >= row) & (matched == row)
-        scores[seen] = np.log10(counts[seen] / np.maximum(contexts[seen], counts[seen]))
-        matched[seen] += 1
-        contexts = np.roll(counts, 1)
-    given_up = np.minimum(places + 1, len(block.counts)) - matched
-    return {
-        "doc_id": block.doc_ids,
-        "n_words": lengths,
-        "n_backed_off": np.bincount(owners[given_up > 0], minlength=len(lengths)),
-        "n_unknown": np.bincount(owners[matched == 0], minlength=len(lengths)),
-        "log10_score": np.bincount(owners, scores + step * given_up, len(lengths)).astype(np.float64),
-    }
-
-
-def _occurrences(values: np.ndarray) -> np.ndarray:
-    """How often each value occurs among them all."""
-    _, slots, counts = np.unique(values, return_inverse=True, return_counts=True)
-    return counts[slots]

@@ -27,6 +27,8 @@ from riskloom.llm.corpus import id_and_text
 from riskloom.llm.hashing import Hashes, hash_words, run_starts, utf8
 from riskloom.runtime import parallelism
 
+BLOCK_BYTES = 4 << 20
+
 _CELLS = "block long, partition long, keys binary, counts binary"
 _ANSWERS = "block long, partition long, counts binary"
 # Keys have this many bits more than it takes to number the bytes of the corpus, up to all 64.
@@ -37,7 +39,7 @@ _SPARE_BITS = 22
 class Blocking:
     """How the counting is divided. It changes the plan and never the result."""
 
-    block_bytes: int = 4 << 20
+    block_bytes: int = BLOCK_BYTES
     fan_in: int = 1024
 
     def __post_init__(self) -> None:
@@ -51,16 +53,11 @@ class Blocking:
 
 @dataclass(frozen=True)
 class CountedBlock:
-    """A block's documents with the corpus counts of their n-grams.
-
-    ``slots`` and ``counts`` have the shape of ``ngrams.values``; equal n-grams have equal slots.
-    """
+    """A block's documents with the corpus ``counts`` of their n-grams, in the shape of ``ngrams.values``."""
 
     doc_ids: np.ndarray
     ngrams: Hashes
-    slots: np.ndarray
     counts: np.ndarray
-    corpus_words: int
 
 
 def join_counts(
@@ -68,51 +65,47 @@ def join_counts(
     explode: Callable[[Hashes], Hashes],
     summarize: Callable[[CountedBlock], dict],
     schema: str,
-    corpus: DataFrame | None = None,
     blocking: Blocking = Blocking(),
 ) -> DataFrame:
     """The columns that ``summarize`` makes of each block of ``docs`` and the counts of its n-grams.
 
-    ``explode`` turns word hashes into n-gram hashes. They are counted over all of ``corpus``, which by
-    default is ``docs`` itself. Of the rows that repeat an id, the one with the greatest text stands for all.
+    ``explode`` turns word hashes into n-gram hashes. They are counted by their leading bits, so a count is an upper
+    bound: it is the same wherever the n-gram stands, and too high for fewer than one n-gram in a million.
+    Of the rows that repeat an id, the one with the greatest text stands for all.
     """
-    blocks, n_blocks, size = _deal(docs, blocking)
-    others, n_others, other_size = (None, 0, 0) if corpus is None else _deal(corpus, blocking, first=n_blocks)
-    key_bits = min(64, max(size + other_size, 1 << 24).bit_length() + _SPARE_BITS)
-    low_bits = key_bits - blocking.split_bits(n_blocks + n_others)
+    blocks, n_blocks, size = deal_blocks(docs, blocking.block_bytes)
+    key_bits = min(64, max(size, 1 << 24).bit_length() + _SPARE_BITS)
+    low_bits = key_bits - blocking.split_bits(n_blocks)
     fields = arrow_schema(schema)
 
     def keys_of(ngrams: Hashes) -> np.ndarray:
-        # Key 0 is kept for the empty n-gram, whose count is the number of words.
+        # Key 0 is sent by every block, so that even one without n-grams is answered.
         return np.maximum(ngrams.values >> np.uint64(64 - key_bits), np.uint64(1))
 
-    def cells_of(side: DataFrame, weight: int) -> DataFrame:
-        def tally(block: pa.Table) -> pa.Table:
-            _, words = _read_block(block)
-            keys, counts = np.unique(keys_of(explode(words)), return_counts=True)
-            keys, counts = np.insert(keys, 0, 0), np.insert(counts, 0, len(words.values))
-            return _split(block["block"][0].as_py(), keys, counts * weight, low_bits)
-
-        return map_groups(side, ["block"], tally, _CELLS)
+    def tally(block: pa.Table) -> pa.Table:
+        keys, counts = np.unique(keys_of(explode(read_block(block)[1])), return_counts=True)
+        return _split(block["block"][0].as_py(), np.insert(keys, 0, 0), np.insert(counts, 0, 0), low_bits)
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-        doc_ids, words = _read_block(block)
+        doc_ids, words = read_block(block)
         ngrams = explode(words)
         slots = np.unique(keys_of(ngrams), return_inverse=True)[1].reshape(ngrams.values.shape)
         counts = np.concatenate(_unpack(answers.sort_by("partition")["counts"])).view(np.int64)
-        return pa.table(summarize(CountedBlock(doc_ids, ngrams, slots, counts[1:][slots], int(counts[0]))), fields)
+        return pa.table(summarize(CountedBlock(doc_ids, ngrams, counts[1:][slots])), fields)
 
-    cells = cells_of(blocks, 1) if others is None else cells_of(blocks, 0).union(cells_of(others, 1))
-    answers = _answer(cells, n_blocks + n_others, low_bits, blocking, _tasks(docs, n_blocks + n_others))
-    return map_cogroups(blocks, answers.where(F.col("block") < n_blocks), ["block"], finish, schema)
+    cells = map_groups(blocks, ["block"], tally, _CELLS)
+    answers = _answer(cells, n_blocks, low_bits, blocking, _tasks(docs, n_blocks))
+    return map_cogroups(blocks, answers, ["block"], finish, schema)
 
 
-def _deal(docs: DataFrame, blocking: Blocking, first: int = 0) -> tuple[DataFrame, int, int]:
-    """The documents by block, the number of blocks and the bytes of text. Both readers share this shuffle."""
+def deal_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int, int]:
+    """The documents by block, the number of blocks and the bytes of text. One query's readers share this shuffle."""
+    if block_bytes < 1:
+        raise ValueError("Blocks need at least one byte.")
     texts = id_and_text(docs)
     size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    count = max(math.ceil(size / blocking.block_bytes), min(size >> 16, parallelism(docs.sparkSession)), 1)
-    blocks = texts.withColumn("block", first + F.pmod(F.xxhash64("doc_id"), F.lit(count)))
+    count = max(math.ceil(size / block_bytes), min(size >> 16, parallelism(docs.sparkSession)), 1)
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
     return blocks.repartition(_tasks(docs, count), "block"), count, size
 
 
@@ -121,7 +114,8 @@ def _tasks(df: DataFrame, groups: int) -> int:
     return max(parallelism(df.sparkSession), groups // 16)
 
 
-def _read_block(block: pa.Table) -> tuple[np.ndarray, Hashes]:
+def read_block(block: pa.Table) -> tuple[np.ndarray, Hashes]:
+    """A block's ids, each once, and the words of the greatest text under each."""
     block = block.sort_by([("doc_id", "ascending"), ("text", "descending")])
     block = block.filter(run_starts(block["doc_id"].to_numpy()))
     return block["doc_id"].to_numpy(), hash_words(utf8(block["text"]))
