@@ -25,7 +25,8 @@ def scouting_visits(matrix: DataFrame) -> DataFrame:
     entries = _entries(matrix)
     crowd = F.struct(F.count("*").alias("groups"), F.max("weight")["id"].alias("host_id")).alias("crowd")
     crowds = entries.groupBy("token").agg(crowd).where(F.col("crowd.groups") > CROWD)
-    chosen = entries.join(crowds, "token").groupBy("group_id").agg(F.max("crowd")["host_id"].alias("host_id"))
+    crowded = lookup(entries.select("token", "group_id"), crowds, ["token"])
+    chosen = crowded.groupBy("group_id").agg(F.max("crowd")["host_id"].alias("host_id"))
     return chosen.where(F.col("group_id") != F.col("host_id"))
 
 
@@ -33,14 +34,15 @@ def all_visits(matrix: DataFrame, threshold: Fraction, scratch: Scratch) -> Data
     """Visits wherever a link can be: between groups with a common leading token and compatible sizes.
 
     The lighter group visits the heavier. A cluster is matched as one host, so its groups are never paired with each
-    other. The guests of a token that leads in very many groups are salted over several tasks.
+    other. The guests of a token that leads in very many groups are salted over several tasks, and so are those of
+    a much-visited cluster.
     """
     entries = _entries(matrix)
     tokens = entries.groupBy("token").agg(
         F.ceil(F.count("*") / _GUESTS_PER_PIECE).alias("pieces"),
         (F.min("weight.id") < F.max("weight.id")).alias("shared"),
     )
-    entries = scratch.store(entries.join(tokens.where("shared").drop("shared"), "token"))
+    entries = scratch.store(lookup(entries, tokens.where("shared").drop("shared"), ["token"]))
     guests = entries.withColumn("piece", _one_of("pieces"))
     sizes = F.min("smallest").alias("smallest"), F.max("largest").alias("largest")
     hosts = entries.groupBy("token", "weight", "pieces").agg(*sizes).withColumn("piece", _each_of("pieces"))
@@ -50,9 +52,12 @@ def all_visits(matrix: DataFrame, threshold: Fraction, scratch: Scratch) -> Data
         & (F.col("host.largest") * threshold.denominator >= F.col("guest.smallest") * threshold.numerator)
     )
     pairs = guests.alias("guest").join(hosts.alias("host").hint("merge"), ["token", "piece"]).where(meet)
-    matched = pairs.select("group_id", F.col("host.weight.id").alias("host")).distinct()
+    matched = scratch.store(pairs.select("group_id", F.col("host.weight.id").alias("host")).distinct())
+    demand = matched.groupBy("host").agg(F.ceil(F.count("*") / _GUESTS_PER_PIECE).alias("pieces"))
+    visitors = lookup(matched, demand, ["host"]).withColumn("piece", _one_of("pieces"))
     groups = matrix.select(F.coalesce("cluster", "group_id").alias("host"), F.col("group_id").alias("host_id"))
-    return matched.hint("merge").join(groups, "host").drop("host")
+    visited = lookup(groups, demand, ["host"]).withColumn("piece", _each_of("pieces"))
+    return visitors.hint("merge").join(visited, ["host", "piece"]).select("group_id", "host_id")
 
 
 def take_turns(matrix: DataFrame, visits: DataFrame, turn_bytes: int) -> DataFrame:

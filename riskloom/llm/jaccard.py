@@ -122,7 +122,7 @@ def _links(members: DataFrame, threshold: Fraction, group_tokens: int, counted:
     """Edges that span all links. Their ``n_links`` add up to each set's number of links only if ``counted``."""
 
     def search(matrix: DataFrame, visits: DataFrame) -> DataFrame:
-        return scratch.store(_search(take_turns(matrix, visits, turn_bytes=8 * group_tokens), threshold))
+        return scratch.store(_search(take_turns(matrix, visits, turn_bytes=8 * group_tokens), threshold, counted))
 
     def search_everywhere(matrix: DataFrame) -> DataFrame:
         return search(matrix, scratch.store(all_visits(matrix, threshold, scratch)))
@@ -183,13 +183,13 @@ def _matrix_row(members: Sequence[Member], cluster: int | None, threshold: Fract
     }
 
 
-def _search(turns: DataFrame, threshold: Fraction) -> DataFrame:
+def _search(turns: DataFrame, threshold: Fraction, counted: bool) -> DataFrame:
     """Edges and link counts from each turn, in which guests stream past their host."""
 
     def found(rows: Iterable[dict]) -> Iterator[tuple[int, int, int]]:
         for _, turn in groupby(rows, itemgetter("host_id", "turn")):
             host = next(turn)
-            search = Search(Group.from_columns(host["members"]), threshold)
+            search = Search(Group.from_columns(host["members"]), threshold, counted)
             if host["unsearched"]:
                 yield from search.among_members()
             for guest in turn:

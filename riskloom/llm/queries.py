@@ -55,7 +55,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component and links, where a link is a Jaccard similarity of 0.9 in three-word shingles."""
+    """Each document's component, where a link is a Jaccard similarity of 0.9 in three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_components(docs, shingle_words=3, threshold=0.9, count_links=False)
+
+
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same components with each document's number of links, for which near copies are compared pair by pair."""
     return jaccard_components(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
 
 

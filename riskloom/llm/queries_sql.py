@@ -39,7 +39,7 @@ worded AS (
     FROM places WINDOW along AS (PARTITION BY doc_id ORDER BY place)
 )"""
 
-SHINGLE_COMPONENTS = f"""
+SHINGLE_LINKS = f"""
 WITH RECURSIVE {_WORDS}, shingles AS (
     SELECT DISTINCT doc_id, coalesce(three, two, one) AS shingle FROM grams WHERE place >= least(n_words, 3)
 ), sizes AS (
@@ -61,6 +61,8 @@ SELECT doc_id, n_shingles, min(reached) AS component_id,
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
+SHINGLE_COMPONENTS = f"SELECT doc_id, n_shingles, component_id FROM ({SHINGLE_LINKS})"
+
 BACKOFF_SCORES = f"""
 WITH {_WORDS}, counted AS (
     SELECT doc_id, place, greatest(count(*) OVER () - n_words, 1) AS c0,

@@ -12,6 +12,7 @@ import numpy as np
 from riskloom.llm.hashing import find, run_starts
 
 _MOST_BITS = 1 << 24
+_PROBES = 16
 
 
 class Member(NamedTuple):
@@ -79,12 +80,14 @@ class Search:
 
     A query gets one edge to each set of members that no earlier query has connected, and links are only
     counted, so the output grows with the number of sets and not of pairs. Results are rows of ``(id, an id
-    that it is connected to, further links of the first)``.
+    that it is connected to, further links of the first)``. Unless links are ``counted``, a query skips the members
+    to which its first few links already connect it; the edges stay the same, and the counts mean nothing.
     """
 
-    def __init__(self, group: Group, threshold: Fraction):
+    def __init__(self, group: Group, threshold: Fraction, counted: bool = True):
         self._group = group
         self._threshold = threshold
+        self._counted = counted
         self._labels = group.ids.copy()
         self._links = np.zeros(len(group.ids), np.int64)
 
@@ -116,8 +119,12 @@ class Search:
         group, size = self._group, int(queries.sizes[query])
         sizes = [least_overlap(size, self._threshold), size // self._threshold + 1]
         first, end = np.searchsorted(group.sizes[:before], sizes)
-        overlaps = np.bitwise_count(group.bitmaps[first:end] & bitmap).sum(axis=1, dtype=np.int64)
-        linked = first + np.flatnonzero(similar(overlaps, size + group.sizes[first:end], self._threshold))
+        members = np.arange(first, end)
+        linked = members[:0]
+        if not self._counted and len(members) > _PROBES:
+            linked = self._similar_among(members[:: len(members) // _PROBES], bitmap, size)
+            members = members[(self._labels[first:end] != np.unique(self._labels[linked])[:, None]).all(axis=0)]
+        linked = np.concatenate([linked, self._similar_among(members, bitmap, size)])
         if not len(linked):
             return
         self._links[linked] += queries.copies[query]
@@ -129,6 +136,10 @@ class Search:
             self._labels[np.isin(self._labels, others)] = label
             yield from ((other, label, 0) for other in others)
 
+    def _similar_among(self, members: np.ndarray, bitmap: np.ndarray, size: int) -> np.ndarray:
+        overlaps = np.bitwise_count(self._group.bitmaps[members] & bitmap).sum(axis=1, dtype=np.int64)
+        return members[similar(overlaps, size + self._group.sizes[members], self._threshold)]
+
 
 def _union(arrays: Sequence[np.ndarray]) -> np.ndarray:
     values = np.sort(np.concatenate(arrays))

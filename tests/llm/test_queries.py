@@ -24,6 +24,7 @@ STATEMENTS = {
     queries.embedding_neighbours: queries_sql.NEAREST_EMBEDDINGS,
     queries.warc_round_trip: queries_sql.ARCHIVED_PAGES,
     queries.near_duplicate_components: queries_sql.SHINGLE_COMPONENTS,
+    queries.near_duplicate_links: queries_sql.SHINGLE_LINKS,
     queries.language_model_scores: queries_sql.BACKOFF_SCORES,
 }
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
