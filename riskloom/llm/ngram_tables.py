@@ -24,9 +24,11 @@ from riskloom.sources.scratch import Scratch
 
 _CELLS = "block long, partition long, grams array<long>, counts array<int>, first_slot int"
 _NGRAMS_PER_PARTITION = 500_000
+# Join and regroup where the rows lie. Nearly every key is new, so a small first-level map would only be in the way.
 _WITHIN_PARTITIONS = {
     "spark.sql.requireAllClusterKeysForCoPartition": False,
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 1 << 16,
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": False,
 }
 
 
@@ -88,7 +90,7 @@ def word_counts(words: Hashes, order: int, joined: pa.Table, with_neighbours: bo
     counts = np.zeros((order + 1, len(words.values)), np.int64)
     owners, places = words.owners, words.places
     for n, grams in enumerate(hash_ngrams(words, order), 1):
-        whole = places >= n - 1
+        whole = np.flatnonzero(places >= n - 1)
         _, slots, in_block = np.unique(grams[whole], return_inverse=True, return_counts=True)
         cells = joined.filter(joined["n"].to_numpy() == n)
         offsets, totals = cells["offsets"].combine_chunks(), cells["counts"].combine_chunks()
@@ -97,7 +99,9 @@ def word_counts(words: Hashes, order: int, joined: pa.Table, with_neighbours: bo
         found[first_slots + offsets.flatten().to_numpy()] = totals.flatten().to_numpy()
         counts[n, whole] = found[slots + 1]
         if with_neighbours:
-            counts[n, whole] += in_block[slots] - _occurrences(owners[whole] * len(in_block) + slots)
+            repeated = in_block[slots] > 1
+            at, slots = whole[repeated], slots[repeated]
+            counts[n, at] += in_block[slots] - _occurrences(owners[at] * len(in_block) + slots)
         if n == 1:
             counts[0] = found[0] + with_neighbours * (len(owners) - words.lengths[owners])
     return counts
