@@ -16,14 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.arrow import arrow_schema, map_batches
+from riskloom.arrow import arrow_schema
 from riskloom.llm import warc_format
+from riskloom.llm.archive_folder import read_archives, write_archives
 from riskloom.llm.corpus import rows_of, sized_runs, text_or_empty
 from riskloom.operators.skew import lookup
-from riskloom.sources.output import hadoop_path
 from riskloom.sources.scratch import Scratch, freeing_shuffles
 
-_SUFFIX = ".warc.zst"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]~"
 _RECORDS = (
@@ -40,6 +39,7 @@ def write_warc(
     dictionary_bytes: int = 110 << 10,
     level: int = 3,
     date: datetime | None = None,
+    direct: bool = True,
 ) -> None:
     """Write one record per row of ``page_id``, ``url`` and ``html`` into the new folder ``folder``.
 
@@ -49,17 +49,17 @@ def write_warc(
     one becomes ``urn:page:<id>``. Malformed UTF-8 is kept byte for byte in a payload and becomes the replacement
     character in a URL. A file holds about ``archive_bytes`` of records before compression.
 
-    The files go through Spark's own commit, so any file system works and a retried task leaves nothing behind.
+    The executors write the files under their final names, and a manifest commits them, so a retried task adds no
+    record twice. Turn ``direct`` off where only Hadoop holds the credentials of the folder (see ``archive_folder``).
     """
     spark = pages.sparkSession
     stamp = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
         records = (_encode_page(page, stamp) for page in rows_of(batches))
         for run in sized_runs(records, len, archive_bytes):
-            # Spark's text writer ends a row with a line feed, which a skippable frame takes in.
-            archive = warc_format.compress_archive(run, dictionary_bytes, level) + warc_format.padding_header(1)
-            yield pa.record_batch({"archive": [archive]})
+            # A file ends with a line feed, which a skippable frame takes in.
+            yield warc_format.compress_archive(run, dictionary_bytes, level) + warc_format.padding_header(1)
 
     payload = text_or_empty("html").cast("binary")
     captures = pages.where(F.col("page_id").isNotNull()).select(
@@ -71,36 +71,30 @@ def write_warc(
     with Scratch(spark, "warc") as scratch:
         keys = scratch.store(captures.where(F.length("payload") >= min_revisit_bytes).drop("payload"))
         planned = captures.join(scratch.store(_revisits(keys)), ["page_id", "digest"], "left")
-        archives = map_batches(planned, compress, "archive binary").select(F.col("archive").cast("string"))
         with freeing_shuffles(spark):
-            archives.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
-    _name_archives(spark, folder)
+            write_archives(planned, compress, folder, direct)
 
 
-def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, with_payload: bool = True, direct: bool = True) -> DataFrame:
     """One row per record of the ``.warc.zst`` files in ``folder``; each file must fit in a task's memory.
 
     ``archive``, ``offset`` and ``length`` locate the record's frame. ``payload_bytes`` and ``payload_digest``
     (SHA-256, in hex) describe the full payload: a revisit states them, and for other records they are measured.
     A revisit has a null ``payload``, and the page id of its response in ``refers_to``. Damage fails the job,
-    and a folder whose writing was interrupted is refused.
+    as does the loss of a file that the folder's manifest lists. A folder whose writing was interrupted is refused.
     """
-    file_system, leftovers = hadoop_path(spark, f"{folder}/{{_temporary,part-*.txt}}")
-    if file_system.globStatus(leftovers):
-        raise ValueError(f"The archives in {folder} were not written to their end.")
     fields = arrow_schema(_RECORDS)
 
-    def records(files: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        for path, content in (file for batch in files for file in zip(batch["path"], batch["content"])):
-            for offset, length, record in warc_format.decompress_archive(content.as_buffer()):
-                yield {"archive": path.as_py(), "offset": offset, "length": length, **_decode(record, with_payload)}
+    def records(files: Iterable[tuple[str, pa.Buffer]]) -> Iterator[dict]:
+        for path, content in files:
+            for offset, length, record in warc_format.decompress_archive(content):
+                yield {"archive": path, "offset": offset, "length": length, **_decode(record, with_payload)}
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in sized_runs(records(batches), lambda row: 512 + len(row["payload"] or b""), 4 << 20):
+    def parse(files: Iterable[tuple[str, pa.Buffer]]) -> Iterator[pa.RecordBatch]:
+        for run in sized_runs(records(files), lambda row: 512 + len(row["payload"] or b""), 4 << 20):
             yield pa.RecordBatch.from_pylist(run, fields)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{_SUFFIX}").load(folder)
-    parsed = map_batches(files.select("path", "content"), parse, _RECORDS)
+    parsed = read_archives(spark, folder, parse, _RECORDS, direct)
     return parsed if with_payload else parsed.drop("payload")
 
 
@@ -184,16 +178,3 @@ def _decode(record: bytes, with_payload: bool) -> dict:
 
 def _number(text: str | None) -> int | None:
     return None if text is None else int(text)
-
-
-def _name_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files just committed their proper ending. A task without pages leaves an empty file, which goes."""
-    file_system, path = hadoop_path(spark, folder)
-    for status in file_system.listStatus(path):
-        name = status.getPath().toString()
-        if not name.endswith(".txt"):
-            continue
-        if not status.getLen():
-            file_system.delete(status.getPath(), False)
-        elif not file_system.rename(status.getPath(), hadoop_path(spark, name.removesuffix(".txt") + _SUFFIX)[1]):
-            raise OSError(f"{name} could not be renamed.")
