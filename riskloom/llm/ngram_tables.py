@@ -24,12 +24,16 @@ from riskloom.sources.scratch import Scratch
 
 _CELLS = "block long, partition long, grams array<long>, counts array<int>, first_slot int"
 _NGRAMS_PER_PARTITION = 500_000
+# Longer cells are cut, so that an offset and a count of up to 48 bits fit in one long.
+_CELL_NGRAMS = 1 << 15
 # Join and regroup where the rows lie. Nearly every key is new, so a small first-level map would only be in the way.
 _WITHIN_PARTITIONS = {
     "spark.sql.requireAllClusterKeysForCoPartition": False,
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 1 << 16,
     "spark.sql.codegen.aggregate.map.twolevel.enabled": False,
 }
+# Such longs seldom repeat but have few bits, which suits Parquet's delta encoding and not its dictionaries.
+_DELTA_ENCODED = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 
 def count_ngrams(corpus: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -93,15 +97,18 @@ def word_counts(words: Hashes, order: int, joined: pa.Table, with_neighbours: bo
         whole = np.flatnonzero(places >= n - 1)
         _, slots, in_block = np.unique(grams[whole], return_inverse=True, return_counts=True)
         cells = joined.filter(joined["n"].to_numpy() == n)
-        offsets, totals = cells["offsets"].combine_chunks(), cells["counts"].combine_chunks()
-        first_slots = np.repeat(cells["first_slot"].to_numpy(), offsets.value_lengths().to_numpy())
+        entries = cells["entries"].combine_chunks()
+        totals, offsets = np.divmod(entries.flatten().to_numpy(), _CELL_NGRAMS)
         found = np.zeros(len(in_block) + 1, np.int64)
-        found[first_slots + offsets.flatten().to_numpy()] = totals.flatten().to_numpy()
+        found[np.repeat(cells["first_slot"].to_numpy(), entries.value_lengths().to_numpy()) + offsets] = totals
         counts[n, whole] = found[slots + 1]
         if with_neighbours:
             repeated = in_block[slots] > 1
-            at, slots = whole[repeated], slots[repeated]
-            counts[n, at] += in_block[slots] - _occurrences(owners[at] * len(in_block) + slots)
+            # In the order of slot and position, a text's mentions of an n-gram stand together.
+            mentions = np.sort(slots[repeated] << 32 | whole[repeated])
+            slots, at = mentions >> 32, mentions & 0xFFFFFFFF
+            own = np.diff(np.flatnonzero(run_starts(slots) | run_starts(owners[at])), append=len(at))
+            counts[n, at] += in_block[slots] - np.repeat(own, own)
         if n == 1:
             counts[0] = found[0] + with_neighbours * (len(owners) - words.lengths[owners])
     return counts
@@ -122,7 +129,9 @@ def _exploded(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
         if with_empty:
             grams, counts = np.insert(grams, 0, 0), np.insert(counts, 0, len(words.values))
         partition = ((grams >> 32) * np.uint64(partitions) >> 32).view(np.int64)
-        starts = np.flatnonzero(run_starts(partition))
+        begins_cell = run_starts(partition)
+        begins_cell[::_CELL_NGRAMS] = True
+        starts = np.flatnonzero(begins_cell)
         bounds = np.append(starts, len(grams)).astype(np.int32)
         arrays = [pa.ListArray.from_arrays(bounds, flat) for flat in (grams.view(np.int64), counts.astype(np.int32))]
         numbers = np.full(len(starts), block["block"][0].as_py())
@@ -146,12 +155,6 @@ def _joined(ngrams: DataFrame, table: DataFrame, n: int) -> DataFrame:
 
 def _store_by_cell(joined: DataFrame, scratch: Scratch) -> DataFrame:
     """Storing frees the shuffle of one length of n-gram before that of the next begins."""
-    lists = F.collect_list("offset").alias("offsets"), F.collect_list("count").alias("counts")
-    with session_settings(joined.sparkSession, _WITHIN_PARTITIONS):
-        return scratch.store(joined.groupBy("partition", "block", "n", "first_slot").agg(*lists).drop("partition"))
-
-
-def _occurrences(values: np.ndarray) -> np.ndarray:
-    """How often each value occurs among them all."""
-    _, slots, counts = np.unique(values, return_inverse=True, return_counts=True)
-    return counts[slots]
+    entries = F.collect_list(F.col("count") * _CELL_NGRAMS + F.col("offset")).alias("entries")
+    with session_settings(joined.sparkSession, _WITHIN_PARTITIONS | _DELTA_ENCODED):
+        return scratch.store(joined.groupBy("partition", "block", "n", "first_slot").agg(entries).drop("partition"))
