@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.hashing import utf8
+from riskloom.operators.skew import narrow_to
+from riskloom.runtime import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -47,6 +49,19 @@ def keep_ids(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return identified(docs).join(listed.select(F.col("doc_id").alias(key)), F.col("doc_id") == F.col(key), how)
 
 
+def one_row_per_other_id(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``one_row_per_id`` without the ids in ``dropped``. Rows that are neither listed nor repeated need not move.
+
+    They are told from the others by ``narrow_to``, so where very many ids are at stake, more of them move too.
+    """
+    ids = identified(docs).select(F.col("doc_id").cast("long").alias("doc_id"))
+    repeated = ids.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    at_stake = materialize(repeated.union(dropped.select("doc_id")))
+    rows = identified(docs).select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row"))
+    safe, doubtful = (narrow_to(rows, F.col("id"), at_stake, how).select("row.*") for how in ("left_anti", "left_semi"))
+    return safe.union(one_row_per_id(keep_ids(doubtful, dropped, "left_anti")))
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {column.lower() for column in df.columns}

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from riskloom.arrow import arrow_schema, map_batches
 from riskloom.llm.components import smallest_reachable
-from riskloom.llm.corpus import keep_ids, one_row_per_id, rows_of, sized_runs
+from riskloom.llm.corpus import one_row_per_other_id, rows_of, sized_runs
 from riskloom.llm.counting import Blocking, CountedBlock, join_counts
 from riskloom.llm.group_visits import CROWD, all_visits, scouting_visits, take_turns
 from riskloom.llm.hashing import as_sets, hash_shingles
@@ -79,8 +79,8 @@ def jaccard_components(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row, with all its columns, for the smallest id of each component. Documents without words all stay."""
-    firsts = jaccard_components(docs, shingle_words, threshold, count_links=False).where("doc_id = component_id")
-    return keep_ids(one_row_per_id(docs), firsts, "left_semi")
+    components = jaccard_components(docs, shingle_words, threshold, count_links=False)
+    return one_row_per_other_id(docs, components.where("doc_id != component_id"))
 
 
 def _shared_sets(docs: DataFrame, width: int, threshold: Fraction, blocking: Blocking) -> DataFrame:
