@@ -91,13 +91,16 @@ def render_overlays(requests: DataFrame, model: RiskModel, out_dir: str) -> Tabl
 
 
 def map_requests(requests: DataFrame, model: RiskModel, out_dir: str) -> Tables:
-    """Write the accepted requests' full-size ``heat_maps``, their ``atlas`` by verdict, and the ``quarantine``."""
+    """Write the accepted requests' full-size ``heat_maps``, their ``atlas`` by verdict, and the ``quarantine``.
+
+    The maps are compressed without loss; ``explain.expand_heat_maps`` unpacks them.
+    """
     inputs, out = _distinct_inputs(requests, model).drop("raw"), Output(out_dir)
     checked = materialize(with_status(explain.scored_saliency(inputs, model, "upload_bytes")).drop("features"))
     accepted = checked.where(F.col("status") == ACCEPTED).drop("status")
     concurrently(
         requests.sparkSession,
-        lambda: out.table("heat_maps", explain.with_heat_maps(accepted)),
+        lambda: out.table("heat_maps", explain.with_heat_maps(accepted, compact=True)),
         lambda: out.table("atlas", explain.heat_atlas(accepted, "verdict").withColumnRenamed("n_maps", "n_requests")),
         lambda: out.table("quarantine", refusals(checked)),
     )

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from riskloom.kernels.compact import compact_map, full_map
 from riskloom.operators import explain, scoring, skew
 from riskloom.plans.scoring import explain_requests, render_overlays
 from riskloom.queries import explanation
@@ -11,7 +12,7 @@ from riskloom.sources.tables import read_table
 from riskloom.spec import CLINICAL
 from tests import brute_force
 from tests.brute_force import decode_picture
-from tests.support import dicts, keyed, settings, stored, written_behind
+from tests.support import dicts, frame, keyed, settings, stored, written_behind
 
 
 @pytest.fixture(scope="module")
@@ -101,7 +102,7 @@ def test_explained_requests(spark, tiny, model, plain, accepted, tmp_path):
 def test_full_size_heat_maps_and_their_atlas(spark, tiny, plain, accepted):
     result, groups = explanation.heat_map_atlas(spark, tiny), {}
     folder = written_behind(result)[1]
-    written = keyed(spark.read.parquet(f"{folder}/heat_maps"), "request_id")
+    written = keyed(explain.expand_heat_maps(spark.read.parquet(f"{folder}/heat_maps")), "request_id")
     refused = {row["request_id"] for row in stored(tiny, "risk_requests")} - accepted.keys()
     assert written.keys() == accepted.keys()
     assert keyed(spark.read.parquet(f"{folder}/quarantine"), "request_id").keys() == refused
@@ -119,6 +120,16 @@ def test_full_size_heat_maps_and_their_atlas(spark, tiny, plain, accepted):
             assert np.allclose([atlas[verdict, row][name] for row in range(224)], expected, atol=2e-3)
 
 
+def test_compact_heat_maps_are_small_and_keep_every_bit(spark):
+    draw = np.random.default_rng(0)
+    maps = frame(spark, "key int, saliency array<float>", *enumerate([*draw.random((5, 49)).tolist(), 49 * [0.0]]))
+    compact = explain.with_heat_maps(maps, compact=True)
+    assert max(len(row["compact_heat_map"]) for row in dicts(compact)) < 4 * 224 * 224 / 10
+    assert keyed(explain.expand_heat_maps(compact), "key") == keyed(explain.with_heat_maps(maps), "key")
+    rough = draw.normal(0, 1e20, (224, 224)).astype(np.float32)
+    assert np.array_equal(full_map(compact_map(rough)), rough)
+
+
 def test_overlays(spark, tiny, model, plain, accepted, tmp_path):
     tables = render_overlays(read_table(spark, tiny, "risk_requests"), model, str(tmp_path))
     written = keyed(tables["overlays"], "request_id")
