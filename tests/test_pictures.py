@@ -16,7 +16,7 @@ from riskloom.plans.pictures import store_pictures
 from riskloom.queries import pictures as queries
 from riskloom.sources.files import read_picture_folder
 from tests import brute_force
-from tests.support import dicts, frame, keyed, record, stored, table, written_behind
+from tests.support import dicts, frame, keyed, record, stages_of, stored, table, written_behind
 
 FILES = "file_name string, file_bytes binary"
 NOISE = np.random.default_rng(0).integers(0, 256, (300, 41, 3), np.uint8)
@@ -95,6 +95,18 @@ def test_a_folder_of_files_becomes_a_table_of_pixels(spark, tmp_path):
     assert sorted(tables["quarantine"].collect()) == [("cut.png", "unreadable"), ("empty é.png", "unreadable")]
 
 
+def assert_stored_as_they_come(spark, operator, folder):
+    """No task sets memory aside to gather or sort the pictures that it writes."""
+    files = frame(spark, FILES, ("1.png", encode_png(NOISE)), ("2.png", b"made up"), ("3.png", encode_png(NOISE)))
+    stages = stages_of(spark, lambda: store_pictures(operator(files.coalesce(1)), str(folder)))
+    assert max(stage.peakExecutionMemory() for stage in stages) == 0
+    assert {path.name for path in folder.glob("pictures/*=*")} == {"file_format=png", "file_format=unreadable"}
+
+
+def test_enhanced_pictures_are_stored_as_they_come(spark, tmp_path):
+    assert_stored_as_they_come(spark, pictures.enhance_pictures, tmp_path)
+
+
 def test_decoded_levels(spark, odd):
     decoded = queries.image_folder_decode(spark, odd)
     assert decoded.count() == len(stored(odd, "image_files"))
