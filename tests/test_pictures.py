@@ -4,6 +4,7 @@ import colorsys
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -107,6 +108,15 @@ def test_enhanced_pictures_are_stored_as_they_come(spark, tmp_path):
     assert_stored_as_they_come(spark, pictures.enhance_pictures, tmp_path)
 
 
+def test_decoded_pictures_are_stored_as_they_come_and_not_kept_for_statistics(spark, tmp_path):
+    assert_stored_as_they_come(spark, pictures.decode_pictures, tmp_path / "mixed")
+    files = frame(spark, FILES, ("1.png", encode_png(NOISE[:2, :2])))
+    store_pictures(pictures.decode_pictures(files), str(tmp_path / "one"))
+    (written,) = tmp_path.glob("one/pictures/*/*.parquet")
+    columns = pq.read_metadata(written).row_group(0).to_dict()["columns"]
+    assert [column["path_in_schema"] for column in columns if not column["is_stats_set"]] == ["pixels"]
+
+
 def test_decoded_levels(spark, odd):
     decoded = queries.image_folder_decode(spark, odd)
     assert decoded.count() == len(stored(odd, "image_files"))
