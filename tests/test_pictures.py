@@ -2,6 +2,7 @@
 
 import colorsys
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -245,6 +246,14 @@ def test_each_augmentation_step_does_what_it_says():
     assert (erased == 0).mean() == approx(0.08, abs=0.002) and erased[0, -1, -1] == 0
 
 
+def test_augmenting_makes_few_copies_of_the_tensor():
+    tracemalloc.start()
+    tensor = px.augment(NOISE[:30, :30], NO_CHANGE)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 5 * tensor.nbytes
+
+
 def test_augmented_tensors_follow_the_plan_of_their_file_and_epoch(spark, tiny):
     plans = keyed(queries.image_augment_plan(spark, tiny), "file_name")
     result = queries.image_augment(spark, tiny)
