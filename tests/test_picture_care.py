@@ -206,6 +206,23 @@ def test_saliency_beyond_the_broadcast_limit_is_the_same_and_exchanges_no_code(s
     assert "features" in exchanged and "picture" not in exchanged
 
 
+def test_saliency_over_more_pictures_takes_more_shelves_not_larger_ones(spark, model, monkeypatch):
+    picture, sizes, attached = encode_png(made_up_eye(0, side=8)), [], PictureStore.attached
+    files = frame(spark, FILES, *((f"{patient}.png", picture) for patient in range(400)))
+    records = table(spark, "ehr_records", [record(patient) for patient in range(400)])
+
+    def counted(store, rows):
+        shelves = spark.read.parquet(f"{store.folder}/shelves").groupBy("_shelf").count()
+        sizes.extend(row["count"] for row in dicts(shelves))
+        return attached(store, rows)
+
+    monkeypatch.setattr(skew, "_BROADCAST_KEYS", 3)
+    monkeypatch.setattr(explain, "_CODE_BYTES_PER_SHELF", 10 * model.encoder.blank_code().nbytes)
+    monkeypatch.setattr(PictureStore, "attached", counted)
+    assert keyed(explain.cohort_saliency(records, files, model), "record_no").keys() == set(range(400))
+    assert sum(sizes) == 400 and max(sizes) <= 25
+
+
 def test_a_folder_is_listed_by_the_executors_and_only_chosen_files_are_read(spark, tmp_path):
     contents = {"1.jpg": b"first", "1.png": b"second", "2.png": b"", "100% ü+.gz": b"odd", ".hidden": b"", "_mark": b""}
     for name, content in contents.items():
