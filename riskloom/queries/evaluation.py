@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.metrics import RATES, has_probability, is_valid
 from riskloom.operators import binned, classification, ranking, subgroups
-from riskloom.operators.bootstrap import with_intervals
+from riskloom.operators.bootstrap import AREAS, with_intervals
 from riskloom.operators.comparison import compare_with_baseline
 from riskloom.operators.skew import lookup
 from riskloom.operators.subgroups import SUBGROUP
@@ -36,10 +36,12 @@ def _ranked_subgroups(spark: SparkSession, data_dir: str) -> ranking.RankedScore
     return subgroups.rank_subgroups(*_valid_and_records(spark, data_dir), MODEL)
 
 
-def _areas_with_intervals(ranked: ranking.RankedScores, method: str = "exact") -> DataFrame:
+def _areas_with_intervals(
+    ranked: ranking.RankedScores, method: str = "exact", bounded: tuple[str, ...] = AREAS
+) -> DataFrame:
     ranked = ranked.materialized()
     areas = ranking.ranking_areas(ranked).withColumn("n_samples", F.col("n_positive") + F.col("n_negative"))
-    return with_intervals(areas.drop("n_positive", "n_negative"), ranked, method=method)
+    return with_intervals(areas.drop("n_positive", "n_negative"), ranked, method=method, areas=bounded)
 
 
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +147,7 @@ def subgroup_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subgroup_auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrap intervals on subgroup ROC-AUC, to tell real gaps from noise."""
-    intervals = _areas_with_intervals(subgroups.auditable(_ranked_subgroups(spark, data_dir)))
+    intervals = _areas_with_intervals(subgroups.auditable(_ranked_subgroups(spark, data_dir)), bounded=("auc_roc",))
     return intervals.select(*MODEL, *SUBGROUP, "n_samples", "auc_roc", "auc_roc_lo", "auc_roc_hi")
 
 

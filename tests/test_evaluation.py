@@ -223,3 +223,13 @@ def test_the_audit_of_a_prediction_log_agrees_with_each_measure_alone(spark, tin
             assert 0 <= row["auc_roc_lo"] <= row["auc_roc"] <= row["auc_roc_hi"] <= 1
         else:
             assert (row["threshold"], row["auc_roc"], row["auc_roc_lo"], row["pr_auc"]) == (0.5, None, None, None)
+
+
+@pytest.mark.parametrize("levels", [3, 100, 10**6])
+def test_one_area_alone_has_the_same_replicates_as_beside_the_other(spark, levels):
+    draw = np.random.default_rng(0)
+    rows = [(1, int(draw.integers(2)), int(draw.integers(levels)) / levels) for _ in range(200)]
+    scores = ranking.rank_scores(frame(spark, SCORED, *rows), ["model_id"]).materialized()
+    both = bootstrap_replicates(scores, 50, block_rows=64)
+    alone = bootstrap_replicates(scores, 50, block_rows=64, areas=["auc_roc"])
+    assert keyed(alone, "replicate_no") == keyed(both.drop("pr_auc"), "replicate_no")
